@@ -1,0 +1,156 @@
+"""Names of tags and of coded values, from the TIFF 6.0 and EXIF 2.3 standards."""
+
+IMAGE_TAGS = {
+    254: "SubfileType",
+    256: "ImageWidth",
+    257: "ImageLength",
+    258: "BitsPerSample",
+    259: "Compression",
+    262: "PhotometricInterpretation",
+    269: "DocumentName",
+    270: "ImageDescription",
+    271: "Make",
+    272: "Model",
+    273: "StripOffsets",
+    274: "Orientation",
+    277: "SamplesPerPixel",
+    278: "RowsPerStrip",
+    279: "StripByteCounts",
+    282: "XResolution",
+    283: "YResolution",
+    284: "PlanarConfiguration",
+    296: "ResolutionUnit",
+    305: "Software",
+    306: "DateTime",
+    315: "Artist",
+    318: "WhitePoint",
+    319: "PrimaryChromaticities",
+    513: "JPEGInterchangeFormat",
+    514: "JPEGInterchangeFormatLength",
+    529: "YCbCrCoefficients",
+    530: "YCbCrSubSampling",
+    531: "YCbCrPositioning",
+    532: "ReferenceBlackWhite",
+    33432: "Copyright",
+}
+
+PHOTO_TAGS = {
+    33434: "ExposureTime",
+    33437: "FNumber",
+    34850: "ExposureProgram",
+    34855: "ISOSpeedRatings",
+    34864: "SensitivityType",
+    36864: "ExifVersion",
+    36867: "DateTimeOriginal",
+    36868: "DateTimeDigitized",
+    36880: "OffsetTime",
+    36881: "OffsetTimeOriginal",
+    37121: "ComponentsConfiguration",
+    37122: "CompressedBitsPerPixel",
+    37377: "ShutterSpeedValue",
+    37378: "ApertureValue",
+    37379: "BrightnessValue",
+    37380: "ExposureBiasValue",
+    37381: "MaxApertureValue",
+    37382: "SubjectDistance",
+    37383: "MeteringMode",
+    37384: "LightSource",
+    37385: "Flash",
+    37386: "FocalLength",
+    37500: "MakerNote",
+    37510: "UserComment",
+    37520: "SubSecTime",
+    37521: "SubSecTimeOriginal",
+    37522: "SubSecTimeDigitized",
+    40960: "FlashPixVersion",
+    40961: "ColorSpace",
+    40962: "ExifImageWidth",
+    40963: "ExifImageLength",
+    41486: "FocalPlaneXResolution",
+    41487: "FocalPlaneYResolution",
+    41488: "FocalPlaneResolutionUnit",
+    41495: "SensingMethod",
+    41728: "FileSource",
+    41729: "SceneType",
+    41985: "CustomRendered",
+    41986: "ExposureMode",
+    41987: "WhiteBalance",
+    41988: "DigitalZoomRatio",
+    41989: "FocalLengthIn35mmFilm",
+    41990: "SceneCaptureType",
+    41991: "GainControl",
+    41992: "Contrast",
+    41993: "Saturation",
+    41994: "Sharpness",
+    41996: "SubjectDistanceRange",
+    42016: "ImageUniqueID",
+    42032: "CameraOwnerName",
+    42033: "BodySerialNumber",
+    42034: "LensSpecification",
+    42035: "LensMake",
+    42036: "LensModel",
+}
+
+GPS_TAGS = {
+    0: "GPSVersionID",
+    1: "GPSLatitudeRef",
+    2: "GPSLatitude",
+    3: "GPSLongitudeRef",
+    4: "GPSLongitude",
+    5: "GPSAltitudeRef",
+    6: "GPSAltitude",
+    7: "GPSTimeStamp",
+    8: "GPSSatellites",
+    9: "GPSStatus",
+    10: "GPSMeasureMode",
+    11: "GPSDOP",
+    12: "GPSSpeedRef",
+    13: "GPSSpeed",
+    16: "GPSImgDirectionRef",
+    17: "GPSImgDirection",
+    18: "GPSMapDatum",
+    27: "GPSProcessingMethod",
+    29: "GPSDateStamp",
+}
+
+TAG_NAMES = {
+    "Image": IMAGE_TAGS,
+    "Thumbnail": IMAGE_TAGS,
+    "EXIF": PHOTO_TAGS,
+    "GPS": GPS_TAGS,
+    "Interoperability": {1: "InteroperabilityIndex", 2: "InteroperabilityVersion"},
+}
+
+VALUE_NAMES = {
+    "Compression": {1: "Uncompressed", 5: "LZW", 6: "JPEG (old-style)", 7: "JPEG", 8: "Deflate", 32773: "PackBits"},
+    "PhotometricInterpretation": {0: "White is zero", 1: "Black is zero", 2: "RGB", 3: "Palette", 6: "YCbCr"},
+    "Orientation": {
+        1: "Horizontal (normal)",
+        2: "Mirrored horizontal",
+        3: "Rotated 180",
+        4: "Mirrored vertical",
+        5: "Mirrored horizontal then rotated 90 CCW",
+        6: "Rotated 90 CW",
+        7: "Mirrored horizontal then rotated 90 CW",
+        8: "Rotated 90 CCW",
+    },
+    "ResolutionUnit": {1: "Not Absolute", 2: "Pixels/Inch", 3: "Pixels/Centimeter"},
+    "YCbCrPositioning": {1: "Centered", 2: "Co-sited"},
+    "ExposureProgram": {1: "Manual", 2: "Program Normal", 3: "Aperture Priority", 4: "Shutter Priority"},
+    "MeteringMode": {1: "Average", 2: "CenterWeightedAverage", 3: "Spot", 4: "MultiSpot", 5: "Pattern", 6: "Partial"},
+    "LightSource": {0: "Unknown", 1: "Daylight", 2: "Fluorescent", 3: "Tungsten", 4: "Flash"},
+    "Flash": {
+        0: "Flash did not fire",
+        1: "Flash fired",
+        9: "Flash fired, compulsory flash mode",
+        16: "Flash did not fire, compulsory flash mode",
+        24: "Flash did not fire, auto mode",
+        25: "Flash fired, auto mode",
+        32: "No flash function",
+    },
+    "ColorSpace": {1: "sRGB", 65535: "Uncalibrated"},
+    "ExposureMode": {0: "Auto Exposure", 1: "Manual Exposure", 2: "Auto Bracket"},
+    "WhiteBalance": {0: "Auto", 1: "Manual"},
+    "SceneCaptureType": {0: "Standard", 1: "Landscape", 2: "Portrait", 3: "Night"},
+    "GPSAltitudeRef": {0: "Above sea level", 1: "Below sea level"},
+}
