@@ -48,7 +48,8 @@ def annotate_backlog(
     # All files of a stem are read, so that the same one speaks for the image as in a full run.
     names = files.select("file_name", stem("file_name").alias("image_id")).join(pending, "image_id", "left_semi")
     readings = annotation.full_readings(read_images(spark, images, only=materialize(names.select("file_name"))))
-    return _annotate(readings, records, "backlog", sidecars, output, target)
+    # Even an unchanged sidecar is written, as its time of modification is what takes it off the backlog.
+    return _annotate(readings, records, "backlog", sidecars, output, target or sidecars)
 
 
 def _read(spark: SparkSession, images: str, sidecars: str, target: str | None) -> list[DataFrame]:

@@ -43,7 +43,7 @@ def _downward_edges(triples: DataFrame) -> DataFrame:
 
 def class_closure(triples: DataFrame, root: str = ROOT_CLASS) -> DataFrame:
     """Every entity under ``root``, its distance, and whether it gets there by subclass edges alone."""
-    seed = triples.sparkSession.sql("SELECT :root AS node, 0 AS phase, 0 AS hops", {"root": root})
+    seed = triples.sparkSession.sql("SELECT * FROM VALUES (:root, 0, 0) AS seed(node, phase, hops)", {"root": root})
     return (
         shortest_paths(seed, _downward_edges(triples))
         .groupBy(F.col("node").alias("entity"))

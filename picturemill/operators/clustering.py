@@ -78,7 +78,7 @@ def fit_clusters(points: DataFrame, k: int, seed: int = 0) -> Clusters:
         own = np.array(sorted(row.vector for row in points.collect()) or [[0.0]])
         return Clusters(own, own)
 
-    fine = KMeans(k=FINE_CLUSTERS_PER_CLUSTER * k, weightCol="weight", initSteps=2, maxIter=2, seed=seed)
+    fine = KMeans(k=FINE_CLUSTERS_PER_CLUSTER * k, weightCol="weight", maxIter=2, solver="row", seed=seed)
     model = fine.fit(points.select(array_to_vector(F.col("vector")).alias("features"), "weight"))
     means, weights = _cluster_means(points, np.array(model.clusterCenters()))
     means, _ = weighted_kmeans(means[weights > 0], weights[weights > 0], k, MERGING_STARTS)

@@ -43,23 +43,18 @@ def measure(lists: Mapping[str, DataFrame], kept: DataFrame, held_out: DataFrame
     shown = union_all(
         rows.select(F.lit(method).alias("method"), "user_id", "rank", "image_id") for method, rows in lists.items()
     )
-    outcomes = (
+    # A row without an image keeps a method that recommends nothing in the result.
+    methods = kept.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(lists))).alias("method"))
+    return (
         shown.join(targets, "user_id")
+        .unionByName(methods, allowMissingColumns=True)
         .groupBy("method")
         .agg(
             F.expr("count_if(image_id = target) AS n_hits"),
             F.expr("sum(if(image_id = target, 1 / rank, 0)) AS reciprocal_ranks"),
             F.count_distinct("image_id").alias("n_shown"),
         )
-    )
-    methods = kept.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(lists))).alias("method"),
-        total(held_out).alias("n_users"),
-        total(kept.select("image_id").distinct()).alias("n_images"),
-    )
-    return (
-        methods.join(outcomes, "method", "left")
-        .fillna(0)
+        .withColumns({"n_users": total(held_out), "n_images": total(kept.select("image_id").distinct())})
         .selectExpr(
             "method",
             "n_users",

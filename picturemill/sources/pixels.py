@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from picturemill.imaging.headers import JPEG_SIGNATURE, read_header
+from picturemill.imaging.headers import Header, gif_frame_start, read_header
 from picturemill.operators.grouping import count_by, union_all
 from picturemill.scratch import materialize, scratch_folder
 from picturemill.sources.filesystem import escape_glob, resolve, write_file
@@ -28,6 +28,7 @@ FILES_PER_FOLDER = 10_000
 FILES_PER_SCAN = 500_000
 
 _COLOR_PROFILE = b"ICC_PROFILE\x00"
+_GIF_INTERLACED = 0x40
 
 
 def summarize_pixels(
@@ -35,7 +36,7 @@ def summarize_pixels(
 ) -> DataFrame:
     """``file_name, width, height, summary, error`` for every file; ``error`` is null if it decodes.
 
-    ``summarize`` gets the pixels as RGB rows: grey fills all three channels and alpha is dropped.
+    ``summarize`` gets the pixels as RGB rows in no set order. Grey fills all three channels and alpha is dropped.
     """
     spark = files.sparkSession
     staging = scratch_folder(spark, "images")
@@ -75,8 +76,7 @@ def _scans(folders: Iterable[tuple[str, int]], files_per_scan: int) -> Iterator[
         yield names
 
 
-def _screen(data: bytes | None) -> str | None:
-    header = read_header(data)
+def _objection(header: Header) -> str | None:
     if header.error:
         return header.error
     if header.width * header.height > MAX_PIXELS:
@@ -85,6 +85,18 @@ def _screen(data: bytes | None) -> str | None:
     return "unsupported_depth" if header.deep_grey else None
 
 
+def _for_decoder(data: bytes, header: Header) -> bytes:
+    """The file as the JVM's decoders need it in order to return the stored pixel values."""
+    if header.image_format == "jpeg":
+        # With its label blanked, a colour profile is not applied.
+        return data.replace(_COLOR_PROFILE, bytes(len(_COLOR_PROFILE)))
+    if header.image_format == "gif" and header.height < 5:
+        # Rows get lost where a pass of the interlacing is empty; read in stored order, none is.
+        flags = gif_frame_start(data) + 9
+        return data[:flags] + bytes([data[flags] & ~_GIF_INTERLACED]) + data[flags + 1 :]
+    return data
+
+
 def _stage(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
     """Write each distinct image of a task once. Every attempt has its own folders, so a retry disturbs nothing."""
     storage, path = resolve(staging)
@@ -93,7 +105,8 @@ def _stage(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.Recor
         staged, errors = [], []
         for value in batch["file_bytes"]:
             data = value.as_py()
-            errors.append(_screen(data))
+            header = read_header(data)
+            errors.append(_objection(header))
             if errors[-1]:
                 staged.append(None)
                 continue
@@ -102,9 +115,7 @@ def _stage(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.Recor
                 storage.create_dir(f"{path}/{folder}")
             name = f"{folder}/{hashlib.sha256(data).hexdigest()}"
             if name not in written:
-                # With its label blanked, the decoder ignores a colour profile and returns the stored values.
-                plain = data.replace(_COLOR_PROFILE, bytes(12)) if data.startswith(JPEG_SIGNATURE) else data
-                write_file(storage, f"{path}/{name}", plain)
+                write_file(storage, f"{path}/{name}", _for_decoder(data, header))
                 written.add(name)
             staged.append(name)
         columns = [batch["file_name"], pa.array(staged, pa.string()), pa.array(errors, pa.string())]

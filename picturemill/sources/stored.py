@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +33,13 @@ class StoredTable:
         self.spark = spark
         self.location = filesystem.qualify(spark, location)
 
-    def current(self) -> str | None:
-        """The folder of the newest complete version."""
+    def versions(self) -> Iterator[str]:
+        """The folders of the complete versions, newest first."""
         folders = (f"{self.location}/version={number}" for number in _numbers(self.location, "version"))
-        return next((folder for folder in folders if filesystem.exists(f"{folder}/_SUCCESS")), None)
+        return (folder for folder in folders if filesystem.exists(f"{folder}/_SUCCESS"))
+
+    def current(self) -> str | None:
+        return next(self.versions(), None)
 
     def read(self, schema: str | None = None) -> DataFrame:
         folder = self.current()
