@@ -1,4 +1,8 @@
-"""From URLs and paths to file names and image ids."""
+"""From URLs and paths to file names and image ids.
+
+The rules are SQL text, so that the DataFrame functions here and the SQL functions share one definition.
+Every argument is a column name or a SQL expression.
+"""
 
 from __future__ import annotations
 
@@ -9,53 +13,67 @@ SIDECAR_FOLDER = "datas"
 SIDECAR_SUFFIX = ".json"
 TAGGABLE_EXTENSIONS = ("png", "jpg", "jpeg")
 MAX_NAME_BYTES = 255
-MAX_SAFE_BYTES = MAX_NAME_BYTES - len(SIDECAR_SUFFIX)
 
-# Stem and extension of a name whose last dot follows something other than dots.
-STEM_AND_EXTENSION = r"(?s)^(\.*+[^.].*)\.([^.]*)\z"
-UNSAFE_NAME = r"^\.{0,2}\z|[/\\\x00]"
-STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
-# First byte of an encoded surrogate. Java replaces the three bytes by one U+FFFD, Unicode asks for three.
-SURROGATE_LEAD = r"(?i)%ED(?=%[AB][0-9A-F])"
+
+def _base_name(path: str) -> str:
+    return f"substring_index({path}, '/', -1)"
+
+
+def _ending(name: str) -> str:
+    """What follows the last dot; null if nothing or only dots come before it."""
+    return f"if(contains(ltrim('.', {name}), '.'), substring_index({name}, '.', -1), NULL)"
+
+
+def stem_sql(path: str) -> str:
+    name = _base_name(path)
+    return f"coalesce(string(left(binary({name}), octet_length({name}) - octet_length({_ending(name)}) - 1)), {name})"
 
 
-def base_name(path: Column | str) -> Column:
-    return F.substring_index(path, "/", -1)
+def url_file_name_sql(url: str) -> str:
+    escaped = f"replace(regexp_replace({_base_name(url)}, '%(?![0-9A-Fa-f]{{2}})', '%25'), '+', '%2B')"
+    # Java turns the three bytes of an encoded surrogate into one U+FFFD where Unicode asks for three.
+    return f"url_decode(regexp_replace({escaped}, '(?i)%ED(?=%[AB][0-9A-F])', '%FF'))"
 
 
-def stem(path: Column | str) -> Column:
+def is_safe_name_sql(name: str) -> str:
+    limit = MAX_NAME_BYTES - len(SIDECAR_SUFFIX)
+    return rf"{name} NOT IN ('', '.', '..') AND {name} NOT RLIKE r'[/\\\x00]' AND octet_length({name}) <= {limit}"
+
+
+def stem(path: str) -> Column:
     """The image id of a path: ``x/a.b.jpg`` gives ``a.b``, and ``.png`` stays as it is."""
-    return F.regexp_replace(base_name(path), STEM_AND_EXTENSION, "$1")
+    return F.expr(stem_sql(path))
 
 
-def extension(path: Column | str) -> Column:
+def extension(path: str) -> Column:
     """What ``stem`` drops after the dot, in lower case; null if it drops nothing."""
-    return F.lower(F.get(F.regexp_extract_all(base_name(path), F.lit(STEM_AND_EXTENSION), 2), 0))
+    return F.expr(f"lower({_ending(_base_name(path))})")
 
 
-def url_file_name(url: Column | str) -> Column:
+def url_file_name(url: str) -> Column:
     """The last segment of a URL, percent-decoded once. ``+``, a query string and a stray ``%`` stay."""
-    escaped = F.regexp_replace(F.regexp_replace(base_name(url), STRAY_PERCENT, "%25"), SURROGATE_LEAD, "%FF")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.expr(url_file_name_sql(url))
 
 
-def is_writable_name(name: Column) -> Column:
-    """Whether a folder can hold a file of this name."""
-    return ~name.rlike(r"^\.{0,2}\z|[/\x00]") & (F.octet_length(name) <= MAX_NAME_BYTES)
+def is_safe_name(name: str) -> Column:
+    """Whether a name from outside stays in its folder on any system and leaves room for the sidecar suffix."""
+    return F.expr(is_safe_name_sql(name))
 
 
-def is_safe_name(name: Column) -> Column:
-    """Whether a name from outside stays in its folder on any system and leaves room for the sidecar suffix."""
-    return ~name.rlike(UNSAFE_NAME) & (F.octet_length(name) <= MAX_SAFE_BYTES)
+def is_writable_name(name: str) -> Column:
+    """Whether a folder can hold a file of this name."""
+    return F.expr(
+        rf"{name} NOT IN ('', '.', '..') AND {name} NOT RLIKE r'[/\x00]' AND octet_length({name}) <= {MAX_NAME_BYTES}"
+    )
 
 
-def is_taggable(name: Column) -> Column:
-    return name.rlike(rf"(?i)\.({'|'.join(TAGGABLE_EXTENSIONS)})\z")
+def is_taggable(name: str) -> Column:
+    return F.expr(rf"{name} RLIKE r'(?i)\.({'|'.join(TAGGABLE_EXTENSIONS)})\z'")
 
 
-def sidecar_name(image_id: Column | str) -> Column:
-    return F.concat(image_id, F.lit(SIDECAR_SUFFIX))
+def sidecar_name(image_id: str) -> Column:
+    return F.expr(f"{image_id} || '{SIDECAR_SUFFIX}'")
 
 
-def sidecar_path(image_id: Column | str) -> Column:
-    return F.concat(F.lit(f"{SIDECAR_FOLDER}/"), sidecar_name(image_id))
+def sidecar_path(image_id: str) -> Column:
+    return F.expr(f"'{SIDECAR_FOLDER}/' || {image_id} || '{SIDECAR_SUFFIX}'")

@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from picturemill.functions.colors import HEX_COLOR, HEX_FORMAT
-from picturemill.functions.names import MAX_SAFE_BYTES, STEM_AND_EXTENSION, STRAY_PERCENT, SURROGATE_LEAD, UNSAFE_NAME
+from picturemill.functions.names import is_safe_name_sql, stem_sql, url_file_name_sql
 
 # Signature -> body.
 SQL_FUNCTIONS = {
-    "url_file_name(url STRING) RETURNS STRING": f"""
-        url_decode(replace(
-            regexp_replace(
-                regexp_replace(substring_index(url, '/', -1), r'{STRAY_PERCENT}', '%25'), r'{SURROGATE_LEAD}', '%FF'),
-            '+', '%2B'))""",
-    "is_safe_name(name STRING) RETURNS BOOLEAN": f"""
-        name NOT RLIKE r'{UNSAFE_NAME}' AND octet_length(name) <= {MAX_SAFE_BYTES}""",
-    "file_stem(path STRING) RETURNS STRING": f"""
-        regexp_replace(substring_index(path, '/', -1), r'{STEM_AND_EXTENSION}', '$1')""",
+    "url_file_name(url STRING) RETURNS STRING": url_file_name_sql("url"),
+    "is_safe_name(name STRING) RETURNS BOOLEAN": is_safe_name_sql("name"),
+    "file_stem(path STRING) RETURNS STRING": stem_sql("path"),
     "image_orientation(width INT, height INT) RETURNS STRING": """
         CASE WHEN width > 0 AND height > 0 THEN
             CASE WHEN width > height THEN 'landscape' WHEN width < height THEN 'portrait' ELSE 'square' END

@@ -11,22 +11,21 @@ from picturemill.operators.colors import NamedColor, with_color_names
 from picturemill.operators.graph import connected_components
 from picturemill.operators.grouping import attach, count_by, spread, top_per_group
 from picturemill.operators.overlap import both_directions, overlapping_pairs
-from picturemill.scratch import materialize_counted, materialize_observed
+from picturemill.scratch import materialize
 
 MIN_TOGETHER = 3
 
 
-def _carried_tags(records: DataFrame) -> tuple[DataFrame, dict]:
-    """A table of ``image_id, n_tags, tag``, the number of tagged records, and the most tags on any of them."""
-    carried = records.selectExpr("image_id", "map_keys(tags) AS tags").selectExpr(
-        "image_id", "size(tags) AS n_tags", "posexplode(tags) AS (position, tag)"
-    )
-    return materialize_observed(carried, n_tagged=F.expr("count_if(position = 0)"), most_tags=F.max("n_tags"))
+def _carried_tags(records: DataFrame) -> DataFrame:
+    """A table of ``image_id, n_tags, position, tag``."""
+    tag_lists = records.selectExpr("image_id", "map_keys(tags) AS tags")
+    return materialize(tag_lists.selectExpr("image_id", "size(tags) AS n_tags", "posexplode(tags) AS (position, tag)"))
 
 
 def tag_cooccurrence(records: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
     """The pairs of tags that share enough records, with two measures of how closely they are tied."""
-    carried, totals = _carried_tags(records)
+    carried = _carried_tags(records)
+    n_tagged = carried.where("position = 0").count()
     return overlapping_pairs(carried.select("tag", "image_id"), min_together).selectExpr(
         "id_a AS tag_a",
         "id_b AS tag_b",
@@ -34,7 +33,7 @@ def tag_cooccurrence(records: DataFrame, min_together: int = MIN_TOGETHER) -> Da
         "n_a",
         "n_b",
         "jaccard",
-        f"n_common * {totals['n_tagged']}D / (double(n_a) * n_b) AS lift",
+        f"n_common * {n_tagged}D / (double(n_a) * n_b) AS lift",
     )
 
 
@@ -44,10 +43,11 @@ def suggest_tags(records: DataFrame, k: int = 3, min_together: int = MIN_TOGETHE
     An image with ``m`` tags can only be served by the best ``m + k - 1`` rules of each. Rules are therefore
     shelved by rank in tiers of doubling size, and an image meets just the tiers that it can need.
     """
-    carried, totals = _carried_tags(records)
+    carried = _carried_tags(records)
+    (most_tags,) = carried.agg(F.max("n_tags")).first()
     pairs = overlapping_pairs(carried.select("tag", "image_id"), min_together)
     rules = both_directions(pairs, "n_common").selectExpr("id AS because_of", "other AS tag", "n_common / n AS score")
-    ranked = top_per_group(rules, ["because_of"], [F.desc("score"), "tag"], (totals["most_tags"] or 1) + k - 1)
+    ranked = top_per_group(rules, ["because_of"], [F.desc("score"), "tag"], (most_tags or 1) + k - 1)
     tier = "length(bin((%s) + 7))"
     probes = carried.selectExpr("image_id", "tag AS because_of", f"n_tags + {k - 1} AS depth").selectExpr(
         "*", f"explode(sequence({tier % 1}, {tier % 'depth'})) AS tier"
@@ -68,7 +68,7 @@ def suggest_tags(records: DataFrame, k: int = 3, min_together: int = MIN_TOGETHE
 
 def tag_groups(records: DataFrame, min_jaccard: float = 0.15, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Topics: tags joined by chains of strong co-occurrence, each group named after its smallest tag."""
-    memberships = _carried_tags(records)[0].select("tag", "image_id")
+    memberships = _carried_tags(records).select("tag", "image_id")
     links = overlapping_pairs(memberships, min_together, min_jaccard).select("id_a", "id_b")
     followers = connected_components(links).toDF("tag", "leader")
     grouped = count_by(memberships, ["tag"], "n_images").join(followers, "tag", "left")
@@ -111,7 +111,8 @@ def tagging_rules(
         transform(color_names, name -> 'color:' || name),
         array('orientation:' || orientation, 'country:' || origin_country))))"""
     baskets = with_color_names(records, names).selectExpr(f"{traits} AS traits", "map_keys(tags) AS tags")
-    baskets, n_tagged = materialize_counted(baskets.where("size(tags) > 0"))
+    baskets = materialize(baskets.where("size(tags) > 0"))
+    n_tagged = baskets.count()
     support = max(min_records, -(-n_tagged // one_in))
 
     tagged = baskets.selectExpr("traits", "explode(tags) AS tag")
@@ -121,7 +122,7 @@ def tagging_rules(
         .groupBy("tag")
         .agg(F.collect_list("trait").alias("partners"), F.max("n").alias("n_tag"))
     )
-    promising = attach(tagged, partners, ["tag"]).withColumn(
+    promising = attach(tagged, partners, ["tag"], "left").withColumn(
         "traits", F.expr("filter(traits, trait -> array_contains(partners, trait))")
     )
     together = _count_trait_sets(promising, "n_both", "tag", "n_tag").where(f"n_both >= {support}")

@@ -18,7 +18,7 @@ from picturemill.imaging.kmeans import nearest, weighted_kmeans
 from picturemill.operators.colors import NamedColor, color_counts, with_color_names
 from picturemill.operators.grouping import count_by, first_rows
 from picturemill.operators.similarity import palette_vectors
-from picturemill.scratch import materialize, materialize_counted
+from picturemill.scratch import materialize
 
 FINE_CLUSTERS_PER_CLUSTER = 16
 MERGING_STARTS = 16
@@ -73,8 +73,8 @@ def fit_clusters(points: DataFrame, k: int, seed: int = 0) -> Clusters:
     MLlib first finds many fine clusters. Merging those is cheap enough to try from many starts, which
     avoids the poor optima of a single run; a few passes over all points then refine the best outcome.
     """
-    points, n_points = materialize_counted(points.selectExpr("vector", "double(weight) AS weight"))
-    if n_points <= k:
+    points = materialize(points.selectExpr("vector", "double(weight) AS weight"))
+    if points.count() <= k:
         own = np.array(sorted(row.vector for row in points.collect()) or [[0.0]])
         return Clusters(own, own)
 

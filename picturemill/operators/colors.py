@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from picturemill.functions.colors import CHANNELS, channels, is_hex_color, to_unit
 from picturemill.operators.grouping import count_by, top_per_group
-from picturemill.scratch import materialize_observed
+from picturemill.scratch import materialize
 
 HISTOGRAM_BINS = 100
 MAX_COLOR_NAMES = 1024
@@ -35,17 +35,17 @@ def _with_rgb(records: DataFrame) -> DataFrame:
     return records.withColumn("rgb", F.transform("palette", lambda color: F.struct(*channels(color))))
 
 
-def _nearest_code(names: Sequence[NamedColor], color: str) -> str:
-    """SQL for the squared distance to the nearest named colour and its index, packed into one number."""
+def _with_name_codes(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
+    """Add ``codes``: per palette colour, the squared distance to the nearest name and that name's index in one number."""
     # The colour's own square is the same for every name, which leaves one linear term to compare.
     size = MAX_COLOR_NAMES
     terms = [
-        f"{size * (r * r + g * g + b * b) + index} - {2 * size * r} * {color}.r"
-        f" - {2 * size * g} * {color}.g - {2 * size * b} * {color}.b"
+        f"{size * (r * r + g * g + b * b) + index} - {2 * size * r} * c.r - {2 * size * g} * c.g - {2 * size * b} * c.b"
         for index, (_, r, g, b) in enumerate(names)
     ]
-    square = " + ".join(f"{color}.{channel} * {color}.{channel}" for channel in CHANNELS)
-    return f"(least({', '.join([*terms, 'NULL', 'int(NULL)'])}) + {size} * ({square}))"
+    nearest = f"array_min(array({', '.join(terms)})) + {size} * (c.r * c.r + c.g * c.g + c.b * c.b)"
+    codes = f"transform(rgb, c -> {nearest})" if names else "CAST(array() AS array<int>)"
+    return _with_rgb(records).withColumn("codes", F.expr(codes)).drop("rgb")
 
 
 def _name_of(names: Sequence[NamedColor], code: Column) -> Column:
@@ -53,20 +53,21 @@ def _name_of(names: Sequence[NamedColor], code: Column) -> Column:
 
 
 def with_color_names(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
-    """Add ``color_names``: the distinct names nearest to the colours of the palette."""
-    codes = F.expr(f"transform(rgb, color -> {_nearest_code(names, 'color')})")
-    named = F.array_distinct(F.array_compact(F.transform(codes, lambda code: _name_of(names, code))))
-    return _with_rgb(records).withColumn("color_names", named).drop("rgb")
+    """Add ``color_names``: the distinct names nearest to the colours of the palette; ties go to the first name."""
+    named = F.array_distinct(F.transform("codes", lambda code: _name_of(names, code)))
+    return _with_name_codes(records, names).withColumn("color_names", named).drop("codes")
 
 
 def color_name_tags(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
     """Per image and colour name: how many of its colours are nearest to that name, and how near."""
-    colors = _with_rgb(records).select("image_id", F.explode("rgb").alias("color"))
-    return (
-        colors.selectExpr("image_id", f"{_nearest_code(names, 'color')} AS code")
-        .where(F.lit(bool(names)))
-        .groupBy("image_id", _name_of(names, F.col("code")).alias("color_name"))
-        .agg(F.expr("int(count(*)) AS n_colors"), F.expr(f"min(code) DIV {MAX_COLOR_NAMES} AS min_distance"))
+    index = f"code % {MAX_COLOR_NAMES}"
+    by_name = f"transform(array_distinct(transform(codes, code -> {index})), one -> filter(codes, code -> {index} = one))"
+    groups = _with_name_codes(records, names).selectExpr("image_id", f"explode_outer({by_name}) AS codes").dropna()
+    return groups.select(
+        "image_id",
+        _name_of(names, F.col("codes")[0]).alias("color_name"),
+        F.size("codes").alias("n_colors"),
+        F.expr(f"array_min(codes) DIV {MAX_COLOR_NAMES} AS min_distance"),
     )
 
 
@@ -108,10 +109,8 @@ def color_counts(records: DataFrame) -> DataFrame:
 
 def color_histogram(records: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Channel values in equal bins from the smallest to the largest value, as one series per colour."""
-    colors, bounds = materialize_observed(
-        color_counts(records), low=F.min(F.least(*CHANNELS)), high=F.max(F.greatest(*CHANNELS))
-    )
-    low, high = bounds["low"] or 0, bounds["high"] or 0
+    colors = materialize(color_counts(records))
+    low, high = (bound or 0 for bound in colors.agg(F.min(F.least(*CHANNELS)), F.max(F.greatest(*CHANNELS))).first())
     if low == high:
         low, high = low - 0.5, high + 0.5
     # Doubling keeps the half-unit bounds whole, so bins are found in exact arithmetic.
@@ -127,15 +126,16 @@ def color_histogram(records: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
 
 def color_characteristics(records: DataFrame) -> DataFrame:
     """Mean brightness and saturation of each palette, its range of brightness and its share of warm colours."""
-    colors = _with_rgb(records).selectExpr("image_id", "inline(rgb)")
-    return (
-        colors.selectExpr("image_id", "greatest(r, g, b) AS high", "least(r, g, b) AS low", "r > b AS is_warm")
-        .groupBy("image_id")
-        .agg(
-            F.expr("int(count(*)) AS n_colors"),
-            F.expr("avg(high) / 255 AS brightness"),
-            F.expr("avg((high - low) / greatest(high, 1)) AS saturation"),
-            F.expr("(max(high) - min(high)) / 255 AS contrast"),
-            F.expr("avg(int(is_warm)) AS warm_share"),
-        )
+    high, low = "greatest(c.r, c.g, c.b)", "least(c.r, c.g, c.b)"
+
+    def mean(value: str) -> str:
+        return f"aggregate(rgb, 0D, (total, c) -> total + {value}) / size(rgb)"
+
+    return _with_rgb(records.where("size(palette) > 0")).selectExpr(
+        "image_id",
+        "size(rgb) AS n_colors",
+        f"{mean(high)} / 255 AS brightness",
+        mean(f"({high} - {low}) / greatest({high}, 1)") + " AS saturation",
+        f"(array_max(transform(rgb, c -> {high})) - array_min(transform(rgb, c -> {high}))) / 255 AS contrast",
+        f"{mean('int(c.r > c.b)')} AS warm_share",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from picturemill.functions.documents import new_document, parse_documents
 from picturemill.functions.names import is_safe_name, sidecar_name, sidecar_path, stem, url_file_name
 from picturemill.operators.errors import as_errors
-from picturemill.operators.grouping import attach, count_by
+from picturemill.operators.grouping import attach, count_by, spread
 from picturemill.schemas import CATALOG_ANSWER_FIELDS, CATALOG_VARIABLES
 
 CATALOG_KEY = ("item", "url", "country")
@@ -40,7 +40,7 @@ def with_file_names(urls: DataFrame) -> DataFrame:
     """Add the ``file_name`` of each ``url``, whether it ``is_safe``, and the ``image_id`` if so."""
     return (
         urls.withColumn("file_name", url_file_name("url"))
-        .withColumn("is_safe", is_safe_name(F.col("file_name")))
+        .withColumn("is_safe", is_safe_name("file_name"))
         .withColumn("image_id", F.when(F.col("is_safe"), stem("file_name")))
     )
 
@@ -108,7 +108,7 @@ def fresh_sidecars(settled: DataFrame) -> DataFrame:
             'tags', CAST(map() AS map<string,bigint>))"""
     )
     created = settled.where("sidecar = 'created'").select("image_id", "origin_country").distinct()
-    return created.select(
+    return spread(created, "image_id").select(
         sidecar_name("image_id").alias("file_name"), new_document(content, keep_nulls=True).alias("json_text")
     )
 

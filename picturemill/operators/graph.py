@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.operators.grouping import attach, union_all
-from picturemill.scratch import materialize, materialize_counted, materialize_observed
+from picturemill.operators.grouping import attach
+from picturemill.scratch import materialize
 
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 6
 
 
 def shortest_paths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,38 +19,25 @@ def shortest_paths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     same columns. A node may have several rows, one of which is its shortest path for that phase.
     """
     origin = [name for name in seeds.columns if name not in ("node", "phase", "hops")]
-    keys = [*origin, "node", "phase"]
+    edges = edges.withColumnRenamed("phase", "next_phase")
+    leads_on = "node = source AND phase <= next_phase"
     # Most nodes lead nowhere. They are left out of the loop and reached by one last step.
-    inner = materialize(edges.join(edges.selectExpr("source AS target"), "target", "left_semi").distinct())
-    found, frontier, n_open = [seeds], seeds, 1
-    while n_open:
-        steps = [frontier]
+    inner = materialize(edges.join(edges.selectExpr("source AS target").distinct(), "target", "left_semi").distinct())
+
+    # A node is open until its edges have been followed from its shortest distance.
+    is_open = "NOT hops <=> expanded_at"
+    itself_and_next = """inline(array(
+        (node, phase, hops, hops AS expanded_at),
+        (target AS node, next_phase AS phase, hops + 1 AS hops, NULL AS expanded_at)))"""
+    shortest = [F.min(name).alias(name) for name in ("hops", "expanded_at")]
+    reached = seeds.selectExpr("*", "int(NULL) AS expanded_at")
+    while not reached.where(is_open).isEmpty():
         for _ in range(STEPS_PER_PASS):
-            steps.append(_step(steps[-1], inner, origin).groupBy(*keys).agg(F.min("hops").alias("hops")))
-        earlier = [rows.selectExpr(*keys, "hops", "hops AS known", "hops AS expanded") for rows in found]
-        passed = [rows.selectExpr("*", "int(NULL) AS known", "hops AS expanded") for rows in steps[1:-1]]
-        last = steps[-1].selectExpr("*", "int(NULL) AS known", "int(NULL) AS expanded")
-        improved = (
-            union_all([*earlier, *passed, last])
-            .groupBy(*keys)
-            .agg(*(F.min(name).alias(name) for name in ("hops", "known", "expanded")))
-            .where("NOT hops <=> known")
-            .selectExpr(*keys, "hops", "NOT hops <=> expanded AS is_open")
-        )
-        improved, n_open = materialize_counted(improved, F.col("is_open"))
-        frontier = improved.where("is_open").drop("is_open")
-        found.append(improved.drop("is_open"))
-        if len(found) > 8:
-            found = [materialize(union_all(found))]
-    reached = union_all(found)
-    return reached.unionByName(_step(reached, edges, origin))
-
-
-def _step(reached: DataFrame, edges: DataFrame, origin: list[str]) -> DataFrame:
-    onward = edges.selectExpr("source", "target", "phase AS next_phase")
-    return reached.join(onward, F.expr("node = source AND phase <= next_phase")).selectExpr(
-        *origin, "target AS node", "next_phase AS phase", "hops + 1 AS hops"
-    )
+            stepped = reached.join(inner, F.expr(f"{leads_on} AND {is_open}"), "left").selectExpr(*origin, itself_and_next)
+            reached = stepped.where("node IS NOT NULL").groupBy(*origin, "node", "phase").agg(*shortest)
+        reached = materialize(reached)
+    last_step = reached.join(edges, F.expr(leads_on)).selectExpr(*origin, "target", "next_phase", "hops + 1")
+    return reached.select(*origin, "node", "phase", "hops").union(last_step)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -60,13 +47,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes even on a long chain and never adds to the number of links.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    fingerprint = None
-    while True:
-        edges, state = materialize_observed(edges, n=F.count("*"), checksum=F.bit_xor(F.xxhash64("high", "low")))
-        if state == fingerprint or state["n"] == 0:
-            return edges.toDF("node", "component")
-        fingerprint = state
-        edges = _link_smaller_neighbors(_link_larger_neighbors(edges))
+    edges = materialize(edges)
+    while not _is_star_forest(edges):
+        edges = materialize(_link_smaller_neighbors(_link_larger_neighbors(edges)))
+    return edges.toDF("node", "component")
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether each node that points to a smaller one has no other link."""
+    ends = edges.selectExpr("posexplode(array(low, high)) AS (points, node)")
+    return ends.groupBy("node").agg(F.expr("max(points) = 1 AND count(*) > 1 AS is_busy")).where("is_busy").isEmpty()
 
 
 def _link_larger_neighbors(edges: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Distribute rows over all tasks ahead of a step whose work far exceeds the size of its input."""
     spark = rows.sparkSession
-    return rows.repartition(2 * spark.sparkContext.defaultParallelism, *keys)
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:

@@ -34,12 +34,11 @@ CORE_TAGS = frozenset(
 
 def inventory(files: DataFrame) -> DataFrame:
     """Key, extension, size and checksum of every file, and how many files share its stem."""
-    name = F.col("file_name")
     listed = files.select(
-        name,
-        stem(name).alias("image_id"),
-        extension(name).alias("extension"),
-        is_taggable(name).alias("taggable"),
+        "file_name",
+        stem("file_name").alias("image_id"),
+        extension("file_name").alias("extension"),
+        is_taggable("file_name").alias("taggable"),
         F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
         F.sha2("file_bytes", 256).alias("sha256"),
     )
@@ -48,7 +47,7 @@ def inventory(files: DataFrame) -> DataFrame:
 
 def sample_for_tagging(files: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly ``n`` PNG or JPEG files, drawn by a seeded hash of their names so that the draw is repeatable."""
-    eligible = files.where(is_taggable(F.col("file_name")))
+    eligible = files.where(is_taggable("file_name"))
     drawn = eligible.select("file_name", F.md5(F.concat(F.lit(f"{seed}:"), "file_name")).alias("lot"))
     return first_rows(drawn, ["lot", "file_name"], n).select(
         "position", "file_name", stem("file_name").alias("image_id")

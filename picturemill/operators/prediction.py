@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from picturemill.functions.colors import channels
 from picturemill.operators.grouping import attach, count_by, top_per_group
-from picturemill.scratch import materialize, materialize_counted, materialize_observed
+from picturemill.scratch import materialize
 
 CUE_KINDS = ("color", "orientation", "country")
 # How many imaginary average cases are mixed into a rate, so that a few real ones cannot swing it.
@@ -42,14 +42,12 @@ def predict_favorites(states: DataFrame, records: DataFrame) -> DataFrame:
     user likes its colours, orientation and country. A training case is left out of its own features.
     """
     images = materialize(records.select("image_id", _cues(levels=4).alias("cues")))
-    cases, totals = materialize_observed(
+    cases = materialize(
         states.join(images, "image_id", "left_semi")
         .withColumn("shown", (~is_held_out(F.concat_ws(":", "user_id", "image_id"))).cast("int"))
-        .selectExpr("user_id", "image_id", "is_favorite", "shown", "shown * int(is_favorite) AS ticked"),
-        shown=F.sum("shown"),
-        ticked=F.sum("ticked"),
+        .selectExpr("user_id", "image_id", "is_favorite", "shown", "shown * int(is_favorite) AS ticked")
     )
-    n_shown, n_ticked = totals["shown"] or 0, totals["ticked"] or 0
+    n_shown, n_ticked = (n or 0 for n in cases.agg(F.sum("shown"), F.sum("ticked")).first())
     base_rate = (n_ticked + 0.5) / (n_shown + 1)
     result = ["user_id", "image_id", "is_favorite"]
     if n_ticked in (0, n_shown):
@@ -94,16 +92,15 @@ def predict_tags(records: DataFrame, k: int = 3) -> DataFrame:
     A tag's score is its overall rate plus the amount by which each cue of the record raises that rate.
     The model keeps the tags that each cue raises most, which also drops most coincidences.
     """
-    images, n_training = materialize_counted(
+    images = materialize(
         records.where("size(palette) > 0")
         .select("image_id", _cues(levels=6)["cue"].alias("cues"), F.map_keys("tags").alias("tags"))
         .withColumn("held_out", (F.size("tags") > 0) & is_held_out(F.col("image_id")))
-        .selectExpr("*", "size(tags) > 0 AND NOT held_out AS trains"),
-        F.col("trains"),
+        .selectExpr("*", "size(tags) > 0 AND NOT held_out AS trains")
     )
     training = images.where("trains")
     rates = count_by(training.selectExpr("explode(tags) AS tag"), ["tag"])
-    rates = materialize(rates.selectExpr("tag", f"n / {max(n_training, 1)} AS rate"))
+    rates = materialize(rates.selectExpr("tag", f"n / {max(training.count(), 1)} AS rate"))
     cued = training.selectExpr("explode(cues) AS cue", "tags")
     together = count_by(cued.selectExpr("cue", "explode(tags) AS tag"), ["cue", "tag"])
     gains = attach(together.join(rates, "tag"), count_by(cued, ["cue"], "n_cue"), ["cue"]).selectExpr(

@@ -139,10 +139,9 @@ def to_sidecars(records: DataFrame) -> DataFrame:
         "orientation",
         F.expr("nullif(array_compact(dominant_colors), array()) AS dominant_colors"),
     )
-    name = sidecar_name("image_id")
-    return records.where(is_safe_name(name)).select(
-        name.alias("file_name"), new_document(F.struct("exif", metadata.alias("metadata"), "tags")).alias("json_text")
-    )
+    named = records.withColumn("file_name", sidecar_name("image_id")).where(is_safe_name("file_name"))
+    document = new_document(F.struct("exif", metadata.alias("metadata"), "tags"))
+    return named.select("file_name", document.alias("json_text"))
 
 
 def record_entries(records: DataFrame) -> DataFrame:

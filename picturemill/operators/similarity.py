@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from picturemill.functions.colors import palette_vector
 from picturemill.operators.grouping import attach, count_by, spread, top_per_group
 from picturemill.operators.images import PALETTE_SIZE
-from picturemill.scratch import materialize, materialize_counted
+from picturemill.scratch import materialize
 
 NEIGHBORS = 5
 
@@ -101,13 +101,13 @@ def similar_by_palette(records: DataFrame, k: int = NEIGHBORS, trees: int = 4, m
     neighbours are sought within cells. A collection that fits in one cell is searched exactly.
     """
     members = materialize(palette_vectors(records))
-    vectors, n_vectors = materialize_counted(members.select("group").distinct())
+    vectors = materialize(members.select("group").distinct())
     spares = [bytes(row.group) for row in vectors.orderBy("group").take(k + 1)]
 
     def search(cell: pa.Table) -> pa.Table:
         return _nearest_in_cell(cell["group"].to_pylist(), spares, k + 1)
 
-    cells = vectors.withColumn("cell", F.expr(f"explode(sequence(1L, {trees if n_vectors > max_leaf else 1}))"))
+    cells = vectors.withColumn("cell", F.expr(f"explode(sequence(1L, {trees if vectors.count() > max_leaf else 1}))"))
     leaves = spread(_split_cells(cells, max_leaf), "cell").groupBy("cell")
     pairs = leaves.applyInArrow(search, "group binary, other binary, distance bigint").distinct()
     return neighbors_of_members(members, pairs, F.asc("distance"), k).select(
@@ -130,13 +130,13 @@ def _split_cells(cells: DataFrame, max_leaf: int) -> DataFrame:
     leaves = cells.limit(0)
     while True:
         drawn = top_per_group(cells, ["cell"], [F.xxhash64("cell", "group"), "group"], _MAX_PIVOTS)
-        pivots, n_oversized = materialize_counted(
+        pivots = materialize(
             drawn.join(count_by(cells, ["cell"]).where(f"n > {max_leaf}"), "cell")
             .where(f"rank <= 5 * n / {max_leaf}")
             .groupBy("cell")
             .agg(F.expr("unhex(array_join(sort_array(collect_list(hex(group))), '')) AS pivots"))
         )
-        if not n_oversized:
+        if pivots.isEmpty():
             return leaves.unionByName(cells)
         leaves = leaves.unionByName(cells.join(pivots, "cell", "left_anti"))
         # Repeating the pivots gives every row the same width; the first of equal pivots wins.

@@ -42,7 +42,7 @@ def write_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image and sidecar folders reconciled: missing, corrupt and legacy sidecars."""
     data = Inputs(spark, data_dir)
-    return records.audit(data.table("image_files"), data.table("sidecar_files"))
+    return records.audit(data.table("image_files"), data.sidecars())
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from picturemill.operators.downloads import flatten_bindings, parse_responses
 from picturemill.operators.favorites import select_favorites
 from picturemill.operators.records import to_records
 from picturemill.scratch import scratch_folder
+from picturemill.sources.folders import read_sidecars
 from picturemill.sources.tables import read_table
 from picturemill.sources.web import RecordedWeb
 
@@ -29,8 +30,11 @@ class Inputs:
     def table(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table), table)
 
+    def sidecars(self) -> DataFrame:
+        return read_sidecars(self.spark, self.path("sidecar_files"))
+
     def records(self) -> DataFrame:
-        return to_records(self.table("sidecar_files"))
+        return to_records(self.sidecars())
 
     def favorites(self) -> DataFrame:
         return select_favorites(self.table("selections"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from picturemill.operators.grouping import count_by, spread, top_per_group, with_position
 from picturemill.recommenders import LIST_LENGTH
 from picturemill.recommenders.popular import recommend_popular
-from picturemill.scratch import materialize_counted
+from picturemill.scratch import materialize
 
 PANEL_SIZE = 512
 IMAGES_PER_PANELIST = 32
@@ -89,11 +89,11 @@ def recommend_by_factors(
     against all of them. Whoever owns nearly the whole shortlist is also offered popular images.
     """
     spark = favorites.sparkSession
-    shortlist, n_listed = materialize_counted(_shortlist(user_factors, image_factors))
+    shortlist = materialize(_shortlist(user_factors, image_factors))
     shared = spark.sparkContext.broadcast(shortlist.toArrow().sort_by("image_id"))
     owned = count_by(favorites.join(shortlist, "image_id", "left_semi"), ["user_id"], "n_owned")
-    exhausted = F.col("n_owned") + k > n_listed
-    users, n_exhausted = materialize_counted(user_factors.join(owned, "user_id", "left").fillna(0), exhausted)
+    exhausted = F.col("n_owned") + k > shared.value.num_rows
+    users = materialize(user_factors.join(owned, "user_id", "left").fillna(0))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +113,7 @@ def recommend_by_factors(
 
     rated = spread(users, "user_id").mapInArrow(rate, "user_id bigint, image_id string, score double")
     rated = rated.join(favorites.select("user_id", "image_id"), ["user_id", "image_id"], "left_anti")
-    if n_exhausted:
+    if not users.where(exhausted).isEmpty():
         product = "aggregate(zip_with(factors, traits, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
         extra = (
             recommend_popular(favorites, users, chart, k)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even when that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet is several times smaller than its rows; judged by file size, far too much would be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Images are many small files; with the stock 4 MB a task would get only a handful of them.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A key that is repeated in a JSON object does not spoil the document; its last value counts.
@@ -18,6 +20,8 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Iterative jobs repeat their stages; the stock cache of generated code is too small to notice.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

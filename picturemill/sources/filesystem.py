@@ -42,22 +42,33 @@ def exists(location: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def file_size(location: str) -> int | None:
+    """The size of a plain file; None for anything else."""
+    filesystem, path = resolve(location)
+    return filesystem.get_file_info(path).size
+
+
 def children(location: str) -> list[str]:
     """Names in a folder of modest size; none if there is no such folder."""
     filesystem, path = resolve(location)
     return [info.base_name for info in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))]
 
 
+def read_file(filesystem: fs.FileSystem, path: str) -> bytes:
+    with filesystem.open_input_file(path) as file:
+        return file.read()
+
+
 def write_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
     with filesystem.open_output_stream(path, compression=None) as file:
         file.write(content)
 
 
-def touch(location: str) -> None:
-    """Leave an empty marker file."""
+def write_marker(location: str, content: bytes = b"") -> None:
+    """Leave a small note about a table or a job, creating its folder."""
     filesystem, path = resolve(location)
     filesystem.create_dir(path.rpartition("/")[0])
-    write_file(filesystem, path, b"")
+    write_file(filesystem, path, content)
 
 
 def escape_glob(location: str) -> str:

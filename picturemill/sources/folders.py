@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picturemill.functions.names import is_writable_name
-from picturemill.scratch import materialize_observed
+from picturemill.operators.grouping import spread
+from picturemill.scratch import materialize
 from picturemill.session import configure
-from picturemill.sources.filesystem import exists, qualify, resolve, write_file
+from picturemill.sources.filesystem import exists, file_size, qualify, read_file, resolve, write_file
 from picturemill.sources.tables import read_table
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 OPEN_COST_BYTES = 16 * 1024
+# An archive below this size would be parsed by just a task or two.
+FEW_ROW_GROUPS_BYTES = 8 * 1024 * 1024
 _NAMES_PER_BATCH = 10_000
 _LISTING = pa.schema([("file_name", pa.string()), ("modified_at", pa.timestamp("us")), ("size", pa.int64())])
 
@@ -48,6 +51,9 @@ def read_sidecars(spark: SparkSession, location: str, overlay: str | None = None
     """
     if is_archive(location):
         files = read_table(spark, location, "sidecar_files")
+        size = file_size(qualify(spark, location))
+        if size and size < FEW_ROW_GROUPS_BYTES:
+            files = spread(files, "file_name")
     else:
         files = read_folder(spark, location).selectExpr("file_name", "modified_at", "string(file_bytes) AS json_text")
     if overlay is None or not exists(qualify(spark, overlay)):
@@ -56,33 +62,44 @@ def read_sidecars(spark: SparkSession, location: str, overlay: str | None = None
     return files.join(newer.select("file_name"), "file_name", "left_anti").unionByName(newer)
 
 
-def read_folder(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """The files directly in ``folder``; all, or those named in ``only``. They are opened only if ``file_bytes`` is used.
+def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """``file_name, modified_at, size`` of the files that are directly in ``folder`` now.
 
-    A directory can only be listed in sequence, so one task streams the names into a table. The contents
-    are then read by as many tasks as their size calls for.
+    A directory can only be listed in sequence, so one task streams the names into a table.
     """
     folder = qualify(configure(spark), folder)
-    if not exists(folder):
-        raise FileNotFoundError(folder)
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = _entries(folder)
         while batch := list(itertools.islice(entries, _NAMES_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*batch))), schema=_LISTING)
 
+    columns = "file_name string, modified_at timestamp_ntz, size bigint"
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, columns)
+    if exists(folder):
+        return materialize(names)
+    if missing_ok:
+        return names.limit(0)
+    raise FileNotFoundError(folder)
+
+
+def read_folder(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """The files directly in ``folder``, or those of them named in ``only``.
+
+    They are opened only if ``file_bytes`` is used, by as many tasks as their size calls for.
+    """
+    folder = qualify(spark, folder)
+
     @F.arrow_udf("binary")
     def contents(names: pa.Array) -> pa.Array:
         storage, path = resolve(folder)
-        return pa.array([_read(storage, f"{path}/{name}") for name in names.to_pylist()], pa.binary())
+        return pa.array([read_file(storage, f"{path}/{name}") for name in names.to_pylist()], pa.binary())
 
-    names = spark.range(1, numPartitions=1).mapInArrow(
-        list_names, "file_name string, modified_at timestamp_ntz, size bigint"
-    )
+    names = list_folder(spark, folder)
     if only is not None:
         names = names.join(only, "file_name", "left_semi")
-    names, totals = materialize_observed(names, cost=F.sum(F.col("size") + OPEN_COST_BYTES))
-    n_tasks = max(spark.sparkContext.defaultParallelism, (totals["cost"] or 0) // BYTES_PER_TASK + 1)
+    (cost,) = names.selectExpr(f"sum(size + {OPEN_COST_BYTES})").first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK + 1)
     return names.repartition(n_tasks, "file_name").select(
         "file_name", "modified_at", contents.asNondeterministic()("file_name").alias("file_bytes")
     )
@@ -102,18 +119,6 @@ def _entries(folder: str) -> Iterator[tuple[str, int, int]]:
                 yield info.base_name, info.mtime_ns // 1000, info.size
 
 
-def _read(storage: fs.FileSystem, path: str) -> bytes:
-    with storage.open_input_file(path) as file:
-        return file.read()
-
-
-def existing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each file in ``folder``; none if the folder is yet to be made."""
-    if not exists(qualify(spark, folder)):
-        return spark.sql("SELECT '' AS file_name LIMIT 0")
-    return read_folder(spark, folder).select("file_name")
-
-
 def write_folder(files: DataFrame, folder: str, content: str = "file_bytes") -> int:
     """Write each row's ``content`` as ``folder/<file_name>`` and return the number of files.
 
@@ -135,10 +140,8 @@ def write_folder(files: DataFrame, folder: str, content: str = "file_bytes") ->
                 storage.move(f"{attempt}/file", f"{path}/{name}")
             yield pa.record_batch({"n": [batch.num_rows]})
 
-    name = F.col("file_name")
-    checked = F.when(is_writable_name(name), name).otherwise(
-        F.raise_error(F.concat_ws(" ", F.lit("not a plain file name:"), name))
-    )
+    refusal = F.expr("raise_error(concat_ws(' ', 'not a plain file name:', file_name))")
+    checked = F.when(is_writable_name("file_name"), F.col("file_name")).otherwise(refusal)
     written = files.select(checked.alias("file_name"), F.col(content).cast("binary")).mapInArrow(write, "n bigint")
     storage, path = resolve(folder)
     storage.create_dir(f"{path}/{drafts}")

@@ -7,13 +7,15 @@ reduced to a summary in the task that decodes them; neither bytes nor pixels are
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -27,6 +29,7 @@ MAX_PIXELS = 200_000_000
 FILES_PER_FOLDER = 10_000
 FILES_PER_SCAN = 500_000
 
+_SIZE_CLASS_PIXELS = (2**16, 2**20)
 _COLOR_PROFILE = b"ICC_PROFILE\x00"
 _GIF_INTERLACED = 0x40
 
@@ -49,10 +52,9 @@ def summarize_pixels(
             )
         )
         folders = count_by(inventory.where("staged IS NOT NULL"), [F.substring_index("staged", "/", 1)]).collect()
-        scans = [[escape_glob(f"{staging}/{name}") for name in names] for names in _scans(folders, files_per_scan)]
         decoded = union_all(
-            materialize(_summaries(spark.read.format("image").load(scan), summarize, summary_type))
-            for scan in scans or [[escape_glob(staging)]]
+            materialize(_summaries(_read_staged(spark, staging, names), summarize, summary_type))
+            for names in _scans(sorted(folders, reverse=True), files_per_scan)
         )
     finally:
         storage.delete_dir(path)
@@ -67,13 +69,18 @@ def _scans(folders: Iterable[tuple[str, int]], files_per_scan: int) -> Iterator[
     """Group the staged folders so that no scan has to list much more than ``files_per_scan`` files."""
     names, n_files = [], 0
     for name, size in folders:
-        names.append(name)
-        n_files += size
         if n_files >= files_per_scan:
             yield names
             names, n_files = [], 0
-    if names:
-        yield names
+        names.append(name)
+        n_files += size
+    yield names
+
+
+def _read_staged(spark: SparkSession, staging: str, folders: list[str]) -> DataFrame:
+    """Read each size class on its own. Spark fills tasks in order of file size, so one would get all large images."""
+    classes = [[f"{staging}/{name}" for name in names] for _, names in itertools.groupby(folders, lambda name: name[0])]
+    return union_all(spark.read.format("image").load(list(map(escape_glob, one))) for one in classes or [[staging]])
 
 
 def _objection(header: Header) -> str | None:
@@ -100,24 +107,27 @@ def _for_decoder(data: bytes, header: Header) -> bytes:
 def _stage(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
     """Write each distinct image of a task once. Every attempt has its own folders, so a retry disturbs nothing."""
     storage, path = resolve(staging)
-    folder, written = None, set()
+    open_folders: dict[int, tuple[str, set[str]]] = {}
+
+    def put(data: bytes, header: Header) -> str:
+        size_class = bisect.bisect(_SIZE_CLASS_PIXELS, header.width * header.height)
+        folder, written = open_folders.get(size_class, (None, ()))
+        if folder is None or len(written) >= FILES_PER_FOLDER:
+            folder, written = open_folders[size_class] = f"{size_class}-{uuid.uuid4().hex}", set()
+            storage.create_dir(f"{path}/{folder}")
+        name = f"{folder}/{hashlib.sha256(data).hexdigest()}"
+        if name not in written:
+            write_file(storage, f"{path}/{name}", _for_decoder(data, header))
+            written.add(name)
+        return name
+
     for batch in batches:
         staged, errors = [], []
         for value in batch["file_bytes"]:
             data = value.as_py()
             header = read_header(data)
             errors.append(_objection(header))
-            if errors[-1]:
-                staged.append(None)
-                continue
-            if folder is None or len(written) >= FILES_PER_FOLDER:
-                folder, written = uuid.uuid4().hex, set()
-                storage.create_dir(f"{path}/{folder}")
-            name = f"{folder}/{hashlib.sha256(data).hexdigest()}"
-            if name not in written:
-                write_file(storage, f"{path}/{name}", _for_decoder(data, header))
-                written.add(name)
-            staged.append(name)
+            staged.append(None if errors[-1] else put(data, header))
         columns = [batch["file_name"], pa.array(staged, pa.string()), pa.array(errors, pa.string())]
         yield pa.record_batch(columns, ["file_name", "staged", "error"])
 

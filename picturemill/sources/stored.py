@@ -7,6 +7,7 @@ marker there. A table has one writer at a time.
 from __future__ import annotations
 
 import functools
+import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -18,6 +19,7 @@ from picturemill.scratch import concurrently
 from picturemill.sources import filesystem
 
 DELETED = "is_deleted"
+_KEYS_FILE = "_KEYS"
 
 
 def _numbers(location: str, label: str) -> list[int]:
@@ -110,6 +112,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+        self.location = filesystem.qualify(spark, location)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._snapshots = BatchLog(spark, f"{location}/snapshots", schema)
@@ -128,6 +131,7 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         base = self._snapshots.last_batch(before=batch)
         if base < 0:
+            filesystem.write_marker(f"{self.location}/{_KEYS_FILE}", json.dumps(self.keys).encode())
             self._snapshots.write(changes.where(~F.col(DELETED)).drop(DELETED), batch)
             return
         self._changes.write(changes, batch)
@@ -147,3 +151,17 @@ class KeyedTable:
         upserts = first_per_group(changes, self.keys, [F.desc("batch")]).where(~F.col(DELETED))
         untouched = attach(snapshot, changes.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(upserts.select(snapshot.columns))
+
+
+def read_stored(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of any table that a job or stream has written, whichever of the three kinds it is."""
+    location = filesystem.qualify(spark, location)
+    is_keyed = filesystem.exists(f"{location}/{_KEYS_FILE}")
+    parts = BatchLog(spark, f"{location}/snapshots" if is_keyed else location, schema="")
+    if parts.last_batch() < 0:
+        return StoredTable(spark, location).read()
+    schema = parts.part(parts.last_batch()).read().schema.toDDL()
+    if not is_keyed:
+        return BatchLog(spark, location, schema).read()
+    keys = json.loads(filesystem.read_file(*filesystem.resolve(f"{location}/{_KEYS_FILE}")))
+    return KeyedTable(spark, location, schema, keys).read()

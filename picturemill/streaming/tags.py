@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from picturemill.operators.grouping import attach, count_by, top_per_group
 from picturemill.operators.votes import distinct_entries, tagging_sessions, votes
-from picturemill.scratch import materialize_observed
+from picturemill.scratch import materialize
 from picturemill.sources.stored import BatchLog, KeyedTable
 from picturemill.sources.tables import stream_table
 from picturemill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -43,11 +43,12 @@ def stream_trending_tags(
     trends = KeyedTable(spark, f"{output}/trends", TRENDS, ["window_start", "rank"])
 
     def rank_windows(changed: DataFrame, batch: int) -> None:
-        changed, span = materialize_observed(changed, first=F.min("day"), last=F.max("day"))
-        if span["first"] is None:
+        changed = materialize(changed, spark)
+        first_day, last_day = changed.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
             return
         daily.merge(changed, batch)
-        first_start, last_start = F.date_sub(F.lit(span["first"]), days - 1), F.lit(span["last"])
+        first_start, last_start = F.date_sub(F.lit(first_day), days - 1), F.lit(last_day)
         totals = (
             daily.read(before=batch + 1)
             .where(F.col("day").between(first_start, F.date_add(last_start, days - 1)))

@@ -1,8 +1,7 @@
 import pytest
 
 from picturemill import cli
-from picturemill.sources.stored import KeyedTable, StoredTable
-from picturemill.streaming.tags import TAG_COUNTS
+from picturemill.sources.stored import read_stored
 from tests.support.tables import assert_same_rows, folder_contents, rows_of, sql_rows
 
 
@@ -18,12 +17,12 @@ def test_a_download_can_be_reported_on(spark, awkward_dir, tmp_path):
     web = ["--recorded-web", f"{awkward_dir}/http_responses.parquet"]
     cli.main(["download-images", f"{awkward_dir}/catalog_responses.parquet", images, sidecars, output, *web])
     cli.main(["collection-report", sidecars, output])
-    assert rows_of(StoredTable(spark, f"{output}/orientations").read()) == [(None, len(folder_contents(sidecars)))]
+    assert rows_of(read_stored(spark, f"{output}/orientations")) == [(None, len(folder_contents(sidecars)))]
 
 
 def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path):
     cli.main(["stream-tag-counts", f"{awkward_dir}/tag_entries.parquet", str(tmp_path), "--files-per-batch", "1"])
-    stored = KeyedTable(spark, f"{tmp_path}/tag_counts", TAG_COUNTS, ["image_id", "tag"]).read()
+    stored = read_stored(spark, f"{tmp_path}/tag_counts")
     assert_same_rows(rows_of(stored), sql_rows(awkward_dir, "stream_tag_counts"))
 
 

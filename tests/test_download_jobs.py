@@ -8,7 +8,7 @@ from picturemill.jobs.catalog import MergedCatalog
 from picturemill.jobs.download import download_images
 from picturemill.jobs.harvest import harvest_catalog, page_url
 from picturemill.plans.inputs import Inputs
-from picturemill.sources.stored import StoredTable
+from picturemill.sources.stored import read_stored
 from picturemill.sources.web import Answer, LiveWeb
 from tests.support.awkward import HOST, answer
 from tests.support.stops import stopped_at
@@ -31,7 +31,7 @@ def test_the_folders_hold_what_the_outcomes_say(spark, awkward_dir, tmp_path):
         f"{row.image_id}.json": {"exif": {}, "metadata": {"originCountry": row.origin_country}, "tags": {}}
         for row in saved
     }
-    errors = StoredTable(spark, f"{output}/errors").read().collect()
+    errors = read_stored(spark, f"{output}/errors").collect()
     assert {row.reason for row in errors} == {"unsafe_name", "failed", "overwritten", "unusable_answer"}
     assert "<html>" in {row.detail for row in errors}
     assert sorted(path.name for path in tmp_path.iterdir()) == ["datas", "images", "output"]
@@ -71,7 +71,7 @@ def test_harvesting_reads_pages_until_one_is_short(spark, tmp_path):
     settled = harvest_catalog(spark, endpoint, *locations(tmp_path), web, saved, page_size=2, pages_at_once=2)
     countries = dict(rows_of(settled.select("image_id", "origin_country")))
     assert countries == {"older": "saved", **dict.fromkeys("01234", "live")}
-    assert sorted(row.response_id for row in spark.read.parquet(f"{tmp_path}/output/responses").collect()) == [42, 43, 44, 45]
+    assert sorted(row.response_id for row in read_stored(spark, f"{tmp_path}/output/responses").collect()) == [42, 43, 44, 45]
 
 
 def test_the_page_query_takes_only_plain_ids():

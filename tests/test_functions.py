@@ -13,6 +13,8 @@ from picturemill.functions.sql import register_sql_functions
 from tests.support.awkward import BAD_COLORS, COLORS, URL_NAMES
 
 PIECES = [*"aZ9./+%? é\n\\", "%2F", "%2b", "%25", "%C3", "%A9", "%E2%82", "%AC", "%ED", "%A0", "%F0%9F", "%FF", "%0"]
+SIZES = [(3, 2), (2, 3), (2, 2), (-1, -1), (None, 2)]
+MEANS = [(254.9, 0.0, 15.0), (1.0, None, 1.0)]
 many_urls = given(st.lists(st.lists(st.sampled_from(PIECES), max_size=9).map("".join), min_size=150, max_size=150))
 few_draws = settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
@@ -42,7 +44,7 @@ def test_stem_and_extension_split_like_the_standard_library(spark, paths):
 def test_safe_names_stay_in_their_folder_and_leave_room_for_the_suffix(spark):
     safe = ["x.jpg", "...", ".\n", "é" * 125]
     unsafe = ["", ".", "..", "a/b", "a\\b", "a\0b", "é" * 125 + "x"]
-    verdicts = evaluate(spark, "name string", safe + unsafe, names.is_safe_name(F.col("name")))
+    verdicts = evaluate(spark, "name string", safe + unsafe, names.is_safe_name("name"))
     assert verdicts == [True] * len(safe) + [False] * len(unsafe)
 
 
@@ -55,8 +57,7 @@ def test_hex_truncates_and_converts_back(spark):
 
 
 def test_an_undecoded_image_is_not_square(spark):
-    sizes = [(3, 2), (2, 3), (2, 2), (-1, -1), (None, 2)]
-    shapes = evaluate(spark, "w int, h int", sizes, geometry.orientation(F.col("w"), F.col("h")))
+    shapes = evaluate(spark, "w int, h int", SIZES, geometry.orientation(F.col("w"), F.col("h")))
     assert shapes == ["landscape", "portrait", "square", None, None]
 
 
@@ -75,12 +76,12 @@ def test_clean_tag_merges_spellings_but_keeps_accents(spark):
 @pytest.mark.parametrize(
     ("name", "rule", "schema", "rows"),
     [
-        ("url_file_name", names.url_file_name, "a string", URL_NAMES),
-        ("is_safe_name", names.is_safe_name, "a string", [unquote(name) for name in URL_NAMES]),
-        ("file_stem", names.stem, "a string", URL_NAMES),
-        ("hex_to_rgb", colors.hex_to_rgb, "a string", COLORS + BAD_COLORS),
-        ("image_orientation", geometry.orientation, "a int, b int", [(3, 2), (2, 3), (2, 2), (0, 0), (2, None)]),
-        ("rgb_to_hex", colors.rgb_to_hex, "a double, b double, c double", [(254.9, 0.0, 15.0), (1.0, None, 1.0)]),
+        ("url_file_name", lambda: names.url_file_name("a"), "a string", URL_NAMES),
+        ("is_safe_name", lambda: names.is_safe_name("a"), "a string", [unquote(name) for name in URL_NAMES]),
+        ("file_stem", lambda: names.stem("a"), "a string", URL_NAMES),
+        ("hex_to_rgb", lambda: colors.hex_to_rgb(F.col("a")), "a string", COLORS + BAD_COLORS),
+        ("image_orientation", lambda: geometry.orientation(*map(F.col, "ab")), "a int, b int", SIZES),
+        ("rgb_to_hex", lambda: colors.rgb_to_hex(*map(F.col, "abc")), "a double, b double, c double", MEANS),
     ],
 )
 def test_sql_functions_agree_with_the_column_rules(spark, name, rule, schema, rows):
@@ -88,7 +89,7 @@ def test_sql_functions_agree_with_the_column_rules(spark, name, rule, schema, ro
     columns = [column.split()[0] for column in schema.split(",")]
     rows = [*rows, (None,) * len(columns)]
     from_sql = evaluate(spark, schema, rows, F.expr(f"{name}({', '.join(columns)})"))
-    assert from_sql == evaluate(spark, schema, rows, rule(*map(F.col, columns)))
+    assert from_sql == evaluate(spark, schema, rows, rule())
     assert from_sql[-1] is None
 
 

@@ -7,7 +7,7 @@ import pytest
 from picturemill.jobs import recommend
 from picturemill.plans import recommendations
 from picturemill.plans.inputs import Inputs
-from picturemill.sources.stored import StoredTable
+from picturemill.sources.stored import read_stored
 from tests.support.tables import assert_same_rows, at, read_rows, rows_of, sql_rows, write_tables
 
 TASTE_TABLES = ("selections", "sidecar_files", "color_names")
@@ -96,7 +96,7 @@ def test_latent_factors_fill_every_list_with_the_models_scores(spark, data_dir,
     kept_dir, hidden = without_held_out(data_dir, tmp_path / "kept")
     output, kept = str(tmp_path / "output"), favorites_by_user(kept_dir)
     result = sorted(recommend.recommend_latent_factors(spark, f"{data_dir}/selections.parquet", output, hold_out=True).collect())
-    tastes, traits = (dict(rows_of(StoredTable(spark, f"{output}/{side}_factors").read())) for side in ("user", "image"))
+    tastes, traits = (dict(rows_of(read_stored(spark, f"{output}/{side}_factors"))) for side in ("user", "image"))
 
     assert traits.keys() == set().union(*kept.values())
     assert [row[:2] for row in result] == [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from picturemill import scratch
 from picturemill.sources import filesystem
 from picturemill.sources.folders import read_folder, read_sidecars, write_folder
-from picturemill.sources.stored import BatchLog, KeyedTable, StoredTable
+from picturemill.sources.stored import BatchLog, KeyedTable, StoredTable, read_stored
 from picturemill.sources.tables import check_schema
 from tests.support.tables import at, fill_folder, folder_contents, rows_of, write_table
 
@@ -86,6 +86,7 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
         assert dict(rows_of(table.read(before=number))) == expected
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert sorted(rows_of(table.read()), key=repr) == sorted(expected.items(), key=repr)
+    assert dict(rows_of(read_stored(spark, str(tmp_path)))) == expected
     assert table.next_batch() == len(batches)
     assert sorted(os.listdir(tmp_path / "snapshots")) == ["batch=0", "batch=3"]
 

@@ -4,8 +4,7 @@ import pytest
 
 from picturemill.plans import streams
 from picturemill.plans.inputs import Inputs
-from picturemill.schemas import ERRORS
-from picturemill.sources.stored import BatchLog
+from picturemill.sources.stored import read_stored
 from picturemill.streaming import collection, favorites, runner, tags
 from tests.support.pictures import convert, exif_block, noise, png, with_exif
 from tests.support.stops import Stopped
@@ -75,9 +74,9 @@ def test_each_url_is_fetched_once(spark, awkward_dir, tmp_path):
 
     expected = sql_rows(awkward_dir, "stream_downloads")
     assert_same_rows(run_in_parts(job, collection, awkward_dir, tmp_path, ["catalog_responses"]), expected)
-    stored = [row.url for row in BatchLog(spark, f"{output}/bodies", collection.BODIES).read().collect()]
+    stored = [row.url for row in read_stored(spark, f"{output}/bodies").collect()]
     assert sorted(requested) == sorted(stored) == sorted(row[0] for row in expected)
-    assert "<html>" in {row.detail for row in BatchLog(spark, f"{output}/errors", ERRORS).read().collect()}
+    assert "<html>" in {row.detail for row in read_stored(spark, f"{output}/errors").collect()}
 
 
 def test_the_newest_readable_file_describes_an_image(spark, tmp_path):
@@ -96,7 +95,7 @@ def test_the_newest_readable_file_describes_an_image(spark, tmp_path):
         write_table(tmp_path / "in" / f"{number}.parquet", "image_files", files)
         result = collection.stream_new_images(spark, str(tmp_path / "in"), str(tmp_path / "output"))
     assert sorted(rows_of(result)) == expected
-    assert {row.subject for row in BatchLog(spark, f"{tmp_path}/output/errors", ERRORS).read().collect()} == {"a.bmp", "d.png"}
+    assert {row.subject for row in read_stored(spark, f"{tmp_path}/output/errors").collect()} == {"a.bmp", "d.png"}
     at_once = write_tables(tmp_path / "all", image_files=sum(arrivals, []))
     assert sorted(rows_of(streams.stream_new_images(spark, at_once))) == expected
 
