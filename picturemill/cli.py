@@ -8,7 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from picturemill.jobs import annotate, build, catalog, download, harvest, profiles, recommend, reports, sidecars, tagging
+from picturemill.jobs import (
+    annotate,
+    build,
+    catalog,
+    download,
+    harvest,
+    profiles,
+    recommend,
+    reports,
+    sidecars,
+    tagging,
+)
 from picturemill.plans.registry import QUERIES
 from picturemill.session import build_session
 from picturemill.sources.stored import store
@@ -35,6 +46,7 @@ COMMANDS = (
     download.import_responses,
     download.fetch_images,
     download.download_images,
+    annotate.inventory_images,
     annotate.decode_images,
     annotate.annotate_exif,
     annotate.annotate_colors,

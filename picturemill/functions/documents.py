@@ -45,9 +45,9 @@ def _patch(texts: pa.Array, patches: pa.Array) -> pa.Array:
         _merge(json.loads(text or "{}"), json.loads(patch))
         for text, patch in zip(texts.to_pylist(), patches.to_pylist())
     )
+    indented = (json.dumps(document, indent=INDENT, ensure_ascii=False) for document in documents)
     # Half a surrogate pair has no UTF-8 form; it is written back as the escape that it came from.
-    encoded = [json.dumps(one, indent=INDENT, ensure_ascii=False).encode(errors="backslashreplace") for one in documents]
-    return pa.array(encoded, pa.string())
+    return pa.array([text.encode(errors="backslashreplace") for text in indented], pa.string())
 
 
 def patched_document(text: Column, patch: Column, keep_nulls: bool = False) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+IMAGE_FOLDER = "images"
 SIDECAR_FOLDER = "datas"
 SIDECAR_SUFFIX = ".json"
 TAGGABLE_EXTENSIONS = ("png", "jpg", "jpeg")

@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from picturemill.functions.names import stem
 from picturemill.operators import annotation
 from picturemill.operators.errors import as_errors
-from picturemill.operators.images import decode
+from picturemill.operators.images import decode, inventory, undecodable
 from picturemill.operators.records import backlog, to_records
 from picturemill.scratch import concurrently, materialize
 from picturemill.sources.folders import read_images, read_sidecars, write_folder
 from picturemill.sources.stored import store
 
 
+def inventory_images(spark: SparkSession, images: str, output: str) -> DataFrame:
+    """Write every file's key, size and checksum, and how many share its stem, to ``output/inventory``."""
+    return store(inventory(read_images(spark, images)), f"{output}/inventory")
+
+
 def decode_images(spark: SparkSession, images: str, output: str) -> DataFrame:
     """Write every file's size, orientation and mean colour to ``output/images``."""
     decoded = store(decode(read_images(spark, images)), f"{output}/images")
-    store(as_errors(decoded.where("NOT decoded"), "decode", "file_name", "error"), f"{output}/errors")
+    store(undecodable(decoded), f"{output}/errors")
     return decoded
 
 

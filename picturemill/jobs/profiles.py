@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from picturemill.operators.colors import load_color_names
 from picturemill.operators.favorites import STATE_SCHEMA, checkbox_events, latest_states, select_favorites, ticked
+from picturemill.operators.grouping import attach
 from picturemill.operators.profiles import PROFILE_SCHEMA, compare_profiles, profile_facets, user_profiles
 from picturemill.operators.records import to_records
 from picturemill.scratch import concurrently, materialize
@@ -42,7 +43,7 @@ class ProfileStore:
         events = checkbox_events(selections)
         users = events.select("user_id").distinct()
         before = self._profiles.read()
-        earlier = self._states.read(before=batch).join(users, "user_id", "left_semi")
+        earlier = attach(self._states.read(before=batch), users, ["user_id"], "left_semi")
         states = materialize(latest_states(events.unionByName(earlier)))
         compared = compare_profiles(before.join(users, "user_id", "left_semi"), user_profiles(ticked(states), facets))
         # The states of this batch count only once its profiles are complete.

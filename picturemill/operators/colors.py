@@ -36,7 +36,7 @@ def _with_rgb(records: DataFrame) -> DataFrame:
 
 
 def _with_name_codes(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
-    """Add ``codes``: per palette colour, the squared distance to the nearest name and that name's index in one number."""
+    """Add ``codes``: one number per palette colour, of the squared distance to the nearest name and its index."""
     # The colour's own square is the same for every name, which leaves one linear term to compare.
     size = MAX_COLOR_NAMES
     terms = [
@@ -61,7 +61,8 @@ def with_color_names(records: DataFrame, names: Sequence[NamedColor]) -> DataFra
 def color_name_tags(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
     """Per image and colour name: how many of its colours are nearest to that name, and how near."""
     index = f"code % {MAX_COLOR_NAMES}"
-    by_name = f"transform(array_distinct(transform(codes, code -> {index})), one -> filter(codes, code -> {index} = one))"
+    indexes = f"array_distinct(transform(codes, code -> {index}))"
+    by_name = f"transform({indexes}, one -> filter(codes, code -> {index} = one))"
     groups = _with_name_codes(records, names).selectExpr("image_id", f"explode_outer({by_name}) AS codes").dropna()
     return groups.select(
         "image_id",
@@ -92,14 +93,16 @@ def search_by_color(records: DataFrame, names: Sequence[NamedColor], k: int = 20
     )
 
 
+def with_swatches(colors: DataFrame) -> DataFrame:
+    """Add the channels of ``hex``, from 0 to 255 and from 0 to 1."""
+    units = {f"{channel}_unit": to_unit(F.col(channel)) for channel in CHANNELS}
+    return colors.select("*", *channels("hex")).withColumns(units)
+
+
 def all_dominant_colors(records: DataFrame) -> DataFrame:
     """Every well-formed stored colour, with its place in the list and its channels on both scales."""
-    return (
-        records.select("image_id", F.posexplode("dominant_colors").alias("position", "color"))
-        .where(is_hex_color(F.col("color")))
-        .select("image_id", "position", F.lower("color").alias("hex"), *channels("color"))
-        .withColumns({f"{channel}_unit": to_unit(F.col(channel)) for channel in CHANNELS})
-    )
+    stored = records.select("image_id", F.posexplode("dominant_colors").alias("position", "hex"))
+    return with_swatches(stored.where(is_hex_color(F.col("hex"))).withColumn("hex", F.lower("hex")))
 
 
 def color_counts(records: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def favorite_history(selections: DataFrame) -> DataFrame:
     return (
         runs.join(offsets, keys)
         .groupBy("user_id", "image_id", F.expr("int(last_spell - n_runs + run) AS spell"))
-        .agg(F.min("valid_from").alias("valid_from"), F.min("valid_to").alias("valid_to"), F.sum("n_ticks").alias("n_ticks"))
+        .agg(*(F.min(name).alias(name) for name in ("valid_from", "valid_to")), F.sum("n_ticks").alias("n_ticks"))
         .where("spell > 0")
     )
 

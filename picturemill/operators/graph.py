@@ -22,7 +22,8 @@ def shortest_paths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.withColumnRenamed("phase", "next_phase")
     leads_on = "node = source AND phase <= next_phase"
     # Most nodes lead nowhere. They are left out of the loop and reached by one last step.
-    inner = materialize(edges.join(edges.selectExpr("source AS target").distinct(), "target", "left_semi").distinct())
+    sources = edges.selectExpr("source AS target").distinct()
+    inner = materialize(attach(edges, sources, ["target"], "left_semi").distinct())
 
     # A node is open until its edges have been followed from its shortest distance.
     is_open = "NOT hops <=> expanded_at"
@@ -33,7 +34,8 @@ def shortest_paths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     reached = seeds.selectExpr("*", "int(NULL) AS expanded_at")
     while not reached.where(is_open).isEmpty():
         for _ in range(STEPS_PER_PASS):
-            stepped = reached.join(inner, F.expr(f"{leads_on} AND {is_open}"), "left").selectExpr(*origin, itself_and_next)
+            joined = reached.join(inner, F.expr(f"{leads_on} AND {is_open}"), "left")
+            stepped = joined.selectExpr(*origin, itself_and_next)
             reached = stepped.where("node IS NOT NULL").groupBy(*origin, "node", "phase").agg(*shortest)
         reached = materialize(reached)
     last_step = reached.join(edges, F.expr(leads_on)).selectExpr(*origin, "target", "next_phase", "hops + 1")

@@ -19,6 +19,7 @@ from picturemill.imaging import palette
 from picturemill.imaging.exif import exif_entries
 from picturemill.imaging.exif_names import TAG_NAMES, VALUE_NAMES
 from picturemill.imaging.headers import read_header
+from picturemill.operators.errors import as_errors
 from picturemill.operators.grouping import attach, count_by, first_rows
 from picturemill.sources.pixels import summarize_pixels
 
@@ -152,6 +153,11 @@ def decode(files: DataFrame) -> DataFrame:
     )
 
 
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """The failures of ``decode`` or ``describe`` as errors."""
+    return as_errors(decoded.where("error IS NOT NULL"), "decode", "file_name", "error")
+
+
 def palettes(files: DataFrame, k: int = PALETTE_SIZE, starts: int = PALETTE_STARTS) -> DataFrame:
     """Every file's dominant ``colors``, largest group first, or the ``error`` that kept it from decoding."""
     cluster = functools.partial(palette.dominant_colors, k=k, starts=starts)

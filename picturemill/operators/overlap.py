@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ MAX_HELD_BACK = 32
 BLOCK_SIZE = 512
 
 
-def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: float = 0.0) -> DataFrame:
+def overlapping_pairs(
+    memberships: DataFrame, min_common: int, min_jaccard: float = 0.0, lookup_only: Sequence = ()
+) -> DataFrame:
     """``id_a, id_b, n_common, n_a, n_b, jaccard`` for all pairs of sets that reach both thresholds, ``id_a`` first.
 
     ``memberships`` holds distinct rows of a set's id and one of its elements, and is read several times.
@@ -20,6 +24,9 @@ def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: floa
     This is prefix filtering (Bayardo et al. 2007). A set that must share ``t`` elements with a partner can
     hold back its ``t - 1`` most popular ones and still meet every partner through the others. The popular
     elements, which would yield a quadratic number of pairs, are only looked up for pairs found that way.
+
+    ``lookup_only`` may name the most popular elements of all, which every set then holds back. The pairs that
+    share nothing else are left to the caller.
     """
     if min_common < 2:
         raise ValueError("with fewer than two common elements, every pair within a popular element qualifies")
@@ -27,12 +34,12 @@ def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: floa
     sizes = count_by(members, ["id"]).where(f"n >= {min_common}")
     shared = attach(members, count_by(members, ["element"], "popularity").where("popularity > 1"), ["element"])
 
-    depth = max(MAX_HELD_BACK if min_jaccard else 0, min_common - 1)
+    depth = max(MAX_HELD_BACK if min_jaccard else 0, min_common - 1, len(lookup_only))
     most_popular = top_per_group(shared, ["id"], [F.desc("popularity"), F.desc("element")], depth)
     # Keys rise with the least popular element held back, so a pair's first set starts holding back no later.
     sets = materialize(
         most_popular.join(sizes, "id")
-        .where(f"rank < {min_common} OR rank / n < {min_jaccard}D")
+        .where(F.expr(f"rank < {min_common} OR rank / n < {min_jaccard}D") | F.col("element").isin(*lookup_only))
         .groupBy("id", "n")
         .agg(F.collect_list("element").alias("held_back"), F.min(F.struct("popularity", "element")).alias("boundary"))
         .orderBy("boundary", "id")
@@ -96,6 +103,7 @@ def _count_meetings(postings: DataFrame, min_jaccard: float) -> DataFrame:
 def both_directions(pairs: DataFrame, *shared: str) -> DataFrame:
     """Each of the ``overlapping_pairs`` twice, as ``id, other, n, other_n`` with the ``shared`` columns."""
     sides = (
-        f"named_struct('id', id_{one}, 'other', id_{two}, 'n', n_{one}, 'other_n', n_{two})" for one, two in ("ab", "ba")
+        f"(id_{one} AS id, id_{two} AS other, n_{one} AS n, n_{two} AS other_n)"
+        for one, two in (("a", "b"), ("b", "a"))
     )
     return pairs.selectExpr(f"inline(array({', '.join(sides)}))", *shared)

@@ -31,7 +31,9 @@ def _cues(levels: int) -> Column:
         cell = F.xxhash64(*(F.floor(channel / step) for channel in channels(color)))
         return F.struct(F.lit(0).alias("kind"), cell.alias("cue"))
 
-    others = F.expr("array((1 AS kind, xxhash64(1, orientation) AS cue), (2 AS kind, xxhash64(2, origin_country) AS cue))")
+    others = F.expr(
+        "array((1 AS kind, xxhash64(1, orientation) AS cue), (2 AS kind, xxhash64(2, origin_country) AS cue))"
+    )
     return F.concat(F.array_distinct(F.transform("palette", color_cue)), others)
 
 

@@ -83,7 +83,7 @@ def with_attributes(records: DataFrame) -> DataFrame:
     exif = F.col("exif")
     typed = records.withColumns(
         {
-            "taken_at": F.coalesce(exif_timestamp(exif["EXIF DateTimeOriginal"]), exif_timestamp(exif["Image DateTime"])),
+            "taken_at": F.coalesce(*(exif_timestamp(exif[key]) for key in ("EXIF DateTimeOriginal", "Image DateTime"))),
             "camera_model": F.nullif("camera_model", F.lit("")),
             "width": exif_integer(exif["EXIF ExifImageWidth"]),
             "height": exif_integer(exif["EXIF ExifImageLength"]),

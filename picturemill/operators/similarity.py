@@ -57,7 +57,8 @@ def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         attach(filed, smallest, ["subset"])
         .where("key != other_key")
         .groupBy("key", "other_key")
-        .agg(F.expr("max(n_shared / (n + m - n_shared)) AS at_least"))
+        .agg(F.expr("greatest(max(n_tags), bit_count(bit_or(places))) AS n_seen"), F.expr("max(n + m) AS n_both"))
+        .selectExpr("key", "other_key", "n_seen / (n_both - n_seen) AS at_least")
     )
     promising = top_per_group(bounded, ["key"], [F.desc("at_least"), "other_key"], 2 * k)
     measured = (
@@ -72,13 +73,20 @@ def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
 
 
 def _subsets(groups: DataFrame) -> DataFrame:
-    """Small subsets of each tag set, the set less any one tag, and the whole set, each as the XOR of its hashes."""
+    """Small subsets of each tag set, the set less any one tag, and the whole set.
+
+    A ``subset`` is the XOR of its tags' hashes; the bits of ``places`` tell which tags a small one holds.
+    """
     small = [
-        (" ^ ".join(["own", *(f"get(hashes, place + {step})" for step in shape)]), len(shape) + 1)
+        (
+            " ^ ".join(["own", *(f"get(hashes, place + {step})" for step in shape)]),
+            len(shape) + 1,
+            f"shiftleft({1 + sum(2**step for step in shape)}L, place)",
+        )
         for shape in _SUBSET_SHAPES
     ]
-    large = [("if(n > 4, whole ^ own, NULL)", "n - 1"), ("if(n > 3 AND place = 0, whole, NULL)", "n")]
-    subsets = ", ".join(f"named_struct('subset', {subset}, 'n_shared', {size})" for subset, size in small + large)
+    large = [("if(n > 4, whole ^ own, NULL)", "n - 1", "0L"), ("if(n > 3 AND place = 0, whole, NULL)", "n", "0L")]
+    subsets = ", ".join("({} AS subset, {} AS n_tags, {} AS places)".format(*one) for one in small + large)
     return (
         groups.selectExpr("key", "size(tags) AS n", "sort_array(transform(tags, tag -> xxhash64(tag))) AS hashes")
         .selectExpr("*", "aggregate(hashes, 0L, (others, one) -> others ^ one) AS whole")
@@ -142,7 +150,8 @@ def _split_cells(cells: DataFrame, max_leaf: int) -> DataFrame:
         # Repeating the pivots gives every row the same width; the first of equal pivots wins.
         padded = F.expr(f"rpad(pivots, {_MAX_PIVOTS * _DIMENSIONS}, pivots)")
         branch = F.arrow_udf(_nearest_pivot, "bigint")("group", padded)
-        cells = materialize(spread(cells).join(pivots, "cell").select("group", F.xxhash64("cell", branch).alias("cell")))
+        moved = spread(cells).join(pivots, "cell").select("group", F.xxhash64("cell", branch).alias("cell"))
+        cells = materialize(moved)
 
 
 def _nearest_in_cell(vectors: list[bytes], spares: list[bytes], n: int) -> pa.Table:

@@ -1,4 +1,5 @@
 """Named queries. Each takes a session and a data folder with one ``<table>.parquet`` per input table.
 
+Except for streams, the folders ``images`` and ``datas`` may stand in for the two archives.
 Queries that are jobs write to a new scratch folder and leave the data folder untouched.
 """

@@ -42,13 +42,13 @@ def write_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image and sidecar folders reconciled: missing, corrupt and legacy sidecars."""
     data = Inputs(spark, data_dir)
-    return records.audit(data.table("image_files"), data.sidecars())
+    return records.audit(data.images(), data.sidecars())
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image files whose annotation is missing or out of date."""
     data = Inputs(spark, data_dir)
-    return records.backlog(data.table("image_files"), data.records())
+    return records.backlog(data.images(), data.records())
 
 
 def image_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

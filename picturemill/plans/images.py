@@ -6,19 +6,44 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from picturemill.functions.names import is_writable_name
 from picturemill.jobs import annotate
 from picturemill.operators import images
+from picturemill.operators.downloads import parse_responses, unusable_responses
+from picturemill.operators.grouping import union_all
+from picturemill.operators.records import corrupt_sidecars, parse_sidecars
 from picturemill.plans.inputs import Inputs
+from picturemill.sources.folders import read_folder, write_folder
 
 
 def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of the image folder: keys, extensions, sizes, checksums and stem collisions."""
-    return images.inventory(Inputs(spark, data_dir).table("image_files"))
+    return images.inventory(Inputs(spark, data_dir).images())
+
+
+def write_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the images as a folder of named files; the inventory of what that folder then holds."""
+    data = Inputs(spark, data_dir)
+    folder = data.new_folder("images")
+    write_folder(data.images().where(is_writable_name("file_name")), folder)
+    return images.inventory(read_folder(spark, folder))
+
+
+def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image file, sidecar and catalog answer that the jobs would set aside as unreadable, and why."""
+    data = Inputs(spark, data_dir)
+    return union_all(
+        [
+            images.undecodable(images.decode(data.images())),
+            corrupt_sidecars(parse_sidecars(data.sidecars()), "import"),
+            unusable_responses(parse_responses(data.table("catalog_responses")), "download"),
+        ]
+    )
 
 
 def sample_for_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random draw of five PNG or JPEG files to offer for tagging."""
-    return images.sample_for_tagging(Inputs(spark, data_dir).table("image_files"))
+    return images.sample_for_tagging(Inputs(spark, data_dir).images())
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,22 +54,22 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_and_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size class and true format of every image, with misleading extensions flagged."""
-    return images.size_and_format(Inputs(spark, data_dir).table("image_files"))
+    return images.size_and_format(Inputs(spark, data_dir).images())
 
 
 def extract_exif(spark: SparkSession, data_dir: str) -> DataFrame:
     """The camera, date, exposure and dimension tags of every file."""
-    return images.core_exif(Inputs(spark, data_dir).table("image_files"))
+    return images.core_exif(Inputs(spark, data_dir).images())
 
 
 def extract_full_exif(spark: SparkSession, data_dir: str) -> DataFrame:
     """All EXIF tags as readable text, including position, thumbnail and maker-specific ones."""
-    return images.full_exif(Inputs(spark, data_dir).table("image_files"))
+    return images.full_exif(Inputs(spark, data_dir).images())
 
 
 def dominant_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dominant colours of every image, with their pixel counts."""
-    return images.palette_slots(images.palettes(Inputs(spark, data_dir).table("image_files")))
+    return images.palette_slots(images.palettes(Inputs(spark, data_dir).images()))
 
 
 def _annotated(job: Callable[..., DataFrame], data: Inputs, *columns: str) -> DataFrame:

@@ -6,30 +6,43 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from picturemill.functions.names import IMAGE_FOLDER, SIDECAR_FOLDER
 from picturemill.operators.colors import NamedColor, load_color_names
 from picturemill.operators.downloads import flatten_bindings, parse_responses
 from picturemill.operators.favorites import select_favorites
 from picturemill.operators.records import to_records
 from picturemill.scratch import scratch_folder
-from picturemill.sources.folders import read_sidecars
+from picturemill.sources.filesystem import exists, qualify
+from picturemill.sources.folders import read_images, read_sidecars
 from picturemill.sources.tables import read_table
 from picturemill.sources.web import RecordedWeb
 
+_FOLDERS = {"image_files": IMAGE_FOLDER, "sidecar_files": SIDECAR_FOLDER}
+
 
 @dataclass(frozen=True)
 class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def path(self, table: str) -> str:
+    def archive(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def path(self, table: str) -> str:
+        """The location of a table, or of the folder of files that stands in for a missing archive."""
+        if table in _FOLDERS and not exists(qualify(self.spark, self.archive(table))):
+            return f"{self.data_dir}/{_FOLDERS[table]}"
+        return self.archive(table)
+
     def paths(self, *tables: str) -> list[str]:
         return [self.path(table) for table in tables]
 
     def table(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table), table)
 
+    def images(self) -> DataFrame:
+        return read_images(self.spark, self.path("image_files"))
+
     def sidecars(self) -> DataFrame:
         return read_sidecars(self.spark, self.path("sidecar_files"))
 

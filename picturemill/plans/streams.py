@@ -11,7 +11,7 @@ from picturemill.streaming import collection, favorites, tags
 
 
 def _catch_up(job: Callable[..., DataFrame], data: Inputs, *tables: str) -> DataFrame:
-    return job(data.spark, *data.paths(*tables), data.new_folder())
+    return job(data.spark, *map(data.archive, tables), data.new_folder())
 
 
 def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

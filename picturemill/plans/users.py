@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from picturemill.jobs import profiles, reports
 from picturemill.operators import clustering, favorites, prediction
+from picturemill.operators.colors import with_swatches
 from picturemill.plans.inputs import Inputs
 from picturemill.scratch import materialize
 
@@ -53,6 +54,16 @@ def favorite_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return favorites.tag_counts(_liked(Inputs(spark, data_dir)))
 
 
+def top_favorite_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's three most frequent colours, as swatches with channels from 0 to 1."""
+    return with_swatches(favorites.top_items(favorite_color_counts(spark, data_dir), "hex")).drop("r", "g", "b")
+
+
+def top_favorite_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's three most frequent tags."""
+    return favorites.top_items(favorite_tag_counts(spark, data_dir), "tag")
+
+
 def favorite_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's favourites by six facets, against the collection's shares."""
     data = Inputs(spark, data_dir)

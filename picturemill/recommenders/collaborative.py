@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.operators.grouping import attach, top_per_group
+from picturemill.operators.grouping import attach, count_by, top_per_group
 from picturemill.operators.overlap import both_directions, overlapping_pairs
 from picturemill.recommenders import LIST_LENGTH, SCORE_DECIMALS
 from picturemill.scratch import materialize
 
+COLLECTOR_FAVORITES = 1000
+# Any further collectors are treated like other users, which is slower but just as exact.
+MAX_COLLECTORS = 256
 WALK_STEPS_PER_TABLE = 5
 
 
@@ -20,8 +23,13 @@ def similar_users(favorites: DataFrame, min_common: int = 3, min_jaccard: float
 
 
 def co_favorite_neighbors(favorites: DataFrame, k: int = LIST_LENGTH, min_common: int = 2) -> DataFrame:
-    """For each image, the ``k`` images whose fans overlap most with its own, by cosine."""
-    pairs = both_directions(overlapping_pairs(favorites.select("image_id", "user_id"), min_common), "n_common")
+    """For each image, the ``k`` images whose fans overlap most with its own, by cosine. All users count."""
+    fans = favorites.select("image_id", "user_id")
+    collectors = _collectors(fans, min_common)
+    pairs = both_directions(overlapping_pairs(fans, min_common, lookup_only=collectors), "n_common")
+    if collectors:
+        pairs = pairs.unionByName(_best_through_collectors(fans, collectors, k, min_common))
+        pairs = pairs.groupBy("id", "other", "n", "other_n").agg(F.max("n_common").alias("n_common"))
     measured = pairs.selectExpr(
         "id AS image_id", "other AS neighbor_id", "n_common", "n_common / sqrt(double(n) * other_n) AS cosine"
     )
@@ -30,6 +38,41 @@ def co_favorite_neighbors(favorites: DataFrame, k: int = LIST_LENGTH, min_common
     )
 
 
+def _collectors(fans: DataFrame, min_common: int) -> list[int]:
+    """The users with very many favourites, if there are enough of them to tie images together by themselves."""
+    busiest = count_by(fans, ["user_id"]).where(f"n > {COLLECTOR_FAVORITES}").orderBy(F.desc("n"), F.desc("user_id"))
+    users = [row.user_id for row in busiest.take(MAX_COLLECTORS)]
+    return users if len(users) >= min_common else []
+
+
+def _best_through_collectors(fans: DataFrame, collectors: list[int], k: int, min_common: int) -> DataFrame:
+    """Of the countless pairs that only collectors tie together, all that can be among an image's best ``k``.
+
+    Images with the same collectors form a circle. Through collectors alone, an image offers every member of a
+    circle the same overlap, so one ranking serves the whole circle, and the images with fewest fans lead it.
+    """
+    images = materialize(
+        fans.groupBy("image_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.sort_array(F.collect_list(F.when(F.col("user_id").isin(collectors), F.col("user_id")))).alias("circle"),
+        )
+        .where(f"size(circle) >= {min_common}")
+        .selectExpr("image_id", "n", "circle AS members", "md5(to_json(circle)) AS circle")
+    )
+    circles = materialize(images.select("circle", "members").distinct())
+    overlaps = overlapping_pairs(circles.selectExpr("circle", "explode(members)"), min_common)
+    related = both_directions(overlaps, "n_common")
+    related = related.select("id", "other", "n_common").union(circles.selectExpr("circle", "circle", "size(members)"))
+    leading = top_per_group(images, ["circle"], ["n", "image_id"], k + 1)
+    offered = related.join(leading, F.expr("other = circle")).selectExpr(
+        "id AS circle", "image_id AS other", "n AS other_n", "n_common"
+    )
+    best = top_per_group(offered, ["circle"], [F.expr("n_common * n_common / other_n").desc(), "other"], k + 1)
+    pairs = attach(images, best, ["circle"]).selectExpr("image_id AS id", "other", "n", "other_n", "n_common")
+    return pairs.where("id != other")
+
+
 def suggestions(favorites: DataFrame, neighbors: DataFrame) -> DataFrame:
     """``user_id, image_id, cosine, rank``: one row for each favourite that leads to an image new to the user."""
     return (

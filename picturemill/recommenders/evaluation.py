@@ -113,12 +113,19 @@ def search_settings(
     )
     settings = ["n_neighbors", "collaborative_weight"]
     lists = blend(candidates.withColumn(settings[1], each_weight), chart, F.col(settings[1]), k, settings)
-    hits = lists.join(held_out, pair).groupBy(*settings).agg(F.count("*").alias("n_hits"), F.expr("sum(1 / rank) AS gain"))
+    found = lists.join(held_out, pair)
+    hits = found.groupBy(*settings).agg(F.count("*").alias("n_hits"), F.expr("sum(1 / rank) AS reciprocal_ranks"))
     grid = kept.sparkSession.range(1, numPartitions=1).select(each_count.alias(settings[0]))
     return (
         grid.withColumn(settings[1], each_weight)
         .withColumn("n_users", total(held_out))
         .join(hits, settings, "left")
         .fillna(0)
-        .selectExpr(*settings, "n_users", "n_hits", "try_divide(n_hits, n_users) AS hit_rate", "try_divide(gain, n_users) AS mrr")
+        .selectExpr(
+            *settings,
+            "n_users",
+            "n_hits",
+            "try_divide(n_hits, n_users) AS hit_rate",
+            "try_divide(reciprocal_ranks, n_users) AS mrr",
+        )
     )

@@ -58,6 +58,7 @@ def recommend_hybrid(
 ) -> DataFrame:
     """``k`` images for each of the ``users``. Those without favourites get the popular ones."""
     chart = popularity_chart(favorites)
-    offered = gather_candidates(collaborative_scores(favorites, neighbors), recommend_popular(favorites, users, chart, k))
+    popular = recommend_popular(favorites, users, chart, k)
+    offered = gather_candidates(collaborative_scores(favorites, neighbors), popular)
     scored = with_content_score(offered, features, feature_weights(favorites, features))
     return blend(materialize(scored), chart, collaborative_weight, k)

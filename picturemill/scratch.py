@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from picturemill.sources import filesystem
 
 _run_folders: dict[str, str] = {}
+_short_lived: contextvars.ContextVar[list[str]] = contextvars.ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,17 +36,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location inside this process's own part of the shared folder, which is removed at exit."""
     shared = shared_folder(spark)
     run_folder = _run_folders.setdefault(shared, f"{shared}/picturemill-{uuid.uuid4().hex}")
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _short_lived.get([]).append(folder)
+    return folder
 
 
-@atexit.register
-def _remove_run_folders() -> None:
-    for run_folder in _run_folders.values():
+@contextlib.contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a process that runs for long must."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        _remove(made)
+
+
+def _remove(own_folders: Iterable[str]) -> None:
+    for folder in own_folders:
         with contextlib.suppress(OSError):
-            storage, path = filesystem.resolve(run_folder)
+            storage, path = filesystem.resolve(folder)
             storage.delete_dir(path)
 
 
+atexit.register(_remove, _run_folders.values())
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a written table, read by ``spark`` if one is given.
 
@@ -59,5 +77,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
         return [step.result() for step in running]

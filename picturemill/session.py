@@ -11,6 +11,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet is several times smaller than its rows; judged by file size, far too much would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # Once a shuffle has measured a side, use hash joins where it is small enough and save the sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Images are many small files; with the stock 4 MB a task would get only a handful of them.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A key that is repeated in a JSON object does not spoil the document; its last value counts.

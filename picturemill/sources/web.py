@@ -14,7 +14,6 @@ from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from picturemill import __version__
 from picturemill.scratch import materialize

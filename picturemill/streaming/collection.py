@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from picturemill.functions.exif import CAMERA_MODEL_KEY
 from picturemill.functions.names import stem
 from picturemill.operators import downloads
-from picturemill.operators.errors import as_errors
 from picturemill.operators.grouping import count_by, first_per_group
-from picturemill.operators.images import describe
+from picturemill.operators.images import describe, undecodable
 from picturemill.operators.records import parse_sidecars
 from picturemill.schemas import ERRORS
 from picturemill.scratch import concurrently, materialize
@@ -63,8 +62,7 @@ def stream_new_images(spark: SparkSession, images: str, output: str, pace: Pace
         readable = described.where("error IS NULL").drop("error")
         rivals = table.read(before=batch).join(readable, "image_id", "left_semi")
         newest = first_per_group(readable.unionByName(rivals), ["image_id"], [F.desc("modified_at"), "file_name"])
-        unreadable = as_errors(described.where("error IS NOT NULL"), "decode", "file_name", "error")
-        concurrently(spark, lambda: table.merge(newest, batch), lambda: errors.write(unreadable, batch))
+        concurrently(spark, lambda: table.merge(newest, batch), lambda: errors.write(undecodable(described), batch))
 
     described = describe(stream_table(spark, images, "image_files", pace.files_per_batch)).select(
         stem("file_name").alias("image_id"),

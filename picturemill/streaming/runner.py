@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from picturemill.scratch import short_lived_scratch
 from picturemill.session import configure
 from picturemill.sources.filesystem import qualify
 
@@ -35,10 +36,15 @@ def run_stream(
     rows: DataFrame, store_batch: Callable[[DataFrame, int], object], output: str, pace: Pace, mode: str = "update"
 ) -> None:
     """Continue from the checkpoint under ``output`` and return when the stream ends."""
+
+    def handle(batch_rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch():
+            store_batch(batch_rows, batch)
+
     spark = configure(rows.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", qualify(spark, f"{output}/checkpoint"))
-    query = writer.foreachBatch(store_batch).trigger(**trigger).start()
+    query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

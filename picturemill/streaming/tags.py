@@ -16,7 +16,7 @@ TAG_COUNTS = "image_id string, tag string, votes bigint, last_entered_at timesta
 TRENDS = "window_start timestamp_ntz, rank int, tag string, votes bigint"
 SESSIONS = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "n_entries bigint, n_votes bigint, n_images bigint"
+    "n_entries bigint, n_votes bigint, n_images bigint, first_batch bigint"
 )
 
 
@@ -78,14 +78,15 @@ def stream_tagging_sessions(
 
     def rebuild(new_entries: DataFrame, batch: int) -> None:
         earliest = log.write(new_entries, batch).groupBy("user_id").agg(F.min("entered_at").alias("since"))
-        touched = attach(sessions.read(before=batch), earliest, ["user_id"]).where(
-            f"session_end + INTERVAL {gap_minutes} MINUTES >= since"
-        )
+        stored = attach(sessions.read(before=batch), earliest, ["user_id"])
+        touched = materialize(stored.where(f"session_end + INTERVAL {gap_minutes} MINUTES >= since"))
+        (oldest,) = touched.selectExpr(f"coalesce(min(first_batch), {batch})").first()
         starts = earliest.unionByName(touched.selectExpr("user_id", "session_start AS since"))
         since = starts.groupBy("user_id").agg(F.min("since").alias("since"))
-        relevant = attach(log.read(before=batch + 1), since, ["user_id"]).where("entered_at >= since")
-        sessions.replace(touched, tagging_sessions(relevant, gap_minutes), batch)
+        recent = log.read(after=oldest - 1, before=batch + 1, numbered=True)
+        relevant = attach(recent, since, ["user_id"]).where("entered_at >= since")
+        sessions.replace(touched, tagging_sessions(relevant, gap_minutes, F.min("batch").alias("first_batch")), batch)
 
     signed = stream_table(spark, entries, "tag_entries", pace.files_per_batch).where("user_id IS NOT NULL")
     run_stream(distinct_entries(signed, "user_id", "entered_at", "image_id", "tag"), rebuild, output, pace)
-    return sessions.read()
+    return sessions.read().drop("first_batch")

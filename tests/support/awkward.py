@@ -46,7 +46,7 @@ def awkward_tables(seed=1):
     draw = random.Random(seed)
     return {
         "graph_triples": _triples(draw),
-        "country_labels": [("C0", "en", "Aland"), ("C1", "fr", "Béland"), ("C2", "en", "Aland"), ("C2", "fr", "Céland")],
+        "country_labels": [("C0", "en", "Aland"), ("C1", "fr", "Béland"), ("C2", "en", "Aland"), ("C2", "fr", "Cé")],
         "catalog_responses": _responses(draw),
         "http_responses": _web(draw),
         "image_files": _images(draw),
@@ -71,7 +71,8 @@ def _triples(draw):
         rows.append((draw.choice(items), "P31", draw.choice(classes + items[:6]), None))
         rows.append((draw.choice(items + classes), "P18", draw.choice([None, *(HOST + n for n in URL_NAMES)]), None))
         rows.append((draw.choice(items + classes), "P495", draw.choice(["C0", "C1", "C2", "", None]), None))
-        rows.append((draw.choice(items + classes), "label", draw.choice([*TAGS, None]), draw.choice(["en", "en", "fr"])))
+        language = ["en", "en", "fr"]
+        rows.append((draw.choice(items + classes), "label", draw.choice([*TAGS, None]), draw.choice(language)))
     return rows + rows[::7]
 
 
@@ -89,10 +90,12 @@ def _responses(draw):
 
 
 def _web(draw):
-    rows = [(f"{HOST}hop{n}", draw.choice([301, 302, 303, 307, 308]), f"{HOST}hop{n - 1}", None, None) for n in range(1, 32)]
+    redirects = [301, 302, 303, 307, 308]
+    rows = [(f"{HOST}hop{n}", draw.choice(redirects), f"{HOST}hop{n - 1}", None, None) for n in range(1, 32)]
     rows += [(f"{HOST}hop0", 200, None, None, png(noise(3, 2))), (f"{HOST}loop", 302, f"{HOST}loop", None, None)]
     answers = [(302, f"{HOST}{target}", None) for target in ("hop0", "hop29", "hop30", "loop", "nowhere")]
-    answers += [(301, None, None), (304, f"{HOST}hop0", None), (404, None, b"gone"), (None, None, None), (200, None, None)]
+    answers += [(301, None, None), (304, f"{HOST}hop0", None), (404, None, b"gone")]
+    answers += [(None, None, None), (200, None, None)]
     for number, name in enumerate(URL_NAMES[:-1]):
         troubled = number >= len(URL_NAMES) - 1 - len(answers)
         status, target, body = answers.pop() if troubled else (200, None, png(noise(2, 1 + number % 3, seed=number)))
@@ -111,8 +114,9 @@ def _images(draw):
 
 def _sidecars(draw):
     def document():
-        exif = {f"EXIF {key}": draw.choice(NUMBERS) for key in ("ExposureTime", "FNumber", "ISOSpeedRatings", "FocalLength")}
-        exif |= {f"EXIF ExifImage{side}": draw.choice(["320", "321", "1920", "1921", "0"]) for side in ("Width", "Length")}
+        settings, sides = ("ExposureTime", "FNumber", "ISOSpeedRatings", "FocalLength"), ("Width", "Length")
+        exif = {f"EXIF {key}": draw.choice(NUMBERS) for key in settings}
+        exif |= {f"EXIF ExifImage{side}": draw.choice(["320", "321", "1920", "1921", "0"]) for side in sides}
         exif |= {"EXIF DateTimeOriginal": draw.choice(DATES), "Image DateTime": draw.choice(DATES)}
         exif |= {"Image Model": draw.choice(["Cam", "Cam", "Cam ", "CAM", ""])}
         colors = draw.choices(COLORS, k=draw.choice([0, 3, 4, 4, 4, 4, 5])) + draw.sample(BAD_COLORS, draw.randrange(2))
@@ -141,5 +145,6 @@ def _log(draw, n_rows, value):
         time = at(draw.choice([0, 5, 59, 60, 69]), 15 * draw.randrange(12), draw.choice([0, 0, 1]))
         user = draw.choice([None, -1, -1, -1, 2**40, draw.randrange(30), draw.randrange(30), draw.randrange(200)])
         stem = draw.choice([STEMS[0], draw.choice(STEMS), draw.choice(STEMS), draw.choice(["gone", ".gone"])])
-        rows.append((number, time, user, draw.choice(["", "./images/", "old.d/"]) + stem + draw.choice([".png", ".JPG"]), value()))
+        path = draw.choice(["", "./images/", "old.d/"]) + stem + draw.choice([".png", ".JPG"])
+        rows.append((number, time, user, path, value()))
     return rows + rows[::9]

@@ -18,6 +18,8 @@ def test_a_download_can_be_reported_on(spark, awkward_dir, tmp_path):
     cli.main(["download-images", f"{awkward_dir}/catalog_responses.parquet", images, sidecars, output, *web])
     cli.main(["collection-report", sidecars, output])
     assert rows_of(read_stored(spark, f"{output}/orientations")) == [(None, len(folder_contents(sidecars)))]
+    cli.main(["query", "audit_sidecars", str(tmp_path), "--output", f"{output}/audit"])
+    assert {(row.state, row.tags_form) for row in read_stored(spark, f"{output}/audit").collect()} == {("ok", "map")}
 
 
 def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path):

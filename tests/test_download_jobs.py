@@ -71,7 +71,8 @@ def test_harvesting_reads_pages_until_one_is_short(spark, tmp_path):
     settled = harvest_catalog(spark, endpoint, *locations(tmp_path), web, saved, page_size=2, pages_at_once=2)
     countries = dict(rows_of(settled.select("image_id", "origin_country")))
     assert countries == {"older": "saved", **dict.fromkeys("01234", "live")}
-    assert sorted(row.response_id for row in read_stored(spark, f"{tmp_path}/output/responses").collect()) == [42, 43, 44, 45]
+    harvested = read_stored(spark, f"{tmp_path}/output/responses").collect()
+    assert sorted(row.response_id for row in harvested) == [42, 43, 44, 45]
 
 
 def test_the_page_query_takes_only_plain_ids():

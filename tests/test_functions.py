@@ -96,9 +96,11 @@ def test_sql_functions_agree_with_the_column_rules(spark, name, rule, schema, ro
 def test_only_one_whole_object_is_a_document(spark):
     # The damaged texts are made up for the test.
     whole = {'{"a": 1}': 1, ' \n{"a": 2}\n': 2, "{}": None, '{"a": []}': None, '{"a": 1, "a": 3}': 3}
-    damaged = [None, "", '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", '{"a": 1,}']
+    damaged = [None, "", '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', '[{"a": 1}]']
+    damaged += ["{'a': 1}", '{"a": 1,}']
     rows = spark.createDataFrame([(one,) for one in [*whole, *damaged]], "text string")
-    parsed = {row.text: (row.is_complete, row.a) for row in parse_documents(rows, "text", {"a": ("a", "int")}).collect()}
+    documents = parse_documents(rows, "text", {"a": ("a", "int")})
+    parsed = {row.text: (row.is_complete, row.a) for row in documents.collect()}
     assert parsed == {one: (True, value) for one, value in whole.items()} | dict.fromkeys(damaged, (False, None))
 
 

@@ -41,7 +41,8 @@ def test_there_is_no_limit_to_the_depth(spark, tmp_path):
 
 
 def test_root_and_language_can_be_chosen(spark, tmp_path):
-    edges = [("i", "P31", "pie"), ("i", "P18", "u"), ("i", "P495", "c"), ("i", "label", "tarte", "fr"), ("i", "label", "tart", "en")]
+    edges = [("i", "P31", "pie"), ("i", "P18", "u"), ("i", "P495", "c")]
+    edges += [("i", "label", "tarte", "fr"), ("i", "label", "tart", "en")]
     data = graph(spark, tmp_path, edges, country_labels=[("c", "fr", "Suisse"), ("c", "en", "Switzerland")])
     rows = catalog.build_catalog(data.table("graph_triples"), data.table("country_labels"), "pie", "fr")
     assert rows_of(rows) == [("i", "u", "c", "tarte", "Suisse")]

@@ -35,7 +35,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_count(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
-    rows = spark.range(90_000, numPartitions=6).selectExpr("xxhash64(id) AS value", "if(id % 3 = 0, 0, id % 999) AS key")
+    rows = spark.range(90_000, numPartitions=6).selectExpr("xxhash64(id)", "if(id % 3 = 0, 0, id % 999) AS key")
     with configured(spark, small_cluster):
         joined = grouping.attach(rows, grouping.count_by(rows, ["key"]), ["key"])
         assert len(joined.collect()) == 90_000
@@ -81,7 +81,8 @@ def test_overlapping_pairs_equal_brute_force(spark, monkeypatch, min_common, min
         if len(one & two) >= min_common and len(one & two) / len(one | two) >= min_jaccard
     ]
     members = [(number, element) for number, elements in enumerate(sets) for element in elements]
-    pairs = overlapping_pairs(materialize(spark.createDataFrame(members, "id int, element int")), min_common, min_jaccard)
+    memberships = materialize(spark.createDataFrame(members, "id int, element int"))
+    pairs = overlapping_pairs(memberships, min_common, min_jaccard)
     assert expected
     assert_same_rows(rows_of(pairs), expected)
 

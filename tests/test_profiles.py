@@ -35,7 +35,8 @@ def test_a_refresh_reports_how_each_profile_changed(spark, tables, tmp_path):
 
 def test_late_repeated_and_stopped_batches_leave_the_right_profiles(spark, tables, tmp_path):
     data = Inputs(spark, write_tables(tmp_path / "data", **tables))
-    selections, facets = data.table("selections"), read_profile_facets(spark, *data.paths("sidecar_files", "color_names"))
+    selections = data.table("selections")
+    facets = read_profile_facets(spark, *data.paths("sidecar_files", "color_names"))
     stored = ProfileStore(spark, str(tmp_path / "store"))
     stored.apply(selections.where("month(submitted_at) != 2"), facets)
     before, late = rows_of(stored.read()), selections.where("month(submitted_at) = 2")

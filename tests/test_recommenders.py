@@ -7,6 +7,7 @@ import pytest
 from picturemill.jobs import recommend
 from picturemill.plans import recommendations
 from picturemill.plans.inputs import Inputs
+from picturemill.recommenders import collaborative
 from picturemill.sources.stored import read_stored
 from tests.support.tables import assert_same_rows, at, read_rows, rows_of, sql_rows, write_tables
 
@@ -49,7 +50,8 @@ def test_content_scores_are_exact_and_close_to_the_best(spark, data_dir):
         if value is not None and facet in ("orientation", "size", "color", "tag"):
             features[image_id].append((facet, value))
     lists = collections.defaultdict(list)
-    for row in sorted(recommendations.recommend_by_content(spark, data_dir).collect(), key=lambda r: (-r.score, r.image_id)):
+    result = recommendations.recommend_by_content(spark, data_dir).collect()
+    for row in sorted(result, key=lambda row: (-row.score, row.image_id)):
         lists[row.user_id].append(row)
         assert row.rank == len(lists[row.user_id])
 
@@ -65,13 +67,35 @@ def test_content_scores_are_exact_and_close_to_the_best(spark, data_dir):
     assert np.mean(shares) >= 0.95
 
 
+def test_users_with_too_many_features_for_a_map_get_the_same_scores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("picturemill.recommenders.content.MAX_FEATURES_IN_MAP", 15)
+    result = recommendations.recommend_hybrid(spark, awkward_dir)
+    assert_same_rows(rows_of(result), sql_rows(awkward_dir, "recommend_hybrid"))
+
+
 def test_a_user_who_owns_the_shelves_still_gets_content(spark, tmp_path):
     sidecars = [(f"{number:02}.json", at(), json.dumps({"tags": ["x"]})) for number in range(40)]
     selections = [(number, at(), 1, f"{number:02}.png", True) for number in range(37)]
-    result = recommendations.recommend_by_content(spark, write_tables(tmp_path, sidecar_files=sidecars, selections=selections))
+    data_dir = write_tables(tmp_path, sidecar_files=sidecars, selections=selections)
+    result = recommendations.recommend_by_content(spark, data_dir)
     assert sorted(rows_of(result)) == [(1, "37", 37, 1), (1, "38", 37, 2), (1, "39", 37, 3)]
 
 
+@pytest.mark.parametrize(("least_favorites", "most_collectors"), [(3, 256), (3, 4), (15, 256)])
+def test_collectors_do_not_change_the_neighbours(spark, data_dir, monkeypatch, least_favorites, most_collectors):
+    monkeypatch.setattr(collaborative, "COLLECTOR_FAVORITES", least_favorites)
+    monkeypatch.setattr(collaborative, "MAX_COLLECTORS", most_collectors)
+    result = recommendations.co_favorite_neighbors(spark, data_dir)
+    assert_same_rows(rows_of(result), sql_rows(data_dir, "co_favorite_neighbors"))
+
+
+def test_users_who_favour_everything_do_not_pair_up_all_images(spark):
+    # Each of the 800 million pairs of images has three fans in common.
+    favorites = spark.range(40_000).selectExpr("lpad(id, 5, '0') AS image_id", "explode(array(1L, 2L, 3L)) AS user_id")
+    neighbors = collaborative.co_favorite_neighbors(favorites).where("image_id = '00003' OR image_id = '39999'")
+    assert [int(row.neighbor_id) for row in sorted(neighbors.collect())] == [0, 1, 2, *range(4, 11), *range(10)]
+
+
 def test_the_walk_equals_matrix_products(spark, data_dir):
     favorites = favorites_by_user(data_dir)
     images = sorted(set().union(*favorites.values()))
@@ -87,7 +111,7 @@ def test_the_walk_equals_matrix_products(spark, data_dir):
 
 def test_evaluation_equals_recommending_without_the_held_out_favourites(spark, data_dir, tmp_path):
     kept_dir, hidden = without_held_out(data_dir, tmp_path)
-    methods = {"popular": "recommend_popular", "co_favorites": "recommend_by_co_favorites", "hybrid": "recommend_hybrid"}
+    methods = dict(popular="recommend_popular", co_favorites="recommend_by_co_favorites", hybrid="recommend_hybrid")
     expected = [(method, *metrics(kept_dir, hidden, query)) for method, query in methods.items()]
     assert_same_rows(rows_of(recommendations.evaluate_recommendations(spark, data_dir)), expected)
 
@@ -95,7 +119,8 @@ def test_evaluation_equals_recommending_without_the_held_out_favourites(spark, d
 def test_latent_factors_fill_every_list_with_the_models_scores(spark, data_dir, sample_dir, tmp_path):
     kept_dir, hidden = without_held_out(data_dir, tmp_path / "kept")
     output, kept = str(tmp_path / "output"), favorites_by_user(kept_dir)
-    result = sorted(recommend.recommend_latent_factors(spark, f"{data_dir}/selections.parquet", output, hold_out=True).collect())
+    lists = recommend.recommend_latent_factors(spark, f"{data_dir}/selections.parquet", output, hold_out=True)
+    result = sorted(lists.collect())
     tastes, traits = (dict(rows_of(read_stored(spark, f"{output}/{side}_factors"))) for side in ("user", "image"))
 
     assert traits.keys() == set().union(*kept.values())
@@ -103,10 +128,12 @@ def test_latent_factors_fill_every_list_with_the_models_scores(spark, data_dir,
         (user, rank + 1) for user in sorted(kept) for rank in range(min(10, len(traits) - len(kept[user])))
     ]
     assert len({(row.user_id, row.image_id) for row in result if row.image_id not in kept[row.user_id]}) == len(result)
-    assert [row.score for row in result] == pytest.approx([np.dot(tastes[row.user_id], traits[row.image_id]) for row in result])
+    products = [np.dot(tastes[row.user_id], traits[row.image_id]) for row in result]
+    assert [row.score for row in result] == pytest.approx(products)
     assert all(one.score >= two.score for one, two in zip(result, result[1:]) if two.rank > 1)
     if data_dir == sample_dir:
-        assert sum(hidden.get(row.user_id) == row.image_id for row in result) > metrics(kept_dir, hidden, "recommend_popular")[1]
+        _, popular_hits, *_ = metrics(kept_dir, hidden, "recommend_popular")
+        assert sum(hidden.get(row.user_id) == row.image_id for row in result) > popular_hits
 
 
 def test_tuning_validates_on_one_favourite_and_tests_on_another(spark, sample_dir, tmp_path):

@@ -35,7 +35,8 @@ def test_audiences_are_within_a_few_percent(spark, data_dir):
 def test_daily_sketches_answer_for_any_period(spark, sample_dir):
     daily = sketches.daily_tag_sketches(Inputs(spark, sample_dir).table("tag_entries"))
     february = sketches.tag_audience(daily, datetime.date(2024, 2, 1), datetime.date(2024, 2, 29))
-    check_audiences(february, true_audiences(row for row in sql_rows(sample_dir, "distinct_entries") if row[1].month == 2))
+    entries = sql_rows(sample_dir, "distinct_entries")
+    check_audiences(february, true_audiences(row for row in entries if row[1].month == 2))
 
 
 def check_frequent(result, counts):
@@ -66,7 +67,7 @@ def test_quantiles_lie_near_their_rank(spark, data_dir):
             if row[setting] is not None:
                 groups[row["taken_at"] and row["taken_at"].year, setting].append(row[setting])
     result = collection.approx_setting_quantiles(spark, data_dir).collect()
-    assert {(row.taken_year, row.setting): row.n for row in result} == {key: len(values) for key, values in groups.items()}
+    assert {row[:2]: row.n for row in result} == {key: len(values) for key, values in groups.items()}
     for row in result:
         ranked = list(enumerate(sorted(groups[row.taken_year, row.setting]), 1))
         for share, estimate in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):

@@ -61,7 +61,7 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table[1]"))
     table.write(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped"))).toDF("id"))
+        table.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
     assert sorted(rows_of(table.read())) == [(0,), (1,)]
     table.write(spark.range(1))
     assert rows_of(table.read()) == [(0,)]
@@ -97,6 +97,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared in Path(filesystem.resolve(name)[1]).parents for name in files)
 
 
+def test_only_short_lived_tables_go_when_their_block_ends(spark):
+    lasting = scratch.materialize(spark.range(3)).inputFiles()
+    with scratch.short_lived_scratch():
+        (passing,) = scratch.concurrently(spark, lambda: scratch.materialize(spark.range(3)).inputFiles())
+        assert all(map(filesystem.exists, passing))
+    assert all(map(filesystem.exists, lasting)) and not any(map(filesystem.exists, passing))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -53,7 +53,7 @@ def run_in_parts(job, module, data_dir, folder, tables):
         (collection, "stream_collection_counts", ["sidecar_files"], []),
     ],
 )
-def test_batches_late_rows_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, module, name, tables, static):
+def test_batches_late_rows_and_replays_change_nothing(spark, awkward_dir, tmp_path, module, name, tables, static):
     inputs = [str(tmp_path / table) for table in tables] + Inputs(spark, awkward_dir).paths(*static)
 
     def job():

@@ -9,7 +9,8 @@ from tests.support.tables import assert_same_rows, read_rows, rows_of, sql_rows
 
 
 def test_live_fetching_follows_the_same_rules_as_recorded(spark, awkward_dir):
-    recorded = {url: (status, target, body) for url, status, target, _, body in read_rows(awkward_dir, "http_responses")}
+    responses = read_rows(awkward_dir, "http_responses")
+    recorded = {url: (status, target, body) for url, status, target, _, body in responses}
     web = LiveWeb(backoff=0, tasks=2, connect=lambda *_: lambda url: Answer(*recorded.get(url, ())))
     expected = sql_rows(awkward_dir, "fetch_images")
     urls = spark.createDataFrame([row[:1] for row in expected], "url string")
@@ -46,7 +47,8 @@ def test_requests_carry_agent_and_timeout_and_never_raise(monkeypatch):
         if "slow" in request.url:
             raise requests.Timeout
         response = requests.Response()
-        response.status_code, response.raw, response.url, response.request = 302, io.BytesIO(b"moved"), request.url, request
+        response.status_code, response.raw = 302, io.BytesIO(b"moved")
+        response.url, response.request = request.url, request
         response.headers["Location"] = "../new.jpg"
         return response
 
