@@ -24,7 +24,7 @@ class NamedColor(NamedTuple):
 
 
 def load_color_names(color_names: DataFrame) -> list[NamedColor]:
-    """The reference colours by name. They become constants in the plan, hence the limit on their number."""
+    """The named colours in order of name. They become constants in the plan, hence the limit on their number."""
     rows = color_names.select("color_name", *CHANNELS).take(MAX_COLOR_NAMES + 1)
     if len(rows) > MAX_COLOR_NAMES:
         raise ValueError(f"more than {MAX_COLOR_NAMES} named colours")

@@ -82,17 +82,13 @@ def suggestions(favorites: DataFrame, neighbors: DataFrame) -> DataFrame:
     )
 
 
-def collaborative_scores(favorites: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Every suggested image with its summed cosine as ``score``."""
-    return (
+def recommend_by_neighbors(favorites: DataFrame, neighbors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's ``k`` suggested images with the highest summed cosine."""
+    scores = (
         suggestions(favorites, neighbors)
         .groupBy("user_id", "image_id")
         .agg(F.sum("cosine").alias("score"), F.count("*").alias("n_sources"))
     )
-
-
-def recommend_by_scores(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``k`` best ``collaborative_scores``."""
     return top_per_group(scores, ["user_id"], [F.round("score", SCORE_DECIMALS).desc(), "image_id"], k).select(
         "user_id", "rank", "image_id", "score", "n_sources"
     )

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from picturemill.operators.grouping import attach, total, union_all
 from picturemill.recommenders import LIST_LENGTH
-from picturemill.recommenders.collaborative import (
-    co_favorite_neighbors,
-    collaborative_scores,
-    recommend_by_scores,
-    suggestions,
-)
-from picturemill.recommenders.content import feature_weights, with_content_score
-from picturemill.recommenders.hybrid import blend, gather_candidates
-from picturemill.recommenders.popular import popularity_chart, recommend_popular
+from picturemill.recommenders.collaborative import recommend_by_neighbors
+from picturemill.recommenders.hybrid import HybridModel
 from picturemill.scratch import materialize
 
 
@@ -70,14 +63,11 @@ def measure(lists: Mapping[str, DataFrame], kept: DataFrame, held_out: DataFrame
 def compare_recommenders(favorites: DataFrame, features: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Metrics of the popular, collaborative and hybrid recommenders, which share their intermediate results."""
     kept, held_out = split(favorites)
-    chart = popularity_chart(kept)
-    popular = materialize(recommend_popular(kept, held_out, chart, k))
-    scores = materialize(collaborative_scores(kept, co_favorite_neighbors(kept)))
-    candidates = with_content_score(gather_candidates(scores, popular), features, feature_weights(kept, features))
+    model = HybridModel(kept, held_out, features, k=k)
     lists = {
-        "popular": popular,
-        "co_favorites": recommend_by_scores(scores, k),
-        "hybrid": blend(materialize(candidates), chart, k=k),
+        "popular": model.popular,
+        "co_favorites": recommend_by_neighbors(kept, model.neighbors, k),
+        "hybrid": model.recommend(),
     }
     return measure(lists, kept, held_out, k)
 
@@ -95,12 +85,11 @@ def search_settings(
     image is offered at all are ranked.
     """
     kept, held_out = split(favorites)
-    chart = popularity_chart(kept)
+    model = HybridModel(kept, held_out, features, max(neighbor_counts), k)
     pair = ["user_id", "image_id"]
-    popular = recommend_popular(kept, held_out, chart, k).selectExpr(*pair, "0D AS cosine", "0 AS rank")
-    offers = materialize(suggestions(kept, co_favorite_neighbors(kept, max(neighbor_counts))).unionByName(popular))
-    offers = offers.join(held_out.join(offers, pair, "left_semi"), "user_id", "left_semi")
-    content = with_content_score(offers.select(pair).distinct(), features, feature_weights(kept, features))
+    reachable = held_out.join(model.offers(), pair, "left_semi")
+    offers = materialize(model.offers().join(reachable, "user_id", "left_semi"))
+    content = model.content.score(offers.select(pair).distinct())
 
     each_count = F.explode(F.lit(list(neighbor_counts)))
     each_weight = F.explode(F.lit([float(weight) for weight in collaborative_weights]))
@@ -112,7 +101,7 @@ def search_settings(
         .join(content, pair)
     )
     settings = ["n_neighbors", "collaborative_weight"]
-    lists = blend(candidates.withColumn(settings[1], each_weight), chart, F.col(settings[1]), k, settings)
+    lists = model.blend(candidates.withColumn(settings[1], each_weight), F.col(settings[1]), settings)
     found = lists.join(held_out, pair)
     hits = found.groupBy(*settings).agg(F.count("*").alias("n_hits"), F.expr("sum(1 / rank) AS reciprocal_ranks"))
     grid = kept.sparkSession.range(1, numPartitions=1).select(each_count.alias(settings[0]))

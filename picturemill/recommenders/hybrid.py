@@ -9,56 +9,56 @@ from pyspark.sql import functions as F
 
 from picturemill.operators.grouping import attach, top_per_group
 from picturemill.recommenders import LIST_LENGTH, SCORE_DECIMALS
-from picturemill.recommenders.collaborative import collaborative_scores
-from picturemill.recommenders.content import feature_weights, with_content_score
+from picturemill.recommenders.collaborative import co_favorite_neighbors, suggestions
+from picturemill.recommenders.content import ContentModel
 from picturemill.recommenders.popular import popularity_chart, recommend_popular
-from picturemill.scratch import materialize
+from picturemill.scratch import concurrently, materialize
 
+_SIGNALS = ("collaborative", "content")
 
-def gather_candidates(scores: DataFrame, popular: DataFrame) -> DataFrame:
-    """``user_id, image_id, collaborative`` for every image that either recommender offers a user."""
-    return (
-        scores.select("user_id", "image_id", "score")
-        .unionByName(popular.selectExpr("user_id", "image_id", "0D AS score"))
-        .groupBy("user_id", "image_id")
-        .agg(F.max("score").alias("collaborative"))
-    )
 
+class HybridModel:
+    """What the three simple recommenders learn from favourites, for blending lists for ``users``."""
 
-def blend(
-    candidates: DataFrame,
-    chart: DataFrame,
-    collaborative_weight: Column | float = 0.5,
-    k: int = LIST_LENGTH,
-    variants: Sequence[str] = (),
-) -> DataFrame:
-    """Rank by the weighted mean of ``collaborative`` and ``content``, each scaled by the user's best value.
+    def __init__(
+        self,
+        favorites: DataFrame,
+        users: DataFrame,
+        features: DataFrame,
+        n_neighbors: int = LIST_LENGTH,
+        k: int = LIST_LENGTH,
+    ):
+        def rank_by_fans() -> tuple[DataFrame, DataFrame]:
+            chart = popularity_chart(favorites)
+            return chart, materialize(recommend_popular(favorites, users, chart, k))
 
-    The columns named in ``variants`` tell apart several lists of one user. ``candidates`` is read twice.
-    """
-    keys = ["user_id", *variants]
-    best = candidates.groupBy(*keys).agg(*(F.max(name).alias(f"best_{name}") for name in ("collaborative", "content")))
-    collaborative, content = (
-        F.expr(f"coalesce(try_divide({name}, best_{name}), 0)") for name in ("collaborative", "content")
-    )
-    score = collaborative * collaborative_weight + content * (1 - collaborative_weight)
-    scored = attach(candidates, best, keys).join(chart, "image_id").withColumn("score", score)
-    return top_per_group(scored, keys, [F.round("score", SCORE_DECIMALS).desc(), "position"], k).select(
-        *keys, "rank", "image_id", "collaborative", "content", "score"
-    )
+        self._favorites, self._k = favorites, k
+        (self._chart, self.popular), self.neighbors, self.content = concurrently(
+            favorites.sparkSession,
+            rank_by_fans,
+            lambda: materialize(co_favorite_neighbors(favorites, n_neighbors)),
+            lambda: ContentModel(favorites, features),
+        )
 
+    def offers(self) -> DataFrame:
+        """The collaborative ``suggestions``, and each user's popular images with a cosine and rank of 0."""
+        popular = self.popular.selectExpr("user_id", "image_id", "0D AS cosine", "0 AS rank")
+        return suggestions(self._favorites, self.neighbors).unionByName(popular)
 
-def recommend_hybrid(
-    favorites: DataFrame,
-    users: DataFrame,
-    features: DataFrame,
-    neighbors: DataFrame,
-    collaborative_weight: float = 0.5,
-    k: int = LIST_LENGTH,
-) -> DataFrame:
-    """``k`` images for each of the ``users``. Those without favourites get the popular ones."""
-    chart = popularity_chart(favorites)
-    popular = recommend_popular(favorites, users, chart, k)
-    offered = gather_candidates(collaborative_scores(favorites, neighbors), popular)
-    scored = with_content_score(offered, features, feature_weights(favorites, features))
-    return blend(materialize(scored), chart, collaborative_weight, k)
+    def recommend(self, collaborative_weight: float = 0.5) -> DataFrame:
+        """The list of every user. Those without favourites get the popular images."""
+        offered = self.offers().groupBy("user_id", "image_id").agg(F.sum("cosine").alias("collaborative"))
+        return self.blend(materialize(self.content.score(offered)), collaborative_weight)
+
+    def blend(self, scored: DataFrame, collaborative_weight: Column | float, variants: Sequence[str] = ()) -> DataFrame:
+        """Rank by the weighted mean of ``collaborative`` and ``content``, each scaled by the user's best value.
+
+        The columns named in ``variants`` tell apart several lists of one user. ``scored`` is read twice.
+        """
+        keys = ["user_id", *variants]
+        best = scored.groupBy(*keys).agg(*(F.max(name).alias(f"best_{name}") for name in _SIGNALS))
+        collaborative, content = (F.expr(f"coalesce(try_divide({name}, best_{name}), 0)") for name in _SIGNALS)
+        score = collaborative * collaborative_weight + content * (1 - collaborative_weight)
+        blended = attach(scored, best, keys).join(self._chart, "image_id").withColumn("score", score)
+        ranked = top_per_group(blended, keys, [F.round("score", SCORE_DECIMALS).desc(), "position"], self._k)
+        return ranked.select(*keys, "rank", "image_id", *_SIGNALS, "score")

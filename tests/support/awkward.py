@@ -109,7 +109,7 @@ def _images(draw):
         return draw.choice([picture] * 12 + [None, b"", b"not a picture", picture[:20]])
 
     names = [stem + ending for stem in STEMS for ending in draw.sample([".png", ".JPG", ".txt"], draw.randint(0, 2))]
-    return [(name, at(draw.randrange(3)), content()) for name in [*names, ".png", "bare", "dot."]]
+    return [(name, at(draw.randrange(3)), content()) for name in [*names, ".png", "bare", "dot.", "sub/bare.png"]]
 
 
 def _sidecars(draw):

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from picturemill import scratch
 from picturemill.sources import filesystem
