@@ -56,19 +56,25 @@ def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     bounded = (
         attach(filed, smallest, ["subset"])
         .where("key != other_key")
-        .groupBy("key", "other_key")
-        .agg(F.expr("greatest(max(n_tags), bit_count(bit_or(places))) AS n_seen"), F.expr("max(n + m) AS n_both"))
-        .selectExpr("key", "other_key", "n_seen / (n_both - n_seen) AS at_least")
+        .groupBy("key", "other_key", "n", "m")
+        .agg(F.expr("greatest(max(n_tags), bit_count(bit_or(places))) AS n_seen"))
     )
-    promising = top_per_group(bounded, ["key"], [F.desc("at_least"), "other_key"], 2 * k)
+    promising = top_per_group(bounded, ["key"], [F.expr("n_seen / (n + m - n_seen)").desc(), "other_key"], 2 * k)
+    # Looking up the smaller set's tags in the larger keeps a heavily tagged image from slowing down its partners.
+    carried = groups.selectExpr("key AS owner", "explode(tags) AS tag")
     measured = (
-        promising.join(groups, "key")
-        .join(groups.toDF("other", "other_tags", "other_key"), "other_key")
-        .selectExpr("*", "size(array_intersect(tags, other_tags)) AS n_shared")
-        .selectExpr("group", "other", "n_shared / (size(tags) + size(other_tags) - n_shared) AS similarity")
+        promising.selectExpr("*", "if(n <= m, key, other_key) AS owner")
+        .join(carried, "owner")
+        .withColumn("owner", F.expr("if(n <= m, other_key, key)"))
+        .join(carried, ["owner", "tag"], "left_semi")
+        .groupBy("key", "other_key", "n", "m")
+        .agg(F.expr("count(*) / (n + m - count(*)) AS similarity"))
+        .join(groups.select("key", "group"), "key")
+        .join(groups.selectExpr("key AS other_key", "group AS other"), "other_key")
+        .select("group", "other", "similarity")
     )
     pairs = measured.unionByName(groups.selectExpr("group", "group AS other", "1D AS similarity"))
-    neighbors = neighbors_of_members(members, pairs, F.desc("similarity"), k).where("similarity > 0")
+    neighbors = neighbors_of_members(members, pairs, F.desc("similarity"), k)
     return neighbors.select("image_id", "neighbor_id", "similarity", "rank")
 
 

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.crossJoin.enabled": "false",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

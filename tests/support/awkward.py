@@ -9,9 +9,9 @@ from tests.support.tables import at
 
 ROOT = "Q477248"
 HOST = "http://pictures.example/"
-STEMS = ["a.b", "_DSC1", "._hidden", "crème", "crème", "a b+c,d", "100%", "[x]", "饼", "～", "😀", "A", "a"]
+STEMS = ["a.b", "_DSC1", "._hidden", "crème", "cre\u0300me", "a b+c,d", "100%", "[x]", "饼", "～", "😀", "A", "a"]
 STEMS += [f"img{number}" for number in range(37)]
-TAGS = ["doré", "doré", "Doré", " #doré\t", "", " ", "#", "two  words", "two\nwords ", 'say "x"', "～", "😀"]
+TAGS = ["doré", "dore\u0301", "Doré", " #doré\t", "", " ", "#", "two  words", "two\nwords ", 'say "x"', "～", "😀"]
 TAGS += [f"tag{number}" for number in range(12)]
 COLORS = ["#000000", "#FFFFFF", "#ffffff", "#0a141e", "#C81E1E", "#808080", "#1e14c8", "#64c832", "#323232"]
 BAD_COLORS = [None, "#fff", "#zzzzzz", "#1234567", "#123456\n", "123456"]

@@ -68,9 +68,9 @@ def test_percent_halves_go_to_the_even_digit(spark):
 
 
 def test_clean_tag_merges_spellings_but_keeps_accents(spark):
-    typed = ["# #Crème \t\r\n Brûlée ", "a#", " x", " # ", "ΟΔΟΣ", None]
+    typed = ["# #Cre\u0300me \t\r\n Brûlée ", "a#", "\u00a0x", " # ", "ΟΔΟΣ", None]
     cleaned = evaluate(spark, "tag string", typed, text.clean_tag("tag"))
-    assert cleaned == ["crème brûlée", "a#", " x", "", "οδος", None]
+    assert cleaned == ["crème brûlée", "a#", "\u00a0x", "", "οδος", None]
 
 
 @pytest.mark.parametrize(

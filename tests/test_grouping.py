@@ -1,4 +1,3 @@
-import contextlib
 import itertools
 import random
 
@@ -9,20 +8,10 @@ from picturemill.operators import grouping
 from picturemill.operators.overlap import overlapping_pairs
 from picturemill.plans import collection, images, users
 from picturemill.scratch import materialize
+from tests.support.settings import configured
 from tests.support.tables import assert_same_rows, rows_of
 
 
-@contextlib.contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 def plan_of(frame, capsys):
     frame.explain()
     return capsys.readouterr().out

@@ -67,8 +67,9 @@ def test_content_scores_are_exact_and_close_to_the_best(spark, data_dir):
     assert np.mean(shares) >= 0.95
 
 
-def test_users_with_too_many_features_for_a_map_get_the_same_scores(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("picturemill.recommenders.content.MAX_FEATURES_IN_MAP", 15)
+@pytest.mark.parametrize("limit", [8, 15])
+def test_users_and_images_with_many_features_get_the_same_scores(spark, awkward_dir, monkeypatch, limit):
+    monkeypatch.setattr("picturemill.recommenders.content.MAX_FEATURES_IN_ROW", limit)
     result = recommendations.recommend_hybrid(spark, awkward_dir)
     assert_same_rows(rows_of(result), sql_rows(awkward_dir, "recommend_hybrid"))
 

@@ -50,6 +50,14 @@ def test_an_overlay_takes_the_place_of_archived_sidecars(spark, tmp_path):
     assert folder_contents(overlay).keys() == {"b.json", "c.json"}
 
 
+def test_a_plain_path_means_the_clusters_file_system(spark, monkeypatch):
+    monkeypatch.setattr(filesystem, "_default_filesystem", lambda _: "hdfs://cluster.example/")
+    assert filesystem.qualify(spark, "/data/images/") == "hdfs://cluster.example/data/images"
+    assert filesystem.qualify(spark, "file:/mnt/images") == "file:/mnt/images"
+    with pytest.raises(ValueError, match="absolute"):
+        filesystem.qualify(spark, "images")
+
+
 def test_a_table_of_the_wrong_kind_is_refused(spark, empty_dir):
     check_schema(spark, f"{empty_dir}/selections.parquet", "selections")
     with pytest.raises(ValueError, match="entry_id should be bigint but is absent"):
