@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from picturemill.functions.names import stem
+from picturemill.functions.names import sidecar_name, stem
 from picturemill.operators import annotation
 from picturemill.operators.errors import as_errors
+from picturemill.operators.grouping import attach
 from picturemill.operators.images import decode, inventory, undecodable
 from picturemill.operators.records import backlog, to_records
 from picturemill.scratch import concurrently, materialize
@@ -32,46 +33,43 @@ def decode_images(spark: SparkSession, images: str, output: str) -> DataFrame:
 
 def annotate_exif(spark: SparkSession, images: str, sidecars: str, output: str, target: str | None = None) -> DataFrame:
     """Merge each image's EXIF and orientation into its sidecar."""
-    files, records = _read(spark, images, sidecars, target)
-    return _annotate(annotation.exif_readings(files), records, "exif", sidecars, output, target)
+    return _annotate(annotation.exif_readings(read_images(spark, images)), "exif", sidecars, output, target)
 
 
 def annotate_colors(
     spark: SparkSession, images: str, sidecars: str, output: str, target: str | None = None
 ) -> DataFrame:
     """Store each image's dominant colours in its sidecar."""
-    files, records = _read(spark, images, sidecars, target)
-    return _annotate(annotation.color_readings(files), records, "colors", sidecars, output, target)
+    return _annotate(annotation.color_readings(read_images(spark, images)), "colors", sidecars, output, target)
 
 
 def annotate_backlog(
     spark: SparkSession, images: str, sidecars: str, output: str, target: str | None = None
 ) -> DataFrame:
     """Bring EXIF and colours up to date in one write, opening only images whose annotation is missing or stale."""
-    files, records = _read(spark, images, sidecars, target)
+    files, records = read_images(spark, images), to_records(read_sidecars(spark, sidecars, target))
     pending = backlog(files, records).where("(needs_exif OR needs_colors) AND NOT needs_record")
     # All files of a stem are read, so that the same one speaks for the image as in a full run.
-    names = files.select("file_name", stem("file_name").alias("image_id")).join(pending, "image_id", "left_semi")
-    readings = annotation.full_readings(read_images(spark, images, only=materialize(names.select("file_name"))))
-    # Even an unchanged sidecar is written, as its time of modification is what takes it off the backlog.
-    return _annotate(readings, records, "backlog", sidecars, output, target or sidecars)
-
-
-def _read(spark: SparkSession, images: str, sidecars: str, target: str | None) -> list[DataFrame]:
-    return concurrently(
-        spark, lambda: read_images(spark, images), lambda: to_records(read_sidecars(spark, sidecars, target))
-    )
+    names = files.select("file_name", stem("file_name").alias("image_id"))
+    names = materialize(attach(names, pending.select("image_id").distinct(), ["image_id"], "left_semi"))
+    readings = annotation.full_readings(read_images(spark, images, only=names))
+    # An unchanged sidecar is written too, as its time of modification is what takes it off the backlog.
+    return _annotate(readings, "backlog", sidecars, output, target, write_unchanged=True)
 
 
 def _annotate(
-    readings: DataFrame, records: DataFrame, stage: str, sidecars: str, output: str, target: str | None
+    readings: DataFrame, stage: str, sidecars: str, output: str, target: str | None, write_unchanged: bool = False
 ) -> DataFrame:
+    spark = readings.sparkSession
+    readings = materialize(readings)
+    needed = readings.select(stem("file_name").alias("image_id")).select(sidecar_name("image_id").alias("file_name"))
+    records = to_records(read_sidecars(spark, sidecars, target, only=needed.distinct()))
     # All new texts are settled before the first file changes, so a retried task reads what the first attempt did.
-    merged = materialize(annotation.merge_readings(materialize(readings), records))
-    rewritten = annotation.rewritten_sidecars(merged if target else merged.where("is_changed"))
+    merged = materialize(annotation.merge_readings(readings, records))
+    rewritten = annotation.rewritten_sidecars(merged if write_unchanged else merged.where("is_changed"))
     errors = as_errors(merged.where("outcome != 'updated'"), stage, "file_name", "outcome", "error")
     concurrently(
-        merged.sparkSession,
+        spark,
         lambda: write_folder(rewritten, target or sidecars, "json_text"),
         lambda: store(errors, f"{output}/errors"),
     )

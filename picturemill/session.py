@@ -37,6 +37,15 @@ def configure(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULT
     return spark
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which must not reach queries that run at the same time."""
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    session = spark.newSession()
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def build_session(
     app_name: str = "picturemill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -36,29 +36,35 @@ def is_archive(location: str) -> bool:
     return os.fspath(location).rstrip("/").endswith(".parquet")
 
 
+def _named_in(files: DataFrame, only: DataFrame | None) -> DataFrame:
+    return files if only is None else files.join(only, "file_name", "left_semi")
+
+
 def read_images(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
     """``file_name, modified_at, file_bytes`` from an image folder or its archive; all, or those named in ``only``."""
-    if not is_archive(location):
-        return read_folder(spark, location, only)
-    files = read_table(spark, location, "image_files")
-    return files if only is None else files.join(only, "file_name", "left_semi")
+    if is_archive(location):
+        return _named_in(read_table(spark, location, "image_files"), only)
+    return read_folder(spark, location, only)
 
 
-def read_sidecars(spark: SparkSession, location: str, overlay: str | None = None) -> DataFrame:
-    """``file_name, modified_at, json_text`` from a sidecar folder or its archive.
+def read_sidecars(
+    spark: SparkSession, location: str, overlay: str | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """``file_name, modified_at, json_text`` from a sidecar folder or its archive; all, or those named in ``only``.
 
     Files in the folder ``overlay``, if it exists, take the place of those with the same name.
     """
     if is_archive(location):
-        files = read_table(spark, location, "sidecar_files")
+        files = _named_in(read_table(spark, location, "sidecar_files"), only)
         size = file_size(qualify(spark, location))
         if size and size < FEW_ROW_GROUPS_BYTES:
             files = spread(files, "file_name")
     else:
-        files = read_folder(spark, location).selectExpr("file_name", "modified_at", "string(file_bytes) AS json_text")
+        files = read_folder(spark, location, only)
+        files = files.selectExpr("file_name", "modified_at", "string(file_bytes) AS json_text")
     if overlay is None or not exists(qualify(spark, overlay)):
         return files
-    newer = read_sidecars(spark, overlay)
+    newer = read_sidecars(spark, overlay, only=only)
     return files.join(newer.select("file_name"), "file_name", "left_anti").unionByName(newer)
 
 
@@ -95,9 +101,7 @@ def read_folder(spark: SparkSession, folder: str, only: DataFrame | None = None)
         storage, path = resolve(folder)
         return pa.array([read_file(storage, f"{path}/{name}") for name in names.to_pylist()], pa.binary())
 
-    names = list_folder(spark, folder)
-    if only is not None:
-        names = names.join(only, "file_name", "left_semi")
+    names = _named_in(list_folder(spark, folder), only)
     (cost,) = names.selectExpr(f"sum(size + {OPEN_COST_BYTES})").first()
     n_tasks = max(spark.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK + 1)
     return names.repartition(n_tasks, "file_name").select(

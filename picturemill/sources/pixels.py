@@ -23,12 +23,15 @@ from pyspark.sql.types import DataType
 from picturemill.imaging.headers import Header, gif_frame_start, read_header
 from picturemill.operators.grouping import count_by, union_all
 from picturemill.scratch import materialize, scratch_folder
+from picturemill.session import side_session
 from picturemill.sources.filesystem import escape_glob, resolve, write_file
 
 MAX_PIXELS = 200_000_000
 FILES_PER_FOLDER = 10_000
 FILES_PER_SCAN = 500_000
 
+# The image source generates code anew for every file, which takes longer than decoding a small one.
+_DECODING_SETTINGS = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 _SIZE_CLASS_PIXELS = (2**16, 2**20)
 _COLOR_PROFILE = b"ICC_PROFILE\x00"
 _GIF_INTERLACED = 0x40
@@ -52,8 +55,9 @@ def summarize_pixels(
             )
         )
         folders = count_by(inventory.where("staged IS NOT NULL"), [F.substring_index("staged", "/", 1)]).collect()
+        decoder = side_session(spark, _DECODING_SETTINGS)
         decoded = union_all(
-            materialize(_summaries(_read_staged(spark, staging, names), summarize, summary_type))
+            materialize(_summaries(_read_staged(decoder, staging, names), summarize, summary_type), spark)
             for names in _scans(sorted(folders, reverse=True), files_per_scan)
         )
     finally:
