@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# PySpark sets up its way back from the JVM on first use, which two threads must not do at once.
+_starting = threading.Lock()
+
 
 def run_stream(
     rows: DataFrame, store_batch: Callable[[DataFrame, int], object], output: str, pace: Pace, mode: str = "update"
@@ -44,7 +48,8 @@ def run_stream(
     spark = configure(rows.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", qualify(spark, f"{output}/checkpoint"))
-    query = writer.foreachBatch(handle).trigger(**trigger).start()
+    with _starting:
+        query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,18 +1,18 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from picturemill.plans.registry import QUERIES
 from picturemill.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
@@ -42,3 +42,23 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def query_results(spark, request):
+    """Futures of columns and rows by the ``data`` and ``name`` parameters of the module's selected tests.
+
+    A query on little data leaves most cores idle, so several run at once.
+    """
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
