@@ -45,7 +45,7 @@ def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
 
     Of all tag sets that contain some subset of an image's tags, the smallest are the most similar to it.
     So each set is filed under a linear number of its subsets and meets the smallest sets filed there.
-    Among sets of up to five tags that covers every subset, and the search is exact.
+    Among sets of up to five tags that covers every subset, so no better neighbour is missed.
     """
     tag_sets = records.selectExpr("image_id", "sort_array(map_keys(tags)) AS tags")
     members = materialize(tag_sets.selectExpr("*", "unhex(md5(to_json(tags))) AS group")).where("size(tags) > 0")

@@ -29,14 +29,22 @@ STARTUP_DEFAULTS = {
 }
 
 
-def configure(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
-    """Apply ``defaults`` to a session, leaving alone whatever its owner has set."""
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """Apply settings to a session, leaving alone whatever its owner has set."""
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Give any session the defaults that the jobs rely on. On one machine, shuffles get one partition per core."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
+    return set_defaults(spark, RUNTIME_DEFAULTS)
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which must not reach queries that run at the same time."""
     inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from picturemill.scratch import short_lived_scratch
-from picturemill.session import configure
+from picturemill.session import set_defaults
 from picturemill.sources.filesystem import qualify
 
 STATE_DEFAULTS = {
@@ -45,7 +45,7 @@ def run_stream(
         with short_lived_scratch():
             store_batch(batch_rows, batch)
 
-    spark = configure(rows.sparkSession, STATE_DEFAULTS)
+    spark = set_defaults(rows.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", qualify(spark, f"{output}/checkpoint"))
     with _starting:
