@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import os
 import re
+import uuid
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -71,6 +74,22 @@ def write_marker(location: str, content: bytes = b"") -> None:
     write_file(filesystem, path, content)
 
 
+@contextlib.contextmanager
+def working_folder(prefix: str) -> Iterator[str]:
+    """A folder with a new name that starts with ``prefix``, for the length of a block.
+
+    Tasks must not create it themselves, or one that outlives its job would bring it back.
+    """
+    location = f"{prefix}-{uuid.uuid4().hex}"
+    filesystem, path = resolve(location)
+    filesystem.create_dir(path)
+    try:
+        yield location
+    finally:
+        with contextlib.suppress(OSError):
+            filesystem.delete_dir(path)
+
+
 def escape_glob(location: str) -> str:
     """Keep Spark's readers from taking brackets and stars in a location for a pattern."""
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", location)

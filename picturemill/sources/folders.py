@@ -20,7 +20,7 @@ from picturemill.functions.names import is_writable_name
 from picturemill.operators.grouping import spread
 from picturemill.scratch import materialize
 from picturemill.session import configure
-from picturemill.sources.filesystem import exists, file_size, qualify, read_file, resolve, write_file
+from picturemill.sources.filesystem import exists, file_size, qualify, read_file, resolve, working_folder, write_file
 from picturemill.sources.tables import read_table
 
 BYTES_PER_TASK = 128 * 1024 * 1024
@@ -132,24 +132,19 @@ def write_folder(files: DataFrame, folder: str, content: str = "file_bytes") ->
     if is_archive(folder):
         raise ValueError(f"{folder} is an archive; name a folder to write to")
     folder = qualify(files.sparkSession, folder)
-    drafts = f".drafts-{uuid.uuid4().hex}"
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = resolve(folder)
-        attempt = f"{path}/{drafts}/{uuid.uuid4().hex}"
-        storage.create_dir(attempt)
-        for batch in batches:
-            for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                write_file(storage, f"{attempt}/file", data.as_py() or b"")
-                storage.move(f"{attempt}/file", f"{path}/{name}")
-            yield pa.record_batch({"n": [batch.num_rows]})
-
     refusal = F.expr("raise_error(concat_ws(' ', 'not a plain file name:', file_name))")
     checked = F.when(is_writable_name("file_name"), F.col("file_name")).otherwise(refusal)
-    written = files.select(checked.alias("file_name"), F.col(content).cast("binary")).mapInArrow(write, "n bigint")
-    storage, path = resolve(folder)
-    storage.create_dir(f"{path}/{drafts}")
-    try:
+    named = files.select(checked.alias("file_name"), F.col(content).cast("binary"))
+    with working_folder(f"{folder}/.drafts") as drafts:
+        written = named.mapInArrow(lambda batches: _write_files(batches, folder, drafts), "n bigint")
         return written.agg(F.sum("n")).first()[0] or 0
-    finally:
-        storage.delete_dir(f"{path}/{drafts}")
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str, drafts: str) -> Iterator[pa.RecordBatch]:
+    storage, path = resolve(folder)
+    draft = f"{path}/{drafts.rpartition('/')[2]}/{uuid.uuid4().hex}"
+    for batch in batches:
+        for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            write_file(storage, draft, data.as_py() or b"")
+            storage.move(draft, f"{path}/{name}")
+        yield pa.record_batch({"n": [batch.num_rows]})

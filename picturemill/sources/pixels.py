@@ -24,7 +24,7 @@ from picturemill.imaging.headers import Header, gif_frame_start, read_header
 from picturemill.operators.grouping import count_by, union_all
 from picturemill.scratch import materialize, scratch_folder
 from picturemill.session import side_session
-from picturemill.sources.filesystem import escape_glob, resolve, write_file
+from picturemill.sources.filesystem import escape_glob, resolve, working_folder, write_file
 
 MAX_PIXELS = 200_000_000
 FILES_PER_FOLDER = 10_000
@@ -45,10 +45,7 @@ def summarize_pixels(
     ``summarize`` gets the pixels as RGB rows in no set order. Grey fills all three channels and alpha is dropped.
     """
     spark = files.sparkSession
-    staging = scratch_folder(spark, "images")
-    storage, path = resolve(staging)
-    storage.create_dir(path)
-    try:
+    with working_folder(scratch_folder(spark, "images")) as staging:
         inventory = materialize(
             files.select("file_name", "file_bytes").mapInArrow(
                 lambda batches: _stage(batches, staging), "file_name string, staged string, error string"
@@ -60,8 +57,6 @@ def summarize_pixels(
             materialize(_summaries(_read_staged(decoder, staging, names), summarize, summary_type), spark)
             for names in _scans(sorted(folders, reverse=True), files_per_scan)
         )
-    finally:
-        storage.delete_dir(path)
     screened_out = inventory.where("staged IS NULL").select("file_name", "error")
     attempted = inventory.where("staged IS NOT NULL").join(decoded.where("width > 0"), "staged", "left")
     return attempted.selectExpr(
@@ -118,7 +113,7 @@ def _stage(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.Recor
         folder, written = open_folders.get(size_class, (None, ()))
         if folder is None or len(written) >= FILES_PER_FOLDER:
             folder, written = open_folders[size_class] = f"{size_class}-{uuid.uuid4().hex}", set()
-            storage.create_dir(f"{path}/{folder}")
+            storage.create_dir(f"{path}/{folder}", recursive=False)
         name = f"{folder}/{hashlib.sha256(data).hexdigest()}"
         if name not in written:
             write_file(storage, f"{path}/{name}", _for_decoder(data, header))
