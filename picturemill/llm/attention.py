@@ -1,10 +1,10 @@
 """One layer of causal self-attention under a hierarchical softmax, with its gradients, in NumPy.
 
-A text is laid out in blocks of ``stride`` symbols. Each window is two blocks, of which it predicts the second,
-so windows overlap by half, every symbol is predicted exactly once, and each sees more than ``stride`` symbols.
+A text is laid out in blocks of ``stride`` tokens. Each window is two blocks, of which it predicts the second, so
+windows overlap by half, every token is predicted exactly once, and each sees more than ``stride`` tokens.
 
-A symbol is predicted bit by bit, as a path through a binary tree, which normalises exactly at a logarithmic cost.
-A shallow tree has the frequent symbols, and as its last leaf the way into a deep tree with all others.
+The output is a class, predicted bit by bit as a path through a binary tree. Frequent ids are classes of their own.
+Rare ids share a class and divide its probability by their counts, so the distribution over all ids is exact.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from picturemill.llm.arrays import offsets_of, ranges, run_offsets, run_sums
-
-# The symbol that ends a text, and is the context before its start.
-END = 0
+from picturemill.llm.arrays import offsets_of, ranges, run_sums
 
 _PADDING = -1
 _SCORING_STEP = 1 << 15
+_TILE = 16
 # Logits are clipped to this, so that their exponentials stay within single precision.
 _LOGIT_LIMIT = 30
 
@@ -31,112 +29,98 @@ Gradient = tuple[np.ndarray | slice, np.ndarray]
 
 @dataclass(frozen=True)
 class Architecture:
-    """``vocabulary`` counts the symbols, the end included. The first ``2**head_depth - 1`` are the frequent ones."""
+    """The size of the vectors, half the length of a window, and the depth of the tree of classes."""
 
-    vocabulary: int
     width: int = 8
     stride: int = 8
-    head_depth: int = 8
+    depth: int = 9
+
 
-    @property
-    def frequent(self) -> int:
-        return (1 << self.head_depth) - 1
+class Network:
+    """The model for ids with these ``counts``. The last id ends a text, and is the context before its start.
+
+    All weights live in one flat vector, which the methods are given.
+    """
 
-    def shapes(self) -> list[tuple[int, ...]]:
-        """Of the embeddings, the query-key and value maps, the bias by distance, and the nodes of the two trees."""
-        tail = 1 << (self.vocabulary - self.frequent).bit_length()
-        trees = [(nodes, self.width + 1) for nodes in (self.frequent + 1, tail)]
-        return [(self.vocabulary, self.width), (2, self.width, self.width), (2 * self.stride,), *trees]
+    def __init__(self, architecture: Architecture, counts: np.ndarray):
+        width, self.stride, leaves = architecture.width, architecture.stride, 1 << architecture.depth
+        # Embeddings, the query-key and value maps, the bias by distance, and each tree node's weights and bias.
+        self.shapes = [(len(counts), width), (2, width, width), (2 * self.stride,), (leaves, width + 1)]
+        self.end = len(counts) - 1
+        # Seven eighths of the classes have one id each. The others divide the remaining ids, in order, by mass.
+        mass, shared = counts + 0.1, max(1, leaves // 8)
+        frequent = np.sort(np.argsort(-mass, kind="stable")[: leaves - shared])
+        rare_mass = mass.copy()
+        rare_mass[frequent] = 0
+        self.classes = ((np.cumsum(rare_mass) - rare_mass) / (rare_mass.sum() + 1) * shared).astype(np.int16)
+        self.classes[frequent] = shared + np.arange(len(frequent))
+        self.class_mass = np.bincount(self.classes, mass, leaves) + 1e-9
+        self.log_shares = np.log(mass / self.class_mass[self.classes])
 
     def split(self, flat: np.ndarray) -> list[np.ndarray]:
         """The parameters as views of one vector."""
-        ends = np.cumsum([math.prod(shape) for shape in self.shapes()])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self.shapes())]
-
-    def arrange(self, counts: np.ndarray) -> np.ndarray:
-        """The id of each symbol: the last id as the end, the most frequent ids in their order, and then the rest."""
-        tier = np.full(self.vocabulary, 2)
-        tier[np.argsort(-counts[:-1], kind="stable")[: self.frequent - 1]] = 1
-        tier[-1] = 0
-        return np.argsort(tier, kind="stable")
-
-    def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
-        """Weights with which the network ignores its context and predicts the symbols' smoothed frequencies."""
-        flat = np.zeros(sum(map(math.prod, self.shapes())), np.float32)
-        embeddings, maps, distance_bias, head, tail = self.split(flat)
+        ends = np.cumsum([math.prod(shape) for shape in self.shapes])
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self.shapes)]
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Weights with which the network ignores its context and predicts the ids' smoothed frequencies."""
+        flat = np.zeros(sum(map(math.prod, self.shapes)), np.float32)
+        embeddings, maps, distance_bias, nodes = self.split(flat)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-        maps[:] = random.normal(0, 0.5 / math.sqrt(self.width), maps.shape)
+        maps[:] = random.normal(0, 0.5 / math.sqrt(maps.shape[1]), maps.shape)
         distance_bias[:] = -np.log1p(np.arange(len(distance_bias)))
-        frequent, rare = np.split(counts + 0.1, [self.frequent])
-        for nodes, mass in ((head, np.append(frequent, rare.sum())), (tail, rare)):
-            mass = np.pad(mass, (0, len(nodes) - len(mass)), constant_values=1e-9)
-            while len(mass) > 1:
-                nodes[len(mass) // 2 : len(mass), -1] = np.log(mass[1::2] / mass[::2])
-                mass = mass[::2] + mass[1::2]
+        mass = self.class_mass
+        while len(mass) > 1:
+            nodes[len(mass) // 2 : len(mass), -1] = np.log(mass[1::2] / mass[::2])
+            mass = mass[::2] + mass[1::2]
         return flat
 
-    def lay_out(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs and targets of some texts, in whole blocks, with a block of padding that keeps texts apart."""
+    def steps(self, ids: np.ndarray, offsets: np.ndarray, size: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Input ids and target classes of some texts, in equal steps of about ``size`` targets.
+
+        A step's inputs begin one block before its targets. A block of padding keeps the texts apart.
+        """
         counts = np.diff(offsets)
         extents = offsets_of((counts // self.stride + 2) * self.stride)
         firsts = extents[:-1] + self.stride
         places = ranges(firsts, counts)
-        inputs, targets = np.full(extents[-1], END), np.full(extents[-1], _PADDING)
-        inputs[1:][places] = targets[places] = symbols
-        targets[firsts + counts] = END
-        return inputs, targets
-
-    def steps(self, symbols: np.ndarray, offsets: np.ndarray, size: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Cut the layout into equal steps of about ``size`` targets, whose inputs begin one block earlier."""
-        inputs, targets = self.lay_out(symbols, offsets)
+        inputs, targets = np.full(extents[-1], self.end), np.full(extents[-1], _PADDING, np.int16)
+        inputs[1:][places] = ids
+        targets[places] = self.classes[ids]
+        targets[firsts + counts] = self.classes[self.end]
         size = math.ceil(len(inputs) / max(1, round(len(inputs) / size)) / self.stride) * self.stride
         for start in range(self.stride, len(inputs), size):
             yield inputs[start - self.stride : start + size], targets[start : start + size]
 
+    def _forward(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[_Attention, _TreeSoftmax]:
+        embeddings, maps, distance_bias, nodes = self.split(weights)
+        attention = _Attention(embeddings.take(inputs, axis=0), maps, distance_bias)
+        return attention, _TreeSoftmax(attention.output, targets, nodes)
 
-class Network:
-    """The model over a vector of ``weights``, which training changes in place."""
+    def log_probabilities(self, weights: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of every id of each text and then of its end."""
+        of_classes = []
+        for inputs, targets in self.steps(ids, offsets, _SCORING_STEP):
+            by_position = self._forward(weights, inputs, targets)[1].log_probabilities()
+            of_classes.append(by_position[targets != _PADDING])
+        return np.concatenate(of_classes) + self.log_shares[np.insert(ids, offsets[1:], self.end)]
 
-    def __init__(self, architecture: Architecture, weights: np.ndarray):
-        self.architecture = architecture
-        self.parameters = architecture.split(weights)
+    def log10_likelihoods(self, weights: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return run_sums(self.log_probabilities(weights, ids, offsets), offsets + np.arange(len(offsets))) / math.log(10)
 
-    def _forward(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[_Attention, _TreeSoftmax, _TreeSoftmax]:
-        embeddings, maps, distance_bias, head, tail = self.parameters
-        attention = _Attention(embeddings.take(inputs, axis=0), maps, distance_bias)
-        frequent = self.architecture.frequent
-        return (
-            attention,
-            _TreeSoftmax(attention.output, np.minimum(targets, frequent), head, tile=32),
-            _TreeSoftmax(attention.output, targets - frequent, tail, tile=8),
-        )
-
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of every symbol of each text and then of its end."""
-        found = []
-        for inputs, targets in self.architecture.steps(symbols, offsets, _SCORING_STEP):
-            _, head, tail = self._forward(inputs, targets)
-            by_position = np.zeros(len(targets))
-            by_position[head.scored] = head.log_probabilities()
-            by_position[tail.scored] += tail.log_probabilities()
-            found.append(by_position[head.scored])
-        return np.concatenate(found)
-
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return run_sums(self.log_probabilities(symbols, offsets), offsets + np.arange(len(offsets))) / math.log(10)
-
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> list[Gradient]:
+    def gradients(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> list[Gradient]:
         """The gradient of one step's log-likelihood by each parameter."""
-        attention, *trees = self._forward(inputs, targets)
-        (by_output, by_head), (by_rare_output, by_tail) = (tree.backward() for tree in trees)
-        by_input, by_maps, by_distance = attention.backward(by_output + by_rare_output)
-        return [_sum_by_row(inputs, by_input), (slice(None), by_maps), (slice(None), by_distance), by_head, by_tail]
-
-    def learn(self, inputs: np.ndarray, targets: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
-        """One AdaGrad step. ``squares`` holds the running sums of squared gradients, shaped like the parameters."""
-        for parameter, square, (rows, gradient) in zip(self.parameters, squares, self.gradients(inputs, targets)):
-            square[rows] = grown = square[rows] + gradient * gradient
+        attention, softmax = self._forward(weights, inputs, targets)
+        by_output, by_nodes = softmax.backward()
+        by_input, by_maps, by_distance = attention.backward(by_output)
+        return [_sum_by_row(inputs, by_input), (slice(None), by_maps), (slice(None), by_distance), by_nodes]
+
+    def learn(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """One AdaGrad step in place. ``state`` has two rows: the weights, and their sums of squared gradients."""
+        gradients = self.gradients(state[0], inputs, targets)
+        for parameter, squares, (rows, gradient) in zip(*map(self.split, state), gradients):
+            squares[rows] = grown = squares[rows] + gradient * gradient
             parameter[rows] += rate * gradient / np.sqrt(grown + 1)
 
 
@@ -156,20 +140,24 @@ class _Attention:
         self.queries = (self.own @ self.query_key_map).reshape(-1, self.stride, width)
         self.distances = np.arange(self.stride, window)[:, None] - np.arange(window)
         causal_mask = self.distances >= 0
-        self.shares = _clipped_exp(self.queries @ self.windows.mT)
-        self.shares *= np.exp(distance_bias)[self.distances] * causal_mask
-        self.shares *= 1 / np.einsum("bqk->bq", self.shares)[:, :, None]
-        self.context = (self.shares @ self.windows).reshape(-1, width)
-        self.output = self.own + self.context @ self.value_map
+        # The softmax is normalised after the weighted sum, where there are fewer numbers.
+        self.affinities = _clipped_exp(self.queries @ self.windows.mT)
+        self.affinities *= np.exp(distance_bias)[self.distances] * causal_mask
+        self.scale = 1 / np.einsum("wqk->wq", self.affinities).reshape(-1, 1)
+        self.context = (self.affinities @ self.windows).reshape(-1, width)
+        self.context *= self.scale
+        self.output = self.context @ self.value_map
+        self.output += self.own
 
     def backward(self, by_output: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Gradients by the input vectors, the two maps and the bias by distance."""
-        by_context = (by_output @ self.value_map.T).reshape(self.queries.shape)
-        by_logits = by_context @ self.windows.mT
-        by_logits -= np.einsum("bqk,bqk->bq", by_logits, self.shares)[:, :, None]
-        by_logits *= self.shares
+        by_sum = (by_output @ self.value_map.T * self.scale).reshape(self.queries.shape)
+        by_logits = by_sum @ self.windows.mT
+        by_logits -= np.einsum("wqf,wqf->wq", by_sum, self.context.reshape(by_sum.shape))[:, :, None]
+        by_logits *= self.affinities
         by_queries = (by_logits @ self.windows).reshape(by_output.shape)
-        by_windows = by_logits.mT @ self.queries + self.shares.mT @ by_context
+        by_windows = by_logits.mT @ self.queries
+        by_windows += self.affinities.mT @ by_sum
 
         by_blocks = np.zeros((len(by_windows) + 1, *self.queries.shape[1:]), by_windows.dtype)
         by_blocks[:-1] = by_windows[:, : self.stride]
@@ -181,57 +169,54 @@ class _Attention:
 
 
 class _TreeSoftmax:
-    """The probability of each target that is not negative, as one logistic decision for each of its bits.
+    """The probability of each target class, as one logistic decision for each of its bits.
 
-    A node has a weight vector and then a bias. Positions with the same target share their path, so they are
-    gathered in tiles, each of which is multiplied with its path as a matrix.
+    Positions with the same target share their path, so they are gathered in tiles, each of which is multiplied
+    with its path as a matrix.
     """
 
-    def __init__(self, hidden: np.ndarray, targets: np.ndarray, nodes: np.ndarray, tile: int):
-        self.scored, self.positions = np.flatnonzero(targets >= 0), len(targets)
-        wanted = targets[self.scored].astype(np.min_scalar_type(len(nodes) - 1))
-        order = np.argsort(wanted, kind="stable")
-        offsets = run_offsets(wanted[order])
-        tiles = -(-np.diff(offsets) // tile)
-        self.slots = np.empty_like(order)
-        self.slots[order] = ranges(offsets_of(tiles)[:-1] * tile, np.diff(offsets))
-        self.position_in_slot = np.full((tiles.sum(), tile), _PADDING)
-        self.position_in_slot.ravel()[self.slots] = self.scored
-        self.tiled = hidden.take(self.position_in_slot, axis=0)
+    def __init__(self, hidden: np.ndarray, targets: np.ndarray, nodes: np.ndarray):
+        n_padding, *counts = np.bincount(targets - _PADDING, minlength=2)
+        tiles = -(-np.array(counts) // _TILE)
+        # A spare tile at the end gives the padding a slot without a gradient.
+        tiles[-1] += 1
+        order = np.argsort(targets, kind="stable")[n_padding:]
+        slots = ranges(offsets_of(tiles)[:-1] * _TILE, counts)
+        self.slot_of, position_in = np.full(len(targets), _PADDING), np.full(tiles.sum() * _TILE, _PADDING)
+        self.slot_of[order], position_in[slots] = slots, order
+        self.is_filled = position_in.reshape(-1, 1, _TILE) != _PADDING
+        self.tiled = hidden.take(position_in.reshape(-1, _TILE), axis=0)
 
         # The tree is stored like a heap, so the ancestors of a leaf are the prefixes of its number.
-        leaves = wanted[order[offsets[:-1]]].astype(np.int64).repeat(tiles) + len(nodes)
-        children = leaves[:, None] >> np.arange(len(nodes).bit_length() - 1)
-        self.paths = children >> 1
-        self.signs = (1 - 2 * (children & 1)).astype(hidden.dtype)[:, :, None]
-        self.astray = nodes.take(self.paths, axis=0) * self.signs
+        children = (np.arange(len(tiles)) + len(nodes))[:, None] >> np.arange(len(nodes).bit_length() - 1)
+        signs = (1 - 2 * (children & 1)).astype(hidden.dtype)[:, :, None]
+        astray = nodes.take(children >> 1, axis=0) * signs
+        self.paths, self.signs, self.astray = (part.repeat(tiles, axis=0) for part in (children >> 1, signs, astray))
         logits = self.astray[:, :, :-1] @ self.tiled.mT
         logits += self.astray[:, :, -1:]
         self.inverse_chances = _clipped_exp(logits)
         self.inverse_chances += 1
 
     def log_probabilities(self) -> np.ndarray:
-        return -np.log(self.inverse_chances.prod(axis=1, dtype=np.float64).ravel()[self.slots])
+        return -np.log(self.inverse_chances.prod(axis=1, dtype=np.float64).ravel()[self.slot_of])
 
     def backward(self) -> tuple[np.ndarray, Gradient]:
         """Gradients by the hidden vectors and by the nodes."""
         by_logits = 1 / self.inverse_chances - 1
-        by_logits *= (self.position_in_slot != _PADDING).astype(by_logits.dtype)[:, None]
+        by_logits *= self.is_filled.astype(by_logits.dtype)
         by_slot = (by_logits.mT @ self.astray[:, :, :-1]).reshape(-1, self.tiled.shape[2])
-        slot_of = np.full(self.positions, _PADDING)
-        slot_of[self.scored] = self.slots
-        by_hidden = np.concatenate([by_slot, np.zeros((1, by_slot.shape[1]), by_slot.dtype)]).take(slot_of, axis=0)
         by_nodes = np.dstack([by_logits @ self.tiled, np.einsum("tlp->tl", by_logits)]) * self.signs
-        return by_hidden, _sum_by_row(self.paths.ravel(), by_nodes.reshape(-1, by_nodes.shape[2]))
+        return by_slot.take(self.slot_of, axis=0), _sum_by_row(self.paths, by_nodes)
 
 
 def _clipped_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> Gradient:
-    numbers = np.bincount(rows)
+def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> Gradient:
+    numbers = np.bincount(rows.ravel())
     used = np.flatnonzero(numbers)
     numbers[used] = np.arange(len(used))
-    compact = numbers[rows]
-    return used, np.stack([np.bincount(compact, column) for column in values.T], axis=1).astype(values.dtype)
+    compact = numbers[rows.ravel()]
+    sums = [np.bincount(compact, feature) for feature in vectors.reshape(rows.size, -1).T]
+    return used, np.stack(sums, axis=1, dtype=vectors.dtype)

@@ -72,10 +72,8 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    architecture: Architecture
+    network: Network
     weights: np.ndarray
-    # The network's symbol for each subword id.
-    symbols: np.ndarray
 
     def score(self, ids: Column | str = "ids") -> Column:
         """The log10 probability of all of a text's subwords and its end; of the end alone if it is null or empty.
@@ -84,8 +82,7 @@ class LanguageModel:
         """
 
         def language_model_score(packed: pa.Array) -> pa.Array:
-            ids, offsets = unpack_ids(packed)
-            return pa.array(Network(self.architecture, self.weights).log10_likelihoods(self.symbols[ids], offsets))
+            return pa.array(self.network.log10_likelihoods(self.weights, *unpack_ids(packed)))
 
         return batch_udf(language_model_score, "double")(ids)
 
@@ -93,41 +90,36 @@ class LanguageModel:
 def train_language_model(
     texts: DataFrame,
     subwords: Subwords,
-    width: int = Architecture.width,
-    stride: int = Architecture.stride,
+    architecture: Architecture = Architecture(),
     mixings: int = 4,
     shard_tokens: int = 1 << 23,
     rate: float = 0.2,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on every token in the column ``ids`` of ``texts``, once. The column is read repeatedly; store it first.
+    """Train once on every token of ``texts``, which has ``doc_id`` and ``ids`` and is read several times.
 
     The texts are dealt into ``mixings`` parts. Each part is learned by parallel tasks of about ``shard_tokens``
     tokens, and their weights are averaged before the next begins. Repeated rows count each time, and other
-    columns are ignored. Without any text, all subwords are equally likely. The work per token grows with
-    ``width * stride``; the defaults are what a processor core can apply to millions of tokens a second.
+    columns are ignored. Without any text, all subwords are equally likely. The default architecture is small
+    enough for one processor core to learn from over a million tokens a second.
     """
-    architecture = Architecture(len(subwords.vocabulary) + 1, width, stride)
     texts = texts.select("ids", F.xxhash64(F.lit(seed), "doc_id", "ids").alias("order"))
-    id_counts = _count_ids(texts, architecture.vocabulary)
-    by_symbol = architecture.arrange(id_counts)
-    symbols = np.argsort(by_symbol)
-    part_tokens = id_counts.sum() / mixings
+    counts = _count_ids(texts, len(subwords.vocabulary) + 1)
+    network = Network(architecture, counts)
+    part_tokens = counts.sum() / mixings
     shards = max(1, math.ceil(part_tokens / shard_tokens))
     step_tokens = max(_SMALLEST_STEP, part_tokens / shards / _STEPS_PER_SHARD)
 
     def learn(state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        network, squares = Network(architecture, state[0]), architecture.split(state[1])
         for batch in bounded_batches(batches, "ids"):
-            ids, offsets = unpack_ids(batch["ids"])
-            for inputs, targets in architecture.steps(symbols[ids], offsets, step_tokens):
-                network.learn(inputs, targets, squares, rate)
+            for inputs, targets in network.steps(*unpack_ids(batch["ids"]), step_tokens):
+                network.learn(state, inputs, targets, rate)
 
-    weights = architecture.initial_weights(id_counts[by_symbol], seed)
+    weights = network.initial_weights(seed)
     state = np.stack([weights, np.zeros_like(weights)])
     for part in range(mixings):
         state = train_on_shards(texts.where(F.pmod(F.xxhash64("order"), F.lit(mixings)) == part), shards, state, learn)
-    return LanguageModel(architecture, state[0], symbols)
+    return LanguageModel(network, state[0])
 
 
 def _count_ids(texts: DataFrame, vocabulary: int) -> np.ndarray:
