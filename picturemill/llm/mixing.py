@@ -34,8 +34,12 @@ _SLOTS = "shard bigint, slot bigint, source_id bigint, epoch bigint, block bigin
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weigher:
     """Weigh each source by its name."""
-    cases = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()]
-    return lambda sources: sources.withColumn("weight", F.coalesce(*cases, F.lit(default)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        cases = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()]
+        return sources.withColumn("weight", F.coalesce(*cases, F.lit(default)))
+
+    return weigh
 
 
 def cyclic_weights(weights: Sequence[float]) -> Weigher:
@@ -121,7 +125,8 @@ def mix_sources(
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
     rows = settle(docs.select(_key().alias("key"), "source", size.alias("size")))
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
-    sources = settle(_with_targets(with_position(weigh(sources), ["source"], "source_id"), budget, max_epochs))
+    sources = settle(sources.withColumn("source_id", F.monotonically_increasing_id()))
+    sources = _with_targets(weigh(sources), budget, max_epochs)
 
     rows = attach(rows, sources, ["source"]).withColumn("order", F.xxhash64(F.lit(seed), "key"))
     chunk = F.expr(f"floor((order >> 48) * least(source_rows / {_CHUNK_ROWS << 16}, 1))")
@@ -156,21 +161,23 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 
 def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    wanted = sources.selectExpr("source_id", "source_size", "bigint(rint(target)) AS words").where("words > 0")
+    """Chance depends on the ``lot`` that a source's name gives, since its number depends on the partitioning."""
+    lot = f"xxhash64({seed}, source) AS lot"
+    wanted = sources.selectExpr("source_id", lot, "source_size", "bigint(rint(target)) AS words").where("words > 0")
     per_pass = F.ceil(F.col("source_size") / block_words)
     quota = F.expr("words div source_size") * per_pass + F.ceil(F.expr("words % source_size") / block_words)
     wanted = wanted.withColumn("quota", quota)
     runs = max(1, math.ceil((wanted.agg(F.sum("quota")).first()[0] or 0) / (_RUN_SHARDS * shard_blocks)))
     divided = wanted.withColumn("parts", F.least("quota", F.lit(runs)))
     shares = divided.selectExpr("*", "explode(sequence(1, parts)) AS part").selectExpr(
-        f"pmod(part * {runs} div parts + hash(source_id), {runs}) AS run",
+        f"pmod(part * {runs} div parts + hash(lot), {runs}) AS run",
         *wanted.columns,
         "quota * (part - 1) div parts AS first",
         "quota * part div parts AS end",
     )
 
     def draw_run(share: pa.Table) -> pa.Table:
-        share = {name: column.to_numpy() for name, column in zip(share.column_names, share.sort_by("source_id"))}
+        share = {name: column.to_numpy() for name, column in zip(share.column_names, share.sort_by("lot"))}
         run, quotas = int(share["run"][0]), share["end"] - share["first"]
         owners = draw_owners(quotas, shard_blocks, np.random.default_rng([seed, run]))
         numbers = np.empty_like(owners)
@@ -180,7 +187,7 @@ def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
         epoch, index = np.divmod(numbers, -(-size // block_words))
         # A source's short last block stays last in each pass, which makes the words before any slot known.
         block, is_full = index.copy(), index < size // block_words
-        keys = scramble(scramble(source_id + (seed << 32)) + epoch.astype(np.uint64))
+        keys = scramble(share["lot"][owners] + epoch)
         block[is_full] = permute(index[is_full], size[is_full] // block_words, keys[is_full])
         length = np.minimum(block_words, np.minimum(size, words - epoch * size) - index * block_words)
         shard, slot = np.divmod(np.arange(len(owners)), shard_blocks)
