@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
+import sys
 from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column
 
-from picturemill.llm.arrays import WIDE_BATCH_BYTES, batch_udf, binary_array, binary_parts, list_array, list_parts
+from picturemill.llm.arrays import (
+    WIDE_BATCH_BYTES,
+    batch_udf,
+    binary_array,
+    binary_parts,
+    list_array,
+    list_parts,
+    run_offsets,
+)
 from picturemill.llm.corpus import text_or_empty
 from picturemill.llm.perfect_hash import PerfectHash
 
@@ -34,6 +46,35 @@ def read_vocabulary(name: str, folder: str | None = None) -> list[bytes]:
     return [by_rank[rank] for rank in range(len(by_rank))]
 
 
+@functools.cache
+def _newer_characters() -> str:
+    """As ranges, the letters and numbers that ``regex`` knows and the Unicode tables of tiktoken do not."""
+    everything = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    wanted, bytewise = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=wanted, mergeable_ranks=bytewise, special_tokens={})
+    known = bytes(sieve.encode_ordinary(everything)).decode()
+    newer = np.array(sorted(map(ord, set(regex.findall(wanted, everything)) - set(known))))
+    runs = itertools.pairwise(run_offsets(newer - np.arange(len(newer))))
+    return "".join(f"{chr(newer[start])}-{chr(newer[end - 1])}" for start, end in runs)
+
+
+class Splitter:
+    """Cuts texts into pre-tokens, such that a newer Unicode version in the ``regex`` package changes no id."""
+
+    def __init__(self, pattern: str):
+        # The last code point is no character, and keeps the class from being empty.
+        self.newer = f"[{_newer_characters()}{chr(sys.maxunicode)}]"
+        self.plain = regex.compile(pattern)
+        self.careful = regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{self.newer}]", pattern), regex.V1)
+
+    def split(self, texts: pa.Array) -> list[pa.StringArray]:
+        has_newer = pc.match_substring_regex(texts, self.newer).to_pylist()
+        return [
+            pa.array((self.careful if needs_care else self.plain).findall(text, concurrent=False), pa.string())
+            for text, needs_care in zip(texts.to_pylist(), has_newer)
+        ]
+
+
 def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> bytes:
     """The ids of ``piece``, packed as 32-bit integers, in O(n log n).
 
@@ -84,11 +125,11 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.tokens = pa.array(vocabulary, pa.binary())
         self.whole_tokens = PerfectHash(self.tokens)
-        self.pattern = pattern
+        self.splitter = Splitter(pattern)
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids as ``array<int>``. A null or empty text has none."""
-        encoder = _Encoder(self.whole_tokens, self.pattern)
+        encoder = _Encoder(self.whole_tokens, self.splitter)
         return batch_udf(encoder.encode, "array<int>", WIDE_BATCH_BYTES)(text_or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
@@ -109,13 +150,13 @@ class BytePairCodec:
 class _Encoder:
     """The part of the codec that lives in a task. What merging needs is built there, on first use."""
 
-    def __init__(self, whole_tokens: PerfectHash, pattern: str):
+    def __init__(self, whole_tokens: PerfectHash, splitter: Splitter):
         self.whole_tokens = whole_tokens
-        self.pattern = regex.compile(pattern)
+        self.splitter = splitter
         self.merge = self.recall = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        by_text = [pa.array(self.pattern.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+        by_text = self.splitter.split(texts)
         pieces = pa.concat_arrays(by_text).view(pa.binary()).dictionary_encode()
         ids, piece_offsets = list_parts(self._resolve(pieces.dictionary).take(pieces.indices))
         return list_array(piece_offsets[np.cumsum([0, *map(len, by_text)])], ids)
