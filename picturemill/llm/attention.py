@@ -69,7 +69,8 @@ class Network:
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         maps[:] = random.normal(0, 0.5 / math.sqrt(maps.shape[1]), maps.shape)
-        distance_bias[:] = -np.log1p(np.arange(len(distance_bias)))
+        # Nearby tokens get most attention at first, but not the token itself, which the residual path carries.
+        distance_bias[:] = -np.log([len(distance_bias), *range(1, len(distance_bias))])
         mass = self.class_mass
         while len(mass) > 1:
             nodes[len(mass) // 2 : len(mass), -1] = np.log(mass[1::2] / mass[::2])
