@@ -22,7 +22,7 @@ from picturemill.llm.training import MAX_EXAMPLES, labelled_examples, train_on_s
 class NgramHasher:
     """Turns texts into sparse vectors of ``2**bits`` hashed n-grams, and one last feature that is always 1.
 
-    Case is kept and runs of punctuation are tokens. A token that repeats its predecessor becomes a ditto mark, so
+    Case is kept and runs of punctuation are tokens. A word that repeats its predecessor becomes a ditto mark, so
     that stuttering is recognised whatever the word. A value is the root of the n-gram's share, which gives texts
     of all lengths the norm 1.
     """
@@ -37,11 +37,7 @@ class NgramHasher:
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Compressed sparse rows: offsets by text, feature numbers and values."""
         tokens = Tokens(texts, WORDS_AND_MARKS)
-        hashes = tokens.hashes()
-        marked = np.full_like(hashes, GOLDEN_RATIO)
-        fresh = run_offsets(hashes, owners_of(tokens.offsets))[:-1]
-        marked[fresh] = hashes[fresh]
-
+        marked = _with_dittos(tokens)
         cells = [np.arange(1, len(texts) + 1) * self.size - 1]
         totals = np.zeros(len(texts))
         for length in range(1, self.longest + 1):
@@ -57,11 +53,20 @@ class NgramHasher:
         return offsets, features, values
 
 
+def _with_dittos(tokens: Tokens) -> np.ndarray:
+    """The hashes of the tokens. Tokens that touch form a word, and all those of a repeated word get one fixed hash."""
+    hashes, rows = tokens.hashes(), owners_of(tokens.offsets)
+    words = run_offsets(rows, tokens.ends - np.cumsum(tokens.ends - tokens.starts))
+    is_fresh = np.zeros(len(words) - 1, bool)
+    is_fresh[run_offsets(rows[words[:-1]], run_sums(hashes, words))[:-1]] = True
+    return np.where(is_fresh.repeat(np.diff(words)), hashes, GOLDEN_RATIO)
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """FTRL-Proximal (McMahan et al., 2013). Its state is two rows: adjusted gradient sums and sums of squares."""
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 0.1
     l1: float = 0.02
     l2: float = 0.01
