@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, MapType, StringType, StructType
 
 INDENT = 4
+# The lowest of the JVM parser's limits is on numbers, at this many digits.
+_SHORTEST_REJECTED = 1000
 
 
 def parse_documents(rows: DataFrame, text: str, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -26,12 +31,63 @@ def parse_documents(rows: DataFrame, text: str, fields: Mapping[str, tuple[str,
     plausible = source.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(source)
     # Filters are not pushed through a generator, so each text is parsed once however many fields are used.
     parsed = rows.select("*", F.explode(F.array(F.when(plausible, sealed))).alias("_sealed"))
-    parsed = parsed.withColumn("is_complete", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-    values = [
-        f"if(is_complete, try_variant_get(_sealed, '$[0].{path}', '{data_type}'), NULL) AS {name}"
-        for name, (path, data_type) in fields.items()
-    ]
-    return parsed.selectExpr("*", *values).drop("_sealed")
+    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
+    values = [F.try_variant_get("_sealed", f"$[0].{path}", kind).alias(name) for name, (path, kind) in fields.items()]
+    # The JVM's parser also rejects sound documents that have a very long key, string or number.
+    in_doubt = F.isnull("_sealed") & (F.octet_length(source) > _SHORTEST_REJECTED) & plausible
+    read = parsed.withColumns({"_fields": F.when(is_whole, F.struct(*values)), "_doubted": F.when(in_doubt, source)})
+    read = read.select(*rows.columns, F.coalesce("_fields", _second_opinion(fields)("_doubted")).alias("_fields"))
+    return read.select(*rows.columns, F.isnotnull("_fields").alias("is_complete"), "_fields.*")
+
+
+def _second_opinion(fields: Mapping[str, tuple[str, str]]) -> Callable[[str], Column]:
+    """A parser without limits on length, which gives the struct of ``fields`` or null."""
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, (_, kind) in fields.items()))
+    arrow_type, paths = to_arrow_type(schema), [path.split(".") for path, _ in fields.values()]
+
+    def read(text: str) -> tuple | None:
+        try:
+            document = json.loads(text, parse_constant=_refuse)
+            # A record must be one that ``patched_document`` can write back.
+            json.dumps(document, indent=0)
+        except (ValueError, RecursionError):
+            return None
+        found = (functools.reduce(_member, path, document) for path in paths)
+        return tuple(_typed(value, field.dataType) for value, field in zip(found, schema))
+
+    @F.arrow_udf(schema)
+    def second_opinion(texts: pa.Array) -> pa.Array:
+        return pa.array([text and read(text) for text in texts.to_pylist()], arrow_type)
+
+    return second_opinion.asNondeterministic()
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _member(value: object, key: str) -> object:
+    return value.get(key) if isinstance(value, dict) else None
+
+
+def _typed(value: object, kind: DataType) -> object:
+    """A JSON value as a value of a Spark type, or None."""
+    match value, kind:
+        case None, _:
+            return None
+        case dict(), MapType():
+            return {_typed(key, kind.keyType): _typed(item, kind.valueType) for key, item in value.items()}
+        case dict(), StructType():
+            return {field.name: _typed(value.get(field.name), field.dataType) for field in kind}
+        case list(), ArrayType():
+            return [_typed(item, kind.elementType) for item in value]
+        case str(), StringType():
+            return value.encode(errors="replace").decode()
+        case _, StringType():
+            return json.dumps(value, separators=(",", ":"))
+        case int(), LongType() | IntegerType():
+            return int(value) if value.bit_length() < to_arrow_type(kind).bit_width else None
+    return None
 
 
 def _merge(old: object, new: object) -> object:
