@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ from picturemill.operators.grouping import count_by, top_per_group
 from picturemill.scratch import materialize
 
 HISTOGRAM_BINS = 100
-MAX_COLOR_NAMES = 1024
+# A code holds a name's index below this number, and a squared distance above it.
+_CODE_BASE = 2**32
 
 
 class NamedColor(NamedTuple):
@@ -24,11 +26,18 @@ class NamedColor(NamedTuple):
 
 
 def load_color_names(color_names: DataFrame) -> list[NamedColor]:
-    """The named colours in order of name. They become constants in the plan, hence the limit on their number."""
-    rows = color_names.select("color_name", *CHANNELS).take(MAX_COLOR_NAMES + 1)
-    if len(rows) > MAX_COLOR_NAMES:
-        raise ValueError(f"more than {MAX_COLOR_NAMES} named colours")
-    return sorted(NamedColor(*row) for row in rows)
+    """The named colours in order of name. They are a vocabulary, which does not grow with the collection."""
+    return sorted(NamedColor(*row) for row in color_names.select("color_name", *CHANNELS).collect())
+
+
+def _constant(values: list, element_type: str) -> Column:
+    """An array of any length as a single value, which Spark sends to each executor once per stage."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def _targets(names: Sequence[NamedColor]) -> Column:
+    entries = [{"target": index, "r": r, "g": g, "b": b} for index, (_, r, g, b) in enumerate(names)]
+    return _constant(entries, "struct<target:int,r:int,g:int,b:int>")
 
 
 def _with_rgb(records: DataFrame) -> DataFrame:
@@ -37,19 +46,19 @@ def _with_rgb(records: DataFrame) -> DataFrame:
 
 def _with_name_codes(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
     """Add ``codes``: one number per palette colour, of the squared distance to the nearest name and its index."""
-    # The colour's own square is the same for every name, which leaves one linear term to compare.
-    size = MAX_COLOR_NAMES
-    terms = [
-        f"{size * (r * r + g * g + b * b) + index} - {2 * size * r} * c.r - {2 * size * g} * c.g - {2 * size * b} * c.b"
-        for index, (_, r, g, b) in enumerate(names)
-    ]
-    nearest = f"array_min(array({', '.join(terms)})) + {size} * (c.r * c.r + c.g * c.g + c.b * c.b)"
-    codes = f"transform(rgb, c -> {nearest})" if names else "CAST(array() AS array<int>)"
-    return _with_rgb(records).withColumn("codes", F.expr(codes)).drop("rgb")
+
+    def nearest(color: Column) -> Column:
+        def code(named: Column) -> Column:
+            red, green, blue = (color[channel] - named[channel] for channel in CHANNELS)
+            return (red * red + green * green + blue * blue) * _CODE_BASE + named["target"]
+
+        return F.array_min(F.transform(_targets(names), code))
+
+    return _with_rgb(records).withColumn("codes", F.array_compact(F.transform("rgb", nearest))).drop("rgb")
 
 
 def _name_of(names: Sequence[NamedColor], code: Column) -> Column:
-    return F.get(F.lit([color.name for color in names]).cast("array<string>"), code % MAX_COLOR_NAMES)
+    return F.get(_constant([color.name for color in names], "string"), (code % _CODE_BASE).cast("int"))
 
 
 def with_color_names(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
@@ -60,7 +69,7 @@ def with_color_names(records: DataFrame, names: Sequence[NamedColor]) -> DataFra
 
 def color_name_tags(records: DataFrame, names: Sequence[NamedColor]) -> DataFrame:
     """Per image and colour name: how many of its colours are nearest to that name, and how near."""
-    index = f"code % {MAX_COLOR_NAMES}"
+    index = f"code % {_CODE_BASE}"
     indexes = f"array_distinct(transform(codes, code -> {index}))"
     by_name = f"transform({indexes}, one -> filter(codes, code -> {index} = one))"
     groups = _with_name_codes(records, names).selectExpr("image_id", f"explode_outer({by_name}) AS codes").dropna()
@@ -68,17 +77,16 @@ def color_name_tags(records: DataFrame, names: Sequence[NamedColor]) -> DataFram
         "image_id",
         _name_of(names, F.col("codes")[0]).alias("color_name"),
         F.size("codes").alias("n_colors"),
-        F.expr(f"array_min(codes) DIV {MAX_COLOR_NAMES} AS min_distance"),
+        F.expr(f"array_min(codes) DIV {_CODE_BASE} AS min_distance"),
     )
 
 
 def search_by_color(records: DataFrame, names: Sequence[NamedColor], k: int = 20) -> DataFrame:
     """For each named colour, the ``k`` images whose palette comes closest to it."""
-    targets = ", ".join(f"struct({index}, {r}, {g}, {b})" for index, (_, r, g, b) in enumerate(names))
     distance = " + ".join(f"(color.{channel} - {channel}) * (color.{channel} - {channel})" for channel in CHANNELS)
     matches = (
         _with_rgb(records.selectExpr("image_id", "sort_array(palette) AS palette"))
-        .selectExpr("*", f"inline(CAST(array({targets}) AS array<struct<target:int,r:int,g:int,b:int>>))")
+        .select("*", F.inline(_targets(names)))
         .selectExpr("image_id", "palette", "target", f"transform(rgb, color -> {distance}) AS distances")
         .selectExpr(
             "target",
@@ -142,3 +150,16 @@ def color_characteristics(records: DataFrame) -> DataFrame:
         f"(array_max(transform(rgb, c -> {high})) - array_min(transform(rgb, c -> {high}))) / 255 AS contrast",
         f"{mean('int(c.r > c.b)')} AS warm_share",
     )
+
+
+def color_tastes(favorites: DataFrame, records: DataFrame) -> DataFrame:
+    """Each user's mean ``color_characteristics``, and each mean's *lift*: its ratio to that of the whole collection."""
+    measures = ("brightness", "saturation", "contrast", "warm_share")
+    images = materialize(color_characteristics(records))
+    overall = images.agg(*map(F.avg, measures)).first()
+    lifts = (
+        F.try_divide(F.avg(name), F.lit(mean).cast("double")).alias(f"{name.removesuffix('_share')}_lift")
+        for name, mean in zip(measures, overall)
+    )
+    per_user = favorites.join(images, "image_id").groupBy("user_id")
+    return per_user.agg(F.count("*").alias("n_images"), *(F.avg(name).alias(name) for name in measures), *lifts)

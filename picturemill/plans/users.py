@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from picturemill.jobs import profiles, reports
 from picturemill.operators import clustering, favorites, prediction
-from picturemill.operators.colors import with_swatches
+from picturemill.operators.colors import color_tastes, with_swatches
 from picturemill.plans.inputs import Inputs
 from picturemill.scratch import materialize
 
@@ -35,6 +35,12 @@ def favorites_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.favorites_report(spark, *data.paths("selections", "sidecar_files"), data.new_folder())
 
 
+def favorite_color_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brightness, saturation, contrast and warmth of each user's favourites, and how they compare with all images."""
+    data = Inputs(spark, data_dir)
+    return color_tastes(data.favorites(), data.records())
+
+
 def _liked(data: Inputs) -> DataFrame:
     return data.favorites().join(favorites.looks(data.records()), "image_id")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from picturemill.functions import colors, geometry, names, text
 from picturemill.functions.documents import parse_documents, patched_document
 from picturemill.functions.sql import register_sql_functions
+from picturemill.operators.colors import color_name_tags, load_color_names
 from tests.support.awkward import BAD_COLORS, COLORS, URL_NAMES
 
 PIECES = [*"aZ9./+%? é\n\\", "%2F", "%2b", "%25", "%C3", "%A9", "%E2%82", "%AC", "%ED", "%A0", "%F0%9F", "%FF", "%0"]
@@ -104,6 +105,19 @@ def test_only_one_whole_object_is_a_document(spark):
     assert parsed == {one: (True, value) for one, value in whole.items()} | dict.fromkeys(damaged, (False, None))
 
 
+def test_no_length_makes_a_sound_document_corrupt(spark):
+    long_key = "k" * 50_001
+    rest = '"n": 7, "deep": {"list": [{"text": "é"}, null], "none": null}, "odd": [1]}'
+    sound = [f'{{"{long_key}": 1, {rest}', f'{{"k": "{"v" * 21_000_000}", {rest}', f'{{"k": 0.{"1" * 2000}, {rest}']
+    # The damage is made up for the test.
+    damaged = [sound[0][:-1], sound[0] + "{}", sound[0].replace("7", "NaN")]
+    fields = {"n": ("n", "bigint"), "list": ("deep.list", "array<struct<text:string>>")}
+    fields["odd"] = ("odd", "map<string,int>")
+    rows = spark.createDataFrame(list(enumerate(["{" + rest, *sound, *damaged])), "place int, text string")
+    parsed = [row[1:] for row in sorted(parse_documents(rows, "text", fields).drop("text").collect())]
+    assert parsed == [(True, 7, [("é",), None], None)] * 4 + [(False, None, None, None)] * 3
+
+
 def test_a_patch_keeps_unknown_fields_and_their_order(spark):
     old = '{"note": [1.5, "\\ud800"], "exif": {"z": "old", "kept": "é"}, "tags": ["x"]}'
     patch = F.expr("named_struct('exif', map('z', ''), 'tags', map('x', 1))")
@@ -114,3 +128,10 @@ def test_a_patch_keeps_unknown_fields_and_their_order(spark):
         ("tags", {"x": 1}),
     ]
     assert '\n        "kept": "é"' in new
+
+
+def test_thousands_of_colour_names_are_no_error(spark):
+    shades = [(f"{red}-{blue}", red, 0, blue) for red in range(0, 256, 4) for blue in range(0, 256, 8)]
+    names = load_color_names(spark.createDataFrame(shades, "color_name string, r int, g int, b int"))
+    records = spark.createDataFrame([("a", ["#fd0317", "#fc0018"])], "image_id string, palette array<string>")
+    assert color_name_tags(records, names).collect() == [("a", "252-24", 2, 0)]
