@@ -1,4 +1,4 @@
-"""What can be learnt from image files: names, headers, EXIF and pixels.
+"""What can be learnt from image files: names, EXIF and pixels.
 
 ``files`` has one row per file, with ``file_name`` and ``file_bytes``.
 """
@@ -18,7 +18,6 @@ from picturemill.functions.names import extension, is_taggable, stem
 from picturemill.imaging import palette
 from picturemill.imaging.exif import exif_entries
 from picturemill.imaging.exif_names import TAG_NAMES, VALUE_NAMES
-from picturemill.imaging.headers import read_header
 from picturemill.operators.errors import as_errors
 from picturemill.operators.grouping import attach, count_by, first_rows
 from picturemill.sources.pixels import summarize_pixels
@@ -55,27 +54,19 @@ def sample_for_tagging(files: DataFrame, n: int = 5, seed: int = 42) -> DataFram
     )
 
 
-def _header(data: Column | str) -> Column:
-    fields = pa.struct({"image_format": pa.string(), "width": pa.int32(), "height": pa.int32(), "error": pa.string()})
-
-    @F.arrow_udf("image_format string, width int, height int, error string")
-    def header(contents: pa.Array) -> pa.Array:
-        return pa.array([read_header(content.as_py())._asdict() for content in contents], fields)
-
-    # Without the mark, a filter on the result would send every file to Python a second time.
-    return header.asNondeterministic()(data)
-
-
 def _lookup(names: Mapping[str, str]) -> Column:
     return F.expr("map(" + ", ".join(f"'{key}', '{name}'" for key, name in names.items()) + ")")
 
 
-def _entries(data: Column | str, wanted: Collection[tuple[str, int]] | None) -> Column:
+def read_entries(
+    data: Column | str, wanted: Collection[tuple[str, int]] | None = None, as_stored: bool = False
+) -> Column:
+    """The ``exif_entries`` of a file's bytes, as an array of ``directory, tag, value``."""
     entry = pa.struct({"directory": pa.string(), "tag": pa.int32(), "value": pa.string()})
 
     @F.arrow_udf("array<struct<directory:string,tag:int,value:string>>")
     def entries(contents: pa.Array) -> pa.Array:
-        return pa.array([list(exif_entries(content.as_py(), wanted)) for content in contents], pa.list_(entry))
+        return pa.array([list(exif_entries(one.as_py(), wanted, as_stored)) for one in contents], pa.list_(entry))
 
     return entries.asNondeterministic()(data)
 
@@ -87,20 +78,16 @@ def _core_exif(entries: Column | str) -> Column:
     )
 
 
-def describe(files: DataFrame) -> DataFrame:
-    """Replace the bytes by format, size, orientation and core ``exif``; ``error`` says why a file is no image.
+def describe(files: DataFrame, with_colors: bool = False) -> DataFrame:
+    """Replace the bytes by format, size, orientation, core ``exif`` and, if wanted, the ``colors`` of ``palettes``.
 
-    Only headers are read, which costs a small fraction of decoding.
+    ``error`` says why a file does not decode. The files are read once.
     """
-    read = files.select(
-        "*",
-        F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
-        _header("file_bytes").alias("header"),
-        _entries("file_bytes", CORE_TAGS).alias("entries"),
-    )
-    shape = orientation(F.col("header.width"), F.col("header.height"))
-    described = read.select("*", "header.*", shape.alias("orientation"), _core_exif("entries").alias("exif"))
-    return described.drop("file_bytes", "header", "entries")
+    sizes = F.octet_length("file_bytes").cast("bigint")
+    read = files.withColumns({"n_bytes": sizes, "entries": read_entries("file_bytes", CORE_TAGS)})
+    decoded = palettes(read) if with_colors else summarize_pixels(read)
+    shape = orientation(F.col("width"), F.col("height"))
+    return decoded.withColumns({"orientation": shape, "exif": _core_exif("entries")}).drop("entries", "summary")
 
 
 def size_and_format(files: DataFrame) -> DataFrame:
@@ -119,7 +106,7 @@ def size_and_format(files: DataFrame) -> DataFrame:
 
 def core_exif(files: DataFrame) -> DataFrame:
     """One row per file and core EXIF tag."""
-    read = files.select("file_name", _entries("file_bytes", CORE_TAGS).alias("entries"))
+    read = files.select("file_name", read_entries("file_bytes", CORE_TAGS).alias("entries"))
     return read.select("file_name", F.explode(_core_exif("entries")).alias("exif_key", "exif_value"))
 
 
@@ -127,7 +114,7 @@ def full_exif(files: DataFrame) -> DataFrame:
     """One row per file and tag of any directory, with coded values spelt out and unknown tags kept by number."""
     tag_names = _lookup({f"{part} {tag}": name for part, tags in TAG_NAMES.items() for tag, name in tags.items()})
     value_names = _lookup({f"{tag} {code}": name for tag, codes in VALUE_NAMES.items() for code, name in codes.items()})
-    entries = files.select("file_name", _entries("file_bytes", None).alias("entries"))
+    entries = files.select("file_name", read_entries("file_bytes").alias("entries"))
     named = entries.select("file_name", F.inline("entries")).withColumn(
         "name", F.coalesce(tag_names[F.concat_ws(" ", "directory", "tag")], F.format_string("Tag 0x%04X", "tag"))
     )
@@ -167,7 +154,7 @@ def palettes(files: DataFrame, k: int = PALETTE_SIZE, starts: int = PALETTE_STAR
         hex_color = rgb_to_hex(group["r"], group["g"], group["b"])
         return F.struct((-group["pixel_count"]).alias("order"), hex_color.alias("hex"), group.alias("group"))
 
-    return clustered.select("file_name", F.sort_array(F.transform("summary", sortable)).alias("colors"), "error")
+    return clustered.withColumn("colors", F.sort_array(F.transform("summary", sortable))).drop("summary")
 
 
 def palette_slots(file_palettes: DataFrame) -> DataFrame:

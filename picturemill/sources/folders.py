@@ -27,6 +27,8 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 OPEN_COST_BYTES = 16 * 1024
 # An archive below this size would be parsed by just a task or two.
 FEW_ROW_GROUPS_BYTES = 8 * 1024 * 1024
+# Where an image's bytes lie, which lets them be decoded in place or a part of the archive at a time.
+ORIGIN_COLUMNS = ("folder", "archive_part", "archive_part_bytes")
 _NAMES_PER_BATCH = 10_000
 _LISTING = pa.schema([("file_name", pa.string()), ("modified_at", pa.timestamp("us")), ("size", pa.int64())])
 
@@ -41,9 +43,13 @@ def _named_in(files: DataFrame, only: DataFrame | None) -> DataFrame:
 
 
 def read_images(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
-    """``file_name, modified_at, file_bytes`` from an image folder or its archive; all, or those named in ``only``."""
+    """``file_name, modified_at, file_bytes`` from an image folder or its archive; all, or those named in ``only``.
+
+    Those of the ``ORIGIN_COLUMNS`` that apply follow.
+    """
     if is_archive(location):
-        return _named_in(read_table(spark, location, "image_files"), only)
+        origin = ("_metadata.file_path AS archive_part", "_metadata.file_size AS archive_part_bytes")
+        return _named_in(read_table(spark, location, "image_files").selectExpr("*", *origin), only)
     return read_folder(spark, location, only)
 
 
@@ -90,10 +96,16 @@ def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> D
 
 
 def read_folder(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """The files directly in ``folder``, or those of them named in ``only``.
+    """The files directly in ``folder``, or those of them named in ``only``."""
+    return read_files(_named_in(list_folder(spark, folder), only), folder)
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The files of a ``list_folder``.
 
     They are opened only if ``file_bytes`` is used, by as many tasks as their size calls for.
     """
+    spark = listing.sparkSession
     folder = qualify(spark, folder)
 
     @F.arrow_udf("binary")
@@ -101,12 +113,11 @@ def read_folder(spark: SparkSession, folder: str, only: DataFrame | None = None)
         storage, path = resolve(folder)
         return pa.array([read_file(storage, f"{path}/{name}") for name in names.to_pylist()], pa.binary())
 
-    names = _named_in(list_folder(spark, folder), only)
-    (cost,) = names.selectExpr(f"sum(size + {OPEN_COST_BYTES})").first()
+    (cost,) = listing.selectExpr(f"sum(size + {OPEN_COST_BYTES})").first()
     n_tasks = max(spark.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK + 1)
-    return names.repartition(n_tasks, "file_name").select(
-        "file_name", "modified_at", contents.asNondeterministic()("file_name").alias("file_bytes")
-    )
+    file_bytes = contents.asNondeterministic()("file_name").alias("file_bytes")
+    names = listing.repartition(n_tasks, "file_name")
+    return names.select("file_name", "modified_at", file_bytes, F.lit(folder).alias("folder"))
 
 
 def _entries(folder: str) -> Iterator[tuple[str, int, int]]:

@@ -1,8 +1,9 @@
-"""Decoding of image bytes with Spark's image source.
+"""Decoding of image bytes with Spark's image source. Whether a file *decodes* is decided here and nowhere else.
 
-That source reads files, skips some names, and fails a whole task on a giant image. So tasks first screen
-the bytes by their headers and put the acceptable ones on shared storage under neutral names. Pixels are
-reduced to a summary in the task that decodes them; neither bytes nor pixels are ever shuffled.
+That source reads files, skips some names, and fails a whole task on a giant image, so tasks first screen the bytes
+by their headers. The files of a folder are then decoded where they lie. Only the rows of an archive, and files
+whose name or bytes the source cannot take, are copied to shared storage, a wave at a time. Pixels are reduced to a
+summary in the task that decodes them; neither bytes nor pixels are ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,128 +11,149 @@ from __future__ import annotations
 import bisect
 import hashlib
 import itertools
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from picturemill.imaging.headers import Header, gif_frame_start, read_header
+from picturemill.functions.names import url_file_name
+from picturemill.imaging.decodable import for_decoder, objection
+from picturemill.imaging.headers import read_header
 from picturemill.operators.grouping import count_by, union_all
 from picturemill.scratch import materialize, scratch_folder
 from picturemill.session import side_session
 from picturemill.sources.filesystem import escape_glob, resolve, working_folder, write_file
+from picturemill.sources.folders import ORIGIN_COLUMNS
 
-MAX_PIXELS = 200_000_000
 FILES_PER_FOLDER = 10_000
 FILES_PER_SCAN = 500_000
+WAVE_BYTES = 1 << 40
 
 # The image source generates code anew for every file, which takes longer than decoding a small one.
 _DECODING_SETTINGS = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SIZE_CLASS_PIXELS = (2**16, 2**20)
-_COLOR_PROFILE = b"ICC_PROFILE\x00"
-_GIF_INTERLACED = 0x40
+# Names that Spark does not hide or take for a pattern or a scheme, and that any JVM can spell whatever its locale.
+_ORDINARY_NAME = re.compile(r"[A-Za-z0-9][\w .,+'()%#-]*(?<!_COPYING_)", re.ASCII)
+_SCREENING = "image_format string, size_class int, source string, handle string, error string"
 
 
 def summarize_pixels(
-    files: DataFrame, summarize: Callable[[np.ndarray], object], summary_type: str, files_per_scan: int = FILES_PER_SCAN
+    files: DataFrame,
+    summarize: Callable[[np.ndarray], object] | None = None,
+    summary_type: str = "boolean",
+    files_per_scan: int = FILES_PER_SCAN,
+    wave_bytes: int = WAVE_BYTES,
 ) -> DataFrame:
-    """``file_name, width, height, summary, error`` for every file; ``error`` is null if it decodes.
+    """Replace ``file_bytes`` by ``image_format, width, height, summary, error``; ``error`` is null if it decodes.
 
     ``summarize`` gets the pixels as RGB rows in no set order. Grey fills all three channels and alpha is dropped.
+    Without it, no pixel leaves the JVM.
     """
     spark = files.sparkSession
-    with working_folder(scratch_folder(spark, "images")) as staging:
-        inventory = materialize(
-            files.select("file_name", "file_bytes").mapInArrow(
-                lambda batches: _stage(batches, staging), "file_name string, staged string, error string"
-            )
-        )
-        folders = count_by(inventory.where("staged IS NOT NULL"), [F.substring_index("staged", "/", 1)]).collect()
-        decoder = side_session(spark, _DECODING_SETTINGS)
-        decoded = union_all(
-            materialize(_summaries(_read_staged(decoder, staging, names), summarize, summary_type), spark)
-            for names in _scans(sorted(folders, reverse=True), files_per_scan)
-        )
-    screened_out = inventory.where("staged IS NULL").select("file_name", "error")
-    attempted = inventory.where("staged IS NOT NULL").join(decoded.where("width > 0"), "staged", "left")
-    return attempted.selectExpr(
-        "file_name", "width", "height", "summary", "if(width IS NULL, 'damaged_pixels', NULL) AS error"
-    ).unionByName(screened_out, allowMissingColumns=True)
-
-
-def _scans(folders: Iterable[tuple[str, int]], files_per_scan: int) -> Iterator[list[str]]:
-    """Group the staged folders so that no scan has to list much more than ``files_per_scan`` files."""
-    names, n_files = [], 0
-    for name, size in folders:
-        if n_files >= files_per_scan:
-            yield names
-            names, n_files = [], 0
-        names.append(name)
-        n_files += size
-    yield names
-
-
-def _read_staged(spark: SparkSession, staging: str, folders: list[str]) -> DataFrame:
-    """Read each size class on its own. Spark fills tasks in order of file size, so one would get all large images."""
-    classes = [[f"{staging}/{name}" for name in names] for _, names in itertools.groupby(folders, lambda name: name[0])]
-    return union_all(spark.read.format("image").load(list(map(escape_glob, one))) for one in classes or [[staging]])
-
-
-def _objection(header: Header) -> str | None:
-    if header.error:
-        return header.error
-    if header.width * header.height > MAX_PIXELS:
-        return "too_large"
-    # The image source would keep the low byte of each 16-bit grey value.
-    return "unsupported_depth" if header.deep_grey else None
-
-
-def _for_decoder(data: bytes, header: Header) -> bytes:
-    """The file as the JVM's decoders need it in order to return the stored pixel values."""
-    if header.image_format == "jpeg":
-        # With its label blanked, a colour profile is not applied.
-        return data.replace(_COLOR_PROFILE, bytes(len(_COLOR_PROFILE)))
-    if header.image_format == "gif" and header.height < 5:
-        # Rows get lost where a pass of the interlacing is empty; read in stored order, none is.
-        flags = gif_frame_start(data) + 9
-        return data[:flags] + bytes([data[flags] & ~_GIF_INTERLACED]) + data[flags + 1 :]
-    return data
-
-
-def _stage(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
-    """Write each distinct image of a task once. Every attempt has its own folders, so a retry disturbs nothing."""
-    storage, path = resolve(staging)
+    decoder = side_session(spark, {**_DECODING_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+    summary = _summary(summarize, summary_type)
+
+    def decode(wave: DataFrame) -> DataFrame:
+        carried = wave.drop("file_bytes", *ORIGIN_COLUMNS)
+        with working_folder(scratch_folder(spark, "images")) as staging:
+            schema = f"{carried.schema.toDDL()}, {_SCREENING}"
+            screened = materialize(wave.mapInArrow(lambda batches: _screen(batches, staging), schema))
+            sources = count_by(screened.where("source IS NOT NULL"), ["size_class", "source"])
+            # A staged file is known by its folder and name, and any other by its name, which has no slash.
+            in_staging = F.col("image.origin").contains(staging.rpartition("/")[2])
+            handle = F.when(in_staging, F.substring_index("image.origin", "/", -2))
+            columns = [handle.otherwise(url_file_name("image.origin")).alias("handle"), "image.width", "image.height"]
+            scans = (_read(decoder, scan or [[staging]]) for scan in _scans(sources.toLocalIterator(), files_per_scan))
+            decoded = union_all(materialize(images.select(*columns, summary), spark) for images in scans)
+        attempted = screened.where("error IS NULL").join(decoded.where("width > 0"), "handle", "left")
+        attempted = attempted.withColumn("error", F.expr("if(width IS NULL, 'damaged_pixels', NULL)"))
+        settled = attempted.unionByName(screened.where("error IS NOT NULL"), allowMissingColumns=True)
+        return settled.select(*carried.columns, "image_format", "width", "height", "summary", "error")
+
+    return union_all(map(decode, _waves(files, wave_bytes)))
+
+
+def _waves(files: DataFrame, wave_bytes: int) -> list[DataFrame]:
+    """Divide an archive by its Parquet files. Spark opens only those of the wave."""
+    if "archive_part" not in files.columns or len(files.inputFiles()) < 2:
+        return [files]
+    parts = sorted(files.select("archive_part", "archive_part_bytes").dropna().distinct().collect())
+    waves = [files.where(F.col("archive_part").isin(paths)) for paths in _filled(parts, wave_bytes)]
+    return [*waves, files.where("archive_part IS NULL")] if "folder" in files.columns else waves
+
+
+def _filled(sized: Iterable[tuple[object, int]], capacity: int) -> Iterator[list]:
+    """Consecutive items in at least one group, each of which ends once it has reached the capacity."""
+    items, total = [], 0
+    for item, size in sized:
+        if total >= capacity:
+            yield items
+            items, total = [], 0
+        items.append(item)
+        total += size
+    yield items
+
+
+def _scans(sources: Iterable[tuple[int, str, int]], files_per_scan: int) -> Iterator[list[list[str]]]:
+    """Spark lists the files of a scan in one place, so a scan gets about ``files_per_scan`` of them.
+
+    Within it, each size class is read on its own: tasks are filled in order of size, so one would get all large images.
+    """
+    for scan in _filled((((size_class, path), n_files) for size_class, path, n_files in sources), files_per_scan):
+        by_class = itertools.groupby(sorted(scan, reverse=True), lambda source: source[0])
+        yield [[path for _, path in alike] for _, alike in by_class]
+
+
+def _read(spark: SparkSession, scan: list[list[str]]) -> DataFrame:
+    return union_all(spark.read.format("image").load(list(map(escape_glob, paths))) for paths in scan)
+
+
+def _screen(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
+    """Say where each file can be decoded. Every attempt stages in its own folders, so a retry disturbs nothing."""
+    storage, root = resolve(staging)
     open_folders: dict[int, tuple[str, set[str]]] = {}
+    fields = dict.fromkeys(("image_format", "size_class", "source", "handle", "error"), pa.string())
 
-    def put(data: bytes, header: Header) -> str:
-        size_class = bisect.bisect(_SIZE_CLASS_PIXELS, header.width * header.height)
+    def stage(data: bytes, size_class: int) -> tuple[str, str]:
         folder, written = open_folders.get(size_class, (None, ()))
         if folder is None or len(written) >= FILES_PER_FOLDER:
-            folder, written = open_folders[size_class] = f"{size_class}-{uuid.uuid4().hex}", set()
-            storage.create_dir(f"{path}/{folder}", recursive=False)
-        name = f"{folder}/{hashlib.sha256(data).hexdigest()}"
-        if name not in written:
-            write_file(storage, f"{path}/{name}", _for_decoder(data, header))
-            written.add(name)
-        return name
+            folder, written = open_folders[size_class] = uuid.uuid4().hex, set()
+            storage.create_dir(f"{root}/{folder}", recursive=False)
+        handle = f"{folder}/{hashlib.sha256(data).hexdigest()}"
+        if handle not in written:
+            write_file(storage, f"{root}/{handle}", data)
+            written.add(handle)
+        return f"{staging}/{folder}", handle
+
+    def screen(name: str, data: bytes | None, folder: str | None) -> tuple:
+        header = read_header(data)
+        if error := objection(header):
+            return header.image_format, None, None, None, error
+        size_class = bisect.bisect(_SIZE_CLASS_PIXELS, header.width * header.height)
+        prepared = for_decoder(data, header)
+        in_place = folder and prepared == data and folder.isascii() and _ORDINARY_NAME.fullmatch(name)
+        source, handle = (f"{folder}/{name}", name) if in_place else stage(prepared, size_class)
+        return header.image_format, size_class, source, handle, None
 
     for batch in batches:
-        staged, errors = [], []
-        for value in batch["file_bytes"]:
-            data = value.as_py()
-            header = read_header(data)
-            errors.append(_objection(header))
-            staged.append(None if errors[-1] else put(data, header))
-        columns = [batch["file_name"], pa.array(staged, pa.string()), pa.array(errors, pa.string())]
-        yield pa.record_batch(columns, ["file_name", "staged", "error"])
+        folders = batch["folder"].to_pylist() if "folder" in batch.column_names else itertools.repeat(None)
+        contents = (value.as_py() for value in batch["file_bytes"])
+        rows = list(map(screen, batch["file_name"].to_pylist(), contents, folders))
+        found = pa.array(rows, pa.struct(fields | {"size_class": pa.int32()})).flatten()
+        carried = {name: batch[name] for name in batch.column_names if name not in ("file_bytes", *ORIGIN_COLUMNS)}
+        yield pa.record_batch(carried | dict(zip(fields, found)))
 
 
-def _summaries(images: DataFrame, summarize: Callable[[np.ndarray], object], summary_type: str) -> DataFrame:
+def _summary(summarize: Callable[[np.ndarray], object] | None, summary_type: str) -> Column:
+    if summarize is None:
+        return F.lit(None).cast(summary_type).alias("summary")
     arrow_type = to_arrow_type(DataType.fromDDL(summary_type))
 
     @F.arrow_udf(summary_type)
@@ -142,12 +164,7 @@ def _summaries(images: DataFrame, summarize: Callable[[np.ndarray], object], sum
         ]
         return pa.array(summaries, arrow_type)
 
-    return images.select(
-        F.substring_index("image.origin", "/", -2).alias("staged"),
-        "image.width",
-        "image.height",
-        summary("image.data", "image.nChannels").alias("summary"),
-    )
+    return summary("image.data", "image.nChannels").alias("summary")
 
 
 def _as_rgb(data: pa.Buffer, n_channels: int) -> np.ndarray:

@@ -57,25 +57,25 @@ def stream_new_images(spark: SparkSession, images: str, output: str, pace: Pace
     table = KeyedTable(spark, f"{output}/annotations", ANNOTATIONS, ["image_id"])
     errors = BatchLog(spark, f"{output}/errors", ERRORS)
 
-    def keep_newest(described: DataFrame, batch: int) -> None:
+    def keep_newest(files: DataFrame, batch: int) -> None:
+        described = describe(files).select(
+            stem("file_name").alias("image_id"),
+            "file_name",
+            "width",
+            "height",
+            "orientation",
+            F.col("exif")[CAMERA_MODEL_KEY].alias("camera_model"),
+            F.size("exif").alias("n_exif"),
+            "modified_at",
+            "error",
+        )
         described = materialize(described, spark)
         readable = described.where("error IS NULL").drop("error")
         rivals = table.read(before=batch).join(readable, "image_id", "left_semi")
         newest = first_per_group(readable.unionByName(rivals), ["image_id"], [F.desc("modified_at"), "file_name"])
         concurrently(spark, lambda: table.merge(newest, batch), lambda: errors.write(undecodable(described), batch))
 
-    described = describe(stream_table(spark, images, "image_files", pace.files_per_batch)).select(
-        stem("file_name").alias("image_id"),
-        "file_name",
-        "width",
-        "height",
-        "orientation",
-        F.col("exif")[CAMERA_MODEL_KEY].alias("camera_model"),
-        F.size("exif").alias("n_exif"),
-        "modified_at",
-        "error",
-    )
-    run_stream(described, keep_newest, output, pace)
+    run_stream(stream_table(spark, images, "image_files", pace.files_per_batch), keep_newest, output, pace)
     return table.read().drop("modified_at")
 
 

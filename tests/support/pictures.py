@@ -15,14 +15,18 @@ def plain(width, height, color):
     return np.full((height, width, len(color)), color, np.uint8)
 
 
-def png(pixels, palette=None, size=None):
+def png(pixels, palette=None, size=None, interlaced=False):
     """Grey, grey with alpha, RGB or RGBA by the number of channels; indexed if there is a palette."""
     height, width, channels = pixels.shape
     color_type = 3 if palette is not None else {1: 0, 2: 4, 3: 2, 4: 6}[channels]
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", *(size or (width, height)), 8 * pixels.itemsize, color_type, 0, 0, 0))]
+    layout = (*(size or (width, height)), 8 * pixels.itemsize, color_type, 0, 0, interlaced)
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", *layout))]
+    passes = [pixels[::8, ::8], pixels[::8, 4::8], pixels[4::8, ::4], pixels[::4, 2::4], pixels[2::4, ::2]]
+    passes = [*passes, pixels[::2, 1::2], pixels[1::2]] if interlaced else [pixels]
+    rows = [b"\0" + row.tobytes() for one_pass in passes for row in one_pass if row.size]
     if palette is not None:
         chunks.append((b"PLTE", palette.tobytes()))
-    chunks += [(b"IDAT", zlib.compress(b"".join(b"\0" + row.tobytes() for row in pixels))), (b"IEND", b"")]
+    chunks += [(b"IDAT", zlib.compress(b"".join(rows))), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks
     )
