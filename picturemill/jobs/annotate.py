@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from picturemill.functions.names import sidecar_name, stem
 from picturemill.operators import annotation
-from picturemill.operators.errors import as_errors
+from picturemill.operators.exif_tags import with_originals
 from picturemill.operators.grouping import attach
 from picturemill.operators.images import decode, inventory, undecodable
 from picturemill.operators.records import backlog, to_records
 from picturemill.scratch import concurrently, materialize
 from picturemill.sources.folders import read_images, read_sidecars, write_folder
 from picturemill.sources.stored import store
+from picturemill.sources.tables import read_table
 
 
 def inventory_images(spark: SparkSession, images: str, output: str) -> DataFrame:
@@ -33,14 +34,39 @@ def decode_images(spark: SparkSession, images: str, output: str) -> DataFrame:
 
 def annotate_exif(spark: SparkSession, images: str, sidecars: str, output: str, target: str | None = None) -> DataFrame:
     """Merge each image's EXIF and orientation into its sidecar."""
-    return _annotate(annotation.exif_readings(read_images(spark, images)), "exif", sidecars, output, target)
+    readings = annotation.exif_readings(read_images(spark, images))
+    return annotation.outcomes(_annotate(readings, "exif", sidecars, output, target))
+
+
+def annotate_full_exif(
+    spark: SparkSession,
+    images: str,
+    sidecars: str,
+    tag_names: str,
+    value_labels: str,
+    output: str,
+    originals: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Merge every EXIF tag of each image, and its orientation, into its sidecar; returns what those then hold.
+
+    The two tables name the tags and their coded values. ``originals`` is a further folder or archive of files as
+    they left the camera, which take the place of images with the same name.
+    """
+    files = read_images(spark, images)
+    if originals:
+        files = with_originals(files, read_images(spark, originals))
+    wording = read_table(spark, tag_names, "exif_tag_names"), read_table(spark, value_labels, "exif_value_labels")
+    readings = annotation.all_exif_readings(files, *wording)
+    return annotation.rewritten_entries(_annotate(readings, "full_exif", sidecars, output, target))
 
 
 def annotate_colors(
     spark: SparkSession, images: str, sidecars: str, output: str, target: str | None = None
 ) -> DataFrame:
     """Store each image's dominant colours in its sidecar."""
-    return _annotate(annotation.color_readings(read_images(spark, images)), "colors", sidecars, output, target)
+    readings = annotation.color_readings(read_images(spark, images))
+    return annotation.outcomes(_annotate(readings, "colors", sidecars, output, target))
 
 
 def annotate_backlog(
@@ -54,7 +80,7 @@ def annotate_backlog(
     names = materialize(attach(names, pending.select("image_id").distinct(), ["image_id"], "left_semi"))
     readings = annotation.full_readings(read_images(spark, images, only=names))
     # An unchanged sidecar is written too, as its time of modification is what takes it off the backlog.
-    return _annotate(readings, "backlog", sidecars, output, target, write_unchanged=True)
+    return annotation.outcomes(_annotate(readings, "backlog", sidecars, output, target, write_unchanged=True))
 
 
 def _annotate(
@@ -67,10 +93,9 @@ def _annotate(
     # All new texts are settled before the first file changes, so a retried task reads what the first attempt did.
     merged = materialize(annotation.merge_readings(readings, records))
     rewritten = annotation.rewritten_sidecars(merged if write_unchanged else merged.where("is_changed"))
-    errors = as_errors(merged.where("outcome != 'updated'"), stage, "file_name", "outcome", "error")
     concurrently(
         spark,
         lambda: write_folder(rewritten, target or sidecars, "json_text"),
-        lambda: store(errors, f"{output}/errors"),
+        lambda: store(annotation.set_aside(merged, stage), f"{output}/errors"),
     )
-    return annotation.outcomes(merged)
+    return merged

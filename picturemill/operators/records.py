@@ -144,8 +144,8 @@ def to_sidecars(records: DataFrame) -> DataFrame:
     return named.select("file_name", document.alias("json_text"))
 
 
-def record_entries(records: DataFrame) -> DataFrame:
-    """Everything that records hold, as one text value per ``section`` and ``entry_key``."""
+def record_entries(records: DataFrame, *extra: str) -> DataFrame:
+    """All that records hold, as one text value per ``section`` and ``entry_key``, with the ``extra`` columns."""
     sections = """map(
         'file', map('name', file_name),
         'exif', exif,
@@ -153,7 +153,7 @@ def record_entries(records: DataFrame) -> DataFrame:
         'colors', map_from_entries(transform(dominant_colors, (color, position) -> (string(position), color))),
         'tags', CAST(tags AS map<string,string>))"""
     return (
-        records.selectExpr("image_id", f"explode({sections}) AS (section, entries)")
-        .selectExpr("image_id", "section", "explode(entries) AS (entry_key, entry_value)")
+        records.selectExpr("image_id", *extra, f"explode({sections}) AS (section, entries)")
+        .selectExpr("image_id", *extra, "section", "explode(entries) AS (entry_key, entry_value)")
         .where("entry_value IS NOT NULL")
     )

@@ -6,14 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from picturemill.functions.names import is_writable_name
-from picturemill.jobs import annotate
-from picturemill.operators import images
+from picturemill.jobs import annotate, sidecars
+from picturemill.operators import exif_tags, images
 from picturemill.operators.downloads import parse_responses, unusable_responses
 from picturemill.operators.grouping import union_all
 from picturemill.operators.records import corrupt_sidecars, parse_sidecars
 from picturemill.plans.inputs import Inputs
-from picturemill.sources.folders import read_folder, write_folder
+from picturemill.sources.folders import read_folder, read_images
 
 
 def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def write_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the images as a folder of named files; the inventory of what that folder then holds."""
     data = Inputs(spark, data_dir)
     folder = data.new_folder("images")
-    write_folder(data.images().where(is_writable_name("file_name")), folder)
+    sidecars.unpack_images(spark, data.path("image_files"), folder, data.new_folder())
     return images.inventory(read_folder(spark, folder))
 
 
@@ -67,6 +66,13 @@ def extract_full_exif(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.full_exif(Inputs(spark, data_dir).images())
 
 
+def photo_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decimal coordinates and altitude of every image or camera original with GPS tags, if they are usable."""
+    data = Inputs(spark, data_dir)
+    originals = read_images(spark, data.path("camera_files"))
+    return exif_tags.photo_locations(exif_tags.with_originals(data.images(), originals))
+
+
 def dominant_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dominant colours of every image, with their pixel counts."""
     return images.palette_slots(images.palettes(Inputs(spark, data_dir).images()))
@@ -84,6 +90,14 @@ def annotate_exif(spark: SparkSession, data_dir: str) -> DataFrame:
     return _annotated(annotate.annotate_exif, Inputs(spark, data_dir), *columns)
 
 
+def annotate_full_exif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every EXIF tag of the images and camera originals in the sidecars; all entries of the rewritten ones."""
+    data = Inputs(spark, data_dir)
+    inputs = data.paths("image_files", "sidecar_files", "exif_tag_names", "exif_value_labels")
+    options = {"originals": data.path("camera_files"), "target": data.new_folder("sidecars")}
+    return annotate.annotate_full_exif(spark, *inputs, data.new_folder(), **options)
+
+
 def annotate_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dominant colours in the sidecars; the outcome of each file."""
     columns = ("colors", "origin_country", "orientation", "n_exif", "n_tags")

@@ -6,6 +6,9 @@ TABLES = {
     "catalog_responses": "response_id bigint, received_at timestamp_ntz, json_text string",
     "http_responses": "url string, status_code int, redirect_to string, content_type string, payload binary",
     "image_files": "file_name string, modified_at timestamp_ntz, file_bytes binary",
+    "camera_files": "file_name string, modified_at timestamp_ntz, file_bytes binary",
+    "exif_tag_names": "raw_key string, exif_key string",
+    "exif_value_labels": "raw_key string, raw_value string, value_label string",
     "sidecar_files": "file_name string, modified_at timestamp_ntz, json_text string",
     "tag_entries": "entry_id bigint, entered_at timestamp_ntz, user_id bigint, image_file string, tag string",
     "selections": "event_id bigint, submitted_at timestamp_ntz, user_id bigint, image_path string, selected boolean",
