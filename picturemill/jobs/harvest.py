@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
+import functools
 import itertools
 import re
 from urllib.parse import urlencode
@@ -14,6 +16,7 @@ from picturemill.jobs.download import download_answers
 from picturemill.operators.catalog import IMAGE, INSTANCE_OF, LANGUAGE, ORIGIN_COUNTRY, ROOT_CLASS, SUBCLASS_OF
 from picturemill.operators.downloads import parse_responses
 from picturemill.schemas import CATALOG_VARIABLES, TABLES
+from picturemill.scratch import materialize
 from picturemill.sources.stored import BatchLog
 from picturemill.sources.tables import read_table
 from picturemill.sources.web import Web
@@ -47,27 +50,49 @@ def harvest_catalog(
     language: str = LANGUAGE,
     page_size: int = 1000,
     pages_at_once: int = 4,
+    attempts: int = 3,
 ) -> DataFrame:
     """Save the service's answers in ``output/responses``, then download their images and those of ``responses``.
 
-    Paging stops after the first page that is not full. A page that fails is saved without text and shows
-    among the errors, as the rows behind it are then still to be harvested.
+    The catalog ends at the first page that is answered in full but is short. A page before it that gives no usable
+    answer in ``attempts`` tries, on top of the web's own retries, is an error. Run again with the same ``output`` to
+    request only the pages that are missing, and with a new one to harvest afresh.
     """
-    log = BatchLog(spark, f"{output}/responses", TABLES["catalog_responses"])
+    log = BatchLog(spark, f"{output}/responses", f"{TABLES['catalog_responses']}, page int, url string, n_rows int")
+    saved = read_table(spark, responses, "catalog_responses") if responses else log.read().limit(0)
+    first_id = (saved.agg(F.max("response_id")).first()[0] or 0) + 1
+    address = functools.partial(page_url, endpoint, page_size=page_size, root=root, language=language)
 
-    def all_answers() -> DataFrame:
-        harvested = log.read()
-        return harvested.unionByName(read_table(spark, responses, "catalog_responses")) if responses else harvested
+    def harvested() -> DataFrame:
+        """Stored pages of another query or size do not count."""
+        return log.read().where(F.col("url").startswith(address(0).removesuffix("0")))
 
-    first_id = (all_answers().agg(F.max("response_id")).first()[0] or 0) + 1
-    for first_page in itertools.count(step=pages_at_once):
-        numbers = range(first_page, first_page + pages_at_once)
-        addresses = [(first_id + page, page_url(endpoint, page, page_size, root, language)) for page in numbers]
-        pages = spark.createDataFrame(addresses, "response_id bigint, url string")
+    def request(numbers: list[int]) -> DataFrame:
+        pages = spark.createDataFrame([(page, address(page)) for page in numbers], "page int, url string")
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-        answers = pages.join(web(pages.select("url")), "url").selectExpr(
-            "response_id", f"TIMESTAMP_NTZ '{now}' AS received_at", "make_valid_utf8(string(payload)) AS json_text"
+        answers = pages.join(materialize(web(pages.select("url"))), "url").selectExpr(
+            f"{first_id}L + page AS response_id",
+            f"TIMESTAMP_NTZ '{now}' AS received_at",
+            "make_valid_utf8(string(payload)) AS json_text",
+            "page",
+            "url",
         )
-        saved = log.write(answers, log.last_batch() + 1)
-        if parse_responses(saved).where(F.size("bindings") == page_size).count() < pages_at_once:
-            return download_answers(all_answers(), images, sidecars, output, web)
+        usable = parse_responses(answers).where("bindings IS NOT NULL")
+        return log.write(usable.select(*answers.columns, F.size("bindings").alias("n_rows")), log.last_batch() + 1)
+
+    lengths, tries = dict(harvested().select("page", "n_rows").collect()), collections.Counter()
+    while wanted := _missing_pages(lengths, page_size, pages_at_once):
+        if tries[wanted[0]] >= attempts:
+            raise ConnectionError(f"page {wanted[0]} of the catalog gave no usable answer in {attempts} attempts")
+        tries.update(wanted)
+        lengths |= dict(request(wanted).select("page", "n_rows").collect())
+    columns = ["response_id", "received_at", "json_text"]
+    answers = harvested().withColumn("response_id", first_id + F.col("page").cast("bigint")).select(columns)
+    return download_answers(answers.union(saved.select(columns)), images, sidecars, output, web)
+
+
+def _missing_pages(lengths: dict[int, int], page_size: int, n: int) -> list[int]:
+    """The first ``n`` pages that have no answer yet and do not lie beyond a short one."""
+    end = min((page for page, length in lengths.items() if length < page_size), default=None)
+    pages = itertools.count() if end is None else range(end)
+    return list(itertools.islice((page for page in pages if page not in lengths), n))

@@ -64,7 +64,10 @@ class RecordedWeb:
                 jumps = materialize(jumps)
             if self.max_redirects >> bit & 1:
                 reached = _follow(reached, jumps)
-        return _with_outcome(reached.join(self.responses.withColumnRenamed("url", "final_url"), "final_url", "left"))
+        # As a table, a short list of addresses is known to be short, and thins out the bodies before any is shuffled.
+        reached = materialize(reached)
+        answers = self.responses.withColumnRenamed("url", "final_url").join(reached, "final_url", "left_semi")
+        return _with_outcome(reached.join(answers, "final_url", "left"))
 
 
 def _follow(reached: DataFrame, jumps: DataFrame) -> DataFrame:

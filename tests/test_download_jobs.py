@@ -7,10 +7,12 @@ import pytest
 from picturemill.jobs.catalog import MergedCatalog
 from picturemill.jobs.download import download_images
 from picturemill.jobs.harvest import harvest_catalog, page_url
+from picturemill.jobs.refresh import refresh_downloads
 from picturemill.plans.inputs import Inputs
 from picturemill.sources.stored import read_stored
 from picturemill.sources.web import Answer, LiveWeb
 from tests.support.awkward import HOST, answer
+from tests.support.pictures import plain, png
 from tests.support.stops import stopped_at
 from tests.support.tables import assert_same_rows, at, fill_folder, folder_contents, rows_of, sql_rows, write_table
 
@@ -61,6 +63,84 @@ def test_a_restart_requests_only_what_is_missing_and_changes_nothing_else(spark,
     assert folder_contents(sidecars)["broken.json"] == b'{"tags": '
 
 
+def logged_web(requested, bodies):
+    """A web that notes the addresses of each call. It answers from ``bodies``, and with a 503 where that has none."""
+
+    def web(urls):
+        requested.append({row.url for row in urls.collect()})
+        answers = {url: Answer(200, None, body) for url, body in bodies.items()}
+        return LiveWeb(tasks=1, backoff=0, connect=lambda *_: lambda url: answers.get(url, Answer(503)))(urls)
+
+    return web
+
+
+def test_a_stop_loses_only_the_bucket_in_hand(spark, tmp_path):
+    bodies, requested = {f"{HOST}{number}.jpg": b"%d" % number for number in range(12)}, []
+    text = answer(*({"url": url} for url in bodies))
+    responses = write_table(tmp_path / "responses.parquet", "catalog_responses", [(1, at(), text)])
+
+    def run():
+        return download_images(spark, responses, *locations(tmp_path), logged_web(requested, bodies), urls_per_bucket=6)
+
+    with stopped_at("picturemill.operators.downloads.settle_downloads", lambda *_: len(requested) == 2):
+        run()
+    saved, lost = requested
+    outcomes = dict(rows_of(run().select("url", "outcome")))
+    assert outcomes == dict.fromkeys(saved, "present") | dict.fromkeys(lost, "saved")
+    assert saved and requested[2:] == [set(), lost]
+    assert {HOST + name: body for name, body in folder_contents(tmp_path / "images").items()} == bodies
+
+
+def test_refreshing_mends_and_replaces_but_never_worsens_a_file(spark, tmp_path):
+    old, new, newest = (png(plain(2, 1, (shade,))) for shade in range(3))
+    # The junk is made up for the test.
+    files = {"alone": b"", "down": old, "junk": old, "same": old, "empty": b"", "changed": old, "hopeless": b"x"}
+    bodies = {"junk": b"<html>", "same": old, "empty": new, "changed": new, "v2/changed": newest, "v3/changed": b""}
+    text = answer(*({"url": HOST + name} for name in [*bodies, "down", "hopeless", "absent"]))
+    responses = write_table(tmp_path / "responses.parquet", "catalog_responses", [(1, at(), text)] * 2)
+    images, output, requested = fill_folder(tmp_path / "images", files), str(tmp_path / "output"), []
+    web = logged_web(requested, {HOST + name: body for name, body in bodies.items()})
+
+    result = refresh_downloads(spark, responses, images, output, web).collect()
+    assert {row.file_name: (row.outcome, row.url and row.url.removeprefix(HOST), row.decoded) for row in result} == {
+        "alone": ("no_source", None, False),
+        "down": ("failed", None, True),
+        "junk": ("failed", None, True),
+        "hopeless": ("failed", None, False),
+        "same": ("unchanged", "same", True),
+        "empty": ("repaired", "empty", True),
+        "changed": ("replaced", "v2/changed", True),
+    }
+    after = files | {"empty": new, "changed": newest}
+    assert folder_contents(images) == after and f"{HOST}absent" not in requested[0]
+    assert all(row.sha256 == hashlib.sha256(after[row.file_name]).hexdigest() for row in result)
+    assert sorted(rows_of(read_stored(spark, f"{output}/errors").drop("stage"))) == [
+        ("alone", "unreadable", "empty_file"),
+        ("down", "failed", "http_error 503"),
+        ("hopeless", "failed", "http_error 503"),
+        ("hopeless", "unreadable", "unknown_format"),
+        ("junk", "failed", "unknown_format"),
+    ]
+    again = refresh_downloads(spark, responses, images, output, web)
+    assert {row.outcome for row in again.collect()} == {"no_source", "failed", "unchanged"}
+
+
+def test_a_failing_page_stops_the_harvest_and_a_restart_asks_only_for_what_is_missing(spark, tmp_path):
+    endpoint, requested = "http://graph.example/sparql", []
+    addresses = [page_url(endpoint, page, 2) for page in range(3)]
+    bindings = [{"url": f"{HOST}{number}.jpg"} for number in range(5)]
+    bodies = {url: answer(*bindings[2 * page : 2 * page + 2]).encode() for page, url in enumerate(addresses)}
+
+    def run(bodies):
+        web = logged_web(requested, bodies)
+        return harvest_catalog(spark, endpoint, *locations(tmp_path), web, page_size=2, pages_at_once=3, attempts=2)
+
+    with pytest.raises(ConnectionError, match="page 1 "):
+        run({url: body for url, body in bodies.items() if url != addresses[1]})
+    assert run(bodies).count() == len(bindings)
+    assert requested[:-1] == [set(addresses), {addresses[1]}, {addresses[1]}]
+
+
 def test_harvesting_reads_pages_until_one_is_short(spark, tmp_path):
     endpoint = "http://graph.example/sparql"
     bindings = [{"url": f"{HOST}{number}.jpg", "country_label": "live"} for number in range(5)]
