@@ -16,6 +16,7 @@ from picturemill.jobs import (
     harvest,
     profiles,
     recommend,
+    refresh,
     reports,
     sidecars,
     tagging,
@@ -46,9 +47,11 @@ COMMANDS = (
     download.import_responses,
     download.fetch_images,
     download.download_images,
+    refresh.refresh_downloads,
     annotate.inventory_images,
     annotate.decode_images,
     annotate.annotate_exif,
+    annotate.annotate_full_exif,
     annotate.annotate_colors,
     annotate.annotate_backlog,
     tagging.apply_tag_entries,
