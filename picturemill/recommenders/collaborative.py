@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.operators.grouping import attach, count_by, top_per_group
+from picturemill.operators.grouping import attach, count_by, top_per_group, with_position
 from picturemill.operators.overlap import both_directions, overlapping_pairs
+from picturemill.operators.products import top_products
 from picturemill.recommenders import LIST_LENGTH, SCORE_DECIMALS
 from picturemill.scratch import materialize
 
@@ -48,28 +49,32 @@ def _collectors(fans: DataFrame, min_common: int) -> list[int]:
 def _best_through_collectors(fans: DataFrame, collectors: list[int], k: int, min_common: int) -> DataFrame:
     """Of the countless pairs that only collectors tie together, all that can be among an image's best ``k``.
 
-    Images with the same collectors form a circle. Through collectors alone, an image offers every member of a
-    circle the same overlap, so one ranking serves the whole circle, and the images with fewest fans lead it.
+    Images with the same collectors form a circle, for which one ranking serves. Up to a factor, an image's cosine
+    with a circle is the product of their vectors of collectors, the image's divided by the root of its number of
+    fans. So ``top_products`` finds the best without forming pairs, whatever the collectors have in common.
     """
-    images = materialize(
+    place = F.array_position(F.lit(collectors), F.col("user_id"))
+    images = (
         fans.groupBy("image_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.sort_array(F.collect_list(F.when(F.col("user_id").isin(collectors), F.col("user_id")))).alias("circle"),
-        )
-        .where(f"size(circle) >= {min_common}")
-        .selectExpr("image_id", "n", "circle AS members", "md5(to_json(circle)) AS circle")
+        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.nullif(place, F.lit(0)))).alias("members"))
+        .where(f"size(members) >= {min_common}")
     )
-    circles = materialize(images.select("circle", "members").distinct())
-    overlaps = overlapping_pairs(circles.selectExpr("circle", "explode(members)"), min_common)
-    related = both_directions(overlaps, "n_common")
-    related = related.select("id", "other", "n_common").union(circles.selectExpr("circle", "circle", "size(members)"))
-    leading = top_per_group(images, ["circle"], ["n", "image_id"], k + 1)
-    offered = related.join(leading, F.expr("other = circle")).selectExpr(
-        "id AS circle", "image_id AS other", "n AS other_n", "n_common"
+    images = with_position(images, ["image_id"], "item")
+    circles = materialize(images.groupBy("members").agg(F.min("item").alias("query")))
+    # Of a circle, only the images with fewest fans can be among anybody's best.
+    leading = top_per_group(images, ["members"], ["n", "item"], k + 1)
+
+    def vector(value: str) -> str:
+        places = f"sequence(1L, {len(collectors)})"
+        return f"transform({places}, place -> if(array_contains(members, place), {value}, 0)) AS vector"
+
+    queries, items = circles.selectExpr("query", vector("1")), leading.selectExpr("item", vector("1 / sqrt(n)"))
+    best = top_products(queries, items, k + 1, least_terms=min_common).join(circles, "query")
+    others = images.selectExpr("item", "image_id AS other", "n AS other_n", "members AS other_members")
+    best = best.join(others, "item").selectExpr(
+        "members", "other", "other_n", "bigint(size(array_intersect(members, other_members))) AS n_common"
     )
-    best = top_per_group(offered, ["circle"], [F.expr("n_common * n_common / other_n").desc(), "other"], k + 1)
-    pairs = attach(images, best, ["circle"]).selectExpr("image_id AS id", "other", "n", "other_n", "n_common")
+    pairs = attach(images, best, ["members"]).selectExpr("image_id AS id", "other", "n", "other_n", "n_common")
     return pairs.where("id != other")
 
 

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.operators.grouping import count_by, spread, top_per_group, with_position
+from picturemill.operators.grouping import top_per_group, with_position
+from picturemill.operators.products import top_products
 from picturemill.recommenders import LIST_LENGTH
-from picturemill.recommenders.popular import recommend_popular
-from picturemill.scratch import materialize
-
-PANEL_SIZE = 512
-IMAGES_PER_PANELIST = 32
-_ROWS_PER_PRODUCT = 1024
 
 
 def learn_factors(
@@ -53,75 +44,17 @@ def learn_factors(
     )
 
 
-def _matrix(factors: pa.Array) -> np.ndarray:
-    return factors.flatten().to_numpy().reshape(len(factors), -1).astype(np.float64)
-
-
-def _best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``n`` highest scores in each row."""
-    n = min(n, scores.shape[1])
-    return np.repeat(np.arange(len(scores)), n), np.argpartition(scores, -n, axis=1)[:, -n:].ravel()
-
-
-def _shortlist(user_factors: DataFrame, image_factors: DataFrame) -> DataFrame:
-    """The images that some member of a fixed-size panel of users rates highest."""
-    panel = np.array([row.factors for row in user_factors.orderBy(F.xxhash64("user_id")).take(PANEL_SIZE)])
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = panel @ _matrix(batch["factors"]).T
-            rows, columns = _best_columns(scores, IMAGES_PER_PANELIST)
-            yield pa.record_batch(
-                {"panelist": rows, "image_id": batch["image_id"].take(columns), "score": scores[rows, columns]}
-            )
-
-    rated = image_factors.mapInArrow(rate, "panelist bigint, image_id string, score double")
-    chosen = top_per_group(rated, ["panelist"], [F.desc("score"), "image_id"], IMAGES_PER_PANELIST)
-    return image_factors.join(chosen.select("image_id"), "image_id", "left_semi")
-
-
 def recommend_by_factors(
     favorites: DataFrame, chart: DataFrame, user_factors: DataFrame, image_factors: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """``k`` new images per user, by the product of their factors.
-
-    Users are scored against a shortlist of at most ``PANEL_SIZE * IMAGES_PER_PANELIST`` images rather than
-    against all of them. Whoever owns nearly the whole shortlist is also offered popular images.
-    """
-    spark = favorites.sparkSession
-    shortlist = materialize(_shortlist(user_factors, image_factors))
-    shared = spark.sparkContext.broadcast(shortlist.toArrow().sort_by("image_id"))
-    owned = count_by(favorites.join(shortlist, "image_id", "left_semi"), ["user_id"], "n_owned")
-    exhausted = F.col("n_owned") + k > shared.value.num_rows
-    users = materialize(user_factors.join(owned, "user_id", "left").fillna(0))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            image_ids, offered = shared.value["image_id"].combine_chunks(), shared.value["factors"].combine_chunks()
-            tastes, n_owned = _matrix(batch["factors"]), batch["n_owned"].to_numpy()
-            # Users who own about as much of the shortlist need about as many images from it.
-            allowances = 2 ** np.ceil(np.log2(n_owned + k)).astype(np.int64)
-            for allowance in np.unique(allowances):
-                alike = np.flatnonzero(allowances == allowance)
-                for part in np.array_split(alike, -(-len(alike) // _ROWS_PER_PRODUCT)):
-                    scores = tastes[part] @ _matrix(offered).T
-                    rows, columns = _best_columns(scores, allowance)
-                    yield pa.record_batch(
-                        [batch["user_id"].take(part[rows]), image_ids.take(columns), scores[rows, columns]],
-                        ["user_id", "image_id", "score"],
-                    )
-
-    rated = spread(users, "user_id").mapInArrow(rate, "user_id bigint, image_id string, score double")
-    rated = rated.join(favorites.select("user_id", "image_id"), ["user_id", "image_id"], "left_anti")
-    if not users.where(exhausted).isEmpty():
-        product = "aggregate(zip_with(factors, traits, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
-        extra = (
-            recommend_popular(favorites, users, chart, k)
-            .join(users.where(exhausted), "user_id")
-            .join(image_factors.toDF("image_id", "traits"), "image_id")
-            .selectExpr("user_id", "image_id", f"{product} AS score")
-        )
-        rated = rated.unionByName(extra).groupBy("user_id", "image_id").agg(F.max("score").alias("score"))
-    return top_per_group(rated, ["user_id"], [F.desc("score"), "image_id"], k).select(
-        "user_id", "rank", "image_id", "score"
+    """Each user's true ``k`` best new images by the product of their factors; among equals, the more popular."""
+    numbered = chart.selectExpr("image_id", "position AS item")
+    best = top_products(
+        user_factors.selectExpr("user_id AS query", "factors AS vector"),
+        image_factors.join(numbered, "image_id").selectExpr("item", "factors AS vector"),
+        k,
+        excluded=favorites.join(numbered, "image_id").selectExpr("user_id AS query", "item"),
     )
+    rated = best.join(numbered, "item").withColumnRenamed("query", "user_id")
+    ranked = top_per_group(rated, ["user_id"], [F.desc("score"), "item"], k)
+    return ranked.select("user_id", "rank", "image_id", "score")

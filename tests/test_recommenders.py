@@ -7,7 +7,7 @@ import pytest
 from picturemill.jobs import recommend
 from picturemill.plans import recommendations
 from picturemill.plans.inputs import Inputs
-from picturemill.recommenders import collaborative
+from picturemill.recommenders import collaborative, content
 from picturemill.sources.stored import read_stored
 from tests.support.tables import assert_same_rows, at, read_rows, rows_of, sql_rows, write_tables
 
@@ -44,6 +44,7 @@ def metrics(kept_dir, hidden, query):
     return n, len(ranks), len(ranks) / n, len(ranks) / (10 * n), sum(1 / rank for rank in ranks) / n, coverage
 
 
+@pytest.mark.parametrize("data_dir", ["large_sample_dir", "awkward_dir"], indirect=True)
 def test_content_scores_are_exact_and_close_to_the_best(spark, data_dir):
     features = collections.defaultdict(list)
     for image_id, facet, value in sql_rows(data_dir, "record_facets"):
@@ -55,12 +56,17 @@ def test_content_scores_are_exact_and_close_to_the_best(spark, data_dir):
         lists[row.user_id].append(row)
         assert row.rank == len(lists[row.user_id])
 
-    shares = []
+    places, postings, shares = {image: place for place, image in enumerate(features)}, collections.defaultdict(list), []
+    for image, feature in ((image, feature) for image in features for feature in features[image]):
+        postings[feature].append(places[image])
+    postings = {feature: np.array(carriers) for feature, carriers in postings.items()}
     for user, own in favorites_by_user(data_dir).items():
-        weights = collections.Counter(feature for image in own for feature in features.get(image, ()))
-        scores = {image: sum(weights[one] for one in features[image]) for image in features.keys() - own}
-        best = sorted(filter(None, scores.values()))[-10:]
-        assert all(0 < row.score == scores[row.image_id] for row in lists[user])
+        scores, own = np.zeros(len(places), int), own & places.keys()
+        for feature, weight in collections.Counter(feature for image in own for feature in features[image]).items():
+            scores[postings[feature]] += weight
+        scores[[places[image] for image in own]] = 0
+        best = np.sort(scores[scores > 0])[-10:].tolist()
+        assert all(0 < row.score == scores[places[row.image_id]] for row in lists[user])
         assert len({row.image_id for row in lists[user]}) == len(lists[user]) == len(best)
         if best:
             shares.append(sum(row.score for row in lists[user]) / sum(best))
@@ -74,6 +80,17 @@ def test_users_and_images_with_many_features_get_the_same_scores(spark, awkward_
     assert_same_rows(rows_of(result), sql_rows(awkward_dir, "recommend_hybrid"))
 
 
+def test_the_search_deepens_until_it_finds_images_far_down_the_shelves(spark):
+    # What suits everybody is the pair x, y. Each of the two shelves first offers 40 images with one other feature.
+    sets = {f"own{n}": ["x", "y"] for n in range(3)} | {f"best{n}": ["x", "y"] for n in range(10)}
+    sets |= {f"{tag}{n}": [tag, "z"] for tag in "xy" for n in range(40)} | {f"z{n}": ["z"] for n in range(50)}
+    rows = [(image, [("tag", ord(tag)) for tag in tags]) for image, tags in sets.items()]
+    features = spark.createDataFrame(rows, "image_id string, features array<struct<facet:string,feature:bigint>>")
+    liked = [(user, f"own{n}") for user in range(9) for n in range(3)] + [(9, f"z{n}") for n in range(50)]
+    lists = content.recommend_by_content(spark.createDataFrame(liked, "user_id bigint, image_id string"), features)
+    assert {row.image_id for row in lists.where("user_id = 0").collect()} == {f"best{n}" for n in range(10)}
+
+
 def test_a_user_who_owns_the_shelves_still_gets_content(spark, tmp_path):
     sidecars = [(f"{number:02}.json", at(), json.dumps({"tags": ["x"]})) for number in range(40)]
     selections = [(number, at(), 1, f"{number:02}.png", True) for number in range(37)]
@@ -97,6 +114,22 @@ def test_users_who_favour_everything_do_not_pair_up_all_images(spark):
     assert [int(row.neighbor_id) for row in sorted(neighbors.collect())] == [0, 1, 2, *range(4, 11), *range(10)]
 
 
+def test_users_who_each_favour_a_random_half_do_not_pair_up_all_images(spark):
+    ticks = spark.range(40_000).selectExpr("id", "explode(sequence(0L, 13L)) AS user_id").where("hash(id, user_id) > 0")
+    neighbors = collaborative.co_favorite_neighbors(ticks.selectExpr("lpad(id, 5, '0') AS image_id", "user_id"))
+    found = sorted(neighbors.where("image_id LIKE '%00'").select("image_id", "rank", "neighbor_id").collect())
+
+    fans, expected = np.zeros((40_000, 14)), []
+    fans[tuple(ticks.toPandas().to_numpy().T)] = 1
+    sizes = fans.sum(axis=1).clip(1)
+    for image in range(0, 40_000, 100):
+        common = fans @ fans[image]
+        order = np.argsort(-(common / np.sqrt(sizes * sizes[image])).round(9), kind="stable")
+        best = order[(common[order] >= 2) & (order != image)][:10]
+        expected += [(f"{image:05}", rank, f"{other:05}") for rank, other in enumerate(best, 1)]
+    assert found == expected
+
+
 def test_the_walk_equals_matrix_products(spark, data_dir):
     favorites = favorites_by_user(data_dir)
     images = sorted(set().union(*favorites.values()))
@@ -117,7 +150,8 @@ def test_evaluation_equals_recommending_without_the_held_out_favourites(spark, d
     assert_same_rows(rows_of(recommendations.evaluate_recommendations(spark, data_dir)), expected)
 
 
-def test_latent_factors_fill_every_list_with_the_models_scores(spark, data_dir, sample_dir, tmp_path):
+@pytest.mark.parametrize("data_dir", ["large_sample_dir", "sample_dir", "awkward_dir"], indirect=True)
+def test_latent_factors_give_every_user_the_models_best_images(spark, data_dir, awkward_dir, tmp_path):
     kept_dir, hidden = without_held_out(data_dir, tmp_path / "kept")
     output, kept = str(tmp_path / "output"), favorites_by_user(kept_dir)
     lists = recommend.recommend_latent_factors(spark, f"{data_dir}/selections.parquet", output, hold_out=True)
@@ -132,7 +166,11 @@ def test_latent_factors_fill_every_list_with_the_models_scores(spark, data_dir,
     products = [np.dot(tastes[row.user_id], traits[row.image_id]) for row in result]
     assert [row.score for row in result] == pytest.approx(products)
     assert all(one.score >= two.score for one, two in zip(result, result[1:]) if two.rank > 1)
-    if data_dir == sample_dir:
+    places, matrix, best = {image: place for place, image in enumerate(traits)}, np.array(list(traits.values())), []
+    for user in sorted(kept):
+        best += np.sort(np.delete(matrix @ tastes[user], [places[image] for image in kept[user]]))[:-11:-1].tolist()
+    assert products == pytest.approx(best)
+    if data_dir != awkward_dir:
         _, popular_hits, *_ = metrics(kept_dir, hidden, "recommend_popular")
         assert sum(hidden.get(row.user_id) == row.image_id for row in result) > popular_hits
 
