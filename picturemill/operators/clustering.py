@@ -22,7 +22,8 @@ from picturemill.scratch import materialize
 
 FINE_CLUSTERS_PER_CLUSTER = 16
 MERGING_STARTS = 16
-REFINING_PASSES = 3
+# Refining ends with the first pass that lowers the squared error by less than this share.
+TOLERANCE = 1e-3
 
 
 class Clusters(NamedTuple):
@@ -70,11 +71,13 @@ def _cluster_means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
 def fit_clusters(points: DataFrame, k: int, seed: int = 0) -> Clusters:
     """``k`` non-empty clusters of the distinct rows of ``vector, weight``, or one per row if there are no more.
 
-    MLlib first finds many fine clusters. Merging those is cheap enough to try from many starts, which
-    avoids the poor optima of a single run; a few passes over all points then refine the best outcome.
+    MLlib first sketches many fine clusters. Merging those is cheap enough to try from many starts, which avoids
+    the poor optima of a single run. Passes over all points then refine the best outcome until it has settled.
     """
     points = materialize(points.selectExpr("vector", "double(weight) AS weight"))
-    if points.count() <= k:
+    energy = F.sum(F.expr("weight * aggregate(vector, 0D, (total, value) -> total + value * value)"))
+    n_points, energy = points.agg(F.count("*"), energy).first()
+    if n_points <= k:
         own = np.array(sorted(row.vector for row in points.collect()) or [[0.0]])
         return Clusters(own, own)
 
@@ -83,15 +86,16 @@ def fit_clusters(points: DataFrame, k: int, seed: int = 0) -> Clusters:
     means, weights = _cluster_means(points, np.array(model.clusterCenters()))
     means, _ = weighted_kmeans(means[weights > 0], weights[weights > 0], k, MERGING_STARTS)
     means = np.resize(means, (k, means.shape[1]))
-    for _ in range(REFINING_PASSES):
+    while True:
         centres = means
         means, weights = _cluster_means(points, centres)
-    while not weights.all():
-        # An empty cluster takes over the point that is served worst.
-        outlier = Clusters(centres, centres).assign(points).orderBy(F.desc("distance"), "vector").first()
-        centres[weights.argmin()] = outlier.vector
-        means, weights = _cluster_means(points, centres)
-    return Clusters(centres, means)
+        gain, error = weights @ ((means - centres) ** 2).sum(axis=1), energy - weights @ (means**2).sum(axis=1)
+        if not weights.all():
+            # An empty cluster takes over the point that is served worst.
+            outlier = Clusters(means, means).assign(points).orderBy(F.desc("distance"), "vector").first()
+            means[weights.argmin()] = outlier.vector
+        elif gain <= TOLERANCE * error + np.spacing(energy):
+            return Clusters(centres, means)
 
 
 def _cluster_rows(rows: DataFrame, k: int) -> DataFrame:

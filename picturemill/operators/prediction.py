@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picturemill.functions.colors import channels
-from picturemill.operators.grouping import attach, count_by, top_per_group
+from picturemill.operators.grouping import attach, count_by, spread, top_per_group
 from picturemill.scratch import materialize
 
 CUE_KINDS = ("color", "orientation", "country")
 # How many imaginary average cases are mixed into a rate, so that a few real ones cannot swing it.
 TICK_SMOOTHING = 10
 TAG_SMOOTHING = 5
-TAGS_PER_CUE = 10
 
 
 def is_held_out(key: Column) -> Column:
@@ -92,11 +91,12 @@ def predict_tags(records: DataFrame, k: int = 3) -> DataFrame:
     """``k`` likely tags for each untagged or held-out record with a palette.
 
     A tag's score is its overall rate plus the amount by which each cue of the record raises that rate.
-    The model keeps the tags that each cue raises most, which also drops most coincidences.
+    All gains count. A tag is skipped only if it would stay below the ``k`` commonest ones even with its
+    largest gain from every cue of the record.
     """
     images = materialize(
         records.where("size(palette) > 0")
-        .select("image_id", _cues(levels=6)["cue"].alias("cues"), F.map_keys("tags").alias("tags"))
+        .select("image_id", F.sort_array(_cues(levels=6)["cue"]).alias("cues"), F.map_keys("tags").alias("tags"))
         .withColumn("held_out", (F.size("tags") > 0) & is_held_out(F.col("image_id")))
         .selectExpr("*", "size(tags) > 0 AND NOT held_out AS trains")
     )
@@ -108,17 +108,23 @@ def predict_tags(records: DataFrame, k: int = 3) -> DataFrame:
     gains = attach(together.join(rates, "tag"), count_by(cued, ["cue"], "n_cue"), ["cue"]).selectExpr(
         "cue", "tag", "rate", f"(n - rate * n_cue) / (n_cue + {TAG_SMOOTHING}) AS gain"
     )
-    model = top_per_group(gains.where("gain > 0"), ["cue"], [F.desc("gain"), "tag"], TAGS_PER_CUE)
+    model = materialize(gains.where("gain > 0"))
+    commonest = rates.orderBy(F.desc("rate"), "tag").limit(k)
 
     targets = images.where("NOT trains")
-    evidence = attach(targets.selectExpr("image_id", "held_out", "explode(cues) AS cue"), model, ["cue"])
-    commonest = rates.orderBy(F.desc("rate"), "tag").limit(k).selectExpr("collect_list((tag, rate, 0D AS gain))")
-    defaults = targets.withColumn("commonest", commonest.scalar()).select("image_id", "held_out", F.inline("commonest"))
-    scores = (
-        defaults.unionByName(evidence.select(defaults.columns))
-        .groupBy("image_id", "held_out", "tag")
-        .agg(F.expr("round(max(rate) + sum(gain), 9) AS score"))
-    )
-    return top_per_group(scores, ["image_id"], [F.desc("score"), "tag"], k).select(
-        "image_id", "rank", "held_out", "tag", "score"
+    cue_sets = materialize(targets.select("cues").distinct().withColumn("key", F.monotonically_increasing_id()))
+    asked = cue_sets.selectExpr("key", "size(cues) AS n_cues", "explode(cues) AS cue")
+    can_win = F.expr("rate + n_cues * gain + 1e-9") >= commonest.select(F.min("rate")).scalar()
+    strong = asked.drop("key").distinct().join(model, "cue").where(can_win)
+    defaults = cue_sets.withColumn("commonest", commonest.selectExpr("collect_list((tag, rate))").scalar())
+    candidates = attach(spread(asked, "key"), strong, ["cue", "n_cues"]).select("key", "tag", "rate")
+    summed = (
+        candidates.union(defaults.select("key", F.inline("commonest")))
+        .distinct()
+        .join(asked, "key")
+        .join(model.drop("rate"), ["cue", "tag"], "left")
+        .groupBy("key", "tag", "rate")
+        .agg(F.expr("round(rate + coalesce(sum(gain), 0), 9) AS score"))
     )
+    best = top_per_group(summed, ["key"], [F.desc("score"), "tag"], k).join(cue_sets, "key")
+    return attach(targets, best, ["cues"]).select("image_id", "rank", "held_out", "tag", "score")

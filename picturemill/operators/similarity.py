@@ -1,12 +1,14 @@
 """Images that resemble each other, by their tags or by their palettes.
 
 Images with equal tags or palettes form a ``group``. Each group is searched once, however many images it has.
-Both searches choose candidates approximately, in close to linear time, and measure them exactly.
+Both searches are exact, up to ties. A cheap first pass finds good neighbours for every group, and the second looks
+only where a bound says that better ones can be.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ _SUBSET_SHAPES = [(), *itertools.combinations(range(1, 9), 1), *itertools.combin
 
 _DIMENSIONS = 3 * PALETTE_SIZE
 _MAX_PIVOTS = 32
+_PAIRS = pa.schema({"group": pa.binary(), "other": pa.binary(), "distance": pa.int64()})
 
 
 def neighbors_of_members(members: DataFrame, pairs: DataFrame, closest_first: Column, k: int) -> DataFrame:
@@ -41,15 +44,16 @@ def neighbors_of_members(members: DataFrame, pairs: DataFrame, closest_first: Co
 
 
 def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """For each tagged image, ``k`` others with a high Jaccard ``similarity`` of their tags.
+    """For each tagged image, the ``k`` others with the highest Jaccard ``similarity`` of their tags.
 
-    Of all tag sets that contain some subset of an image's tags, the smallest are the most similar to it.
-    So each set is filed under a linear number of its subsets and meets the smallest sets filed there.
-    Among sets of up to five tags that covers every subset, so no better neighbour is missed.
+    Of all tag sets that contain some subset of an image's tags, the smallest are the most similar to it. So each
+    set is filed under a linear number of its subsets and meets the smallest sets filed there. The ``k``-th best
+    similarity among those is then the threshold of a prefix-filtered join, which finds every set that beats it.
     """
     tag_sets = records.selectExpr("image_id", "sort_array(map_keys(tags)) AS tags")
     members = materialize(tag_sets.selectExpr("*", "unhex(md5(to_json(tags))) AS group")).where("size(tags) > 0")
-    groups = materialize(members.select("group", "tags").distinct().withColumn("key", F.monotonically_increasing_id()))
+    groups = count_by(members, ["group", "tags"], "n_images").withColumn("key", F.monotonically_increasing_id())
+    groups = materialize(groups)
 
     filed = _subsets(spread(groups, "key"))
     smallest = top_per_group(filed, ["subset"], ["n", "key"], k + 1).selectExpr("subset", "key AS other_key", "n AS m")
@@ -59,23 +63,57 @@ def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         .groupBy("key", "other_key", "n", "m")
         .agg(F.expr("greatest(max(n_tags), bit_count(bit_or(places))) AS n_seen"))
     )
-    promising = top_per_group(bounded, ["key"], [F.expr("n_seen / (n + m - n_seen)").desc(), "other_key"], 2 * k)
-    # Looking up the smaller set's tags in the larger keeps a heavily tagged image from slowing down its partners.
-    carried = groups.selectExpr("key AS owner", "explode(tags) AS tag")
-    measured = (
-        promising.selectExpr("*", "if(n <= m, key, other_key) AS owner")
-        .join(carried, "owner")
+    promising = top_per_group(bounded, ["key"], [F.expr("n_seen / (n + m - n_seen)").desc(), "other_key"], k)
+    itself = groups.selectExpr("key", "key AS other_key", "1D AS similarity")
+    found = materialize(_measure(promising, groups).unionByName(itself))
+
+    # A set's own images are among the neighbours found, so k + 1 images must reach its threshold.
+    sized = found.join(groups.selectExpr("key AS other_key", "n_images"), "other_key")
+    so_far = "sum(n_images) OVER (PARTITION BY key ORDER BY similarity DESC)"
+    reached = sized.selectExpr("key", f"if({so_far} > {k}, similarity, 0) AS threshold")
+    thresholds = reached.groupBy("key").agg(F.max("threshold").alias("threshold"))
+    better = _measure(_could_beat(groups, thresholds), groups, "threshold").where("similarity > threshold")
+
+    pairs = found.union(better.drop("threshold")).distinct().join(groups.select("key", "group"), "key")
+    pairs = pairs.join(groups.selectExpr("key AS other_key", "group AS other"), "other_key")
+    neighbors = neighbors_of_members(members, pairs.select("group", "other", "similarity"), F.desc("similarity"), k)
+    return neighbors.select("image_id", "neighbor_id", "similarity", "rank")
+
+
+def _measure(pairs: DataFrame, groups: DataFrame, *carried: str) -> DataFrame:
+    """The ``similarity`` of pairs of ``key, other_key`` whose sets have ``n`` and ``m`` tags.
+
+    Looking up the smaller set's tags in the larger keeps a heavily tagged image from slowing down its partners.
+    """
+    tags = groups.selectExpr("key AS owner", "explode(tags) AS tag")
+    return (
+        pairs.selectExpr("*", "if(n <= m, key, other_key) AS owner")
+        .join(tags, "owner")
         .withColumn("owner", F.expr("if(n <= m, other_key, key)"))
-        .join(carried, ["owner", "tag"], "left_semi")
-        .groupBy("key", "other_key", "n", "m")
+        .join(tags, ["owner", "tag"], "left_semi")
+        .groupBy("key", "other_key", "n", "m", *carried)
         .agg(F.expr("count(*) / (n + m - count(*)) AS similarity"))
-        .join(groups.select("key", "group"), "key")
-        .join(groups.selectExpr("key AS other_key", "group AS other"), "other_key")
-        .select("group", "other", "similarity")
+        .drop("n", "m")
     )
-    pairs = measured.unionByName(groups.selectExpr("group", "group AS other", "1D AS similarity"))
-    neighbors = neighbors_of_members(members, pairs, F.desc("similarity"), k)
-    return neighbors.select("image_id", "neighbor_id", "similarity", "rank")
+
+
+def _could_beat(groups: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The pairs whose similarity may exceed the first set's ``threshold`` (Xiao et al. 2008).
+
+    With tags ordered from rare to common, two sets can share only as many as are ``left`` in each from their first
+    common one on. That bound is tested once for all sets with the same tag, size and place, before any pair is
+    formed. Common tags come last and so rule themselves out.
+    """
+    tags = groups.selectExpr("key", "size(tags) AS n", "explode(tags) AS tag")
+    left = "row_number() OVER (PARTITION BY key ORDER BY n_sets DESC, tag) AS left"
+    placed = attach(tags, count_by(tags, ["tag"], "n_sets").where("n_sets > 1"), ["tag"])
+    placed = materialize(placed.selectExpr("key", "n", "xxhash64(tag) AS tag", left))
+    others = placed.toDF("other_key", "m", "tag", "other_left")
+    probes = placed.join(thresholds, "key").where("left / n > threshold")
+    kinds = probes.join(others.drop("other_key").distinct(), "tag")
+    kinds = kinds.where("least(left, other_left) / (n + m - least(left, other_left)) > threshold")
+    pairs = spread(kinds, "key").join(others, ["tag", "m", "other_left"])
+    return pairs.where("key != other_key").select("key", "other_key", "n", "m", "threshold").distinct()
 
 
 def _subsets(groups: DataFrame) -> DataFrame:
@@ -108,70 +146,94 @@ def palette_vectors(records: DataFrame) -> DataFrame:
     return full.select("image_id", palette_vector("palette").alias("group"))
 
 
-def similar_by_palette(records: DataFrame, k: int = NEIGHBORS, trees: int = 4, max_leaf: int = 2048) -> DataFrame:
-    """For each image with a full palette, ``k`` others at a small squared Euclidean ``distance``.
+def similar_by_palette(records: DataFrame, k: int = NEIGHBORS, max_leaf: int = 2048) -> DataFrame:
+    """For each image with a full palette, the ``k`` others at the smallest squared Euclidean ``distance``.
 
-    Each of several trees divides the palettes around random pivots until no cell exceeds ``max_leaf``, and
-    neighbours are sought within cells. A collection that fits in one cell is searched exactly.
+    A tree divides the palettes around random pivots until no cell exceeds ``max_leaf``. Each palette first searches
+    its own cell, and then every other cell that reaches within the radius of the neighbours found so far.
     """
     members = materialize(palette_vectors(records))
-    vectors = materialize(members.select("group").distinct())
-    spares = [bytes(row.group) for row in vectors.orderBy("group").take(k + 1)]
+    vectors = materialize(members.select("group").distinct().withColumn("cell", F.lit(0).cast("bigint")))
+    levels, leaves = _split_cells(vectors, max_leaf)
 
-    def search(cell: pa.Table) -> pa.Table:
-        return _nearest_in_cell(cell["group"].to_pylist(), spares, k + 1)
+    at_home = materialize(_search_cells(leaves.withColumn("radius", F.lit(math.inf)), leaves, k + 1, max_leaf))
+    radius = F.when(F.count("*") > k, F.sqrt(F.max("distance"))).otherwise(math.inf)
+    radii = at_home.groupBy("group").agg(radius.alias("radius"))
+    probes = vectors.join(radii, "group").join(leaves.withColumnRenamed("cell", "home"), "group")
+    for pivots in levels:
+        probes = materialize(_descend(probes, pivots).unionByName(probes.join(pivots, "cell", "left_anti")))
+    elsewhere = _search_cells(probes.where("cell != home"), leaves, k + 1, max_leaf)
+    neighbors = neighbors_of_members(members, at_home.union(elsewhere), F.asc("distance"), k)
+    return neighbors.select("image_id", "neighbor_id", "distance", "rank")
 
-    cells = vectors.withColumn("cell", F.expr(f"explode(sequence(1L, {trees if vectors.count() > max_leaf else 1}))"))
-    leaves = spread(_split_cells(cells, max_leaf), "cell").groupBy("cell")
-    pairs = leaves.applyInArrow(search, "group binary, other binary, distance bigint").distinct()
-    return neighbors_of_members(members, pairs, F.asc("distance"), k).select(
-        "image_id", "neighbor_id", "distance", "rank"
-    )
 
-
-def _matrix(vectors: list[bytes]) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Single precision is exact here: no sum of products reaches 2**24."""
-    return np.frombuffer(b"".join(vectors), np.uint8).reshape(-1, _DIMENSIONS).astype(np.float32)
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(-1, _DIMENSIONS).astype(np.float32)
+
 
+def _distances(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (own**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * own @ others.T
 
-def _nearest_pivot(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-    offsets = _matrix(pivots.to_pylist()).reshape(-1, _MAX_PIVOTS, _DIMENSIONS) - _matrix(vectors.to_pylist())[:, None]
-    return pa.array(np.einsum("vpd,vpd->vp", offsets, offsets).argmin(axis=1), pa.int64())
 
+def _branches(vectors: pa.Array, pivots: pa.Array, radii: pa.Array) -> pa.Array:
+    """Each vector's nearest pivot, and all whose border with that one is closer to it than its radius."""
+    pivots = _matrix(pivots).reshape(-1, _MAX_PIVOTS, _DIMENSIONS).astype(np.float64)
+    distances = ((pivots - _matrix(vectors)[:, None]) ** 2).sum(axis=2)
+    rows, nearest = np.arange(len(pivots)), distances.argmin(axis=1)
+    gaps = np.linalg.norm(pivots - pivots[rows, nearest, None], axis=2)
+    surplus = distances - distances[rows, nearest, None]
+    borders = np.divide(surplus, 2 * gaps, out=np.full_like(gaps, np.inf), where=gaps > 0)
+    is_reached = borders < radii.to_numpy()[:, None]
+    # The list is filled up with copies of its first pivot.
+    is_reached[:, 1:] &= (pivots[:, 1:] != pivots[:, :1]).any(axis=2)
+    is_reached[rows, nearest] = True
+    offsets = np.cumulative_sum(is_reached.sum(axis=1), dtype=np.int32, include_initial=True)
+    return pa.ListArray.from_arrays(offsets, np.nonzero(is_reached)[1])
 
-def _split_cells(cells: DataFrame, max_leaf: int) -> DataFrame:
-    """Move the vectors of oversized cells to their nearest pivot until all cells are small."""
-    leaves = cells.limit(0)
+
+def _descend(rows: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Move the rows whose ``cell`` has pivots into each of its children that lies within their ``radius``."""
+    branches = F.arrow_udf(_branches, "array<bigint>").asNondeterministic()("group", "pivots", "radius")
+    moved = spread(rows, "group").join(pivots, "cell").withColumn("branches", branches)
+    moved = moved.withColumn("branch", F.explode("branches")).withColumn("cell", F.xxhash64("cell", "branch"))
+    return moved.select(rows.columns)
+
+
+def _split_cells(cells: DataFrame, max_leaf: int) -> tuple[list[DataFrame], DataFrame]:
+    """The pivots of the oversized cells on each level, and every vector's final cell."""
+    levels, leaves = [], cells.limit(0)
+    joined = "unhex(array_join(sort_array(collect_list(hex(group))), ''))"
     while True:
         drawn = top_per_group(cells, ["cell"], [F.xxhash64("cell", "group"), "group"], _MAX_PIVOTS)
         pivots = materialize(
             drawn.join(count_by(cells, ["cell"]).where(f"n > {max_leaf}"), "cell")
             .where(f"rank <= 5 * n / {max_leaf}")
             .groupBy("cell")
-            .agg(F.expr("unhex(array_join(sort_array(collect_list(hex(group))), '')) AS pivots"))
+            .agg(F.expr(f"rpad({joined}, {_MAX_PIVOTS * _DIMENSIONS}, min(group)) AS pivots"))
         )
         if pivots.isEmpty():
-            return leaves.unionByName(cells)
+            return levels, materialize(leaves.unionByName(cells))
+        levels.append(pivots)
         leaves = leaves.unionByName(cells.join(pivots, "cell", "left_anti"))
-        # Repeating the pivots gives every row the same width; the first of equal pivots wins.
-        padded = F.expr(f"rpad(pivots, {_MAX_PIVOTS * _DIMENSIONS}, pivots)")
-        branch = F.arrow_udf(_nearest_pivot, "bigint")("group", padded)
-        moved = spread(cells).join(pivots, "cell").select("group", F.xxhash64("cell", branch).alias("cell"))
-        cells = materialize(moved)
-
-
-def _nearest_in_cell(vectors: list[bytes], spares: list[bytes], n: int) -> pa.Table:
-    """Each vector's ``n`` nearest, itself included. The spares make up the number in a tiny cell."""
-    offered = sorted({*vectors, *spares})
-    own, others = _matrix(vectors), _matrix(offered)
-    distances = (own**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * own @ others.T
-    n = min(n, len(offered))
-    rows = np.repeat(np.arange(len(vectors)), n)
-    columns = np.argpartition(distances, n - 1, axis=1)[:, :n].ravel()
-    return pa.table(
-        {
-            "group": pa.array(vectors, pa.binary()).take(rows),
-            "other": pa.array(offered, pa.binary()).take(columns),
-            "distance": distances[rows, columns].astype(np.int64),
-        }
-    )
+        cells = materialize(_descend(cells.withColumn("radius", F.lit(0.0)), pivots).drop("radius"))
+
+
+def _search_cells(probes: DataFrame, leaves: DataFrame, n: int, rows_at_once: int) -> DataFrame:
+    """``group, other, distance`` for the ``n`` nearest vectors of each probe in its cell and ``radius``."""
+
+    def search(asking: pa.Table, cell: pa.Table) -> pa.Table:
+        offered = cell["group"].combine_chunks().sort()
+        others, wanted, found = _matrix(offered), min(n, len(offered)), []
+        for some in asking.to_batches(rows_at_once):
+            distances = _distances(_matrix(some["group"]), others)
+            rows = np.repeat(np.arange(len(some)), wanted)
+            columns = np.argpartition(distances, wanted - 1, axis=1)[:, :wanted].ravel()
+            nearest = distances[rows, columns].astype(np.int64)
+            pairs = pa.record_batch([some["group"].take(rows), offered.take(columns), nearest], schema=_PAIRS)
+            found.append(pairs.filter(np.sqrt(nearest) < some["radius"].to_numpy()[rows]))
+        return pa.Table.from_batches(found, _PAIRS)
+
+    asking = spread(probes.select("cell", "group", "radius"), "cell").groupBy("cell")
+    cells = spread(leaves.toDF(*leaves.columns), "cell").groupBy("cell")
+    return asking.cogroup(cells).applyInArrow(search, "group binary, other binary, distance bigint")
