@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import contextlib
+import functools
+import operator
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +42,16 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def squeeze_spaces(text: Column | str) -> Column:
-    """Replace each run of white space by one space. A lone space is not matched, which saves most replacements."""
-    return F.regexp_replace(text, rf"{SPACE}(?:{SPACE}+|(?<!\x20))", " ")
+    """Replace each run of white space by one space. Most texts need no regular expression for that."""
+
+    def squeeze(flat: Column) -> Column:
+        return F.when(contains_any(flat, ["  ", *"\t\v\f\r"]), F.regexp_replace(flat, f"{SPACE}+", " ")).otherwise(flat)
+
+    return let(F.replace(text, F.lit("\n"), F.lit(" ")), squeeze)
+
+
+def contains_any(text: Column, parts: Iterable[str]) -> Column:
+    return functools.reduce(operator.or_, map(text.contains, parts))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

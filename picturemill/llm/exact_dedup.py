@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from picturemill.llm.corpus import keep_rows, settle, squeeze_spaces, text_or_empty
 from picturemill.operators.grouping import attach, count_by, union_all
 
-# A name is the number of a bucket, followed by this many bits for the rank within the bucket.
+# A block's name is the number of a bucket, followed by this many bits for the rank within the bucket.
 _BUCKETS, _RANK_BITS = 1 << 22, 40
-# A value with more occurrences than ``crowd`` is sorted in this many buckets. Only the most frequent values can
-# overload a task; taking at most _CROWDED_VALUES of them bounds what is broadcast, and changes no name's meaning.
-_SALTS, _CROWDED_VALUES = 1 << 14, 1 << 14
+# A block with more occurrences than ``crowd`` is sorted in this many buckets. Only the most frequent blocks can
+# overload a task; spreading at most _CROWDED_BLOCKS of them bounds what is broadcast, and changes no result.
+_SALTS, _CROWDED_BLOCKS = 1 << 14, 1 << 12
 
 
-def find_exact_duplicates(docs: DataFrame, block_chars: int = 1024, crowd: int = 256) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, block_chars: int = 4096, crowd: int = 256) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest`` for every row.
 
     Texts are equal if they are identical once each run of white space is one space; null counts as empty, and
@@ -48,16 +48,17 @@ def drop_exact_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
 def name_texts(docs: DataFrame, block_chars: int, crowd: int) -> DataFrame:
     """The identity ``level, name`` of each distinct row ``doc_id, digest``, and its number of ``copies``."""
     texts = docs.select("doc_id", _normal_form().alias("text"))
-    cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{block_chars}}}|\A\z"), 0)
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}+"), 0)
+    cut = F.when(F.octet_length("text") > block_chars, cut).otherwise(F.array("text"))
     blocks = texts.select("doc_id", _digest(F.col("text")), cut.alias("blocks")).withColumn("length", F.size("blocks"))
-    blocks = blocks.selectExpr("doc_id", "digest", "length", "1L AS copies", "posexplode(blocks) AS (place, value)")
+    blocks = blocks.selectExpr("doc_id", "digest", "length", "1L AS copies", "posexplode(blocks) AS (place, block)")
 
-    levels = [_name_values(blocks, crowd)]
+    levels = [_name_blocks(blocks, crowd)]
     longest = levels[0].agg(F.max("length")).first()[0] or 1
     for _ in range((longest - 1).bit_length()):
-        levels.append(_name_values(_adjacent_pairs(levels[-1].where("length > 1")), crowd))
+        levels.append(_name_pairs(levels[-1].where("length > 1")))
     finished = union_all(names.where("length = 1").withColumn("level", F.lit(n)) for n, names in enumerate(levels))
-    return finished.groupBy("doc_id", "digest", "level", "name").agg(F.sum("copies").alias("copies"))
+    return settle(finished.groupBy("doc_id", "digest", "level", "name").agg(F.sum("copies").alias("copies")))
 
 
 def _normal_form() -> Column:
@@ -69,27 +70,31 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
-def _adjacent_pairs(names: DataFrame) -> DataFrame:
-    """The next level's values. The last name of an odd sequence is paired with null."""
-    halved = names.groupBy("doc_id", "digest", F.expr("(length + 1) >> 1 AS length"), F.expr("place >> 1 AS place"))
-    pair = F.struct(*(F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1)))
-    return halved.agg(F.expr("sum(copies) FILTER (WHERE place % 2 = 0) AS copies"), pair.alias("value"))
-
-
-def _name_values(items: DataFrame, crowd: int) -> DataFrame:
-    """Replace the column ``value`` by a ``name``: its bucket and its rank among the bucket's sorted values.
+def _name_blocks(blocks: DataFrame, crowd: int) -> DataFrame:
+    """Replace each ``block`` by a ``name``: its bucket and its rank among the bucket's sorted blocks.
 
-    A crowded value is spread over many buckets, and then takes the smallest of the names that it got there.
+    Naming in place shuffles the text only once. A crowded block is spread over many buckets, and then takes the
+    smallest of the names that it got there.
     """
-    others = [column for column in items.columns if column != "value"]
-    items = items.withColumn("hash", F.xxhash64("value"))
-    crowded = count_by(items, ["hash"]).where(F.col("n") > crowd).orderBy(F.desc("n"), "hash").limit(_CROWDED_VALUES)
+    others = blocks.drop("block").columns
+    blocks = blocks.withColumn("hash", F.xxhash64("block"))
+    crowded = count_by(blocks, ["hash"]).where(F.col("n") > crowd).orderBy(F.desc("n"), "hash").limit(_CROWDED_BLOCKS)
     is_crowded = F.col("n").isNotNull()
     salt = F.when(is_crowded, F.pmod(F.xxhash64("doc_id", "place"), F.lit(_SALTS)))
-    dealt = items.join(F.broadcast(settle(crowded)), "hash", "left")
+    dealt = blocks.join(F.broadcast(crowded), "hash", "left")
     dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("hash", salt), F.lit(_BUCKETS)))
 
-    name = F.shiftleft("bucket", _RANK_BITS) + F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
-    named = settle(dealt.select(*others, name.alias("name"), F.when(is_crowded, F.col("value")).alias("value")))
-    agreed = named.where("value IS NOT NULL").groupBy("value").agg(F.min("name").alias("agreed"))
-    return named.join(F.broadcast(agreed), "value", "left").select(*others, F.coalesce("agreed", "name").alias("name"))
+    name = F.shiftleft("bucket", _RANK_BITS) + F.dense_rank().over(Window.partitionBy("bucket").orderBy("block"))
+    named = settle(dealt.select(*others, name.alias("name"), F.when(is_crowded, F.col("block")).alias("block")))
+    agreed = named.where("block IS NOT NULL").groupBy("block").agg(F.min("name").alias("agreed"))
+    named = named.join(F.broadcast(agreed), "block", "left")
+    return settle(named.select(*others, F.coalesce("agreed", "name").alias("name")))
+
+
+def _name_pairs(names: DataFrame) -> DataFrame:
+    """The next level: sort the distinct pairs and number them. The last name of an odd sequence pairs with null."""
+    halved = names.groupBy("doc_id", "digest", F.expr("(length + 1) >> 1 AS length"), F.expr("place >> 1 AS place"))
+    pair = F.struct(*(F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1)))
+    pairs = halved.agg(F.expr("sum(copies) FILTER (WHERE place % 2 = 0) AS copies"), pair.alias("pair"))
+    ordered = pairs.select("pair").distinct().sortWithinPartitions("pair")
+    return settle(attach(pairs, ordered.withColumn("name", F.monotonically_increasing_id()), ["pair"]).drop("pair"))

@@ -7,16 +7,14 @@ distinct combination of votes and traits, which Spark counts over all candidates
 
 from __future__ import annotations
 
-import functools
 import math
-import operator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from picturemill.llm.corpus import let, settle, text_or_empty
+from picturemill.llm.corpus import contains_any, let, settle, text_or_empty
 from picturemill.llm.logistic import fit_logistic, sigmoid
 from picturemill.llm.personal_data_labelers import FINDERS, Finder, is_well_formed, labelers, shape_features
 from picturemill.operators.grouping import count_by
@@ -114,7 +112,7 @@ def propose(docs: DataFrame) -> DataFrame:
 
     def search(finder: Finder) -> Column:
         text = text_or_empty()
-        may_match = functools.reduce(operator.or_, map(text.contains, finder.clues))
+        may_match = contains_any(text, finder.clues)
 
         def with_gaps(values: Column) -> Column:
             gaps = F.when(F.size(values) > 0, F.transform(F.split(text, finder.pattern), _describe_gap))
