@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from picturemill.operators.grouping import first_per_group
 from picturemill.scratch import materialize
-from picturemill.session import configure
+from picturemill.session import configure, set_defaults
 from picturemill.sources.filesystem import escape_glob
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -27,13 +27,18 @@ _releasing: collections.Counter[SparkSession] = collections.Counter()
 _releasing_lock = threading.Lock()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session the library's defaults, and batches for Python that are small enough for small executors."""
+    return set_defaults(configure(spark), {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return configure(spark).read.parquet(escape_glob(f"{data_dir}/documents.parquet"))
+    return prepare(spark).read.parquet(escape_glob(f"{data_dir}/documents.parquet"))
 
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and, as ``label``, one column of the labels table."""
-    labels = configure(spark).read.parquet(escape_glob(f"{data_dir}/labels.parquet"))
+    labels = prepare(spark).read.parquet(escape_glob(f"{data_dir}/labels.parquet"))
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
