@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from picturemill.llm.corpus import DOCUMENT_COLUMNS, read_documents, settle
+from picturemill.llm.corpus import DOCUMENT_COLUMNS, prepare, read_documents, settle
 from picturemill.llm.exact_dedup import drop_exact_duplicates
 from picturemill.llm.mixing import cyclic_weights, mix_sources
 from picturemill.llm.near_dedup import drop_near_duplicates
@@ -16,20 +16,26 @@ from picturemill.llm.quality_classifier import train_quality_classifier
 from picturemill.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, tokenize, training_labels
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Any stage may be the first of its session, and may be given further columns, which it drops."""
+    prepare(spark)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels rejects. A null text is judged as an empty one."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _documents(spark, docs)
     return train_quality_classifier(docs, training_labels(spark, sf_dir, "quality")).keep(docs, QUALITY_THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of texts that are equal up to white space. Null equals empty."""
-    return drop_exact_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_exact_duplicates(_documents(spark, docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of similar texts. A text without words resembles none."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(spark, docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +43,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words never appear. ``n_chars`` describes the text that is returned.
     """
-    mixed = mix_sources(docs.select(*DOCUMENT_COLUMNS), cyclic_weights(SOURCE_WEIGHTS)).documents()
+    mixed = mix_sources(_documents(spark, docs), cyclic_weights(SOURCE_WEIGHTS)).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ids and by digests of them and of their decoding. Null has no tokens."""
-    return tokenize(docs, "lang", "source")
+    return tokenize(_documents(spark, docs), "lang", "source")
 
 
 STAGES = [
