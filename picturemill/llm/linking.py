@@ -22,19 +22,21 @@ Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
     """``node, component`` for the links that ``matcher`` finds between members of one group.
 
-    ``members`` has the bigints ``group``, ``node`` and ``weight``, and whatever the matcher reads. A component is
-    named by its smallest node, which has no row. The result is exact, yet a task holds only about two blocks of
-    ``block_weight`` and returns a spanning forest, never pairs.
+    ``members`` has the bigints ``group``, ``node``, ``weight`` and ``centrality``, and whatever the matcher reads.
+    A component is named by its smallest node, which has no row. The result is exact, yet a task holds only about
+    two blocks of ``block_weight`` and returns a spanning forest, never pairs.
 
-    A heavier group is dealt into blocks twice over, which in linear time joins nearly all of a group of copies into
-    one component. Only the members left outside its heaviest component are then tested against the other blocks.
+    A heavier group is dealt into blocks twice over, with its most central member in every block. In linear time
+    that joins nearly all of a group of copies, whether they resemble each other or only their original. Only the
+    members left outside the group's heaviest component are then tested against the other blocks.
     """
     members = settle(members)
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
-    heavy = settle(blocks.where("blocks > 1"))
-    tiles = "transform(array(0, 1), deal -> deal * blocks + pmod(xxhash64(deal, group, node), blocks))"
+    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
+    heavy = settle(members.groupBy("group").agg(blocks, F.expr("max_by(node, centrality) AS hub")).where("blocks > 1"))
+    tiles = """CASE WHEN blocks IS NULL THEN array(0L) WHEN node = hub THEN sequence(0, 2 * blocks - 1)
+               ELSE transform(array(0, 1), deal -> deal * blocks + pmod(xxhash64(deal, group, node), blocks)) END"""
     dealt = members.join(heavy, "group", "left").selectExpr(
-        *members.columns, f"explode(nvl2(blocks, {tiles}, array(0L))) AS tile", "node AS component", "0 AS side"
+        *members.columns, f"explode({tiles}) AS tile", "node AS component", "0 AS side"
     )
     components = connected_components(_link_tiles(dealt, matcher))
     if heavy.isEmpty():

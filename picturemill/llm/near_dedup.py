@@ -29,7 +29,7 @@ from picturemill.llm.arrays import (
 from picturemill.llm.corpus import document_key, keep_rows, one_row_per_key, settle
 from picturemill.llm.linking import link_within_groups
 from picturemill.llm.tokens import Tokens
-from picturemill.operators.grouping import attach, first_per_group
+from picturemill.operators.grouping import attach, count_by, first_per_group
 
 _SIGNATURE = "struct<n_shingles:bigint,set_key:binary,bands:array<bigint>,sketch:array<bigint>>"
 # What a sketch weighs in a task, counted in shingles.
@@ -160,13 +160,19 @@ def _with_survivors(docs: DataFrame, method: MinHash, block_shingles: int) -> Da
     sets = first_per_group(rows.where("n_shingles > 0"), ["set_key"], [precedence])
     sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
+    texts = one_row_per_key(docs.select("doc_id", "text"), document_key()).select("key", "row.text")
+    visitors = settle(_bucket_visitors(sets, method.shared_bands, block_shingles // _SKETCH_WEIGHT))
+    entries = visitors.select(F.explode("groups").alias("group"), "node", "centrality", "sketch")
+    if not (crowded := visitors.where("is_crowded")).isEmpty():
+        by_shingle = _rare_shingle_groups(crowded.select("node", "key").join(texts, "key"), method)
+        entries = entries.union(by_shingle.join(crowded, "node").select(entries.columns))
+
     # Sketches alone divide the sets into neighbourhoods that no link leaves, so each text travels to just one.
-    entries = _bucket_entries(sets, method.shared_bands).withColumn("weight", F.lit(_SKETCH_WEIGHT))
-    stars = link_within_groups(entries, method.verify, block_shingles)
+    stars = link_within_groups(entries.withColumn("weight", F.lit(_SKETCH_WEIGHT)), method.verify, block_shingles)
     neighbourhoods = stars.union(stars.selectExpr("component AS node", "component").distinct()).toDF("node", "group")
-    texts = one_row_per_key(docs.select("doc_id", "text"), document_key()).select("key", "row.text")
-    members = neighbourhoods.join(sets, "node").join(texts, "key")
-    members = members.selectExpr("group", "node", f"n_shingles + {_SKETCH_WEIGHT} AS weight", "sketch", "text")
+    members = neighbourhoods.join(visitors, "node").join(texts, "key")
+    weight = (F.col("n_shingles") + _SKETCH_WEIGHT).alias("weight")
+    members = members.select("group", "node", weight, "centrality", "sketch", "text")
     components = link_within_groups(members, method.confirm, block_shingles)
 
     sets = sets.join(components, "node", "left").selectExpr("set_key", "key", "coalesce(component, node) AS component")
@@ -175,17 +181,52 @@ def _with_survivors(docs: DataFrame, method: MinHash, block_shingles: int) -> Da
     return rows.join(by_set, "set_key", "left").selectExpr("key", "n_shingles", "coalesce(survivor, key) AS survivor")
 
 
-def _bucket_entries(sets: DataFrame, shared_bands: int) -> DataFrame:
-    """``group, node, sketch`` for the buckets in which candidate pairs meet.
+def _bucket_visitors(sets: DataFrame, shared_bands: int, crowd: int) -> DataFrame:
+    """The sets that may have a partner, with the ``groups`` in which they meet it.
 
-    Buckets with the same members become one group. A pair that shares ``shared_bands`` buckets still meets in the
-    smallest of them if each set stays away from its ``shared_bands - 1`` largest, which empties most of the huge
-    buckets that common boilerplate makes.
+    Buckets with the same members are one group. A pair that shares ``shared_bands`` buckets still meets in the
+    smallest of them if each set stays away from its ``shared_bands - 1`` largest. A set that would even so enter a
+    bucket of more than ``crowd`` members ``is_crowded``, and needs another way to meet the crowded sets.
     """
     entries = sets.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
-    shared = entries.join(settle(buckets.where("size > 1")), "bucket")
-    by_size = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "group")))["group"].alias("all"))
-    visited = F.array_distinct(F.slice("all", 1, F.greatest(F.size("all") - (shared_bands - 1), F.lit(0))))
-    visitors = by_size.where(F.size("all") >= shared_bands).join(sets.select("node", "sketch"), "node")
-    return visitors.select(F.explode(visited).alias("group"), "node", "sketch")
+    shared = entries.join(_groups_of(entries, "bucket"), "bucket")
+    by_size = shared.groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("size", "group"))).alias("buckets"), F.sum("size").alias("centrality")
+    )
+    visited = F.slice("buckets", 1, F.size("buckets") - (shared_bands - 1))
+    visitors = by_size.where(F.size("buckets") >= shared_bands).select(
+        "node",
+        "centrality",
+        F.array_distinct(F.filter(visited, lambda bucket: bucket["size"] <= crowd)["group"]).alias("groups"),
+        F.exists(visited, lambda bucket: bucket["size"] > crowd).alias("is_crowded"),
+    )
+    return visitors.join(sets.select("node", "key", "n_shingles", "sketch"), "node")
+
+
+def _rare_shingle_groups(texts: DataFrame, method: MinHash) -> DataFrame:
+    """``group, node`` such that every similar pair shares a group, by exact prefix filtering (Xiao et al., 2008).
+
+    With shingles ordered from rare to common, a pair shares no more than is ``left`` from its first common shingle
+    on, and what either set has before that one only adds to the union. So texts that fill a bucket because they
+    share a template, but differ too much besides, meet nowhere.
+    """
+
+    def shingle_sets(texts: pa.Array) -> pa.ListArray:
+        shingles, offsets = method.shingle_sets(texts)
+        return list_array(offsets, shingles.view(np.int64))
+
+    sets = settle(texts.select("node", batch_udf(shingle_sets, "array<bigint>")("text").alias("shingles")))
+    entries = sets.selectExpr("*", "bigint(size(shingles)) AS n").selectExpr("node", "n", "explode(shingles) AS hash")
+    alike = count_by(entries.join(_groups_of(entries, "hash"), "hash"), ["node", "n", "size", "group"], "n_alike")
+    placed = alike.selectExpr("*", "sum(n_alike) OVER (PARTITION BY node ORDER BY size DESC, group) AS left")
+    least = Fraction(str(method.threshold))
+    prefixes = settle(placed.where(F.col("left") * least.denominator >= F.col("n") * least.numerator))
+    closest = prefixes.groupBy("group").agg(F.expr("min(n - left) AS least_before"))
+    can_link = F.col("left") * least.denominator >= F.expr("n + least_before") * least.numerator
+    return attach(prefixes, closest, ["group"]).where(can_link).select("group", "node")
+
+
+def _groups_of(entries: DataFrame, value: str) -> DataFrame:
+    """For each ``value`` that several nodes have, their number as ``size`` and a hash of them all as ``group``."""
+    holders = entries.groupBy(value).agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    return settle(holders.where("size > 1"))
