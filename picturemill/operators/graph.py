@@ -32,12 +32,15 @@ def shortest_paths(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         (target AS node, next_phase AS phase, hops + 1 AS hops, NULL AS expanded_at)))"""
     shortest = [F.min(name).alias(name) for name in ("hops", "expanded_at")]
     reached = seeds.selectExpr("*", "int(NULL) AS expanded_at")
-    while not reached.where(is_open).isEmpty():
-        for _ in range(STEPS_PER_PASS):
-            joined = reached.join(inner, F.expr(f"{leads_on} AND {is_open}"), "left")
-            stepped = joined.selectExpr(*origin, itself_and_next)
-            reached = stepped.where("node IS NOT NULL").groupBy(*origin, "node", "phase").agg(*shortest)
-        reached = materialize(reached)
+    while not (frontier := reached.where(is_open)).isEmpty():
+        # A pass expands only its frontier, and meets the nodes that were finished before it in its last step.
+        for step in range(1, STEPS_PER_PASS + 1):
+            joined = frontier.join(inner, F.expr(f"{leads_on} AND {is_open}"), "left")
+            stepped = joined.selectExpr(*origin, itself_and_next).where("node IS NOT NULL")
+            if step == STEPS_PER_PASS:
+                stepped = stepped.unionByName(reached)
+            frontier = stepped.groupBy(*origin, "node", "phase").agg(*shortest)
+        reached = materialize(frontier)
     last_step = reached.join(edges, F.expr(leads_on)).selectExpr(*origin, "target", "next_phase", "hops + 1")
     return reached.select(*origin, "node", "phase", "hops").union(last_step)
 
