@@ -71,7 +71,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def document_key(*content: Column | str) -> Column:
     """A join key that is never null, and that tells apart rows which share a ``doc_id`` but not their content."""
-    return F.struct("doc_id", F.xxhash64("text", *content).alias("content"))
+    # With the type that it has once stored, a join needs no cast, and so no second shuffle of the texts.
+    return F.struct("doc_id", F.xxhash64("text", *content)).cast("struct<doc_id:bigint,content:bigint>")
 
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
