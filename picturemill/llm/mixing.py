@@ -9,6 +9,7 @@ text is touched only by the last join.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -81,9 +82,16 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """``shard, slot, source, doc_ids, text``: the training sequences, with a line break between documents."""
-        pieces = self.pieces().join(one_row_per_key(self.docs.select("doc_id", "text", "source"), _key()), "key")
-        part = F.struct("start", "key.doc_id", _excerpt(_spaced_words(), F.col("first_word"), F.col("n_words")))
-        parts = pieces.groupBy("shard", "slot", "row.source").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        stretches = F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("stretches")
+        rows = self.pieces().groupBy("key", "start").agg(stretches)
+        rows = rows.join(one_row_per_key(self.docs.select("doc_id", "text", "source"), _key()), "key")
+
+        def with_texts(words: Column) -> Column:
+            return F.transform("stretches", lambda stretch: stretch.withField("text", _excerpt(words, stretch)))
+
+        pieces = rows.select("start", "row.doc_id", "row.source", F.inline_outer(let(_spaced_words(), with_texts)))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text")))
+        parts = pieces.groupBy("shard", "slot", "source").agg(in_order.alias("parts"))
         text = F.array_join("parts.text", "\n").alias("text")
         return parts.select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), text)
 
@@ -98,7 +106,7 @@ class Mix:
         rows = passes.join(one_row_per_key(self.docs, _key()), "key")
 
         def excerpts(words: Column) -> Column:
-            return F.array_join(F.transform("stretches", lambda at: _excerpt(words, at.first_word, at.n_words)), "\n")
+            return F.array_join(F.transform("stretches", lambda stretch: _excerpt(words, stretch)), "\n")
 
         text = F.when(F.isnull("stretches"), F.col("row.text")).otherwise(let(_spaced_words(), excerpts))
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -143,8 +151,8 @@ def _spaced_words() -> Column:
     return F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
 
 
-def _excerpt(words: Column, first: Column, count: Column) -> Column:
-    return F.rtrim(F.array_join(F.slice(words, first + 1, count), ""), F.lit(" \t\n\v\f\r")).alias("text")
+def _excerpt(words: Column, stretch: Column) -> Column:
+    return F.rtrim(F.array_join(F.slice(words, stretch.first_word + 1, stretch.n_words), ""), F.lit(string.whitespace))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
