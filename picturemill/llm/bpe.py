@@ -26,7 +26,6 @@ from picturemill.llm.arrays import (
     list_parts,
     run_offsets,
 )
-from picturemill.llm.corpus import text_or_empty
 from picturemill.llm.perfect_hash import PerfectHash
 
 # Cuts a text into the pre-tokens that the common 50k vocabularies were made for. No merge crosses their ends.
@@ -126,50 +125,43 @@ class BytePairCodec:
         self.tokens = pa.array(vocabulary, pa.binary())
         self.whole_tokens = PerfectHash(self.tokens)
         self.splitter = Splitter(pattern)
+        self._merge = self._recall = None
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids as ``array<int>``. A null or empty text has none."""
-        encoder = _Encoder(self.whole_tokens, self.splitter)
-        return batch_udf(encoder.encode, "array<int>", WIDE_BATCH_BYTES)(text_or_empty(text))
+        return batch_udf(self.encode_batch, "array<int>", WIDE_BATCH_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; binary, since a slice of ids may end inside a character.
 
         A null array gives no bytes. An id that is null or not in the vocabulary is an error.
         """
-        tokens = self.tokens
+        return batch_udf(self.decode_batch, "binary")(ids)
 
-        def decode(lists: pa.ListArray) -> pa.Array:
-            flat, offsets = list_parts(lists)
-            data, token_offsets = binary_parts(tokens.take(flat))
-            return binary_array(token_offsets[offsets], data)
-
-        return batch_udf(decode, "binary")(ids)
-
-
-class _Encoder:
-    """The part of the codec that lives in a task. What merging needs is built there, on first use."""
-
-    def __init__(self, whole_tokens: PerfectHash, splitter: Splitter):
-        self.whole_tokens = whole_tokens
-        self.splitter = splitter
-        self.merge = self.recall = None
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        by_text = self.splitter.split(texts)
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        by_text = self.splitter.split(texts.fill_null(""))
         pieces = pa.concat_arrays(by_text).view(pa.binary()).dictionary_encode()
         ids, piece_offsets = list_parts(self._resolve(pieces.dictionary).take(pieces.indices))
         return list_array(piece_offsets[np.cumsum([0, *map(len, by_text)])], ids)
 
+    def decode_batch(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids, offsets = list_parts(lists)
+        data, token_offsets = binary_parts(self.tokens.take(ids))
+        return binary_array(token_offsets[offsets], data)
+
+    def __getstate__(self) -> dict:
+        """What merging needs is built in each task on first use, and does not travel."""
+        return vars(self) | {"_merge": None, "_recall": None}
+
     def _resolve(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        if self.merge is None:
-            ranks = {token: rank for rank, token in enumerate(self.whole_tokens.keys.to_pylist())}
-            self.merge = functools.partial(merge_bytes, ranks)
-            self.recall = functools.lru_cache(_REMEMBERED)(self.merge)
+        if self._merge is None:
+            ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
+            self._merge = functools.partial(merge_bytes, ranks)
+            self._recall = functools.lru_cache(_REMEMBERED)(self._merge)
         found = self.whole_tokens.find(pieces)
         missed = found < 0
         merged = [
-            self.recall(piece) if len(piece) <= _REMEMBERED_BYTES else self.merge(piece)
+            self._recall(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece)
             for piece in pieces.filter(missed).to_numpy(zero_copy_only=False)
         ]
         lengths = np.ones(len(found), np.int64)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-import itertools
 from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from picturemill.llm.arrays import batch_udf, list_parts
+from picturemill.llm.arrays import WIDE_BATCH_BYTES, batch_udf, binary_array, list_parts, struct_array
 from picturemill.llm.bpe import BytePairCodec, read_vocabulary
 from picturemill.llm.corpus import in_fold, read_documents, read_labels, squeeze_spaces
 from picturemill.llm.exact_dedup import find_exact_duplicates
@@ -117,11 +115,22 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
 def tokenize(docs: DataFrame, *carried: str) -> DataFrame:
     """``doc_id``, the ``carried`` columns and the token ``ids``, with digests by which a reader can check them."""
     codec = BytePairCodec(read_vocabulary(VOCABULARY))
-    return docs.select("doc_id", *carried, codec.encode().alias("ids")).select(
-        "*",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        batch_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+
+    # One function for the whole trip, since each further one would take another Python worker per task.
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode_batch(texts)
+        flat, offsets = list_parts(ids)
+        packed = binary_array(4 * offsets, flat.astype("<u4"))
+        return struct_array(ids=ids, packed=packed, decoded=codec.decode_batch(ids))
+
+    trip = batch_udf(round_trip, "struct<ids:array<int>,packed:binary,decoded:binary>", WIDE_BATCH_BYTES)("text")
+    return docs.select("doc_id", *carried, trip.alias("trip")).select(
+        "doc_id",
+        *carried,
+        "trip.ids",
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -130,12 +139,6 @@ def equivalent_sql(name: str) -> str:
     return (resources.files("picturemill.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _ids_sha256(lists: pa.ListArray) -> pa.Array:
-    ids, offsets = list_parts(lists)
-    ids = ids.astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in itertools.pairwise(offsets)])
-
-
 def _verdict(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", in_fold(*CLASSIFIER_HOLDOUT).alias("held_out"), "score", predicted]
