@@ -99,6 +99,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="seconds per request")
         parser.add_argument("--retries", type=int, default=LiveWeb.retries)
         parser.add_argument("--tasks", type=int, default=LiveWeb.tasks, help="most requests in flight")
+        parser.add_argument("--per-host", type=int, default=LiveWeb.per_host, help="most of them to one host")
     elif name == "pace":
         parser.add_argument("--files-per-batch", type=int)
         parser.add_argument("--interval", help="keep running and look for new files this often, e.g. '1 minute'")
@@ -136,7 +137,7 @@ def _value(spark: SparkSession, given: argparse.Namespace, name: str) -> object:
     if name == "web" and given.recorded_web:
         return RecordedWeb(read_table(spark, given.recorded_web, "http_responses"))
     if name == "web":
-        return LiveWeb(given.user_agent, given.timeout, given.retries, tasks=given.tasks)
+        return LiveWeb(given.user_agent, given.timeout, given.retries, tasks=given.tasks, per_host=given.per_host)
     return getattr(given, name)
 
 

@@ -14,6 +14,7 @@ from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from picturemill import __version__
 from picturemill.scratch import materialize
@@ -107,18 +108,24 @@ def http_transport(user_agent: str, timeout: float) -> Transport:
 
 @dataclass(frozen=True)
 class LiveWeb:
-    """Real requests, one at a time per task. Store the result at once: evaluating it again fetches again."""
+    """Real requests: one at a time in each of ``tasks``, of which ``per_host`` at most get one host's addresses.
+
+    Store the result at once: evaluating it again fetches again.
+    """
 
     user_agent: str = f"picturemill/{__version__}"
     timeout: float = 30.0
     retries: int = 2
     backoff: float = 1.0
     tasks: int = 64
+    per_host: int = 16
     max_redirects: int = MAX_REDIRECTS
     connect: Callable[[str, float], Transport] = http_transport
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        return _with_outcome(urls.select("url").repartition(self.tasks, "url").mapInArrow(self._fetch_all, _ANSWERS))
+        host, lane = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1)), F.pmod(F.hash("url"), F.lit(self.per_host))
+        dealt = urls.select("url").repartitionById(self.tasks, F.pmod(F.hash(host), F.lit(self.tasks)) + lane)
+        return _with_outcome(dealt.mapInArrow(self._fetch_all, _ANSWERS))
 
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = self.connect(self.user_agent, self.timeout)

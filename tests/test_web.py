@@ -2,6 +2,7 @@ import io
 
 import pytest
 import requests
+from pyspark import TaskContext
 
 from picturemill.operators.downloads import with_checksums
 from picturemill.sources.web import Answer, LiveWeb, RecordedWeb, http_transport
@@ -57,3 +58,13 @@ def test_requests_carry_agent_and_timeout_and_never_raise(monkeypatch):
     assert get("http://pictures.example/a/old.jpg") == (302, "http://pictures.example/new.jpg", b"moved")
     assert get("http://pictures.example/slow") == get("not a url") == Answer()
     assert sent == [("tester", 3)] * 2
+
+
+def test_one_host_is_asked_by_a_limited_number_of_tasks(spark):
+    def connect(*_):
+        return lambda url: Answer(200, None, b"%d" % TaskContext.get().partitionId())
+
+    urls = spark.range(200).selectExpr("format_string('http://%s.example/%d', if(id < 150, 'busy', hex(id)), id) AS url")
+    fetched = LiveWeb(tasks=6, per_host=2, connect=connect)(urls).collect()
+    assert len({bytes(row.payload) for row in fetched if "busy" in row.url}) == 2
+    assert len({bytes(row.payload) for row in fetched}) == 6
