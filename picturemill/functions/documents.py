@@ -31,13 +31,19 @@ def parse_documents(rows: DataFrame, text: str, fields: Mapping[str, tuple[str,
     plausible = source.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(source)
     # Filters are not pushed through a generator, so each text is parsed once however many fields are used.
     parsed = rows.select("*", F.explode(F.array(F.when(plausible, sealed))).alias("_sealed"))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
-    values = [F.try_variant_get("_sealed", f"$[0].{path}", kind).alias(name) for name, (path, kind) in fields.items()]
-    # The JVM's parser also rejects sound documents that have a very long key, string or number.
+    parsed = parsed.withColumn("is_complete", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
+    values = [
+        F.expr(f"if(is_complete, try_variant_get(_sealed, '$[0].{path}', '{data_type}'), NULL) AS {name}")
+        for name, (path, data_type) in fields.items()
+    ]
+    # The JVM's parser also rejects sound documents with a very long key, string or number. Only those go to Python.
     in_doubt = F.isnull("_sealed") & (F.octet_length(source) > _SHORTEST_REJECTED) & plausible
-    read = parsed.withColumns({"_fields": F.when(is_whole, F.struct(*values)), "_doubted": F.when(in_doubt, source)})
-    read = read.select(*rows.columns, F.coalesce("_fields", _second_opinion(fields)("_doubted")).alias("_fields"))
-    return read.select(*rows.columns, F.isnotnull("_fields").alias("is_complete"), "_fields.*")
+    read = parsed.select("*", *values, F.when(in_doubt, source).alias("_doubted"))
+    return read.withColumn("_second", _second_opinion(fields)("_doubted")).selectExpr(
+        *rows.columns,
+        "is_complete OR _second IS NOT NULL AS is_complete",
+        *(f"coalesce({name}, _second.{name}) AS {name}" for name in fields),
+    )
 
 
 def _second_opinion(fields: Mapping[str, tuple[str, str]]) -> Callable[[str], Column]:

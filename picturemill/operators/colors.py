@@ -26,7 +26,11 @@ class NamedColor(NamedTuple):
 
 
 def load_color_names(color_names: DataFrame) -> list[NamedColor]:
-    """The named colours in order of name. They are a vocabulary, which does not grow with the collection."""
+    """The named colours in order of name.
+
+    They are a vocabulary, which does not grow with the collection. Spark checks their size in bytes against its
+    limit on results; their number has no limit.
+    """
     return sorted(NamedColor(*row) for row in color_names.select("color_name", *CHANNELS).collect())
 
 
