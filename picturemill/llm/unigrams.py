@@ -40,8 +40,9 @@ def count_words(docs: DataFrame, is_training: Column) -> DataFrame:
 def unigram_scores(
     docs: DataFrame, is_training: Column, *carried: Column | str, common: int = 1 << 22
 ) -> tuple[DataFrame, DataFrame]:
-    """Two tables with a ``row`` number for every row: the ``carried`` columns, which are computed in the same pass
-    and stored, and ``n_tokens, n_known, train_tokens, base_score``.
+    """Score every row, and store the ``carried`` columns, which are computed in the same pass.
+
+    Returns two tables that join on ``row``: those columns, and ``n_tokens, n_known, train_tokens, base_score``.
 
     A text's tokens are its words and one end; a null text has only the end. With ``N`` tokens in the rows for
     which ``is_training`` holds, ``V`` distinct ones and ``c`` of one kind, the score is the sum of
