@@ -154,14 +154,15 @@ def similar_by_palette(records: DataFrame, k: int = NEIGHBORS, max_leaf: int = 2
     """
     members = materialize(palette_vectors(records))
     vectors = materialize(members.select("group").distinct().withColumn("cell", F.lit(0).cast("bigint")))
-    levels, leaves = _split_cells(vectors, max_leaf)
+    levels, leaves = _split_cells(vectors, max_leaf, k + 1)
 
-    at_home = materialize(_search_cells(leaves.withColumn("radius", F.lit(math.inf)), leaves, k + 1, max_leaf))
-    radius = F.when(F.count("*") > k, F.sqrt(F.max("distance"))).otherwise(math.inf)
-    radii = at_home.groupBy("group").agg(radius.alias("radius"))
-    probes = vectors.join(radii, "group").join(leaves.withColumnRenamed("cell", "home"), "group")
+    at_home = materialize(_search_cells(leaves, leaves, k + 1, max_leaf))
+    found = at_home.groupBy("group").agg(F.when(F.count("*") > k, F.sqrt(F.max("distance"))).alias("found"))
+    radii = leaves.join(found, "group").selectExpr("group", "cell AS home", "least(radius, found) AS radius")
+    probes = vectors.join(radii, "group")
     for pivots in levels:
-        probes = materialize(_descend(probes, pivots).unionByName(probes.join(pivots, "cell", "left_anti")))
+        moved = _descend(probes, pivots, F.col("radius")).drop("pivots")
+        probes = materialize(moved.unionByName(probes.join(pivots, "cell", "left_anti")))
     elsewhere = _search_cells(probes.where("cell != home"), leaves, k + 1, max_leaf)
     neighbors = neighbors_of_members(members, at_home.union(elsewhere), F.asc("distance"), k)
     return neighbors.select("image_id", "neighbor_id", "distance", "rank")
@@ -176,39 +177,54 @@ def _distances(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (own**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * own @ others.T
 
 
-def _branches(vectors: pa.Array, pivots: pa.Array, radii: pa.Array) -> pa.Array:
-    """Each vector's nearest pivot, and all whose border with that one is closer to it than its radius."""
+def _to_pivots(vectors: pa.Array, pivots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's pivots and squared distances to them. The copies of the first that fill up a list are out of reach."""
     pivots = _matrix(pivots).reshape(-1, _MAX_PIVOTS, _DIMENSIONS).astype(np.float64)
     distances = ((pivots - _matrix(vectors)[:, None]) ** 2).sum(axis=2)
+    distances[:, 1:][(pivots[:, 1:] == pivots[:, :1]).all(axis=2)] = np.inf
+    return pivots, distances
+
+
+def _branches(vectors: pa.Array, pivots: pa.Array, radii: pa.Array) -> pa.Array:
+    """Each vector's nearest pivot, and all whose border with that one is closer to it than its radius."""
+    pivots, distances = _to_pivots(vectors, pivots)
     rows, nearest = np.arange(len(pivots)), distances.argmin(axis=1)
     gaps = np.linalg.norm(pivots - pivots[rows, nearest, None], axis=2)
     surplus = distances - distances[rows, nearest, None]
     borders = np.divide(surplus, 2 * gaps, out=np.full_like(gaps, np.inf), where=gaps > 0)
     is_reached = borders < radii.to_numpy()[:, None]
-    # The list is filled up with copies of its first pivot.
-    is_reached[:, 1:] &= (pivots[:, 1:] != pivots[:, :1]).any(axis=2)
     is_reached[rows, nearest] = True
     offsets = np.cumulative_sum(is_reached.sum(axis=1), dtype=np.int32, include_initial=True)
     return pa.ListArray.from_arrays(offsets, np.nonzero(is_reached)[1])
 
 
-def _descend(rows: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Move the rows whose ``cell`` has pivots into each of its children that lies within their ``radius``."""
-    branches = F.arrow_udf(_branches, "array<bigint>").asNondeterministic()("group", "pivots", "radius")
+def _descend(rows: DataFrame, pivots: DataFrame, radius: Column) -> DataFrame:
+    """Move the rows whose ``cell`` has ``pivots`` into each of its children that lies within the radius."""
+    branches = F.arrow_udf(_branches, "array<bigint>").asNondeterministic()("group", "pivots", radius)
     moved = spread(rows, "group").join(pivots, "cell").withColumn("branches", branches)
     moved = moved.withColumn("branch", F.explode("branches")).withColumn("cell", F.xxhash64("cell", "branch"))
-    return moved.select(rows.columns)
+    return moved.drop("branches", "branch")
+
+
+def _split_cells(cells: DataFrame, max_leaf: int, n_near: int) -> tuple[list[DataFrame], DataFrame]:
+    """The pivots of the oversized cells on each level, and every vector's final ``cell``.
+
+    On the way down, a vector learns a ``radius`` that holds ``n_near`` pivots, in case its cell has fewer vectors.
+    """
 
+    @F.arrow_udf("double")
+    def reach(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        beyond = np.sort(_to_pivots(vectors, pivots)[1])[:, n_near - 1 :]
+        return pa.array(np.sqrt(beyond.min(axis=1, initial=np.inf) + 1))
 
-def _split_cells(cells: DataFrame, max_leaf: int) -> tuple[list[DataFrame], DataFrame]:
-    """The pivots of the oversized cells on each level, and every vector's final cell."""
+    cells = cells.withColumn("radius", F.lit(math.inf))
     levels, leaves = [], cells.limit(0)
     joined = "unhex(array_join(sort_array(collect_list(hex(group))), ''))"
     while True:
         drawn = top_per_group(cells, ["cell"], [F.xxhash64("cell", "group"), "group"], _MAX_PIVOTS)
         pivots = materialize(
             drawn.join(count_by(cells, ["cell"]).where(f"n > {max_leaf}"), "cell")
-            .where(f"rank <= 5 * n / {max_leaf}")
+            .where(f"rank <= {max(n_near, 5)} * n / {max_leaf}")
             .groupBy("cell")
             .agg(F.expr(f"rpad({joined}, {_MAX_PIVOTS * _DIMENSIONS}, min(group)) AS pivots"))
         )
@@ -216,7 +232,8 @@ def _split_cells(cells: DataFrame, max_leaf: int) -> tuple[list[DataFrame], Data
             return levels, materialize(leaves.unionByName(cells))
         levels.append(pivots)
         leaves = leaves.unionByName(cells.join(pivots, "cell", "left_anti"))
-        cells = materialize(_descend(cells.withColumn("radius", F.lit(0.0)), pivots).drop("radius"))
+        moved = _descend(cells, pivots, F.lit(0.0))
+        cells = materialize(moved.withColumn("radius", F.least("radius", reach("group", "pivots"))).drop("pivots"))
 
 
 def _search_cells(probes: DataFrame, leaves: DataFrame, n: int, rows_at_once: int) -> DataFrame:

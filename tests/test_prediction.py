@@ -61,6 +61,25 @@ def test_predicted_tags_beat_the_commonest_ones(spark, sample_dir):
     assert sum(row.tag in carried[row.image_id] for row in result) >= 1.15 * baseline
 
 
+def test_skipping_hopeless_tags_changes_no_top_three(spark, sample_dir):
+    cues, carried = collections.defaultdict(set), collections.defaultdict(dict)
+    for image_id, _, _, *rgb in sql_rows(sample_dir, "all_dominant_colors"):
+        cues[image_id].add(str([channel // 43 for channel in rgb[:3]]))
+    for image_id, country, orientation, *_ in sql_rows(sample_dir, "scan_sidecars"):
+        cues.get(image_id, set()).update([f"country {country!r}", f"orientation {orientation!r}"])
+    for image_id, tag, _ in sql_rows(sample_dir, "image_tag_frequency"):
+        if image_id in cues and not held_out(image_id):
+            carried[image_id][tag] = 1
+    has_cue = pd.DataFrame({image_id: dict.fromkeys(own, 1) for image_id, own in cues.items()}).fillna(0).T
+    has_tag = pd.DataFrame(carried).fillna(0).T
+    trained, rates = has_cue.loc[has_tag.index], has_tag.mean()
+    scores = has_cue @ (trained.T @ (has_tag - rates)).div(trained.sum() + 5, axis=0).clip(lower=0) + rates
+
+    for row in tags.predict_tags(spark, sample_dir).collect():
+        own = scores.loc[row.image_id]
+        assert [own[row.tag], own.nlargest(3).iloc[row.rank - 1]] == pytest.approx([row.score] * 2)
+
+
 def test_held_out_tags_are_never_learnt(spark, tmp_path):
     def sidecar(name):
         document = {"metadata": {"dominant_colors": ["#102030"]}, "tags": ["hidden" if held_out(name) else "seen"]}

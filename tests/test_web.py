@@ -64,7 +64,7 @@ def test_one_host_is_asked_by_a_limited_number_of_tasks(spark):
     def connect(*_):
         return lambda url: Answer(200, None, b"%d" % TaskContext.get().partitionId())
 
-    urls = spark.range(200).selectExpr("format_string('http://%s.example/%d', if(id < 150, 'busy', hex(id)), id) AS url")
+    urls = spark.range(200).selectExpr("concat('http://', if(id < 150, 'busy', hex(id)), '.example/', id) AS url")
     fetched = LiveWeb(tasks=6, per_host=2, connect=connect)(urls).collect()
     assert len({bytes(row.payload) for row in fetched if "busy" in row.url}) == 2
     assert len({bytes(row.payload) for row in fetched}) == 6
