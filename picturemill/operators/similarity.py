@@ -1,8 +1,8 @@
 """Images that resemble each other, by their tags or by their palettes.
 
 Images with equal tags or palettes form a ``group``. Each group is searched once, however many images it has.
-Both searches are exact, up to ties. A cheap first pass finds good neighbours for every group, and the second looks
-only where a bound says that better ones can be.
+In both searches a cheap first pass finds good neighbours for every group, and a second looks only where a bound
+says that better ones can be.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from picturemill.operators.images import PALETTE_SIZE
 from picturemill.scratch import materialize
 
 NEIGHBORS = 5
+# The tag neighbours of this many images are compared with their true best ones.
+AUDITED_IMAGES = 256
 
 # A subset of tags is a tag and others at these distances after it, in hash order.
 _SUBSET_SHAPES = [(), *itertools.combinations(range(1, 9), 1), *itertools.combinations(range(1, 5), 2)]
@@ -43,12 +45,16 @@ def neighbors_of_members(members: DataFrame, pairs: DataFrame, closest_first: Co
     return top_per_group(candidates.drop("group"), ["image_id"], order, k)
 
 
-def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """For each tagged image, the ``k`` others with the highest Jaccard ``similarity`` of their tags.
+def similar_by_tags(records: DataFrame, k: int = NEIGHBORS, quality: float = 0.95) -> DataFrame:
+    """For each tagged image, ``k`` others with a high Jaccard ``similarity`` of their tags.
 
     Of all tag sets that contain some subset of an image's tags, the smallest are the most similar to it. So each
     set is filed under a linear number of its subsets and meets the smallest sets filed there. The ``k``-th best
-    similarity among those is then the threshold of a prefix-filtered join, which finds every set that beats it.
+    similarity among those is its threshold, and a prefix-filtered join finds every set that beats twice that.
+
+    So each neighbour is at least half as similar as the true one of its rank. If audited images do not show, with
+    three standard errors to spare, that the total is ``quality`` of the true one, the join is made with the
+    threshold itself. That is exact, but grows almost quadratically where many sets draw on few tags.
     """
     tag_sets = records.selectExpr("image_id", "sort_array(map_keys(tags)) AS tags")
     members = materialize(tag_sets.selectExpr("*", "unhex(md5(to_json(tags))) AS group")).where("size(tags) > 0")
@@ -67,19 +73,39 @@ def similar_by_tags(records: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     itself = groups.selectExpr("key", "key AS other_key", "1D AS similarity")
     found = materialize(_measure(promising, groups).unionByName(itself))
 
-    # A set's own images are among the neighbours found, so k + 1 images must reach its threshold.
-    sized = found.join(groups.selectExpr("key AS other_key", "n_images"), "other_key")
-    so_far = "sum(n_images) OVER (PARTITION BY key ORDER BY similarity DESC)"
-    reached = sized.selectExpr("key", f"if({so_far} > {k}, similarity, 0) AS threshold")
-    thresholds = reached.groupBy("key").agg(F.max("threshold").alias("threshold"))
-    better = _measure(_could_beat(groups, thresholds), groups, "threshold").where("similarity > threshold")
-
-    pairs = found.union(better.drop("threshold")).distinct().join(groups.select("key", "group"), "key")
+    def improved(pairs: DataFrame, thresholds: DataFrame) -> DataFrame:
+        better = _measure(_could_beat(placed, thresholds), groups, "threshold").where("similarity > threshold")
+        return pairs.union(better.drop("threshold")).distinct()
+
+    placed = materialize(_placed_tags(groups))
+    found = materialize(improved(found, _standings(found, groups, k).selectExpr("key", "2 * threshold AS threshold")))
+    standings = materialize(_standings(found, groups, k))
+    audited = members.orderBy(F.xxhash64("image_id")).limit(AUDITED_IMAGES).select("group")
+    audited = materialize(audited.join(groups.select("group", "key"), "group").join(standings, "key"))
+    ideals = _standings(improved(found.join(audited, "key", "left_semi"), audited), groups, k)
+    totals = audited.join(ideals.selectExpr("key", "total AS ideal"), "key")
+    surplus = F.col("total") - quality * F.col("ideal")
+    (margin,) = totals.agg(F.avg(surplus) - 3 * F.stddev_pop(surplus) / F.sqrt(F.count("*"))).first()
+    if margin is not None and (margin < 0 or quality >= 1):
+        found = improved(found, standings)
+
+    pairs = found.join(groups.select("key", "group"), "key")
     pairs = pairs.join(groups.selectExpr("key AS other_key", "group AS other"), "other_key")
     neighbors = neighbors_of_members(members, pairs.select("group", "other", "similarity"), F.desc("similarity"), k)
     return neighbors.select("image_id", "neighbor_id", "similarity", "rank")
 
 
+def _standings(pairs: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """For each set, the ``total`` similarity of its best ``k`` images, and as ``threshold`` that of the last."""
+    # A set is paired with itself, so the image whose neighbours these are comes first among them.
+    so_far = "sum(n_images) OVER (PARTITION BY key ORDER BY similarity DESC, other_key) AS so_far"
+    ranked = pairs.join(groups.selectExpr("key AS other_key", "n_images"), "other_key").selectExpr("*", so_far)
+    return ranked.groupBy("key").agg(
+        F.expr(f"sum(similarity * greatest(least(so_far, {k + 1}) - so_far + n_images, 0)) - 1 AS total"),
+        F.expr(f"max(if(so_far > {k}, similarity, 0)) AS threshold"),
+    )
+
+
 def _measure(pairs: DataFrame, groups: DataFrame, *carried: str) -> DataFrame:
     """The ``similarity`` of pairs of ``key, other_key`` whose sets have ``n`` and ``m`` tags.
 
@@ -97,19 +123,22 @@ def _measure(pairs: DataFrame, groups: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _could_beat(groups: DataFrame, thresholds: DataFrame) -> DataFrame:
+def _placed_tags(groups: DataFrame) -> DataFrame:
+    """Each set's tags that others have too, with how many are ``left`` from each on in order from rare to common."""
+    tags = groups.selectExpr("key", "size(tags) AS n", "explode(tags) AS tag")
+    shared = attach(tags, count_by(tags, ["tag"], "n_sets").where("n_sets > 1"), ["tag"])
+    left = "row_number() OVER (PARTITION BY key ORDER BY n_sets DESC, tag) AS left"
+    return shared.selectExpr("key", "n", "xxhash64(tag) AS tag", left)
+
+
+def _could_beat(placed: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The pairs whose similarity may exceed the first set's ``threshold`` (Xiao et al. 2008).
 
-    With tags ordered from rare to common, two sets can share only as many as are ``left`` in each from their first
-    common one on. That bound is tested once for all sets with the same tag, size and place, before any pair is
-    formed. Common tags come last and so rule themselves out.
+    Two sets can share only as many tags as are left in each from their first common one on. That bound is tested
+    once for all sets with the same tag, size and place, before any pair is formed.
     """
-    tags = groups.selectExpr("key", "size(tags) AS n", "explode(tags) AS tag")
-    left = "row_number() OVER (PARTITION BY key ORDER BY n_sets DESC, tag) AS left"
-    placed = attach(tags, count_by(tags, ["tag"], "n_sets").where("n_sets > 1"), ["tag"])
-    placed = materialize(placed.selectExpr("key", "n", "xxhash64(tag) AS tag", left))
     others = placed.toDF("other_key", "m", "tag", "other_left")
-    probes = placed.join(thresholds, "key").where("left / n > threshold")
+    probes = placed.join(thresholds.select("key", "threshold"), "key").where("left / n > threshold")
     kinds = probes.join(others.drop("other_key").distinct(), "tag")
     kinds = kinds.where("least(left, other_left) / (n + m - least(left, other_left)) > threshold")
     pairs = spread(kinds, "key").join(others, ["tag", "m", "other_left"])
