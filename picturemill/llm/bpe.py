@@ -45,7 +45,6 @@ def read_vocabulary(name: str, folder: str | None = None) -> list[bytes]:
     return [by_rank[rank] for rank in range(len(by_rank))]
 
 
-@functools.cache
 def _newer_characters() -> str:
     """As ranges, the letters and numbers that ``regex`` knows and the Unicode tables of tiktoken do not."""
     everything = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
