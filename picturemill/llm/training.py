@@ -52,7 +52,7 @@ def train_on_shards(
 
     dealt = examples.repartitionById(shards, F.pmod("order", F.lit(shards)).cast("int")).sortWithinPartitions("order")
     changes = dealt.mapInArrow(train_shard, "parameter bigint, change bigint")
-    total = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
+    total = settle(changes.groupBy("parameter").agg(F.sum("change").alias("change"))).toArrow()
     shared.destroy()
     mixed = state.copy()
     mixed.ravel()[total["parameter"].to_numpy()] += total["change"].to_numpy() * (_UNIT / shards)
