@@ -48,8 +48,9 @@ def read_images(spark: SparkSession, location: str, only: DataFrame | None = Non
     Those of the ``ORIGIN_COLUMNS`` that apply follow.
     """
     if is_archive(location):
+        files = read_table(spark, location, "image_files")
         origin = ("_metadata.file_path AS archive_part", "_metadata.file_size AS archive_part_bytes")
-        return _named_in(read_table(spark, location, "image_files").selectExpr("*", *origin), only)
+        return _named_in(files.selectExpr("*", *origin) if len(files.inputFiles()) > 1 else files, only)
     return read_folder(spark, location, only)
 
 

@@ -82,11 +82,12 @@ def summarize_pixels(
 
 def _waves(files: DataFrame, wave_bytes: int) -> list[DataFrame]:
     """Divide an archive by its Parquet files. Spark opens only those of the wave."""
-    if "archive_part" not in files.columns or len(files.inputFiles()) < 2:
+    if "archive_part" not in files.columns:
         return [files]
-    parts = sorted(files.select("archive_part", "archive_part_bytes").dropna().distinct().collect())
-    waves = [files.where(F.col("archive_part").isin(paths)) for paths in _filled(parts, wave_bytes)]
-    return [*waves, files.where("archive_part IS NULL")] if "folder" in files.columns else waves
+    sizes = dict(files.select("archive_part", "archive_part_bytes").distinct().collect())
+    others = [files.where("archive_part IS NULL")] if None in sizes else []
+    parts = sorted(item for item in sizes.items() if item[0])
+    return [files.where(F.col("archive_part").isin(paths)) for paths in _filled(parts, wave_bytes)] + others
 
 
 def _filled(sized: Iterable[tuple[object, int]], capacity: int) -> Iterator[list]:
