@@ -63,13 +63,13 @@ def repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFra
     """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / bucket_bytes), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(text_bytes / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, size=WIDE_BATCH_BYTES):
             firsts, later = _split_repeats(_windows(batch, window))
             packed = {"firsts": _pack(firsts, buckets), "later": _pack(later, buckets)}
-            rows = pa.record_batch({"bucket": np.arange(buckets), **packed})
+            rows = pa.record_batch({"bucket": np.arange(buckets, dtype=np.int32), **packed})
             yield rows.filter(rows["firsts"].is_valid())
 
     def compare(bucket: pa.Table) -> pa.Table:
@@ -78,7 +78,7 @@ def repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFra
         later = later.take(np.argsort(later["doc_id"]))
         return pa.table({"doc_id": later["doc_id"].copy(), "hash": later["hash"].astype(np.int64)})
 
-    dealt = docs.mapInArrow(deal, "bucket bigint, firsts binary, later binary")
+    dealt = docs.mapInArrow(deal, "bucket int, firsts binary, later binary").repartitionById(buckets, "bucket")
     return dealt.groupBy("bucket").applyInArrow(compare, "doc_id bigint, hash bigint")
 
 
