@@ -51,7 +51,8 @@ def name_texts(docs: DataFrame, block_chars: int, crowd: int) -> DataFrame:
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}+"), 0)
     cut = F.when(F.octet_length("text") > block_chars, cut).otherwise(F.array("text"))
     blocks = texts.select("doc_id", _digest(F.col("text")), cut.alias("blocks")).withColumn("length", F.size("blocks"))
-    blocks = blocks.selectExpr("doc_id", "digest", "length", "1L AS copies", "posexplode(blocks) AS (place, block)")
+    # There is always a block. A plain explode would make Spark normalise each text twice more to test for that.
+    blocks = blocks.selectExpr("*", "1L AS copies", "posexplode_outer(blocks) AS (place, block)").drop("blocks")
 
     levels = [_name_blocks(blocks, crowd)]
     longest = levels[0].agg(F.max("length")).first()[0] or 1
