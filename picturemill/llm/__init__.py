@@ -2,4 +2,7 @@
 
 Operators take *documents*: a DataFrame with a bigint ``doc_id`` and a ``text``, and for some also ``lang`` and
 ``source``. A *word* is a run of characters other than ASCII white space. See README.md in this folder.
+
+All operators read texts of any length whole, and give no rows for an empty table. Each says what becomes of nulls,
+empty texts, ties and repeated rows. Columns that an operator does not read never disturb it, whatever their names.
 """

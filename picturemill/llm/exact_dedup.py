@@ -26,7 +26,8 @@ def find_exact_duplicates(docs: DataFrame, block_chars: int = 4096, crowd: int =
     Texts are equal if they are identical once each run of white space is one space; null counts as empty, and
     ``digest`` is the SHA-256 of that form. Exactly one row of each group is ``kept``: that with the smallest
     ``doc_id``, which is ``keep_id``. A null id comes last. Repeated rows each count and each get a row. Other
-    columns are ignored. The text is shuffled once; each doubling of the longest text adds one level of integers.
+    columns are ignored, and an empty table gives no rows. Texts of any length are compared whole: the text is
+    shuffled once, and each doubling of the longest one adds a level of integers.
     """
     identities = name_texts(docs, block_chars, crowd)
     groups = identities.groupBy("level", "name").agg(

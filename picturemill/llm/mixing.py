@@ -129,6 +129,7 @@ def mix_sources(
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken. Every row counts as a
     document, even if it is repeated or its ``doc_id`` is null. Other columns only appear in ``Mix.documents``.
+    A long text spans as many blocks as it needs, and an empty table gives an empty mix.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
     rows = settle(docs.select(_key().alias("key"), "source", size.alias("size")))

@@ -138,7 +138,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shi
     are linked if their Jaccard similarity reaches the threshold, and ``component_id`` is the smallest ``doc_id``
     that a row reaches. A row is ``kept`` if that is its own id, as are its repeats. A null text, or one without
     words, has an empty set and is linked with nothing. Null ids name a component only if it has no other. Other
-    columns are ignored. A task holds the sets of about twice ``block_shingles`` shingles at most.
+    columns are ignored, and an empty table gives no rows. Texts of any length are compared whole; apart from
+    single longer ones, a task holds the sets of about twice ``block_shingles`` shingles at a time.
     """
     rows = _with_survivors(docs, method, block_shingles)
     rows = rows.select("key.doc_id", "n_shingles", F.col("survivor.doc_id").alias("component_id"))

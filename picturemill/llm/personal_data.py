@@ -86,7 +86,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, label_model: Lab
     base span nor an earlier addition.
 
     Null and empty texts have no spans. Each row gets its own result, also if its id is null or repeated. Other
-    columns are ignored. The texts are read once and only candidates are shuffled.
+    columns are ignored, and an empty table gives no rows. Texts of any length are read whole, once, and only
+    candidates are shuffled.
     """
     rows = settle(propose(docs).withColumn("row", F.monotonically_increasing_id()))
     candidates = settle(label_candidates(rows))

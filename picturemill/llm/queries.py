@@ -1,4 +1,7 @@
-"""Each operator with its production settings, applied to the whole ``documents`` table of a data folder."""
+"""Each operator with its production settings, applied to the whole ``documents`` table of a data folder.
+
+Every query returns one row for each row of the table. A row whose ``doc_id`` is null is never held out.
+"""
 
 from __future__ import annotations
 

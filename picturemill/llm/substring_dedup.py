@@ -42,8 +42,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
     ``text`` is what is left, each word with the white space that followed it.
 
     Null texts are empty. Repeats within a document stay, and rows that share an id count as one document. A row
-    without an id neither loses nor takes anything. Other columns are ignored. One task compares the windows of
-    about ``bucket_bytes`` of text, however often any of them occurs.
+    without an id neither loses nor takes anything. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are read whole. One task compares the windows of about ``bucket_bytes`` of text, however
+    often any of them occurs.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     repeats = repeated_windows(docs.where("doc_id IS NOT NULL"), window, bucket_bytes)

@@ -160,7 +160,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, the probability of label 1, and the significant ``passages`` of each whole text.
 
-        Rows are independent and not shuffled. A null or empty text has no passage and the score of a harmless one.
+        Rows are independent and not shuffled, so repeated ones score alike and an empty table stays empty. A null
+        or empty text has no passage and the score of a harmless one.
         """
         found = F.col("passages")
         margin = self.intercept + self.slope * self.extremes.evidence(found)

@@ -46,7 +46,7 @@ def unigram_scores(
 
     A text's tokens are its words and one end; a null text has only the end. With ``N`` tokens in the rows for
     which ``is_training`` holds, ``V`` distinct ones and ``c`` of one kind, the score is the sum of
-    ``log10((c + 1) / (N + V + 1))``. Repeated rows each count and each get a row.
+    ``log10((c + 1) / (N + V + 1))``. Repeated rows each count and each get a row; an empty table gives none.
 
     Words that make up over ``1 / common`` of the corpus, of which there are fewer than ``common``, are looked up
     in the tasks. All others are joined, so the vocabulary may have any size and the join has no hot key.
