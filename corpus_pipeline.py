@@ -1,6 +1,9 @@
 """From raw documents to a tokenized training mix: filter by quality, drop copies, mix the sources, encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All stages read texts
+of any length whole, drop columns that are not those of documents, and give no rows for an empty table. A null id,
+language or source is no reason to drop a row. Of repeated rows the two deduplicating stages keep one; the other
+stages treat each as a document.
 """
 
 from __future__ import annotations
