@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from picturemill.llm.corpus import SPACE, WORD, document_key, keep_rows, let, settle, text_or_empty
-from picturemill.operators.grouping import attach
+from picturemill.operators.grouping import attach, count_by
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -18,7 +18,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # No corpus makes these acceptable: fewer than ten words, or over a fifth of them in repeated windows.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-_SKETCH_ACCURACY = 10_000
+# The ratio between the ends of a sketch's bucket. A quantile is off by half a percent of its value at most.
+_BUCKET_GROWTH = 1.01
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,12 @@ def apply_quality_rules(
     or else all. Nothing is dropped just for being in a tail, so a clean group keeps all its rows.
 
     A null language or source is a group like any other. Null and empty texts have counts of 0 and fail the base
-    rules. Repeated rows each count and each get a row. Other columns are ignored. Only the counts are shuffled.
+    rules. Repeated rows each count and each get a row. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are counted whole, and only the counts are shuffled.
     """
     counts = measure(docs.select("doc_id", document_key("lang", "source").alias("key"), "lang", "source", "text"))
     counts = settle(counts.withColumn("base_failed", F.expr(BASE_FAILURE)))
-    norms = peer_quartiles(counts.where("NOT base_failed"), rules, min_peers)
+    norms = peer_quartiles(sketch_ratios(counts.where("NOT base_failed"), rules), min_peers)
     broken = F.array_compact(F.array(*(F.when(_is_broken(rule, tolerance), rule.name) for rule in rules)))
     judged = attach(counts, norms, ["lang", "source"], "left").withColumn("broken_rules", broken).drop("quartiles")
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
@@ -103,16 +105,30 @@ def measure(rows: DataFrame) -> DataFrame:
     return split.select(*others, *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def peer_quartiles(counts: DataFrame, rules: Sequence[Rule], min_peers: int) -> DataFrame:
-    """For each ``lang`` and ``source``, the ``quartiles`` of every ratio in the narrowest group that is large enough.
+def sketch_ratios(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """A quantile sketch (DDSketch, Masson et al., 2019) for each ``lang``, ``source`` and ``rule``.
 
-    Each task summarises its rows in Greenwald-Khanna sketches, and only those are shuffled and merged.
+    A sketch is the number ``n`` of ratios in each ``bucket`` of a logarithmic scale, null for a ratio of 0. Sketches
+    merge by adding, without further error and in any order: those of tasks, of sources, or of separate corpora.
     """
-    sketches = (F.percentile_approx(rule.ratio, [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(rule.name) for rule in rules)
-    levels = counts.rollup("lang", "source").agg(
-        F.grouping_id().alias("level"), F.count("*").alias("n"), F.struct(*sketches).alias("quartiles")
-    )
-    levels = settle(levels)
+    ratios = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.ratio)))
+    values = counts.select("lang", "source", F.explode(ratios).alias("rule", "ratio")).where("ratio IS NOT NULL")
+    return count_by(values, ["lang", "source", "rule", F.ceil(F.log(_BUCKET_GROWTH, "ratio")).alias("bucket")])
+
+
+def peer_quartiles(sketches: DataFrame, min_peers: int) -> DataFrame:
+    """For each ``lang`` and ``source``, the ``quartiles`` by rule of the narrowest group that is large enough."""
+    keys, group = ["rule", "bucket", "lang", "source"], ["level", "lang", "source"]
+    merged = sketches.groupingSets([keys, keys[:3], keys[:2]], *keys)
+    merged = merged.agg(F.grouping_id().alias("level"), F.sum("n").alias("n"))
+    sketch = Window.partitionBy(*group, "rule")
+    ranked = merged.withColumn("share", F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch))
+    middle = F.zeroifnull(F.pow(_BUCKET_GROWTH, "bucket") * 2 / (1 + _BUCKET_GROWTH))
+    quartiles = F.array(*(F.min(F.when(F.col("share") >= share, middle)) for share in (0.25, 0.5, 0.75)))
+    by_rule = ranked.groupBy(*group, "rule").agg(F.sum("n").alias("n"), F.struct("rule", quartiles).alias("entry"))
+    entries = F.map_from_entries(F.collect_list("entry"))
+    levels = settle(by_rule.groupBy(*group).agg(F.max("n").alias("n"), entries.alias("quartiles")))
+
     trusted = F.when(F.col("n") >= min_peers, F.col("quartiles"))
     groups = levels.where("level = 0").select("lang", "source", trusted.alias("own"))
     languages = levels.where("level = 1").select("lang", trusted.alias("of_language"))
