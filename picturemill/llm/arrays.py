@@ -104,6 +104,12 @@ def hash_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return scramble(hashes)
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """``hash_bytes`` of each string or binary."""
+    data, offsets = binary_parts(values)
+    return hash_bytes(data, offsets[:-1], offsets[1:])
+
+
 def _lengths(column: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return measure(column).fill_null(0).to_numpy()

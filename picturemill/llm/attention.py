@@ -18,13 +18,13 @@ import numpy as np
 from picturemill.llm.arrays import offsets_of, ranges, run_sums
 
 _PADDING = -1
-_SCORING_STEP = 1 << 15
-_TILE = 16
+_SCORING_STEP = 1 << 16
+_TILE = 32
 # Logits are clipped to this, so that their exponentials stay within single precision.
 _LOGIT_LIMIT = 30
 
 # The rows of a parameter that a step touches, and the gradient there.
-Gradient = tuple[np.ndarray | slice, np.ndarray]
+Gradient = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -85,10 +85,11 @@ class Network:
         counts = np.diff(offsets)
         extents = offsets_of((counts // self.stride + 2) * self.stride)
         firsts = extents[:-1] + self.stride
-        places = ranges(firsts, counts)
         inputs, targets = np.full(extents[-1], self.end), np.full(extents[-1], _PADDING, np.int16)
-        inputs[1:][places] = ids
-        targets[places] = self.classes[ids]
+        classes = self.classes.take(ids)
+        for first, start, count in zip(firsts.tolist(), offsets.tolist(), counts.tolist()):
+            inputs[first + 1 : first + 1 + count] = ids[start : start + count]
+            targets[first : first + count] = classes[start : start + count]
         targets[firsts + counts] = self.classes[self.end]
         size = math.ceil(len(inputs) / max(1, round(len(inputs) / size)) / self.stride) * self.stride
         for start in range(self.stride, len(inputs), size):
@@ -105,7 +106,7 @@ class Network:
         for inputs, targets in self.steps(ids, offsets, _SCORING_STEP):
             by_position = self._forward(weights, inputs, targets)[1].log_probabilities()
             of_classes.append(by_position[targets != _PADDING])
-        return np.concatenate(of_classes) + self.log_shares[np.insert(ids, offsets[1:], self.end)]
+        return np.concatenate(of_classes) + self.log_shares.take(np.insert(ids, offsets[1:], self.end))
 
     def log10_likelihoods(self, weights: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return run_sums(self.log_probabilities(weights, ids, offsets), offsets + np.arange(len(offsets))) / math.log(10)
@@ -115,14 +116,15 @@ class Network:
         attention, softmax = self._forward(weights, inputs, targets)
         by_output, by_nodes = softmax.backward()
         by_input, by_maps, by_distance = attention.backward(by_output)
-        return [_sum_by_row(inputs, by_input), (slice(None), by_maps), (slice(None), by_distance), by_nodes]
+        whole = [(np.arange(len(gradient)), gradient) for gradient in (by_maps, by_distance)]
+        return [_sum_by_row(inputs, by_input), *whole, by_nodes]
 
     def learn(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
         """One AdaGrad step in place. ``state`` has two rows: the weights, and their sums of squared gradients."""
         gradients = self.gradients(state[0], inputs, targets)
         for parameter, squares, (rows, gradient) in zip(*map(self.split, state), gradients):
-            squares[rows] = grown = squares[rows] + gradient * gradient
-            parameter[rows] += rate * gradient / np.sqrt(grown + 1)
+            squares[rows] = grown = squares.take(rows, axis=0) + gradient * gradient
+            parameter[rows] = parameter.take(rows, axis=0) + rate * gradient / np.sqrt(grown + 1)
 
 
 class _Attention:
@@ -177,12 +179,14 @@ class _TreeSoftmax:
     """
 
     def __init__(self, hidden: np.ndarray, targets: np.ndarray, nodes: np.ndarray):
-        n_padding, *counts = np.bincount(targets - _PADDING, minlength=2)
-        tiles = -(-np.array(counts) // _TILE)
+        order = np.argsort(targets, kind="stable")
+        offsets = np.searchsorted(targets, np.arange(len(nodes) + 1, dtype=targets.dtype), sorter=order)
+        order, counts = order[offsets[0] :], np.diff(offsets)
+        tiles = -(-counts // _TILE)
         # A spare tile at the end gives the padding a slot without a gradient.
         tiles[-1] += 1
-        order = np.argsort(targets, kind="stable")[n_padding:]
-        slots = ranges(offsets_of(tiles)[:-1] * _TILE, counts)
+        self.tile_offsets = offsets_of(tiles)
+        slots = ranges(self.tile_offsets[:-1] * _TILE, counts)
         self.slot_of, position_in = np.full(len(targets), _PADDING), np.full(tiles.sum() * _TILE, _PADDING)
         self.slot_of[order], position_in[slots] = slots, order
         self.is_filled = position_in.reshape(-1, 1, _TILE) != _PADDING
@@ -190,34 +194,54 @@ class _TreeSoftmax:
 
         # The tree is stored like a heap, so the ancestors of a leaf are the prefixes of its number.
         children = (np.arange(len(tiles)) + len(nodes))[:, None] >> np.arange(len(nodes).bit_length() - 1)
-        signs = (1 - 2 * (children & 1)).astype(hidden.dtype)[:, :, None]
-        astray = nodes.take(children >> 1, axis=0) * signs
-        self.paths, self.signs, self.astray = (part.repeat(tiles, axis=0) for part in (children >> 1, signs, astray))
+        self.paths, self.signs = children >> 1, (1 - 2 * (children & 1)).astype(hidden.dtype)[:, :, None]
+        self.astray = (nodes.take(self.paths, axis=0) * self.signs).repeat(tiles, axis=0)
         logits = self.astray[:, :, :-1] @ self.tiled.mT
         logits += self.astray[:, :, -1:]
         self.inverse_chances = _clipped_exp(logits)
         self.inverse_chances += 1
 
     def log_probabilities(self) -> np.ndarray:
-        return -np.log(self.inverse_chances.prod(axis=1, dtype=np.float64).ravel()[self.slot_of])
+        with np.errstate(over="ignore"):
+            inverses = self.inverse_chances.prod(axis=1)
+        if np.isinf(inverses).any():
+            inverses = self.inverse_chances.prod(axis=1, dtype=np.float64)
+        return -np.log(inverses.take(self.slot_of))
 
     def backward(self) -> tuple[np.ndarray, Gradient]:
         """Gradients by the hidden vectors and by the nodes."""
-        by_logits = 1 / self.inverse_chances - 1
+        by_logits = np.divide(1, self.inverse_chances, out=self.inverse_chances)
+        by_logits -= 1
         by_logits *= self.is_filled.astype(by_logits.dtype)
         by_slot = (by_logits.mT @ self.astray[:, :, :-1]).reshape(-1, self.tiled.shape[2])
-        by_nodes = np.dstack([by_logits @ self.tiled, np.einsum("tlp->tl", by_logits)]) * self.signs
-        return by_slot.take(self.slot_of, axis=0), _sum_by_row(self.paths, by_nodes)
+        by_tile = by_logits @ self.tiled, np.einsum("tlp->tl", by_logits)
+        by_class = np.dstack([_sum_runs(part, self.tile_offsets) for part in by_tile]) * self.signs
+        return by_slot.take(self.slot_of, axis=0), _sum_by_row(self.paths, by_class)
 
 
 def _clipped_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
+def _sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums over runs along the first axis, by adding in place ever more distant rows of a run to each other."""
+    lengths = np.diff(offsets)
+    places, distance = ranges(0, lengths), 1
+    lowest_bits = places & -places
+    while len(rows := np.flatnonzero(lowest_bits == distance)):
+        values[rows - distance] += values[rows]
+        distance *= 2
+    sums = values.take(offsets[:-1], axis=0)
+    sums[lengths == 0] = 0
+    return sums
+
+
 def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> Gradient:
     numbers = np.bincount(rows.ravel())
     used = np.flatnonzero(numbers)
     numbers[used] = np.arange(len(used))
-    compact = numbers[rows.ravel()]
-    sums = [np.bincount(compact, feature) for feature in vectors.reshape(rows.size, -1).T]
-    return used, np.stack(sums, axis=1, dtype=vectors.dtype)
+    compact = numbers.take(rows.ravel())
+    sums = np.zeros((vectors.shape[-1], len(used)), vectors.dtype)
+    for total, feature in zip(sums, vectors.reshape(rows.size, -1).T):
+        np.add.at(total, compact, feature)
+    return used, sums.T.copy()

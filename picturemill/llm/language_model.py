@@ -22,11 +22,11 @@ from picturemill.llm.arrays import (
     list_array,
 )
 from picturemill.llm.attention import Architecture, Network
-from picturemill.llm.tokens import Tokens
+from picturemill.llm.tokens import NumberedWords, Tokens
 from picturemill.llm.training import train_on_shards
 
-# A word with the space before it. Longer words are merged piece by piece, which keeps the time linear.
-_WORD_PIECE = r" ?[^ ]{1,64}"
+# A word with the space before it.
+_WORD_PIECE = " [^ ]*"
 _ID = np.dtype("<u2")
 _STEPS_PER_SHARD, _SMALLEST_STEP = 256, 1024
 
@@ -50,18 +50,19 @@ class Subwords:
         return batch_udf(self.spell, "binary", 2 * WIDE_BATCH_BYTES)(text)
 
     def spell(self, texts: pa.Array) -> pa.BinaryArray:
+        return self.spell_words(Tokens(texts, lower=True).numbered())
+
+    def spell_words(self, words: NumberedWords) -> pa.BinaryArray:
+        """Each distinct word is spelled once, all of them in one call."""
         if self._encoding is None:
             ranks = {token: rank for rank, token in enumerate(self.vocabulary)}
             self._encoding = tiktoken.Encoding("words", pat_str=_WORD_PIECE, mergeable_ranks=ranks, special_tokens={})
-        tokens = Tokens(texts, lower=True)
-        words = tokens.strings().dictionary_encode()
-        # Each distinct word of the batch is spelled once, all of them in one call.
-        distinct = pc.binary_join(list_array([0, len(words.dictionary)], words.dictionary), " ")[0].as_py()
+        distinct = pc.binary_join(list_array([0, len(words.distinct)], words.distinct), " ")[0].as_py()
         ranks = self._encoding.encode_to_numpy(" " + distinct, disallowed_special=())
         word_offsets = np.append(np.flatnonzero(self.opens_word[ranks]), len(ranks))
         spellings = binary_array(word_offsets * _ID.itemsize, self.id_of_rank[ranks])
-        data, offsets = binary_parts(spellings.take(words.indices))
-        return binary_array(offsets[tokens.offsets], data)
+        data, offsets = binary_parts(spellings.take(words.numbers))
+        return binary_array(offsets[words.offsets], data)
 
 
 def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from picturemill.llm.arrays import GOLDEN_RATIO, binary_parts, hash_bytes, scramble
+from picturemill.llm.arrays import GOLDEN_RATIO, hash_values, scramble
 
 
 class PerfectHash:
@@ -21,7 +21,7 @@ class PerfectHash:
     def __init__(self, keys: pa.BinaryArray):
         self.keys = keys
         self.size = len(keys)
-        hashes = _hash(keys)
+        hashes = hash_values(keys)
         if not self.size or len(np.unique(hashes)) < self.size:
             raise ValueError("a perfect hash needs at least one key, and distinct ones")
         buckets = (hashes % self.size).astype(np.int64)
@@ -51,7 +51,7 @@ class PerfectHash:
         return (scramble(hashes + seeds.astype(np.uint64) * GOLDEN_RATIO) % self.size).astype(np.int64)
 
     def slots(self, values: pa.BinaryArray) -> np.ndarray:
-        hashes = _hash(values)
+        hashes = hash_values(values)
         seeds = self.seeds[hashes % self.size]
         return np.where(seeds < 0, -1 - seeds, self._displace(hashes, seeds))
 
@@ -59,8 +59,3 @@ class PerfectHash:
         """The position of each value among the keys, or -1."""
         candidates = self.key_in_slot[self.slots(values)]
         return np.where(pc.equal(self.keys.take(candidates), values).to_numpy(zero_copy_only=False), candidates, -1)
-
-
-def _hash(values: pa.BinaryArray) -> np.ndarray:
-    data, offsets = binary_parts(values)
-    return hash_bytes(data, offsets[:-1], offsets[1:])

@@ -69,7 +69,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under an attention model and under word counts, both of the training folds."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)
     subwords = Subwords(read_vocabulary(MULTILINGUAL_VOCABULARY))
-    texts, baseline = unigram_scores(docs, ~held_out, "doc_id", subwords.ids().alias("ids"))
+    texts, baseline = unigram_scores(docs, ~held_out, "doc_id", spell=subwords.spell_words)
     model = train_language_model(texts.where(~held_out), subwords)
     scored = texts.select("row", "doc_id", model.score().alias("score")).join(baseline, "row")
     return scored.select("doc_id", held_out.alias("held_out"), *baseline.drop("row").columns, "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,14 @@ BARE_WORDS = bytes(kind == 1 for kind in WORDS_AND_MARKS)
 BASES = (0xD1342543DE82EF95, 0xF1357AEA2E62A9C5)
 
 
+class NumberedWords(NamedTuple):
+    """The ``distinct`` words of some texts, and the texts as ``numbers`` of those with their ``offsets``."""
+
+    distinct: pa.StringArray
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+
 class Tokens:
     """The tokens of some texts, as byte spans from ``starts`` to ``ends`` of the concatenated ``data``.
 
@@ -41,6 +50,10 @@ class Tokens:
         content = np.frombuffer(self.data, np.uint8)[self._in_token]
         return binary_array(offsets_of(self.ends - self.starts), content).view(pa.string())
 
+    def numbered(self) -> NumberedWords:
+        encoded = self.strings().dictionary_encode()
+        return NumberedWords(encoded.dictionary, encoded.indices.to_numpy(), self.offsets)
+
     def hashes(self) -> np.ndarray:
         return hash_bytes(self.data, self.starts, self.ends)
 

@@ -11,11 +11,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.llm.arrays import WIDE_BATCH_BYTES, batch_udf, bounded_batches, list_array, run_sums, struct_array
+from picturemill.llm.arrays import (
+    WIDE_BATCH_BYTES,
+    batch_udf,
+    bounded_batches,
+    hash_values,
+    list_array,
+    run_sums,
+    struct_array,
+)
 from picturemill.llm.corpus import settle
-from picturemill.llm.tokens import Tokens
+from picturemill.llm.tokens import NumberedWords, Tokens
 
-_LOOKUP = "struct<n_words:bigint,n_known:bigint,mass:double,rare:array<bigint>>"
+_LOOKUP = "struct<n_words:bigint,n_known:bigint,mass:double,rare:array<bigint>,ids:binary>"
+
+Speller = Callable[[NumberedWords], pa.BinaryArray]
 
 
 def count_words(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -38,9 +48,9 @@ def count_words(docs: DataFrame, is_training: Column) -> DataFrame:
 
 
 def unigram_scores(
-    docs: DataFrame, is_training: Column, *carried: Column | str, common: int = 1 << 22
+    docs: DataFrame, is_training: Column, *carried: Column | str, spell: Speller | None = None, common: int = 1 << 22
 ) -> tuple[DataFrame, DataFrame]:
-    """Score every row, and store the ``carried`` columns, which are computed in the same pass.
+    """Score every row, and store its ``carried`` columns and the ``ids`` that ``spell`` makes of the same words.
 
     Returns two tables that join on ``row``: those columns, and ``n_tokens, n_known, train_tokens, base_score``.
 
@@ -55,7 +65,7 @@ def unigram_scores(
     sums = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("total")).first()
     train_words, distinct_words, all_words = (value or 0 for value in sums)
     ends = docs.where(is_training).count()
-    look_up = _lookup_in(counts.where(F.col("total") > all_words / common).select("word", "count").toArrow())
+    look_up = _lookup_in(counts.where(F.col("total") > all_words / common).select("word", "count").toArrow(), spell)
 
     rows = docs.select(F.struct(*carried).alias("carried"), look_up("text").alias("found"))
     rows = settle(rows.select("carried", "found.*", F.monotonically_increasing_id().alias("row")))
@@ -70,24 +80,25 @@ def unigram_scores(
         F.lit(train_words + ends).cast("bigint").alias("train_tokens"),
         (F.col("mass") + F.zeroifnull("rare_mass") + math.log10(ends + 1) - n_tokens * normalizer).alias("base_score"),
     )
-    return rows.select("row", "carried.*"), scores
+    return rows.select("row", "carried.*", "ids"), scores
 
 
-def _lookup_in(common: pa.Table) -> Callable[..., Column]:
+def _lookup_in(common: pa.Table, spell: Speller | None) -> Callable[..., Column]:
     """A column function that sums over a text's words in ``common`` and lists the others."""
     index = pd.Index(common["word"].to_numpy())
     masses = np.log10(np.append(common["count"].to_numpy(), 0) + 1)
 
     def look_up(texts: pa.Array) -> pa.StructArray:
-        tokens = Tokens(texts, lower=True)
-        words = tokens.hashes().view(np.int64)
-        entries = index.get_indexer(words)
-        rare, mass = np.flatnonzero(entries < 0), masses[entries]
+        words = Tokens(texts, lower=True).numbered()
+        hashes = hash_values(words.distinct).view(np.int64)
+        entries = index.get_indexer(hashes)
+        rare, mass = np.flatnonzero((entries < 0).take(words.numbers)), masses[entries].take(words.numbers)
         return struct_array(
-            n_words=tokens.counts,
-            n_known=run_sums(mass > 0, tokens.offsets),
-            mass=run_sums(mass, tokens.offsets),
-            rare=list_array(np.searchsorted(rare, tokens.offsets), words[rare]),
+            n_words=np.diff(words.offsets),
+            n_known=run_sums(mass > 0, words.offsets),
+            mass=run_sums(mass, words.offsets),
+            rare=list_array(np.searchsorted(rare, words.offsets), hashes[words.numbers[rare]]),
+            ids=spell(words) if spell else pa.nulls(len(texts), pa.binary()),
         )
 
-    return batch_udf(look_up, _LOOKUP)
+    return batch_udf(look_up, _LOOKUP, 2 * WIDE_BATCH_BYTES)

@@ -44,7 +44,8 @@ def test_joined_words_score_like_those_looked_up_in_tasks(spark):
     documents, held_out = odd_corpus()[0], in_fold(2, 7)
     docs = spark.createDataFrame(documents, DOCUMENTS)
     rows, scores = unigram_scores(docs, ~held_out, "doc_id", held_out.alias("held_out"), common=500)
-    assert_same_scores([row[1:] for row in rows.join(scores, "row").collect()], word_count_scores(documents))
+    result = rows.drop("ids").join(scores, "row").collect()
+    assert_same_scores([row[1:] for row in result], word_count_scores(documents))
 
 
 def test_subwords_spell_the_words():
