@@ -69,11 +69,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Besides cutting the lineage, a table has a true size, so Spark broadcasts it only if it is small.
     """
     spark = spark or rows.sparkSession
-    location = scratch_folder(spark, "table")
+    return _write_table(rows, spark, scratch_folder(spark, "table"))
+
+
+def _write_table(rows: DataFrame, spark: SparkSession, location: str) -> DataFrame:
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(location))
 
 
+class Generations:
+    """The state of a loop as a series of tables, each of which is removed once the next one is written."""
+
+    def __init__(self) -> None:
+        self._latest: list[str] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        location = scratch_folder(rows.sparkSession, "generation")
+        table = _write_table(rows, rows.sparkSession, location)
+        _remove(self._latest)
+        self._latest = [location]
+        return table
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -112,6 +112,14 @@ def test_only_short_lived_tables_go_when_their_block_ends(spark):
     assert all(map(filesystem.exists, lasting)) and not any(map(filesystem.exists, passing))
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    generations = scratch.Generations()
+    first = generations.advance(spark.range(3))
+    second = generations.advance(first.selectExpr("id + 1 AS id"))
+    assert sorted(rows_of(second)) == [(1,), (2,), (3,)]
+    assert not any(map(filesystem.exists, first.inputFiles()))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
