@@ -1,4 +1,4 @@
-"""Apply one text operator to the documents of a data folder, and write its result as a new Parquet table."""
+"""Apply one text operator to the tables of a data folder, and write its result as a new Parquet table."""
 
 from __future__ import annotations
 
@@ -16,9 +16,12 @@ COMMANDS = (
     queries.language_model_scores,
     queries.exact_duplicates,
     queries.near_duplicates,
+    queries.simhash_duplicates,
     queries.repeated_passages,
+    queries.importance_sample,
     queries.source_mix,
     queries.byte_pair_round_trip,
+    queries.vector_codes,
 )
 
 
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for query in COMMANDS:
         command = commands.add_parser(query.__name__.replace("_", "-"), help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="folder with documents.parquet and, for the classifiers, labels.parquet")
+        command.add_argument("data_dir", help="folder of the tables documents, labels, benchmark and embeddings")
         command.add_argument("output")
     given = parser.parse_args(arguments)
     given.query(build_session(f"picturemill {given.query.__name__}"), given.data_dir).write.parquet(given.output)

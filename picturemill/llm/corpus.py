@@ -32,14 +32,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return set_defaults(configure(spark), {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return prepare(spark).read.parquet(escape_glob(f"{data_dir}/{table}.parquet"))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare(spark).read.parquet(escape_glob(f"{data_dir}/documents.parquet"))
+    return read_table(spark, data_dir, "documents")
 
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and, as ``label``, one column of the labels table."""
-    labels = prepare(spark).read.parquet(escape_glob(f"{data_dir}/labels.parquet"))
-    return labels.select("doc_id", F.col(column).alias("label"))
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 
 
 def text_or_empty(text: Column | str = "text") -> Column:

@@ -1,10 +1,11 @@
-"""Each operator with its production settings, applied to the whole ``documents`` table of a data folder.
+"""Each operator with its production settings, applied to the whole ``documents`` or ``embeddings`` of a data folder.
 
-Every query returns one row for each row of the table. A row whose ``doc_id`` is null is never held out.
+Every query on documents returns one row for each of theirs. A row whose ``doc_id`` is null is never held out.
 """
 
 from __future__ import annotations
 
+import hashlib
 from importlib import resources
 
 import pyarrow as pa
@@ -13,17 +14,21 @@ from pyspark.sql import functions as F
 
 from picturemill.llm.arrays import WIDE_BATCH_BYTES, batch_udf, binary_array, list_parts, struct_array
 from picturemill.llm.bpe import BytePairCodec, read_vocabulary
-from picturemill.llm.corpus import in_fold, read_documents, read_labels, squeeze_spaces
+from picturemill.llm.corpus import in_fold, read_documents, read_labels, read_table, squeeze_spaces
 from picturemill.llm.exact_dedup import find_exact_duplicates
+from picturemill.llm.importance import fit_importance, resample
 from picturemill.llm.language_model import Subwords, train_language_model
 from picturemill.llm.mixing import cyclic_weights, mix_sources
 from picturemill.llm.near_dedup import find_near_duplicates
 from picturemill.llm.personal_data import BASE_KINDS, find_personal_data
 from picturemill.llm.quality_classifier import train_quality_classifier
 from picturemill.llm.quality_rules import COUNTS, apply_quality_rules
+from picturemill.llm.simhash import find_simhash_duplicates
 from picturemill.llm.substring_dedup import remove_repeated_passages
 from picturemill.llm.toxicity import train_toxicity_model
 from picturemill.llm.unigrams import unigram_scores
+from picturemill.llm.vector_codes import compress_vectors
+from picturemill.operators.grouping import attach
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
@@ -111,6 +116,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as a code of four bytes, with its squared error, its label's, and a codebook digest."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), "label")
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = compressed.rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda index: F.format_string("%02x", index)), "").alias("code")
+    return attach(compressed.rows, by_label, ["label"]).select(
+        "vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its component among those whose fingerprints differ in four bits or fewer."""
+    found = find_simhash_duplicates(read_documents(spark, data_dir))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is in the quarter that is drawn."""
+    docs = read_documents(spark, data_dir)
+    return resample(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")))
+
+
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_labels(spark, data_dir, column).where(~in_fold(*CLASSIFIER_HOLDOUT))
 

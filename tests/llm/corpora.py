@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 INSULTS = ("grobnak", "grobnix", "snivelwort", "zorpface")
 # Names that the operators use for columns of their own.
 CLASHING = ("key", "row", "score", "size", "ids", "kept", "value", "label", "order", "passages", "digest", "words")
+CLASHING += ("fingerprint", "mask", "component", "weight", "rank", "position")
 
 _SYLLABLES = "ba de ki lo mu na pe ri so tu vé wü".split()
 _WORDS = [*_SYLLABLES, *(a + b for a in _SYLLABLES for b in _SYLLABLES)]
@@ -94,6 +95,8 @@ def write_corpus(folder, docs, labels):
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     rows = [dict(zip(schema.names, row)) for row in labels]
     pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / "labels.parquet")
+    target = [prose(1001, 60), junk(1), "It's A_b ÉÉ", "", None] if docs else []
+    pq.write_table(pa.table({"text": pa.array(target, pa.string())}), Path(folder) / "benchmark.parquet")
     return str(folder)
 
 
