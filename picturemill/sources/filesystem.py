@@ -6,6 +6,7 @@ import contextlib
 import functools
 import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 
@@ -57,6 +58,12 @@ def children(location: str) -> list[str]:
     return [info.base_name for info in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))]
 
 
+def folder_size(location: str) -> int:
+    """The bytes of the files that are directly in a folder of modest size."""
+    filesystem, path = resolve(location)
+    return sum(info.size for info in filesystem.get_file_info(fs.FileSelector(path)) if info.is_file)
+
+
 def read_file(filesystem: fs.FileSystem, path: str) -> bytes:
     with filesystem.open_input_file(path) as file:
         return file.read()
@@ -67,6 +74,23 @@ def write_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
         file.write(content)
 
 
+def copy_file(source: fs.FileSystem, source_path: str, target: fs.FileSystem, target_path: str) -> None:
+    """Copy without holding the file in memory. Within one object store, the bytes do not leave it."""
+    if source.type_name != "hdfs" and source.equals(target):
+        source.copy_file(source_path, target_path)
+        return
+    with source.open_input_file(source_path) as old, target.open_output_stream(target_path, compression=None) as new:
+        shutil.copyfileobj(old, new)
+
+
+def link_file(source: fs.FileSystem, source_path: str, target: fs.FileSystem, target_path: str) -> None:
+    """Let a file be read under a second path: by a symbolic link on a mounted disk, and elsewhere by a copy."""
+    if source.type_name == target.type_name == "local":
+        os.symlink(source_path, target_path)
+    else:
+        copy_file(source, source_path, target, target_path)
+
+
 def write_marker(location: str, content: bytes = b"") -> None:
     """Leave a small note about a table or a job, creating its folder."""
     filesystem, path = resolve(location)

@@ -6,21 +6,28 @@ choose the file names. A picture folder needs neither habit: cameras call their
 
 from __future__ import annotations
 
-import itertools
+import functools
 import os
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picturemill.functions.names import is_writable_name
 from picturemill.operators.grouping import spread
-from picturemill.scratch import materialize
-from picturemill.session import configure
-from picturemill.sources.filesystem import exists, file_size, qualify, read_file, resolve, working_folder, write_file
+from picturemill.sources.filesystem import (
+    copy_file,
+    exists,
+    file_size,
+    qualify,
+    read_file,
+    resolve,
+    working_folder,
+    write_file,
+)
+from picturemill.sources.listing import list_folder
 from picturemill.sources.tables import read_table
 
 BYTES_PER_TASK = 128 * 1024 * 1024
@@ -28,9 +35,7 @@ OPEN_COST_BYTES = 16 * 1024
 # An archive below this size would be parsed by just a task or two.
 FEW_ROW_GROUPS_BYTES = 8 * 1024 * 1024
 # Where an image's bytes lie, which lets them be decoded in place or a part of the archive at a time.
-ORIGIN_COLUMNS = ("folder", "archive_part", "archive_part_bytes")
-_NAMES_PER_BATCH = 10_000
-_LISTING = pa.schema([("file_name", pa.string()), ("modified_at", pa.timestamp("us")), ("size", pa.int64())])
+ORIGIN_COLUMNS = ("folder", "folder_files", "archive_part", "archive_part_bytes")
 
 
 def is_archive(location: str) -> bool:
@@ -75,34 +80,13 @@ def read_sidecars(
     return files.join(newer.select("file_name"), "file_name", "left_anti").unionByName(newer)
 
 
-def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
-    """``file_name, modified_at, size`` of the files that are directly in ``folder`` now.
-
-    A directory can only be listed in sequence, so one task streams the names into a table.
-    """
-    folder = qualify(configure(spark), folder)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _entries(folder)
-        while batch := list(itertools.islice(entries, _NAMES_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*batch))), schema=_LISTING)
-
-    columns = "file_name string, modified_at timestamp_ntz, size bigint"
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, columns)
-    if exists(folder):
-        return materialize(names)
-    if missing_ok:
-        return names.limit(0)
-    raise FileNotFoundError(folder)
-
-
 def read_folder(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The files directly in ``folder``, or those of them named in ``only``."""
-    return read_files(_named_in(list_folder(spark, folder), only), folder)
+    return read_files(list_folder(spark, folder), folder, only)
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The files of a ``list_folder``.
+def read_files(listing: DataFrame, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """The files in the whole ``listing`` of a folder, or those of them named in ``only``.
 
     They are opened only if ``file_bytes`` is used, by as many tasks as their size calls for.
     """
@@ -114,39 +98,32 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
         storage, path = resolve(folder)
         return pa.array([read_file(storage, f"{path}/{name}") for name in names.to_pylist()], pa.binary())
 
-    (cost,) = listing.selectExpr(f"sum(size + {OPEN_COST_BYTES})").first()
+    wanted = _named_in(listing, only)
+    cost, n_files = wanted.selectExpr(f"sum(size + {OPEN_COST_BYTES})", "count(*)").first()
     n_tasks = max(spark.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK + 1)
-    file_bytes = contents.asNondeterministic()("file_name").alias("file_bytes")
-    names = listing.repartition(n_tasks, "file_name")
-    return names.select("file_name", "modified_at", file_bytes, F.lit(folder).alias("folder"))
-
-
-def _entries(folder: str) -> Iterator[tuple[str, int, int]]:
-    """Name, modification time in microseconds and size of each file."""
-    storage, path = resolve(folder)
-    if isinstance(storage, fs.LocalFileSystem):
-        with os.scandir(path) as entries:
-            for entry in entries:
-                if entry.is_file():
-                    yield entry.name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size
-    else:
-        for info in storage.get_file_info(fs.FileSelector(path)):
-            if info.is_file:
-                yield info.base_name, info.mtime_ns // 1000, info.size
+    return wanted.repartition(n_tasks, "file_name").select(
+        "file_name",
+        "modified_at",
+        contents.asNondeterministic()("file_name").alias("file_bytes"),
+        F.lit(folder).alias("folder"),
+        F.lit(n_files if only is None else listing.count()).cast("bigint").alias("folder_files"),
+    )
 
 
-def write_folder(files: DataFrame, folder: str, content: str = "file_bytes") -> int:
+def write_folder(files: DataFrame, folder: str, content: str = "file_bytes", source: Column | None = None) -> int:
     """Write each row's ``content`` as ``folder/<file_name>`` and return the number of files.
 
     A file is drafted in a hidden subfolder and then renamed, so it is either whole or untouched however
     often a task is retried. Null content gives an empty file. A name that would leave the folder is an error.
+    Where ``source`` is not null, it is the location of a file to copy instead.
     """
     if is_archive(folder):
         raise ValueError(f"{folder} is an archive; name a folder to write to")
     folder = qualify(files.sparkSession, folder)
     refusal = F.expr("raise_error(concat_ws(' ', 'not a plain file name:', file_name))")
     checked = F.when(is_writable_name("file_name"), F.col("file_name")).otherwise(refusal)
-    named = files.select(checked.alias("file_name"), F.col(content).cast("binary"))
+    source = (F.lit(None) if source is None else source).cast("string").alias("source")
+    named = files.select(checked.alias("file_name"), F.col(content).cast("binary").alias("content"), source)
     with working_folder(f"{folder}/.drafts") as drafts:
         written = named.mapInArrow(lambda batches: _write_files(batches, folder, drafts), "n bigint")
         return written.agg(F.sum("n")).first()[0] or 0
@@ -155,8 +132,14 @@ def write_folder(files: DataFrame, folder: str, content: str = "file_bytes") ->
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, drafts: str) -> Iterator[pa.RecordBatch]:
     storage, path = resolve(folder)
     draft = f"{path}/{drafts.rpartition('/')[2]}/{uuid.uuid4().hex}"
+    resolve_once = functools.cache(resolve)
     for batch in batches:
-        for name, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-            write_file(storage, draft, data.as_py() or b"")
+        for name, data, source in zip(batch["file_name"].to_pylist(), batch["content"], batch["source"].to_pylist()):
+            if source:
+                source_folder, _, source_name = source.rpartition("/")
+                source_storage, source_path = resolve_once(source_folder)
+                copy_file(source_storage, f"{source_path}/{source_name}", storage, draft)
+            else:
+                write_file(storage, draft, data.as_py() or b"")
             storage.move(draft, f"{path}/{name}")
         yield pa.record_batch({"n": [batch.num_rows]})
