@@ -1,8 +1,8 @@
 """Decoding of image bytes with Spark's image source. Whether a file *decodes* is decided here and nowhere else.
 
 That source reads files, skips some names, and fails a whole task on a giant image, so tasks first screen the bytes
-by their headers. The files of a folder are then decoded where they lie. Only the rows of an archive, and files
-whose name or bytes the source cannot take, are copied to shared storage, a wave at a time. Pixels are reduced to a
+by their headers. The files of a folder are then decoded as they are. Only the rows of an archive, and files
+whose name or bytes the source cannot take, are written to shared storage, a wave at a time. Pixels are reduced to a
 summary in the task that decodes them; neither bytes nor pixels are ever shuffled.
 """
 
@@ -11,27 +11,24 @@ from __future__ import annotations
 import bisect
 import hashlib
 import itertools
-import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from picturemill.functions.names import url_file_name
-from picturemill.imaging.decodable import for_decoder, objection
+from picturemill.imaging.decodable import for_decoder, objection, swaps_rows
 from picturemill.imaging.headers import read_header
-from picturemill.operators.grouping import count_by, union_all
+from picturemill.operators.grouping import union_all
 from picturemill.scratch import materialize, scratch_folder
 from picturemill.session import side_session
-from picturemill.sources.filesystem import escape_glob, resolve, working_folder, write_file
+from picturemill.sources.filesystem import working_folder, write_file
 from picturemill.sources.folders import ORIGIN_COLUMNS
+from picturemill.sources.image_scans import ORDINARY_NAME, ImageScans, Shelving, filled
 
-FILES_PER_FOLDER = 10_000
 FILES_PER_SCAN = 500_000
 WAVE_BYTES = 1 << 40
 
@@ -39,9 +36,9 @@ WAVE_BYTES = 1 << 40
 _DECODING_SETTINGS = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SIZE_CLASS_PIXELS = (2**16, 2**20)
-# Names that Spark does not hide or take for a pattern or a scheme, and that any JVM can spell whatever its locale.
-_ORDINARY_NAME = re.compile(r"[A-Za-z0-9][\w .,+'()%#-]*(?<!_COPYING_)", re.ASCII)
-_SCREENING = "image_format string, size_class int, source string, handle string, error string"
+_SCREENING = "image_format string, size_class int, file_size bigint, staged_in string, handle string, error string"
+# The name of a staged file ends this way if its second and third row change places when it is decoded.
+_SWAPPED = "-swapped"
 
 
 def summarize_pixels(
@@ -50,34 +47,37 @@ def summarize_pixels(
     summary_type: str = "boolean",
     files_per_scan: int = FILES_PER_SCAN,
     wave_bytes: int = WAVE_BYTES,
+    as_picture: bool = False,
 ) -> DataFrame:
     """Replace ``file_bytes`` by ``image_format, width, height, summary, error``; ``error`` is null if it decodes.
 
-    ``summarize`` gets the pixels as RGB rows in no set order. Grey fills all three channels and alpha is dropped.
-    Without it, no pixel leaves the JVM.
+    ``summarize`` gets the pixels as a list of RGB triples or, with ``as_picture``, by row and column. Grey fills all
+    three channels and alpha is dropped. Without it, no pixel leaves the JVM.
     """
     spark = files.sparkSession
     decoder = side_session(spark, {**_DECODING_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
-    summary = _summary(summarize, summary_type)
+    planner = ImageScans(decoder, files_per_scan, wave_bytes)
+    columns = ["handle", "image.width", "image.height", _summary(summarize, summary_type, as_picture)]
+    findings = to_arrow_type(DataType.fromDDL(_SCREENING))
 
     def decode(wave: DataFrame) -> DataFrame:
-        carried = wave.drop("file_bytes", *ORIGIN_COLUMNS)
         with working_folder(scratch_folder(spark, "images")) as staging:
-            schema = f"{carried.schema.toDDL()}, {_SCREENING}"
-            screened = materialize(wave.mapInArrow(lambda batches: _screen(batches, staging), schema))
-            sources = count_by(screened.where("source IS NOT NULL"), ["size_class", "source"])
-            # A staged file is known by its folder and name, and any other by its name, which has no slash.
-            in_staging = F.col("image.origin").contains(staging.rpartition("/")[2])
-            handle = F.when(in_staging, F.substring_index("image.origin", "/", -2))
-            columns = [handle.otherwise(url_file_name("image.origin")).alias("handle"), "image.width", "image.height"]
-            scans = (_read(decoder, scan or [[staging]]) for scan in _scans(sources.toLocalIterator(), files_per_scan))
-            decoded = union_all(materialize(images.select(*columns, summary), spark) for images in scans)
+            schema = f"{wave.drop('file_bytes').schema.toDDL()}, {_SCREENING}"
+            screened = materialize(wave.mapInArrow(lambda batches: _screen(batches, staging, findings), schema))
+            scans = planner.of_staged(screened.where("staged_in IS NOT NULL"))
+            if "folder" in wave.columns:
+                originals = screened.withColumn("in_place", F.expr("error IS NULL AND staged_in IS NULL"))
+                scans = itertools.chain(scans, planner.of_originals(originals))
+            decoded = [materialize(scan.select(*columns), spark) for scan in scans]
+        nothing = screened.selectExpr("handle", "0 AS width", "0 AS height", f"CAST(NULL AS {summary_type}) AS summary")
+        decoded = union_all(decoded or [nothing.limit(0)])
         attempted = screened.where("error IS NULL").join(decoded.where("width > 0"), "handle", "left")
         attempted = attempted.withColumn("error", F.expr("if(width IS NULL, 'damaged_pixels', NULL)"))
         settled = attempted.unionByName(screened.where("error IS NOT NULL"), allowMissingColumns=True)
-        return settled.select(*carried.columns, "image_format", "width", "height", "summary", "error")
+        carried = wave.drop("file_bytes", *ORIGIN_COLUMNS).columns
+        return settled.select(*carried, "image_format", "width", "height", "summary", "error")
 
-    return union_all(map(decode, _waves(files, wave_bytes)))
+    return union_all(map(decode, _waves(files, wave_bytes) or [files]))
 
 
 def _waves(files: DataFrame, wave_bytes: int) -> list[DataFrame]:
@@ -87,85 +87,55 @@ def _waves(files: DataFrame, wave_bytes: int) -> list[DataFrame]:
     sizes = dict(files.select("archive_part", "archive_part_bytes").distinct().collect())
     others = [files.where("archive_part IS NULL")] if None in sizes else []
     parts = sorted(item for item in sizes.items() if item[0])
-    return [files.where(F.col("archive_part").isin(paths)) for paths in _filled(parts, wave_bytes)] + others
+    return [files.where(F.col("archive_part").isin(paths)) for paths in filled(parts, wave_bytes)] + others
 
 
-def _filled(sized: Iterable[tuple[object, int]], capacity: int) -> Iterator[list]:
-    """Consecutive items in at least one group, each of which ends once it has reached the capacity."""
-    items, total = [], 0
-    for item, size in sized:
-        if total >= capacity:
-            yield items
-            items, total = [], 0
-        items.append(item)
-        total += size
-    yield items
-
-
-def _scans(sources: Iterable[tuple[int, str, int]], files_per_scan: int) -> Iterator[list[list[str]]]:
-    """Spark lists the files of a scan in one place, so a scan gets about ``files_per_scan`` of them.
-
-    Within it, each size class is read on its own: tasks are filled in order of size, so one would get all large images.
-    """
-    for scan in _filled((((size_class, path), n_files) for size_class, path, n_files in sources), files_per_scan):
-        by_class = itertools.groupby(sorted(scan, reverse=True), lambda source: source[0])
-        yield [[path for _, path in alike] for _, alike in by_class]
-
-
-def _read(spark: SparkSession, scan: list[list[str]]) -> DataFrame:
-    return union_all(spark.read.format("image").load(list(map(escape_glob, paths))) for paths in scan)
-
-
-def _screen(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
-    """Say where each file can be decoded. Every attempt stages in its own folders, so a retry disturbs nothing."""
-    storage, root = resolve(staging)
-    open_folders: dict[int, tuple[str, set[str]]] = {}
-    fields = dict.fromkeys(("image_format", "size_class", "source", "handle", "error"), pa.string())
-
-    def stage(data: bytes, size_class: int) -> tuple[str, str]:
-        folder, written = open_folders.get(size_class, (None, ()))
-        if folder is None or len(written) >= FILES_PER_FOLDER:
-            folder, written = open_folders[size_class] = uuid.uuid4().hex, set()
-            storage.create_dir(f"{root}/{folder}", recursive=False)
-        handle = f"{folder}/{hashlib.sha256(data).hexdigest()}"
-        if handle not in written:
-            write_file(storage, f"{root}/{handle}", data)
-            written.add(handle)
-        return f"{staging}/{folder}", handle
+def _screen(batches: Iterator[pa.RecordBatch], staging: str, findings: pa.StructType) -> Iterator[pa.RecordBatch]:
+    """Say where each file can be decoded, or why it must not be."""
+    shelving = Shelving(staging)
 
     def screen(name: str, data: bytes | None, folder: str | None) -> tuple:
         header = read_header(data)
         if error := objection(header):
-            return header.image_format, None, None, None, error
+            return header.image_format, None, None, None, None, error
         size_class = bisect.bisect(_SIZE_CLASS_PIXELS, header.width * header.height)
         prepared = for_decoder(data, header)
-        in_place = folder and prepared == data and folder.isascii() and _ORDINARY_NAME.fullmatch(name)
-        source, handle = (f"{folder}/{name}", name) if in_place else stage(prepared, size_class)
-        return header.image_format, size_class, source, handle, None
+        if folder and prepared == data and folder.isascii() and ORDINARY_NAME.fullmatch(name):
+            return header.image_format, size_class, len(data), None, f"{folder}/{name}", None
+        name = hashlib.sha256(prepared).hexdigest() + _SWAPPED * swaps_rows(data, header)
+        folder, path = shelving.place(name, size_class)
+        if path:
+            write_file(shelving.storage, path, prepared)
+        return header.image_format, size_class, len(data), folder, f"{folder.rpartition('/')[2]}/{name}", None
 
     for batch in batches:
         folders = batch["folder"].to_pylist() if "folder" in batch.column_names else itertools.repeat(None)
         contents = (value.as_py() for value in batch["file_bytes"])
-        rows = list(map(screen, batch["file_name"].to_pylist(), contents, folders))
-        found = pa.array(rows, pa.struct(fields | {"size_class": pa.int32()})).flatten()
-        carried = {name: batch[name] for name in batch.column_names if name not in ("file_bytes", *ORIGIN_COLUMNS)}
-        yield pa.record_batch(carried | dict(zip(fields, found)))
+        found = pa.array(list(map(screen, batch["file_name"].to_pylist(), contents, folders)), findings).flatten()
+        carried = batch.drop_columns("file_bytes")
+        yield pa.record_batch(carried.columns + found, carried.column_names + findings.names)
 
 
-def _summary(summarize: Callable[[np.ndarray], object] | None, summary_type: str) -> Column:
+def _summary(summarize: Callable[[np.ndarray], object] | None, summary_type: str, as_picture: bool) -> Column:
     if summarize is None:
         return F.lit(None).cast(summary_type).alias("summary")
     arrow_type = to_arrow_type(DataType.fromDDL(summary_type))
 
+    def summarize_one(data: pa.BinaryScalar, n_channels: int, height: int, is_swapped: bool) -> object:
+        if n_channels <= 0:
+            return None
+        pixels = _as_rgb(data.as_buffer(), n_channels)
+        if not as_picture:
+            return summarize(pixels)
+        picture = pixels.reshape(height, -1, 3)
+        return summarize(picture[[0, 2, 1, 3][:height]] if is_swapped else picture)
+
     @F.arrow_udf(summary_type)
-    def summary(data: pa.Array, n_channels: pa.Array) -> pa.Array:
-        summaries = [
-            summarize(_as_rgb(value.as_buffer(), depth)) if depth > 0 else None
-            for value, depth in zip(data, n_channels.to_pylist())
-        ]
-        return pa.array(summaries, arrow_type)
-
-    return summary("image.data", "image.nChannels").alias("summary")
+    def summary(data: pa.Array, *layout: pa.Array) -> pa.Array:
+        return pa.array(list(map(summarize_one, data, *(column.to_pylist() for column in layout))), arrow_type)
+
+    is_swapped = F.col("handle").rlike(rf"^\w+/\w+{_SWAPPED}$")
+    return summary("image.data", "image.nChannels", "image.height", is_swapped).alias("summary")
 
 
 def _as_rgb(data: pa.Buffer, n_channels: int) -> np.ndarray:
