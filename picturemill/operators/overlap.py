@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,7 @@ MAX_HELD_BACK = 32
 BLOCK_SIZE = 512
 
 
-def overlapping_pairs(
-    memberships: DataFrame, min_common: int, min_jaccard: float = 0.0, lookup_only: Sequence = ()
-) -> DataFrame:
+def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: float = 0.0) -> DataFrame:
     """``id_a, id_b, n_common, n_a, n_b, jaccard`` for all pairs of sets that reach both thresholds, ``id_a`` first.
 
     ``memberships`` holds distinct rows of a set's id and one of its elements, and is read several times.
@@ -25,8 +21,9 @@ def overlapping_pairs(
     hold back its ``t - 1`` most popular ones and still meet every partner through the others. The popular
     elements, which would yield a quadratic number of pairs, are only looked up for pairs found that way.
 
-    ``lookup_only`` may name the most popular elements of all, which every set then holds back. The pairs that
-    share nothing else are left to the caller.
+    With a least Jaccard similarity, each set takes part twice, as the smaller and as the larger of a pair. The smaller
+    must share more of itself and so holds back more (Xiao et al. 2008). Two sets that are both open in an element
+    only as the larger never meet there.
     """
     if min_common < 2:
         raise ValueError("with fewer than two common elements, every pair within a popular element qualifies")
@@ -34,19 +31,21 @@ def overlapping_pairs(
     sizes = count_by(members, ["id"]).where(f"n >= {min_common}")
     shared = attach(members, count_by(members, ["element"], "popularity").where("popularity > 1"), ["element"])
 
-    depth = max(MAX_HELD_BACK if min_jaccard else 0, min_common - 1, len(lookup_only))
+    depth = max(MAX_HELD_BACK if min_jaccard else 0, min_common - 1)
     most_popular = top_per_group(shared, ["id"], [F.desc("popularity"), F.desc("element")], depth)
     # Keys rise with the least popular element held back, so a pair's first set starts holding back no later.
     sets = materialize(
         most_popular.join(sizes, "id")
-        .where(F.expr(f"rank < {min_common} OR rank / n < {min_jaccard}D") | F.col("element").isin(*lookup_only))
-        .groupBy("id", "n")
+        .withColumn("is_smaller", F.expr("explode(array(true, false))" if min_jaccard else "boolean(NULL)"))
+        .where(f"rank < {min_common} OR rank / if(is_smaller, 2 * n - rank, n) < {min_jaccard}D")
+        .groupBy("id", "n", "is_smaller")
         .agg(F.collect_list("element").alias("held_back"), F.min(F.struct("popularity", "element")).alias("boundary"))
         .orderBy("boundary", "id")
-        .select(F.monotonically_increasing_id().alias("key"), "id", "n", "held_back")
+        .select(F.monotonically_increasing_id().alias("key"), "id", "n", "held_back", "is_smaller")
     )
     postings = members.join(sets, "id")
-    open_postings = postings.where("NOT array_contains(held_back, element)").select("key", "n", "element")
+    open_postings = postings.where("NOT array_contains(held_back, element)").drop("held_back")
+    sets = sets.drop("is_smaller")
 
     # Common elements ahead of the first set's boundary are open in both sets and so already counted.
     candidates = _count_meetings(open_postings, min_jaccard).join(sets.toDF("key", "id_a", "n_a", "held_back"), "key")
@@ -83,21 +82,23 @@ def _count_meetings(postings: DataFrame, min_jaccard: float) -> DataFrame:
 
     A long list of sets is cut into blocks, and each pair of blocks is a join key of its own.
     """
-    lengths = count_by(postings, ["element"], "length").where("length > 1")
-    blocked = materialize(
-        attach(postings, lengths, ["element"]).selectExpr(
-            "key", "n", "element", f"ceil(length / {BLOCK_SIZE}) AS blocks", "pmod(xxhash64(key), blocks) AS block"
-        )
+    is_row, is_column = "is_smaller IS NOT FALSE", "is_smaller IS NOT TRUE"
+    extents = postings.groupBy("element").agg(
+        F.expr(f"ceil(count_if({is_row}) / {BLOCK_SIZE}) AS row_blocks"),
+        F.expr(f"ceil(count_if({is_column}) / {BLOCK_SIZE}) AS column_blocks"),
+        F.expr(f"count_if({is_column}) AS n_sets"),
     )
-    every_block = "explode(sequence(0, blocks - 1))"
-    tile = ["element", "row_block", "column_block"]
-    rows = blocked.selectExpr("element", "block AS row_block", f"{every_block} AS column_block", "key", "n")
-    columns = blocked.selectExpr(
-        "element", f"{every_block} AS row_block", "block AS column_block", "key AS other", "n AS other_n"
+    blocked = materialize(attach(postings, extents.where("row_blocks > 0 AND n_sets > 1"), ["element"]))
+    own, every = "pmod(xxhash64(key), {0}s) AS {0}".format, "explode(sequence(0, {0}s - 1)) AS {0}".format
+    rows = blocked.where(is_row).selectExpr("element", own("row_block"), every("column_block"), "key", "id", "n")
+    columns = blocked.where(is_column).selectExpr(
+        "element", every("row_block"), own("column_block"), "key AS other", "id AS other_id", "n AS other_n"
     )
-    meetings = spread(rows, *tile).join(columns, tile)
-    compatible = f"key < other AND least(n, other_n) / greatest(n, other_n) >= {min_jaccard}D"
-    return count_by(meetings.where(compatible), ["key", "other"], "n_open")
+    tile = ["element", "row_block", "column_block"]
+    in_order = "(n < other_n OR n = other_n AND id < other_id)"
+    compatible = f"{in_order} AND n / other_n >= {min_jaccard}D" if min_jaccard else "key < other"
+    meetings = spread(rows, *tile).join(columns, tile).where(compatible)
+    return count_by(meetings, [F.expr("least(key, other) AS key"), F.expr("greatest(key, other) AS other")], "n_open")
 
 
 def both_directions(pairs: DataFrame, *shared: str) -> DataFrame:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.operators.grouping import attach, count_by, top_per_group, with_position
+from picturemill.operators.grouping import attach, count_by, top_per_group
 from picturemill.operators.overlap import both_directions, overlapping_pairs
-from picturemill.operators.products import top_products
+from picturemill.operators.postings import PostingIndex, Ranking
 from picturemill.recommenders import LIST_LENGTH, SCORE_DECIMALS
 from picturemill.scratch import materialize
 
+# A user with more favourites than this is a collector.
 COLLECTOR_FAVORITES = 1000
-# Any further collectors are treated like other users, which is slower but just as exact.
-MAX_COLLECTORS = 256
 WALK_STEPS_PER_TABLE = 5
 
 
@@ -24,13 +23,17 @@ def similar_users(favorites: DataFrame, min_common: int = 3, min_jaccard: float
 
 
 def co_favorite_neighbors(favorites: DataFrame, k: int = LIST_LENGTH, min_common: int = 2) -> DataFrame:
-    """For each image, the ``k`` images whose fans overlap most with its own, by cosine. All users count."""
+    """For each image, the ``k`` images whose fans overlap most with its own, by cosine. All users count.
+
+    While users have few favourites each, the pairs among those are simply counted. If there are enough collectors
+    to tie images together by themselves, such pairs would be countless, and an index is searched instead.
+    """
     fans = favorites.select("image_id", "user_id")
-    collectors = _collectors(fans, min_common)
-    pairs = both_directions(overlapping_pairs(fans, min_common, lookup_only=collectors), "n_common")
-    if collectors:
-        pairs = pairs.unionByName(_best_through_collectors(fans, collectors, k, min_common))
-        pairs = pairs.groupBy("id", "other", "n", "other_n").agg(F.max("n_common").alias("n_common"))
+    collectors = count_by(fans, ["user_id"]).where(f"n > {COLLECTOR_FAVORITES}").take(min_common)
+    if len(collectors) < min_common:
+        pairs = both_directions(overlapping_pairs(fans, min_common), "n_common")
+    else:
+        pairs = _best_pairs(fans, k, min_common)
     measured = pairs.selectExpr(
         "id AS image_id", "other AS neighbor_id", "n_common", "n_common / sqrt(double(n) * other_n) AS cosine"
     )
@@ -39,43 +42,23 @@ def co_favorite_neighbors(favorites: DataFrame, k: int = LIST_LENGTH, min_common
     )
 
 
-def _collectors(fans: DataFrame, min_common: int) -> list[int]:
-    """The users with very many favourites, if there are enough of them to tie images together by themselves."""
-    busiest = count_by(fans, ["user_id"]).where(f"n > {COLLECTOR_FAVORITES}").orderBy(F.desc("n"), F.desc("user_id"))
-    users = [row.user_id for row in busiest.take(MAX_COLLECTORS)]
-    return users if len(users) >= min_common else []
-
+def _best_pairs(fans: DataFrame, k: int, min_common: int) -> DataFrame:
+    """``id, other, n, other_n, n_common`` for each image and at least its best ``k`` others.
 
-def _best_through_collectors(fans: DataFrame, collectors: list[int], k: int, min_common: int) -> DataFrame:
-    """Of the countless pairs that only collectors tie together, all that can be among an image's best ``k``.
-
-    Images with the same collectors form a circle, for which one ranking serves. Up to a factor, an image's cosine
-    with a circle is the product of their vectors of collectors, the image's divided by the root of its number of
-    fans. So ``top_products`` finds the best without forming pairs, whatever the collectors have in common.
+    Images with the same fans form a circle, known by 128 bits of hashes, for which one search serves. Only its first
+    ``k + 1`` images can be among anybody's best.
     """
-    place = F.array_position(F.lit(collectors), F.col("user_id"))
-    images = (
-        fans.groupBy("image_id")
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.nullif(place, F.lit(0)))).alias("members"))
-        .where(f"size(members) >= {min_common}")
-    )
-    images = with_position(images, ["image_id"], "item")
-    circles = materialize(images.groupBy("members").agg(F.min("item").alias("query")))
-    # Of a circle, only the images with fewest fans can be among anybody's best.
-    leading = top_per_group(images, ["members"], ["n", "item"], k + 1)
-
-    def vector(value: str) -> str:
-        places = f"sequence(1L, {len(collectors)})"
-        return f"transform({places}, place -> if(array_contains(members, place), {value}, 0)) AS vector"
-
-    queries, items = circles.selectExpr("query", vector("1")), leading.selectExpr("item", vector("1 / sqrt(n)"))
-    best = top_products(queries, items, k + 1, least_terms=min_common).join(circles, "query")
-    others = images.selectExpr("item", "image_id AS other", "n AS other_n", "members AS other_members")
-    best = best.join(others, "item").selectExpr(
-        "members", "other", "other_n", "bigint(size(array_intersect(members, other_members))) AS n_common"
-    )
-    pairs = attach(images, best, ["members"]).selectExpr("image_id AS id", "other", "n", "other_n", "n_common")
-    return pairs.where("id != other")
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in range(2))
+    images = fans.groupBy("image_id").agg(F.count("*").alias("n"), F.array(*hashes).alias("circle"))
+    images = materialize(images.where(f"n >= {min_common}"))
+    leading = materialize(top_per_group(images, ["circle"], ["image_id"], k + 1))
+    postings = materialize(fans.join(leading, "image_id").selectExpr("image_id AS item", "user_id AS feature", "rank"))
+    queries = postings.where("rank = 1").selectExpr("item AS query", "feature", "1L AS weight")
+    best = PostingIndex(postings.drop("rank")).search(queries, Ranking(k + 1, cosine=True, least_overlap=min_common))
+    best = best.join(leading.selectExpr("image_id AS query", "circle"), "query")
+    best = best.join(leading.selectExpr("image_id AS item", "n AS other_n"), "item")
+    pairs = attach(images, best, ["circle"]).where("image_id != item")
+    return pairs.selectExpr("image_id AS id", "item AS other", "n", "other_n", "overlap AS n_common")
 
 
 def suggestions(favorites: DataFrame, neighbors: DataFrame) -> DataFrame:

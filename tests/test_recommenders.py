@@ -1,14 +1,19 @@
 import collections
 import json
+import random
 
 import numpy as np
 import pytest
 
 from picturemill.jobs import recommend
+from picturemill.operators import overlap
+from picturemill.operators import postings as postings_module
 from picturemill.plans import recommendations
 from picturemill.plans.inputs import Inputs
 from picturemill.recommenders import collaborative, content
+from picturemill.scratch import materialize
 from picturemill.sources.stored import read_stored
+from tests.support.counting import counted_rows
 from tests.support.tables import assert_same_rows, at, read_rows, rows_of, sql_rows, write_tables
 
 TASTE_TABLES = ("selections", "sidecar_files", "color_names")
@@ -80,8 +85,8 @@ def test_users_and_images_with_many_features_get_the_same_scores(spark, awkward_
     assert_same_rows(rows_of(result), sql_rows(awkward_dir, "recommend_hybrid"))
 
 
-def test_the_search_deepens_until_it_finds_images_far_down_the_shelves(spark):
-    # What suits everybody is the pair x, y. Each of the two shelves first offers 40 images with one other feature.
+def test_the_best_images_are_found_among_many_that_share_one_feature(spark):
+    # What suits everybody is the pair x, y. Each of the two is also on 40 images with one other feature.
     sets = {f"own{n}": ["x", "y"] for n in range(3)} | {f"best{n}": ["x", "y"] for n in range(10)}
     sets |= {f"{tag}{n}": [tag, "z"] for tag in "xy" for n in range(40)} | {f"z{n}": ["z"] for n in range(50)}
     rows = [(image, [("tag", ord(tag)) for tag in tags]) for image, tags in sets.items()]
@@ -91,7 +96,7 @@ def test_the_search_deepens_until_it_finds_images_far_down_the_shelves(spark):
     assert {row.image_id for row in lists.where("user_id = 0").collect()} == {f"best{n}" for n in range(10)}
 
 
-def test_a_user_who_owns_the_shelves_still_gets_content(spark, tmp_path):
+def test_a_user_who_owns_nearly_all_images_still_gets_content(spark, tmp_path):
     sidecars = [(f"{number:02}.json", at(), json.dumps({"tags": ["x"]})) for number in range(40)]
     selections = [(number, at(), 1, f"{number:02}.png", True) for number in range(37)]
     data_dir = write_tables(tmp_path, sidecar_files=sidecars, selections=selections)
@@ -99,10 +104,10 @@ def test_a_user_who_owns_the_shelves_still_gets_content(spark, tmp_path):
     assert sorted(rows_of(result)) == [(1, "37", 37, 1), (1, "38", 37, 2), (1, "39", 37, 3)]
 
 
-@pytest.mark.parametrize(("least_favorites", "most_collectors"), [(3, 256), (3, 4), (15, 256)])
-def test_collectors_do_not_change_the_neighbours(spark, data_dir, monkeypatch, least_favorites, most_collectors):
+@pytest.mark.parametrize(("least_favorites", "block_postings"), [(3, 1 << 19), (3, 30), (15, 500)])
+def test_collectors_do_not_change_the_neighbours(spark, data_dir, monkeypatch, least_favorites, block_postings):
     monkeypatch.setattr(collaborative, "COLLECTOR_FAVORITES", least_favorites)
-    monkeypatch.setattr(collaborative, "MAX_COLLECTORS", most_collectors)
+    monkeypatch.setattr(postings_module, "BLOCK_POSTINGS", block_postings)
     result = recommendations.co_favorite_neighbors(spark, data_dir)
     assert_same_rows(rows_of(result), sql_rows(data_dir, "co_favorite_neighbors"))
 
@@ -130,6 +135,56 @@ def test_users_who_each_favour_a_random_half_do_not_pair_up_all_images(spark):
     assert found == expected
 
 
+def test_hundreds_of_collectors_give_pairs_in_proportion_to_the_images(spark, monkeypatch):
+    monkeypatch.setattr(collaborative, "COLLECTOR_FAVORITES", 50)
+    monkeypatch.setattr(postings_module, "BLOCK_POSTINGS", 8000)
+    pair_rows = {}
+    for n_images in (1000, 4000):
+        ticks = spark.range(n_images).selectExpr("id", "explode(sequence(0L, 299L)) AS user_id")
+        ticks = materialize(ticks.where("pmod(hash(id, user_id), 10) = 0"))
+        with counted_rows(postings_module, "match_in_tiles") as counts:
+            found = collaborative.co_favorite_neighbors(ticks.selectExpr("lpad(id, 5, '0') AS image_id", "user_id"))
+        pair_rows[n_images] = sum(counts)
+
+        fans = np.zeros((n_images, 300))
+        fans[tuple(ticks.toPandas().to_numpy().T)] = 1
+        cosines = (fans[::10] @ fans.T / np.sqrt(np.outer(fans[::10].sum(axis=1), fans.sum(axis=1)))).round(9)
+        listed = [int(row.neighbor_id) for row in sorted(found.where("image_id LIKE '%0'").collect())]
+        assert fans.sum(axis=0).min() > 50
+        assert listed == np.argsort(-cosines, axis=1, kind="stable")[:, 1:11].ravel().tolist()
+    # Four in five of all pairs have two fans in common, so pairing up would give sixteen times the rows.
+    assert pair_rows[4000] < 7 * pair_rows[1000] and pair_rows[4000] < 80 * 4000
+
+
+def test_three_featured_images_do_not_pair_up_all_users(spark):
+    # Everybody has the featured images and twenty more, which they share with one other user.
+    images = "explode(concat(array(-1L, -2L, -3L), sequence(id div 2 * 20, id div 2 * 20 + 19))) AS image_id"
+    with counted_rows(overlap, "_count_meetings") as counts:
+        pairs = collaborative.similar_users(spark.range(4000).selectExpr("id AS user_id", images))
+    assert sorted(rows_of(pairs)) == [(user, user + 1, 23, 1.0) for user in range(0, 4000, 2)]
+    assert counts == [2000]
+
+
+def test_full_quality_gives_every_user_their_true_best_however_many_features_they_have(spark, monkeypatch):
+    monkeypatch.setattr(postings_module, "BLOCK_POSTINGS", 1000)
+    draw = random.Random(0)
+    sets = {f"{n:04}": {n % 3, *draw.sample(range(3, 20), 3), *draw.sample(range(9000), n % 9)} for n in range(1500)}
+    liked = {user: set(draw.sample(list(sets), size)) for user, size in enumerate([1, 4, 30, 900, 1497])}
+    rows = [(image, [("tag", feature) for feature in features]) for image, features in sets.items()]
+    features = spark.createDataFrame(rows, "image_id string, features array<struct<facet:string,feature:bigint>>")
+    ticks = [(user, image) for user, own in liked.items() for image in own]
+    favorites = spark.createDataFrame(ticks, "user_id bigint, image_id string")
+
+    expected = []
+    for user, own in liked.items():
+        weights = collections.Counter(feature for image in own for feature in sets[image])
+        scored = sorted((-sum(weights[feature] for feature in sets[image]), image) for image in sets.keys() - own)
+        expected += [(user, image, -score, rank) for rank, (score, image) in enumerate(scored[:10], 1)]
+    assert len(weights) > content.MAX_FEATURES_IN_ROW
+    lists = content.recommend_by_content(materialize(favorites), materialize(features), quality=1)
+    assert_same_rows(rows_of(lists), expected)
+
+
 def test_the_walk_equals_matrix_products(spark, data_dir):
     favorites = favorites_by_user(data_dir)
     images = sorted(set().union(*favorites.values()))
