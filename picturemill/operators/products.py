@@ -1,93 +1,135 @@
-"""Exact search for the largest inner products, by blocks in order of length (Teflioudi et al. 2015)."""
+"""Exact search for the largest inner products, by length and by direction (Teflioudi et al. 2015).
+
+Items are divided into shells, from the longest vectors down, each several times the size of the one before. Within
+a shell, items that point alike form a block, which lies in a cone. A query visits only the blocks whose longest
+vector, turned as far towards it as the cone allows, would reach its ``k``-th best product so far.
+"""
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.operators.grouping import spread, union_all, with_position
-from picturemill.scratch import materialize
+from picturemill.operators.grouping import attach, no_rows, top_per_group, with_position
+from picturemill.operators.tiles import match_in_tiles
+from picturemill.scratch import Generations, materialize
 
-# One round sends this many numbers to the tasks, which multiply them with the queries in tiles.
-NUMBERS_PER_ROUND = 1 << 22
+NUMBERS_PER_BLOCK = 1 << 21
+SHELL_GROWTH = 4
 _TILE_QUERIES, _TILE_ITEMS = 512, 1024
 # Products that agree to this many decimals tie.
 _DECIMALS = 12
+# Cones are widened by this angle, which is more than rounding can take from them.
+_MARGIN = 1e-6
+_NO_ITEM = np.iinfo(np.int64).max
 
-_STATE = "query bigint, vector array<double>, scores array<double>, items array<bigint>, is_done boolean"
+_MATCHES = "query bigint, item bigint, score double"
 
 
-def top_products(
-    queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None = None, least_terms: int = 0
-) -> DataFrame:
+def top_products(queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
     """``query, item, score`` for the ``k`` items whose ``vector`` has the largest product with that of each query.
 
-    ``query`` and ``item`` are bigints, and ties go to the smaller item. Passed over are the pairs in ``excluded``,
-    and those whose product has fewer than ``least_terms`` terms other than 0.
-
-    Items are visited from the longest vector down. A product cannot exceed the product of the lengths, so a query
-    leaves the search as soon as that bound is below its ``k``-th best. No pair is ever written out.
+    ``query`` and ``item`` are bigints, and ties go to the smaller item. The pairs in ``excluded`` are passed over.
+    Vectors meet only inside tasks, and no pair is written out unless it is among the best of its block.
     """
-    spark = queries.sparkSession
-    ordered = items.selectExpr("item", "CAST(vector AS array<double>) AS vector")
-    length = F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))")
-    ordered = with_position(ordered.withColumn("length", length), [F.desc("length"), "item"])
-    n_items, width = ordered.agg(F.count("*"), F.max(F.size("vector"))).first()
-    per_round = max(1, NUMBERS_PER_ROUND // (width or 1))
-    nothing = [f"array_repeat(double('-inf'), {k}) AS scores", f"array_repeat(0L, {k}) AS items"]
-    searching = queries.selectExpr("query", "CAST(vector AS array<double>) AS vector", *nothing)
+    queries, items = materialize(_measured(queries, "query")), _measured(items, "item")
+    items = with_position(items, [F.desc("length"), "item"])
+    n_items, width = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+    block_size = max(1, NUMBERS_PER_BLOCK // (width or 1))
+    placed = _by_direction(items, block_size) if n_items > block_size else items
+    blocks = placed.selectExpr(f"(position - 1) div {block_size} AS block", "item", "vector", "length")
     excluded = queries.selectExpr("query", "query AS item").limit(0) if excluded is None else excluded
-
-    finished = [searching.limit(0)]
-    for first in range(1, n_items + 1, per_round):
-        block = ordered.where(F.col("position").between(first, first + per_round - 1))
-        shared = spark.sparkContext.broadcast(block.toArrow().sort_by("position").combine_chunks().to_batches()[0])
-        places = F.collect_list(F.col("position") - first).alias("passed_over")
-        passed_over = excluded.join(block.select("item", "position"), "item").groupBy("query").agg(places)
-        visiting = spread(searching, "query").join(passed_over, "query", "left")
-        visited = materialize(visiting.mapInArrow(functools.partial(_visit, shared, least_terms), _STATE))
-        shared.destroy()
-        finished.append(visited.where("is_done").drop("is_done"))
-        searching = visited.where("NOT is_done").drop("is_done")
-        if first + per_round > n_items or searching.isEmpty():
-            break
-    best = union_all([*finished, searching]).selectExpr("query", "inline(arrays_zip(items, scores))")
-    return best.toDF("query", "item", "score").where("score > double('-inf')")
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
-
-
-def _visit(block: Broadcast, least_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _TILE_QUERIES):
-            yield _improve(batch[start : start + _TILE_QUERIES], block.value, least_terms)
-
-
-def _improve(queries: pa.RecordBatch, block: pa.RecordBatch, least_terms: int) -> pa.RecordBatch:
-    """The queries' best items after those of the block have been considered."""
-    own, scores, items = (_matrix(queries[name]).copy() for name in ("vector", "scores", "items"))
-    offered, ids, lengths = _matrix(block["vector"]), block["item"].to_numpy(), block["length"].to_numpy()
-    passed_rows = np.repeat(np.arange(len(own)), queries["passed_over"].value_lengths().fill_null(0))
-    passed_tiles, passed_columns = np.divmod(queries["passed_over"].flatten().to_numpy(), _TILE_ITEMS)
+    excluded = excluded.join(blocks.select("item", "block"), "item")
+
+    best, results, work = no_rows(queries.sparkSession, f"{_MATCHES}, rank int"), Generations(), Generations()
+    starts = itertools.chain([0], (SHELL_GROWTH**shell for shell in itertools.count()))
+    for first, end in itertools.takewhile(lambda shell: shell[0] * block_size < n_items, itertools.pairwise(starts)):
+        shell = blocks.where(F.col("block").between(first, end - 1))
+        floors = best.where(F.col("rank") == k).selectExpr("query", "score AS floor")
+        searching = queries.join(floors, "query", "left").fillna({"floor": -np.inf})
+        visits = _within_reach(searching, shell) if first else searching.selectExpr("*", "0L AS block")
+        passed_over = excluded.join(visits, ["query", "block"], "left_semi")
+        visits = work.advance(visits.unionByName(passed_over, allowMissingColumns=True))
+        found = match_in_tiles(visits, shell, functools.partial(_match, k=k), _MATCHES, block_size)
+        best = results.advance(top_per_group(best.drop("rank").union(found), ["query"], [F.desc("score"), "item"], k))
+    return best.drop("rank")
+
+
+def _product(one: str, other: str) -> str:
+    return f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+
+
+def _measured(rows: DataFrame, key: str) -> DataFrame:
+    vectors = rows.selectExpr(key, "CAST(vector AS array<double>) AS vector")
+    return vectors.selectExpr("*", f"sqrt({_product('vector', 'vector')}) AS length")
+
+
+def _angle(axis: str) -> str:
+    """Between a row's vector and an axis; a right one if either is zero."""
+    cosine = f"try_divide({_product('vector', axis)}, length * sqrt({_product(axis, axis)}))"
+    return f"acos(greatest(-1, least(1, coalesce({cosine}, 0))))"
+
+
+def _by_direction(items: DataFrame, block_size: int) -> DataFrame:
+    """Within a shell, items are ordered by their places from the largest component down, and by the signs there."""
+    shell = F.expr(f"length(ltrim('0', conv((position - 1) div {block_size}, 10, {SHELL_GROWTH})))")
+    heading = F.expr("sort_array(transform(vector, (x, place) -> (-abs(x) AS size, (place + 1) * sign(x) AS way))).way")
+    return with_position(items, [shell, heading, "item"])
+
+
+def _within_reach(queries: DataFrame, shell: DataFrame) -> DataFrame:
+    """Each query once for every ``block`` of the shell that may hold a product of at least its ``floor``."""
+    sums = shell.select("block", F.posexplode("vector")).groupBy("block", "pos").agg(F.sum("col").alias("total"))
+    axes = sums.groupBy("block").agg(F.expr("sort_array(collect_list((pos, total))).total AS axis"))
+    extent = F.expr(f"max({_angle('axis')}) + {_MARGIN} AS opening"), F.max("length").alias("longest")
+    cones = attach(shell, axes, ["block"]).groupBy("block", "axis").agg(*extent)
+    # A cone is one vector for a block of over a hundred thousand, so those of a shell go to all tasks as one value.
+    cones = cones.select(F.collect_list(F.struct("*"))).scalar()
+    bound = f"length * cone.longest * greatest(0, cos(greatest(0, {_angle('cone.axis')} - cone.opening)))"
+    reachable = f"filter(cones, cone -> {bound} * (1 + {_MARGIN}) + 1e-{_DECIMALS - 1} >= floor).block"
+    return queries.withColumn("cones", cones).selectExpr(*queries.columns, f"explode({reachable}) AS block")
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _match(visits: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """The best items of one block that reach each visitor's ``floor``. A row with an ``item`` excludes it."""
+    block, queries = block.sort_by([("length", "descending")]), visits.filter(visits["item"].is_null())
+    offered = _matrix(block["vector"]), block["item"].to_numpy(), block["length"].to_numpy()
+    places = [pc.index_in(visits[key], rows[key]) for key, rows in (("query", queries), ("item", block))]
+    passed = np.array(pa.table(places, ["row", "column"]).drop_null().sort_by("row").columns, np.int64)
+
+    scores, items = np.repeat(queries["floor"].to_numpy()[:, None], k, axis=1), np.full((len(queries), k), _NO_ITEM)
+    for start in range(0, len(queries), _TILE_QUERIES):
+        own = slice(start, start + _TILE_QUERIES)
+        rows, columns = passed[:, slice(*np.searchsorted(passed[0], [own.start, own.stop]))]
+        _improve(scores[own], items[own], _matrix(queries["vector"][own]), (rows - start, columns), *offered)
+    row, place = np.nonzero((items != _NO_ITEM) & (scores > -np.inf))
+    return pa.table({"query": queries["query"].take(row), "item": items[row, place], "score": scores[row, place]})
+
+
+def _improve(
+    scores: np.ndarray,
+    items: np.ndarray,
+    own: np.ndarray,
+    passed_over: tuple[np.ndarray, np.ndarray],
+    offered: np.ndarray,
+    ids: np.ndarray,
+    lengths: np.ndarray,
+) -> None:
+    """Update the best ``scores`` and ``items`` of the queries ``own``, while the offered vectors are long enough."""
+    passed_rows, (passed_tiles, passed_columns) = passed_over[0], np.divmod(passed_over[1], _TILE_ITEMS)
     own_lengths, k = np.linalg.norm(own, axis=1), scores.shape[1]
-
-    def can_gain(length: float) -> np.ndarray:
-        return own_lengths * length + 10.0 ** (1 - _DECIMALS) >= scores[:, -1]
-
     for tile, start in enumerate(range(0, len(ids), _TILE_ITEMS)):
-        is_open = can_gain(lengths[start])
+        is_open = own_lengths * lengths[start] + 10.0 ** (1 - _DECIMALS) >= scores[:, -1]
         rows = np.flatnonzero(is_open)
         if not len(rows):
             break
@@ -95,11 +137,8 @@ def _improve(queries: pa.RecordBatch, block: pa.RecordBatch, least_terms: int) -
         passed = (passed_tiles == tile) & is_open[passed_rows]
         products[np.searchsorted(rows, passed_rows[passed]), passed_columns[passed]] = -np.inf
         gains = products.max(axis=1).round(_DECIMALS) >= scores[rows, -1]
-        rows, products = rows[gains], products[gains].round(_DECIMALS)
-        if least_terms:
-            terms = abs(np.sign(own[rows])) @ abs(np.sign(offered[start : start + _TILE_ITEMS])).T
-            products[terms < least_terms] = -np.inf
-        products = np.hstack([scores[rows], products])
+        rows = rows[gains]
+        products = np.hstack([scores[rows], products[gains].round(_DECIMALS)])
 
         # Whatever reaches a row's k-th best score, ties included, is put in order, and the first k of each row stay.
         row, column = np.nonzero(products >= np.partition(products, -k, axis=1)[:, [-k]])
@@ -107,5 +146,3 @@ def _improve(queries: pa.RecordBatch, block: pa.RecordBatch, least_terms: int) -
         order = np.lexsort((item, -products[row, column], row))
         best = order[np.searchsorted(row, np.arange(len(rows)))[:, None] + np.arange(k)]
         scores[rows], items[rows] = products[row, column][best], item[best]
-    state = [queries["query"], queries["vector"], _lists(scores), _lists(items), ~can_gain(lengths[-1])]
-    return pa.record_batch(state, ["query", "vector", "scores", "items", "is_done"])
