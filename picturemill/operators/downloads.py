@@ -52,7 +52,11 @@ def name_collisions(urls: DataFrame) -> DataFrame:
 
 
 def with_checksums(fetched: DataFrame) -> DataFrame:
-    return fetched.selectExpr("*", "bigint(octet_length(payload)) AS n_bytes", "sha2(payload, 256) AS sha256")
+    """Add ``n_bytes`` and ``sha256`` of each body, whether it is in the row or was spooled."""
+    sums = {"n_bytes": F.octet_length("payload").cast("bigint"), "sha256": F.sha2("payload", 256)}
+    if "spooled" in fetched.columns:
+        sums = {name: F.coalesce(f"spooled.{name}", inline) for name, inline in sums.items()}
+    return fetched.withColumns(sums)
 
 
 def plan_requests(bindings: DataFrame, files: DataFrame) -> DataFrame:

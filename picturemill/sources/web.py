@@ -6,8 +6,16 @@ A web is a function from a DataFrame of distinct ``url`` values to one row per U
 
 from __future__ import annotations
 
+import contextlib
+import dataclasses
+import email.utils
+import hashlib
+import itertools
+import threading
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Generator, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import urljoin
@@ -15,32 +23,41 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from picturemill import __version__
 from picturemill.scratch import materialize
+from picturemill.sources.filesystem import resolve
+from picturemill.sources.hosts import HOST_PATTERN, TokenBucket, by_turns, host_of
 
 Web = Callable[[DataFrame], DataFrame]
 
 MAX_REDIRECTS = 30
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
+CHUNK_BYTES = 1 << 16
 
-_ANSWERS = "url string, final_url string, n_redirects int, status_code int, redirect_to string, payload binary"
-_ARROW_TYPES = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.binary())
+_ANSWERS = (
+    "url string, final_url string, n_redirects int, status_code int, redirect_to string, payload binary, "
+    "spooled struct<location:string,n_bytes:bigint,sha256:string>, problem string"
+)
 _REDIRECTS = f"status_code IN {REDIRECT_STATUSES} AND redirect_to IS NOT NULL"
 
 
-def _with_outcome(last_answers: DataFrame) -> DataFrame:
+def _with_outcome(last_answers: DataFrame, problem: str = "NULL", *extra: str) -> DataFrame:
     return last_answers.selectExpr(
         "url",
         "final_url",
         "n_redirects",
         "status_code",
-        f"""CASE WHEN status_code = 200 THEN 'ok'
+        f"""CASE WHEN {problem} IS NOT NULL THEN {problem}
+                 WHEN status_code = 200 THEN 'ok'
                  WHEN status_code IS NULL THEN 'no_answer'
                  WHEN {_REDIRECTS} THEN 'too_many_redirects'
                  ELSE 'http_error' END AS outcome""",
-        "if(status_code = 200, coalesce(payload, X''), NULL) AS payload",
+        f"if(status_code = 200 AND {problem} IS NULL, coalesce(payload, X''), NULL) AS payload",
+        *extra,
     )
 
 
@@ -78,39 +95,77 @@ def _follow(reached: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 class Answer(NamedTuple):
-    """What one request brought. No status means no answer."""
+    """What one request brought. No status means no answer.
+
+    The body is bytes, or a generator of them that raises ``OSError`` if the connection breaks.
+    """
 
     status_code: int | None = None
     redirect_to: str | None = None
-    payload: bytes | None = None
+    payload: bytes | Generator[bytes] | None = None
+    retry_after: float | None = None
 
 
 Transport = Callable[[str], Answer]
 
 
 def http_transport(user_agent: str, timeout: float) -> Transport:
-    """Single GET requests over one connection pool. Needs the optional ``requests`` package."""
+    """Single GET requests over one connection pool. Needs the optional ``requests`` package.
+
+    Only the body of a success is read, and only as far as its reader goes.
+    """
     import requests
+    import urllib3
 
     session = requests.Session()
     session.headers["User-Agent"] = user_agent
+    # Even when told not to follow a redirect, the session would read its whole body.
+    session.resolve_redirects = lambda *arguments, **options: iter(())
+
+    def chunks(response: requests.Response) -> Generator[bytes]:
+        with response:
+            try:
+                # Unlike a plain read, this returns as soon as anything arrives, so a trickle cannot outlast a deadline.
+                while chunk := response.raw.read1(CHUNK_BYTES, decode_content=True):
+                    yield chunk
+            except urllib3.exceptions.HTTPError as error:
+                raise ConnectionError(response.url) from error
 
     def get(url: str) -> Answer:
         try:
-            response = session.get(url, timeout=timeout, allow_redirects=False)
-            location = session.get_redirect_target(response)
-            return Answer(response.status_code, urljoin(url, location) if location else None, response.content)
+            response = session.get(url, timeout=timeout, allow_redirects=False, stream=True)
+            if response.status_code == 200:
+                return Answer(200, None, chunks(response))
+            response.close()
+            location, wait = session.get_redirect_target(response), response.headers.get("Retry-After", "")
+            return Answer(response.status_code, location and urljoin(url, location) or None, None, _seconds(wait))
         except (requests.RequestException, ValueError):
             return Answer()
 
     return get
 
 
+def _seconds(retry_after: str) -> float | None:
+    """The wait that a Retry-After header asks for, as a number or as a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        return max(0.0, email.utils.parsedate_to_datetime(retry_after).timestamp() - time.time())
+    except (ValueError, OverflowError):
+        return None
+
+
 @dataclass(frozen=True)
 class LiveWeb:
-    """Real requests: one at a time in each of ``tasks``, of which ``per_host`` at most get one host's addresses.
+    """Real requests. Store the result at once: evaluating it again fetches again.
+
+    Each of ``tasks`` talks to ``connections`` hosts at a time. A host's addresses go to ``per_host`` tasks at most,
+    which each send it one request at a time and share its ``requests_per_second``. A host that asks for a pause gets
+    it; if that is longer than ``max_wait`` seconds, the task's other addresses there are ``postponed``.
 
-    Store the result at once: evaluating it again fetches again.
+    ``timeout`` limits each silence of a host. A body that is still coming after ``deadline`` seconds is ``too_slow``,
+    and one beyond ``max_bytes`` is ``too_large``. Given a folder as ``spool``, bodies beyond ``inline_bytes`` stream
+    into files there; their ``payload`` is empty, and the added struct ``spooled`` has ``location, n_bytes, sha256``.
     """
 
     user_agent: str = f"picturemill/{__version__}"
@@ -119,34 +174,117 @@ class LiveWeb:
     backoff: float = 1.0
     tasks: int = 64
     per_host: int = 16
+    connections: int = 8
+    requests_per_second: float = 100.0
+    burst: int = 4
+    max_wait: float = 300.0
+    deadline: float = 600.0
+    max_bytes: int = 1 << 28
+    inline_bytes: int = 1 << 20
+    spool: str | None = None
     max_redirects: int = MAX_REDIRECTS
     connect: Callable[[str, float], Transport] = http_transport
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        host, lane = F.lower(F.regexp_extract("url", "//([^/?#]*)", 1)), F.pmod(F.hash("url"), F.lit(self.per_host))
+        host, lane = F.lower(F.regexp_extract("url", HOST_PATTERN, 1)), F.pmod(F.hash("url"), F.lit(self.per_host))
         dealt = urls.select("url").repartitionById(self.tasks, F.pmod(F.hash(host), F.lit(self.tasks)) + lane)
-        return _with_outcome(dealt.mapInArrow(self._fetch_all, _ANSWERS))
-
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transport = self.connect(self.user_agent, self.timeout)
-        names = [column.split()[0] for column in _ANSWERS.split(",")]
-        for batch in batches:
-            for url in batch["url"].to_pylist():
-                row = self._fetch(transport, url)
-                yield pa.record_batch([pa.array([value], kind) for value, kind in zip(row, _ARROW_TYPES)], names)
-
-    def _fetch(self, transport: Transport, url: str) -> tuple:
-        address, n_redirects = url, 0
-        answer = self._request(transport, address)
-        while answer.status_code in REDIRECT_STATUSES and answer.redirect_to and n_redirects < self.max_redirects:
-            address, n_redirects = answer.redirect_to, n_redirects + 1
-            answer = self._request(transport, address)
-        return url, address, n_redirects, *answer
-
-    def _request(self, transport: Transport, address: str) -> Answer:
-        for attempt in range(self.retries):
-            answer = transport(address)
-            if answer.status_code not in TRANSIENT_STATUSES:
-                return answer
-            time.sleep(self.backoff * 2**attempt)
-        return transport(address)
+        schema = to_arrow_schema(StructType.fromDDL(_ANSWERS))
+
+        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in self.fetch(batch["url"].to_pylist() for batch in batches):
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+        return _with_outcome(dealt.mapInArrow(fetch_all, _ANSWERS), "problem", *(["spooled"] if self.spool else []))
+
+    def fetch(self, batches: Iterable[list[str]]) -> Iterator[dict]:
+        """The work of one task: the last answer for each address, as the answers come."""
+        client = _Client(self)
+        with ThreadPoolExecutor(self.connections) as pool:
+            for urls in batches:
+                yield from by_turns(client.fetch, urls, pool, self.connections)
+
+
+def spooling(web: Web, folder: str) -> Web:
+    """The same web, except that a live one streams large bodies into ``folder``."""
+    return dataclasses.replace(web, spool=folder) if isinstance(web, LiveWeb) else web
+
+
+class _Abandoned(Exception):
+    """A body that was not read to its end; the message is the outcome."""
+
+
+class _Client:
+    """What the threads of one task share: a token bucket per host. Each thread has a transport of its own."""
+
+    def __init__(self, web: LiveWeb):
+        self._web, self._thread = web, threading.local()
+        self._rate = web.requests_per_second / min(web.per_host, web.tasks)
+        self._buckets: dict[str, TokenBucket] = {}
+        self._spool = web.spool and resolve(web.spool)
+
+    def fetch(self, url: str) -> dict:
+        address = url
+        for n_redirects in itertools.count():
+            row = self._request(address)
+            redirects = row.get("status_code") in REDIRECT_STATUSES and row["redirect_to"]
+            if not redirects or n_redirects == self._web.max_redirects:
+                return row | {"url": url, "final_url": address, "n_redirects": n_redirects}
+            address = row["redirect_to"]
+
+    def _request(self, address: str) -> dict:
+        web, row = self._web, {"problem": "postponed"}
+        if not hasattr(self._thread, "transport"):
+            self._thread.transport = web.connect(web.user_agent, web.timeout)
+        bucket = self._buckets.setdefault(host_of(address), TokenBucket(self._rate, web.burst))
+        with bucket.in_use:
+            for attempt in range(web.retries + 1):
+                if not bucket.take(web.max_wait):
+                    break
+                deadline = time.monotonic() + web.deadline
+                answer = self._thread.transport(address)
+                row = self._receive(answer, deadline)
+                if row["status_code"] not in TRANSIENT_STATUSES:
+                    break
+                backoff = min(web.backoff * 2**attempt, web.max_wait) if attempt < web.retries else 0
+                bucket.pause(max(backoff, answer.retry_after or 0))
+        return row
+
+    def _receive(self, answer: Answer, deadline: float) -> dict:
+        row = {"status_code": answer.status_code, "redirect_to": answer.redirect_to}
+        if answer.status_code != 200:
+            return row
+        chunks, start = self._limited(answer.payload or b"", deadline), bytearray()
+        try:
+            for chunk in chunks:
+                start += chunk
+                if self._spool and len(start) > self._web.inline_bytes:
+                    return row | {"spooled": self._spooled(itertools.chain([start], chunks))}
+        except _Abandoned as outcome:
+            return {"status_code": None} if str(outcome) == "no_answer" else row | {"problem": str(outcome)}
+        return row | {"payload": start}
+
+    def _limited(self, body: bytes | Generator[bytes], deadline: float) -> Iterator[bytes]:
+        chunks, n_bytes = (chunk for chunk in [body]) if isinstance(body, bytes) else body, 0
+        with contextlib.closing(chunks):
+            try:
+                for chunk in chunks:
+                    n_bytes += len(chunk)
+                    if n_bytes > self._web.max_bytes:
+                        raise _Abandoned("too_large")
+                    if time.monotonic() > deadline:
+                        raise _Abandoned("too_slow")
+                    yield chunk
+            except OSError as error:
+                raise _Abandoned("no_answer") from error
+
+    def _spooled(self, chunks: Iterator[bytes]) -> dict:
+        (storage, folder), name, digest = self._spool, uuid.uuid4().hex, hashlib.sha256()
+        try:
+            with storage.open_output_stream(f"{folder}/{name}", compression=None) as file:
+                for chunk in chunks:
+                    file.write(chunk)
+                    digest.update(chunk)
+                return {"location": f"{self._web.spool}/{name}", "n_bytes": file.tell(), "sha256": digest.hexdigest()}
+        except _Abandoned:
+            storage.delete_file(f"{folder}/{name}")
+            raise

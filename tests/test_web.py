@@ -1,12 +1,22 @@
+import email.utils
+import gzip
+import hashlib
 import io
+import itertools
+import time
+import tracemalloc
 
 import pytest
 import requests
+import urllib3
 from pyspark import TaskContext
 
+from picturemill.jobs.download import download_images
 from picturemill.operators.downloads import with_checksums
+from picturemill.sources.stored import read_stored
 from picturemill.sources.web import Answer, LiveWeb, RecordedWeb, http_transport
-from tests.support.tables import assert_same_rows, read_rows, rows_of, sql_rows
+from tests.support.awkward import HOST, answer
+from tests.support.tables import assert_same_rows, at, folder_contents, read_rows, rows_of, sql_rows, write_table
 
 
 def test_live_fetching_follows_the_same_rules_as_recorded(spark, awkward_dir):
@@ -40,26 +50,133 @@ def test_recorded_redirects_stop_at_any_limit(spark, limit):
     ]
 
 
-def test_requests_carry_agent_and_timeout_and_never_raise(monkeypatch):
-    sent = []
+class Endless(io.RawIOBase):
+    def readable(self):
+        return True
+
+    def readinto(self, buffer):
+        return len(buffer)
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """The agent and timeout of each request. What it gets depends on the last part of its address."""
+    requested = []
+    answers = {
+        "old.jpg": (302, {"Location": "../new.jpg"}, None),
+        "packed": (200, {"Content-Encoding": "gzip"}, gzip.compress(b"body" * 50_000)),
+        "cut": (200, {"Content-Length": "9"}, b"half"),
+        "endless": (200, {}, None),
+        "seconds": (429, {"Retry-After": "7"}, b""),
+        "date": (503, {"Retry-After": email.utils.formatdate(time.time() + 1000, usegmt=True)}, b""),
+        "nonsense": (429, {"Retry-After": "soon"}, b""),
+    }
 
     def send(adapter, request, timeout, **_):
-        sent.append((request.headers["User-Agent"], timeout))
+        requested.append((request.headers["User-Agent"], timeout))
         if "slow" in request.url:
             raise requests.Timeout
-        response = requests.Response()
-        response.status_code, response.raw = 302, io.BytesIO(b"moved")
-        response.url, response.request = request.url, request
-        response.headers["Location"] = "../new.jpg"
-        return response
+        status, headers, body = answers[request.url.rpartition("/")[2]]
+        stream = io.BufferedReader(Endless()) if body is None else io.BytesIO(body)
+        return adapter.build_response(request, urllib3.HTTPResponse(stream, headers, status, preload_content=False))
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send)
+    return requested
+
+
+def fetched_by(web, *urls):
+    return {row["url"]: row for row in web.fetch([list(urls)])}
+
+
+def test_requests_carry_agent_and_timeout_and_never_raise(sent):
     get = http_transport("tester", 3)
-    assert get("http://pictures.example/a/old.jpg") == (302, "http://pictures.example/new.jpg", b"moved")
+    assert get("http://pictures.example/a/old.jpg") == Answer(302, "http://pictures.example/new.jpg")
     assert get("http://pictures.example/slow") == get("not a url") == Answer()
     assert sent == [("tester", 3)] * 2
 
 
+def test_a_pause_is_understood_as_seconds_or_as_a_date(sent):
+    waits = [http_transport("tester", 3)(HOST + name).retry_after for name in ("seconds", "date", "nonsense")]
+    assert waits == [7, pytest.approx(1000, abs=30), None]
+
+
+def test_real_bodies_are_unpacked_limited_and_never_taken_in_part(sent):
+    web = LiveWeb(backoff=0, max_bytes=10**6)
+    packed, cut, endless = fetched_by(web, *(HOST + name for name in ("packed", "cut", "endless"))).values()
+    assert (packed["payload"], cut["status_code"], endless["problem"]) == (b"body" * 50_000, None, "too_large")
+    assert len(sent) == 1 + 3 + 1
+
+
+def test_an_endless_body_ends_as_an_error_row_and_a_large_one_streams_to_its_file(spark, tmp_path):
+    def body(name):
+        for _ in range(30) if name == "large" else itertools.count():
+            time.sleep(0.05 * (name == "trickle"))
+            yield b"x" if name == "trickle" else b"0123456789" * 100
+
+    def get(url):
+        return Answer(200, None, b"tiny" if url.endswith("small") else body(url.rpartition("/")[2]))
+
+    text = answer(*({"url": HOST + name} for name in ("flood", "trickle", "large", "small")))
+    responses = write_table(tmp_path / "responses.parquet", "catalog_responses", [(1, at(), text)])
+    images, sidecars, output = (str(tmp_path / name) for name in ("images", "datas", "output"))
+    web = LiveWeb(tasks=1, deadline=2, max_bytes=50_000, inline_bytes=2000, connect=lambda *_: get)
+    saved = download_images(spark, responses, images, sidecars, output, web).where("outcome = 'saved'")
+
+    expected = {"large": b"0123456789" * 3000, "small": b"tiny"}
+    assert folder_contents(images) == expected
+    sums = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in expected.items()]
+    assert sorted(rows_of(saved.select("file_name", "n_bytes", "sha256"))) == sums
+    errors = read_stored(spark, f"{output}/errors").select("subject", "detail")
+    assert dict(rows_of(errors)) == {f"{HOST}flood": "too_large 200", f"{HOST}trickle": "too_slow 200"}
+
+
+def test_a_spooled_body_is_never_held_whole_and_an_abandoned_one_leaves_no_file(tmp_path):
+    def get(url):
+        return Answer(200, None, (bytes(1 << 16) for _ in range(int(url))))
+
+    web = LiveWeb(max_bytes=1 << 25, spool=f"file:{tmp_path}", connect=lambda *_: get)
+    tracemalloc.start()
+    rows = fetched_by(web, "512", "513")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (rows["512"]["spooled"]["n_bytes"], rows["513"]["problem"]) == (1 << 25, "too_large")
+    assert peak < 1 << 22 and len(list(tmp_path.iterdir())) == 1
+
+
+def timed_web(asked, answer_to, **settings):
+    """A web that notes when each address is requested."""
+
+    def get(url):
+        asked.append((url, time.monotonic()))
+        return answer_to(url)
+
+    return LiveWeb(tasks=1, backoff=0, connect=lambda *_: get, **settings)
+
+
+def test_a_refusal_is_waited_out_while_other_hosts_are_served():
+    asked, refusals = [], [Answer(429, retry_after=1.0)]
+    web = timed_web(asked, lambda url: refusals.pop() if "busy" in url and refusals else Answer(200))
+    rows = fetched_by(web, "http://busy.example/1", "http://busy.example/2", "http://idle.example/1")
+    assert [row["status_code"] for row in rows.values()] == [200] * 3 and next(iter(rows)) == "http://idle.example/1"
+    refused, *later = (moment for url, moment in asked if "busy" in url)
+    assert len(later) == 2 and min(later) >= refused + 1
+
+
+def test_a_host_that_asks_for_a_very_long_pause_is_left_alone():
+    asked = []
+    first, second = fetched_by(timed_web(asked, lambda url: Answer(429, retry_after=9000)), HOST, HOST + "2").values()
+    assert (first["status_code"], second["problem"], len(asked)) == (429, "postponed", 1)
+
+
+def test_a_host_gets_a_burst_and_then_its_rate_also_through_redirects():
+    asked, started = [], time.monotonic()
+    web = timed_web(asked, lambda url: Answer(200) if url == HOST else Answer(302, HOST), requests_per_second=20)
+    fetched_by(web, *(f"http://mirror{number}.example/" for number in range(14)))
+    moments = [moment - started for url, moment in asked if url == HOST]
+    assert len(moments) == 14
+    assert all(moment >= (number - web.burst) / 20 for number, moment in enumerate(moments, 1))
+
+
 def test_one_host_is_asked_by_a_limited_number_of_tasks(spark):
     def connect(*_):
         return lambda url: Answer(200, None, b"%d" % TaskContext.get().partitionId())
