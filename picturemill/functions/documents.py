@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-import functools
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 INDENT = 4
-# The lowest of the JVM parser's limits is on numbers, at this many digits.
-_SHORTEST_REJECTED = 1000
+# The JVM's parser limits the length of numbers to this, and that of keys and strings to at least the second.
+_LONGEST_NUMBER, _LONGEST_KEY = 1000, 50_000
+# Cuts any text into strings, numbers and what lies between them. A number that poses as a key keeps its colon.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.0-9eE]++(?:\s*+:)?|[^"\-+.0-9eE]++'
+_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"
+
+# Equal values get equal stand-ins, and the hash of the document keeps those apart from anything in it.
+_STAND_IN = "concat(_seal, sha2({}, 256))"
+_SHORTENED = f"""array_join(transform(
+    _pieces, one -> coalesce('"' || {_STAND_IN.format("one.value")} || '"', one.piece)), '')"""
+_ORIGINALS = f"""map_from_entries(transform(
+    array_distinct(array_compact(_pieces.value)), value -> ({_STAND_IN.format("value")}, value)))"""
 
 
 def parse_documents(rows: DataFrame, text: str, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -22,78 +30,57 @@ def parse_documents(rows: DataFrame, text: str, fields: Mapping[str, tuple[str,
 
     ``is_complete`` tells whether the text is exactly one JSON object. If it is not, all fields are null:
     a cut-off document is never read in part. A field of the wrong type is null and spoils no other.
+
+    The JVM's parser rejects very long keys, strings and numbers. In the rare text that may have one, short
+    stand-ins take their place during parsing. So each text is parsed once, natively, in batches and streams alike.
     """
-    source = F.col(text)
     # Spark's parsers stop after the first value. Trailing text shows when the document is put in a list
     # ahead of its own hash, which it cannot contain.
-    seal = F.xxhash64(source)
-    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
-    plausible = source.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(source)
-    # Filters are not pushed through a generator, so each text is parsed once however many fields are used.
-    parsed = rows.select("*", F.explode(F.array(F.when(plausible, sealed))).alias("_sealed"))
-    parsed = parsed.withColumn("is_complete", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-    values = [
-        F.expr(f"if(is_complete, try_variant_get(_sealed, '$[0].{path}', '{data_type}'), NULL) AS {name}")
-        for name, (path, data_type) in fields.items()
-    ]
-    # The JVM's parser also rejects sound documents with a very long key, string or number. Only those go to Python.
-    in_doubt = F.isnull("_sealed") & (F.octet_length(source) > _SHORTEST_REJECTED) & plausible
-    read = parsed.select("*", *values, F.when(in_doubt, source).alias("_doubted"))
-    return read.withColumn("_second", _second_opinion(fields)("_doubted")).selectExpr(
-        *rows.columns,
-        "is_complete OR _second IS NOT NULL AS is_complete",
-        *(f"coalesce({name}, _second.{name}) AS {name}" for name in fields),
+    sealed = f"try_parse_json(concat('[', coalesce({_SHORTENED}, {text}), ',', _seal, ']'))"
+    plausible = rf"{text} RLIKE r'^[ \t\r\n]*\{{' AND is_valid_utf8({text})"
+    values = (
+        f"if(is_complete, try_variant_get(_sealed, '$[0].{path}', '{kind}'), NULL) AS {name}"
+        for name, (path, kind) in fields.items()
+    )
+    restored = (
+        f"if(_originals IS NULL, {name}, {_restored(name, DataType.fromDDL(kind))}) AS {name}"
+        for name, (_, kind) in fields.items()
+    )
+    return (
+        rows.selectExpr("*", f"xxhash64({text}) AS _seal", f"{_pieces(text)} AS _pieces")
+        # Filters are not pushed through a generator, so each text is parsed once however many fields are used.
+        .selectExpr("*", f"inline(array((if({plausible}, {sealed}, NULL) AS _sealed, {_ORIGINALS} AS _originals)))")
+        .selectExpr("*", "try_variant_get(_sealed, '$[1]', 'bigint') <=> _seal AS is_complete")
+        .selectExpr("*", *values)
+        .selectExpr(*rows.columns, "is_complete", *restored)
     )
 
 
-def _second_opinion(fields: Mapping[str, tuple[str, str]]) -> Callable[[str], Column]:
-    """A parser without limits on length, which gives the struct of ``fields`` or null."""
-    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, (_, kind) in fields.items()))
-    arrow_type, paths = to_arrow_type(schema), [path.split(".") for path, _ in fields.values()]
-
-    def read(text: str) -> tuple | None:
-        try:
-            document = json.loads(text, parse_constant=_refuse)
-            # A record must be one that ``patched_document`` can write back.
-            json.dumps(document, indent=0)
-        except (ValueError, RecursionError):
-            return None
-        found = (functools.reduce(_member, path, document) for path in paths)
-        return tuple(_typed(value, field.dataType) for value, field in zip(found, schema))
-
-    @F.arrow_udf(schema)
-    def second_opinion(texts: pa.Array) -> pa.Array:
-        return pa.array([text and read(text) for text in texts.to_pylist()], arrow_type)
-
-    return second_opinion.asNondeterministic()
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _member(value: object, key: str) -> object:
-    return value.get(key) if isinstance(value, dict) else None
-
-
-def _typed(value: object, kind: DataType) -> object:
-    """A JSON value as a value of a Spark type, or None."""
-    match value, kind:
-        case None, _:
-            return None
-        case dict(), MapType():
-            return {_typed(key, kind.keyType): _typed(item, kind.valueType) for key, item in value.items()}
-        case dict(), StructType():
-            return {field.name: _typed(value.get(field.name), field.dataType) for field in kind}
-        case list(), ArrayType():
-            return [_typed(item, kind.elementType) for item in value]
-        case str(), StringType():
-            return value.encode(errors="replace").decode()
-        case _, StringType():
-            return json.dumps(value, separators=(",", ":"))
-        case int(), LongType() | IntegerType():
-            return int(value) if value.bit_length() < to_arrow_type(kind).bit_width else None
-    return None
+def _pieces(text: str) -> str:
+    """Null if nothing in the text can be too long. Otherwise each ``piece``, with its ``value`` if long and sound."""
+    # A number has up to three runs of digits.
+    has_long_number = f"octet_length({text}) > {_LONGEST_NUMBER} AND {text} RLIKE '[0-9]{{{_LONGEST_NUMBER // 3}}}'"
+    unquoted = f"get(from_json('[' || piece || ']', 'array<string>', map('maxStringLen', '{2**31 - 1}')), 0)"
+    value = f"""CASE WHEN octet_length(piece) <= {_LONGEST_NUMBER} THEN NULL WHEN startswith(piece, '"') THEN {unquoted}
+                     WHEN piece RLIKE r'{_NUMBER}' THEN piece END"""
+    pieces = f"transform(regexp_extract_all({text}, r'{_PIECE}', 0), piece -> (piece AS piece, {value} AS value))"
+    return f"if(octet_length({text}) > {_LONGEST_KEY} OR {has_long_number}, {pieces}, NULL)"
+
+
+def _restored(value: str, kind: DataType) -> str:
+    """The value with the original of every stand-in in it."""
+    match kind:
+        case StringType():
+            return f"coalesce(_originals[{value}], {value})"
+        case ArrayType():
+            return f"transform({value}, item -> {_restored('item', kind.elementType)})"
+        case MapType():
+            keyed = f"transform_keys({value}, (key, item) -> {_restored('key', kind.keyType)})"
+            return f"transform_values({keyed}, (key, item) -> {_restored('item', kind.valueType)})"
+        case StructType():
+            members = (f"'{field.name}', {_restored(f'{value}.{field.name}', field.dataType)}" for field in kind)
+            return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+    return value
 
 
 def _merge(old: object, new: object) -> object:

@@ -118,6 +118,22 @@ def test_no_length_makes_a_sound_document_corrupt(spark):
     assert parsed == [(True, 7, [("é",), None], None)] * 4 + [(False, None, None, None)] * 3
 
 
+def test_long_keys_strings_and_numbers_come_back_whole_at_any_depth(spark):
+    long, digits = 'é "quoted" \\ \n 😀' * 4000, "9" * 5000
+    document = {"words": {long: long + "!", "short": "1e5", "number": 0}, "list": [{"text": long}, None]}
+    texts = [json.dumps(document, ensure_ascii=escaped).replace(": 0", f": {digits}") for escaped in (True, False)]
+    # The same key spelt in two ways, and then damage inside long values, are made up for the test.
+    texts.append(texts[0].replace('{"words": {', f'{{"words": {{{json.dumps(long, ensure_ascii=False)}: "first", '))
+    texts += [texts[0].replace("quoted", "\\x", 1), texts[0].replace("quoted", "\t", 1), texts[0][:60_000]]
+    texts += [texts[0].replace(digits, f"0{digits}"), f'{{"words": {{{digits}: "a number is no key"}}}}']
+    fields = {"words": ("words", "map<string,string>"), "list": ("list", "array<struct<text:string>>")}
+    rows = spark.createDataFrame(list(enumerate(texts)), "place int, text string")
+    parsed = [row[1:] for row in sorted(parse_documents(rows, "text", fields).drop("text").collect())]
+    whole = (True, {long: long + "!", "short": "1e5", "number": digits}, [(long,), None])
+    assert [row == whole for row in parsed[:3]] == [True] * 3
+    assert [row[0] for row in parsed[3:]] == [False] * 5
+
+
 def test_a_patch_keeps_unknown_fields_and_their_order(spark):
     old = '{"note": [1.5, "\\ud800"], "exif": {"z": "old", "kept": "é"}, "tags": ["x"]}'
     patch = F.expr("named_struct('exif', map('z', ''), 'tags', map('x', 1))")

@@ -42,8 +42,7 @@ def test_scans_read_only_what_is_needed_and_parse_once(spark, sample_dir, capsys
     plan = plan_of(users.favorite_orientation_share(spark, sample_dir), capsys)
     assert "PushedFilters: [IsNotNull(user_id)" in plan
     assert plan.count("parseJson") == 1
-    # Python gets nothing but the texts that the JVM's parser has rejected.
-    assert plan.count("Python") == plan.count("Python [second_opinion(CASE WHEN ((isnull(_sealed") == 1
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_positions_run_on_across_partitions(spark):
