@@ -44,7 +44,7 @@ class MergedCatalog:
         # These ids count as merged only once the rows of the same batch are complete.
         self._merged.write(new.select("response_id"), batch)
         incoming = downloads.catalog_rows(downloads.flatten_bindings(downloads.parse_responses(new)))
-        known = self._rows.read().join(incoming, list(downloads.CATALOG_KEY), "left_semi")
+        known = self._rows.read(near=incoming).join(incoming, list(downloads.CATALOG_KEY), "left_semi")
         self._rows.merge(downloads.combine_catalog_rows(incoming.unionByName(known)), batch)
 
     def read(self) -> DataFrame:

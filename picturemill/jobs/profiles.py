@@ -43,9 +43,10 @@ class ProfileStore:
         events = checkbox_events(selections)
         users = events.select("user_id").distinct()
         before = self._profiles.read()
-        earlier = attach(self._states.read(before=batch), users, ["user_id"], "left_semi")
+        earlier = attach(self._states.read(batch, near=users), users, ["user_id"], "left_semi")
         states = materialize(latest_states(events.unionByName(earlier)))
-        compared = compare_profiles(before.join(users, "user_id", "left_semi"), user_profiles(ticked(states), facets))
+        outdated = self._profiles.read(near=users).join(users, "user_id", "left_semi")
+        compared = compare_profiles(outdated, user_profiles(ticked(states), facets))
         # The states of this batch count only once its profiles are complete.
         compared, _ = concurrently(
             self._spark,

@@ -10,16 +10,20 @@ import functools
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from picturemill.operators.grouping import attach, first_per_group
+from picturemill.operators.grouping import attach, first_per_group, no_rows
 from picturemill.scratch import concurrently
 from picturemill.sources import filesystem
 
 DELETED = "is_deleted"
-_KEYS_FILE = "_KEYS"
+PART_BYTES = 64 * 1024 * 1024
+_KEYS_FILE, _NOTE_FILE = "_KEYS", "_NOTE"
+_PART = "key_part"
 
 
 def _numbers(location: str, label: str) -> list[int]:
@@ -50,11 +54,15 @@ class StoredTable:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(filesystem.escape_glob(folder))
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the next version and return them as read from there."""
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), note: object = None) -> DataFrame:
+        """Store ``rows``, with a ``note`` in JSON if given, as the next version and return them as read from there."""
         version = max(_numbers(self.location, "version"), default=0) + 1
         folder = f"{self.location}/version={version}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if note is not None:
+            filesystem.write_marker(f"{folder}/{_NOTE_FILE}", json.dumps(note).encode())
+            writer = writer.mode("append")
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
 
@@ -100,68 +108,151 @@ class BatchLog:
             reader = self.spark.read.schema(schema).option("basePath", self.location)
             rows = reader.parquet(*map(filesystem.escape_glob, folders))
         else:
-            rows = self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            rows = no_rows(self.spark, schema)
         return rows.drop("version") if numbered else rows.drop("batch", "version")
 
 
+class _Snapshot(NamedTuple):
+    """A keyed table as of one batch: for each of its parts that has rows, the folder and its size."""
+
+    batch: int
+    n_parts: int
+    parts: dict[int, tuple[str, int]]
+
+
 class KeyedTable:
     """A table that takes upserts and deletes in numbered batches.
 
-    A batch writes only its changed rows. Every ``snapshot_every`` batches they are folded into a full
-    copy, so a reader combines one snapshot with a bounded number of change sets.
+    A batch writes only its changed rows. Every ``snapshot_every`` batches they are folded into a snapshot, so a
+    reader combines one snapshot with a bounded number of change sets.
+
+    A snapshot is divided by a hash of the first key into parts of about ``part_bytes``, and anew whenever the table
+    has doubled. A lookup reads only the parts of its keys, and folding rewrites only those that changed; for the
+    others, the new snapshot names the folders of earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        part_bytes: int | None = None,
+    ):
         self.location = filesystem.qualify(spark, location)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.part_bytes = part_bytes or PART_BYTES
         self._snapshots = BatchLog(spark, f"{location}/snapshots", schema)
         self._changes = BatchLog(spark, f"{location}/changes", f"{schema}, {DELETED} boolean")
 
-    def next_batch(self) -> int:
-        return max(self._snapshots.last_batch(), self._changes.last_batch()) + 1
+    def next_batch(self, before: float = float("inf")) -> int:
+        """The batch after the last complete one, or after the last one below ``before``."""
+        return max(self._snapshots.last_batch(before), self._changes.last_batch(before)) + 1
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The rows as they stood before a batch. A replayed batch reads this way so as not to see itself."""
-        return self._combine(self._snapshots.last_batch(before), before)
+    def read(self, before: float = float("inf"), near: DataFrame | None = None) -> DataFrame:
+        """The rows as they stood before a batch. A replayed batch reads this way so as not to see itself.
+
+        With ``near``, which has the first key, only the parts that hold its values are read.
+        """
+        base = self._snapshot(before)
+        return self._combine(base, before, None if near is None else self._parts_of(near, base))
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Upsert ``changes``, one row per key. Rows that have a true ``is_deleted`` column remove their key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        base = self._snapshots.last_batch(before=batch)
-        if base < 0:
+        base = self._snapshot(before=batch)
+        if base.batch < 0:
             filesystem.write_marker(f"{self.location}/{_KEYS_FILE}", json.dumps(self.keys).encode())
-            self._snapshots.write(changes.where(~F.col(DELETED)).drop(DELETED), batch)
+            self._fold(changes.where(~F.col(DELETED)).drop(DELETED), _Snapshot(batch, 1, {}))
             return
         self._changes.write(changes, batch)
-        if batch - base >= self.snapshot_every:
-            self._snapshots.write(self._combine(base, batch + 1), batch)
+        if batch - base.batch >= self.snapshot_every:
+            changed = self._parts_of(self._changes.read(base.batch, batch + 1), base)
+            kept = {} if changed is None else {part: place for part, place in base.parts.items() if part not in changed}
+            self._fold(self._combine(base, batch + 1, changed), _Snapshot(batch, base.n_parts, kept))
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int) -> None:
         """Upsert the ``new`` rows and delete the ``old`` ones whose key is not among them."""
         changes = new.withColumn(DELETED, F.lit(False)).join(old.select(self.keys), self.keys, "full")
         self.merge(changes.fillna({DELETED: True}), batch)
 
-    def _combine(self, base: int, before: float) -> DataFrame:
-        snapshot = self._snapshots.read(after=base - 1, before=base + 1)
-        if not self._changes.folders(base, before):
+    def folders_in_use(self) -> list[str]:
+        """What a reader or a replay of the last batch may open. Any other data can be left to a retention policy."""
+        older, newer = (self._snapshot(before) for before in (self.next_batch() - 1, float("inf")))
+        parts = {f"{self._snapshots.location}/{folder}" for base in (older, newer) for folder, _ in base.parts.values()}
+        return sorted({*parts, *self._snapshots.folders(older.batch - 1), *self._changes.folders(older.batch)})
+
+    def _snapshot(self, before: float) -> _Snapshot:
+        batch = self._snapshots.last_batch(before)
+        if batch < 0:
+            return _Snapshot(batch, 1, {})
+        folder = self._snapshots.part(batch).current()
+        note = _read_json(f"{folder}/{_NOTE_FILE}") or {"n_parts": 1, "kept": {}}
+        own = {part: f"{folder}/{_PART}={part}" for part in _numbers(folder, _PART)}
+        parts = {int(part): tuple(place) for part, place in note["kept"].items()}
+        for part, place in (own if note["n_parts"] > 1 else {0: folder}).items():
+            parts[part] = place.removeprefix(f"{self._snapshots.location}/"), filesystem.folder_size(place)
+        return _Snapshot(batch, note["n_parts"], parts)
+
+    def _fold(self, rows: DataFrame, rest: _Snapshot) -> None:
+        self._write_snapshot(rows, rest)
+        written = self._snapshot(before=rest.batch + 1)
+        fitting = sum(size for _, size in written.parts.values()) // self.part_bytes
+        if fitting >= 2 * written.n_parts:
+            self._write_snapshot(self._combine(written, rest.batch + 1), _Snapshot(rest.batch, fitting, {}))
+
+    def _write_snapshot(self, rows: DataFrame, rest: _Snapshot) -> None:
+        """Store a snapshot that has the parts of ``rest``, and ``rows`` in the others."""
+        if rest.n_parts == 1:
+            self._snapshots.write(rows, rest.batch)
+            return
+        # Rebalancing gives a part to one task if it is small, and a hot one to many.
+        dealt = rows.withColumn(_PART, F.expr(self._part(rest))).hint("rebalance", _PART)
+        note = {"n_parts": rest.n_parts, "kept": rest.parts, "schema": self._snapshots.schema}
+        self._snapshots.part(rest.batch).write(dealt.sortWithinPartitions(_PART, *self.keys), [_PART], note)
+
+    def _part(self, base: _Snapshot) -> str:
+        key = StructType.fromDDL(self._snapshots.schema)[self.keys[0]]
+        return f"pmod(xxhash64(CAST(`{key.name}` AS {key.dataType.simpleString()})), {base.n_parts})"
+
+    def _parts_of(self, rows: DataFrame, base: _Snapshot) -> set[int] | None:
+        """None stands for all."""
+        if base.n_parts == 1:
+            return None
+        parts = {part for (part,) in rows.selectExpr(self._part(base)).distinct().collect()}
+        return parts if len(parts) < base.n_parts else None
+
+    def _combine(self, base: _Snapshot, before: float, parts: set[int] | None = None) -> DataFrame:
+        log, has_changes = self._snapshots, self._changes.folders(base.batch, before)
+        wanted = (folder for part, (folder, _) in base.parts.items() if parts is None or part in parts)
+        paths = [filesystem.escape_glob(f"{log.location}/{folder}") for folder in wanted]
+        snapshot = log.spark.read.schema(log.schema).parquet(*paths) if paths else no_rows(log.spark, log.schema)
+        if not has_changes:
             return snapshot
-        changes = self._changes.read(base, before, numbered=True)
+        changes = self._changes.read(base.batch, before, numbered=True)
+        if parts is not None:
+            changes = changes.where(f"{self._part(base)} IN ({', '.join(map(str, [-1, *parts]))})")
         upserts = first_per_group(changes, self.keys, [F.desc("batch")]).where(~F.col(DELETED))
         untouched = attach(snapshot, changes.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(upserts.select(snapshot.columns))
 
 
+def _read_json(location: str) -> object:
+    """None if there is no such file."""
+    return json.loads(filesystem.read_file(*filesystem.resolve(location))) if filesystem.exists(location) else None
+
+
 def read_stored(spark: SparkSession, location: str) -> DataFrame:
     """The current rows of any table that a job or stream has written, whichever of the three kinds it is."""
     location = filesystem.qualify(spark, location)
-    is_keyed = filesystem.exists(f"{location}/{_KEYS_FILE}")
-    parts = BatchLog(spark, f"{location}/snapshots" if is_keyed else location, schema="")
-    if parts.last_batch() < 0:
+    keys = _read_json(f"{location}/{_KEYS_FILE}")
+    log = BatchLog(spark, f"{location}/snapshots" if keys else location, schema="")
+    if log.last_batch() < 0:
         return StoredTable(spark, location).read()
-    schema = parts.part(parts.last_batch()).read().schema.toDDL()
-    if not is_keyed:
-        return BatchLog(spark, location, schema).read()
-    keys = json.loads(filesystem.read_file(*filesystem.resolve(f"{location}/{_KEYS_FILE}")))
-    return KeyedTable(spark, location, schema, keys).read()
+    latest = log.part(log.last_batch())
+    note = _read_json(f"{latest.current()}/{_NOTE_FILE}")
+    schema = note["schema"] if note else latest.read().schema.toDDL()
+    return (KeyedTable(spark, location, schema, keys) if keys else BatchLog(spark, location, schema)).read()

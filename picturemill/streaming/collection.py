@@ -38,7 +38,7 @@ def stream_downloads(spark: SparkSession, responses: str, output: str, web: Web,
         named = bindings.groupBy("url").agg(F.min("received_at").alias("seen"))
         named, _ = concurrently(
             spark,
-            lambda: materialize(named.join(table.read(before=batch), "url", "left")),
+            lambda: materialize(named.join(table.read(batch, near=named), "url", "left")),
             lambda: errors.write(downloads.unusable_responses(parsed, "download"), batch),
         )
         new = named.where("outcome IS NULL").select("url", "seen")
@@ -71,7 +71,7 @@ def stream_new_images(spark: SparkSession, images: str, output: str, pace: Pace
         )
         described = materialize(described, spark)
         readable = described.where("error IS NULL").drop("error")
-        rivals = table.read(before=batch).join(readable, "image_id", "left_semi")
+        rivals = table.read(batch, near=readable).join(readable, "image_id", "left_semi")
         newest = first_per_group(readable.unionByName(rivals), ["image_id"], [F.desc("modified_at"), "file_name"])
         concurrently(spark, lambda: table.merge(newest, batch), lambda: errors.write(undecodable(described), batch))
 

@@ -43,9 +43,9 @@ def stream_favorite_tags(
     carried = materialize(looks(to_records(read_sidecars(spark, sidecars))).selectExpr("image_id", "tags AS carried"))
 
     def recount(states: DataFrame, batch: int) -> None:
+        states = materialize(states.select(*pair, "is_favorite"), spark)
         flips = (
-            materialize(states.select(*pair, "is_favorite"), spark)
-            .join(counted.read(before=batch), pair, "left")
+            states.join(counted.read(batch, near=states), pair, "left")
             .where("is_favorite = (tags IS NULL)")
             .join(carried, "image_id", "left")
             .selectExpr(*pair, "coalesce(tags, carried, array()) AS tags", f"NOT is_favorite AS {DELETED}")
@@ -55,7 +55,7 @@ def stream_favorite_tags(
             .groupBy("user_id", "tag")
             .agg(F.sum("step").alias("step"))
             .where("step != 0")
-            .join(counts.read(before=batch), ["user_id", "tag"], "left")
+            .join(counts.read(batch, near=states), ["user_id", "tag"], "left")
             .selectExpr("user_id", "tag", "coalesce(n, 0) + step AS n")
             .selectExpr("*", f"n = 0 AS {DELETED}")
         )

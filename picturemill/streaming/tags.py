@@ -49,8 +49,9 @@ def stream_trending_tags(
             return
         daily.merge(changed, batch)
         first_start, last_start = F.date_sub(F.lit(first_day), days - 1), F.lit(last_day)
+        period = F.explode(F.sequence(first_start, F.date_add(last_start, days - 1))).alias("day")
         totals = (
-            daily.read(before=batch + 1)
+            daily.read(batch + 1, near=spark.range(1).select(period))
             .where(F.col("day").between(first_start, F.date_add(last_start, days - 1)))
             .withColumn("start", F.expr(f"explode(transform(sequence(0, {days - 1}), back -> day - back))"))
             .where(F.col("start").between(first_start, last_start))
@@ -78,7 +79,7 @@ def stream_tagging_sessions(
 
     def rebuild(new_entries: DataFrame, batch: int) -> None:
         earliest = log.write(new_entries, batch).groupBy("user_id").agg(F.min("entered_at").alias("since"))
-        stored = attach(sessions.read(before=batch), earliest, ["user_id"])
+        stored = attach(sessions.read(batch, near=earliest), earliest, ["user_id"])
         touched = materialize(stored.where(f"session_end + INTERVAL {gap_minutes} MINUTES >= since"))
         (oldest,) = touched.selectExpr(f"coalesce(min(first_batch), {batch})").first()
         starts = earliest.unionByName(touched.selectExpr("user_id", "session_start AS since"))
