@@ -14,6 +14,7 @@ from picturemill.jobs import (
     catalog,
     download,
     harvest,
+    previews,
     profiles,
     recommend,
     refresh,
@@ -54,6 +55,7 @@ COMMANDS = (
     annotate.annotate_full_exif,
     annotate.annotate_colors,
     annotate.annotate_backlog,
+    previews.gallery_previews,
     tagging.apply_tag_entries,
     tagging.sketch_tag_audience,
     sidecars.import_sidecars,
@@ -84,6 +86,19 @@ COMMANDS = (
     query,
 )
 
+_WEB_SETTINGS = {
+    "user_agent": "what requests say about their sender",
+    "timeout": "seconds that a host may stay silent",
+    "deadline": "seconds that one body may take in all",
+    "max_bytes": "size of the largest body to accept",
+    "retries": "further attempts after a passing failure",
+    "max_wait": "seconds of the longest pause to grant a host",
+    "tasks": "tasks that fetch",
+    "connections": "hosts that one task talks to at a time",
+    "per_host": "most requests in flight to one host",
+    "requests_per_second": "most requests a second to one host",
+}
+
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     """All but the session."""
@@ -95,11 +110,9 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     option = f"--{name.replace('_', '-')}"
     if name == "web":
         parser.add_argument("--recorded-web", help="table of recorded answers to use instead of the network")
-        parser.add_argument("--user-agent", default=LiveWeb.user_agent)
-        parser.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="seconds per request")
-        parser.add_argument("--retries", type=int, default=LiveWeb.retries)
-        parser.add_argument("--tasks", type=int, default=LiveWeb.tasks, help="most requests in flight")
-        parser.add_argument("--per-host", type=int, default=LiveWeb.per_host, help="most of them to one host")
+        for setting, meaning in _WEB_SETTINGS.items():
+            stock = getattr(LiveWeb, setting)
+            parser.add_argument(f"--{setting.replace('_', '-')}", type=type(stock), default=stock, help=meaning)
     elif name == "pace":
         parser.add_argument("--files-per-batch", type=int)
         parser.add_argument("--interval", help="keep running and look for new files this often, e.g. '1 minute'")
@@ -137,7 +150,7 @@ def _value(spark: SparkSession, given: argparse.Namespace, name: str) -> object:
     if name == "web" and given.recorded_web:
         return RecordedWeb(read_table(spark, given.recorded_web, "http_responses"))
     if name == "web":
-        return LiveWeb(given.user_agent, given.timeout, given.retries, tasks=given.tasks, per_host=given.per_host)
+        return LiveWeb(**{setting: getattr(given, setting) for setting in _WEB_SETTINGS})
     return getattr(given, name)
 
 

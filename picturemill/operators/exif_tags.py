@@ -17,21 +17,28 @@ def with_originals(files: DataFrame, originals: DataFrame) -> DataFrame:
     return originals.unionByName(others, allowMissingColumns=True)
 
 
+def with_entries(files: DataFrame) -> DataFrame:
+    """Add the ``entries`` of all directories."""
+    return files.withColumn("entries", read_entries("file_bytes"))
+
+
 def named_tags(described: DataFrame, tag_names: DataFrame, value_labels: DataFrame) -> DataFrame:
-    """``file_name`` and the map ``exif`` for the rows whose stored ``entries`` are not empty.
+    """``file_name, raw_key, raw_value, exif_key, exif_value`` for each of the ``entries`` of each file.
 
-    A tag without a name keeps its number, and a value without a label its text. Of tags that share a name, the one
-    with the smallest number in the first directory by name counts.
+    A tag without a name keeps its raw key, and a value without a label its raw text.
     """
     raw = described.select("file_name", F.inline("entries")).selectExpr(
         "file_name", "format_string('%s Tag 0x%04X', directory, tag) AS raw_key", "value AS raw_value"
     )
-    tags = (
-        raw.join(tag_names, "raw_key", "left")
-        .join(value_labels, ["raw_key", "raw_value"], "left")
-        .groupBy("file_name", F.coalesce("exif_key", "raw_key").alias("exif_key"))
-        .agg(F.min_by(F.coalesce("value_label", "raw_value"), "raw_key").alias("exif_value"))
+    worded = raw.join(tag_names, "raw_key", "left").join(value_labels, ["raw_key", "raw_value"], "left")
+    return worded.selectExpr(
+        *raw.columns, "coalesce(exif_key, raw_key) AS exif_key", "coalesce(value_label, raw_value) AS exif_value"
     )
+
+
+def exif_maps(named: DataFrame) -> DataFrame:
+    """``file_name`` and the map ``exif`` of its ``named_tags``. Of tags that share a name, the least raw key counts."""
+    tags = named.groupBy("file_name", "exif_key").agg(F.min_by("exif_value", "raw_key").alias("exif_value"))
     entries = F.sort_array(F.collect_list(F.struct("exif_key", "exif_value")))
     return tags.groupBy("file_name").agg(F.map_from_entries(entries).alias("exif"))
 
@@ -40,8 +47,7 @@ def photo_locations(files: DataFrame) -> DataFrame:
     """For each file with a GPS tag, whether it is ``located``, and if so its decimal coordinates and altitude."""
     position = F.filter("entries", lambda entry: entry["directory"] == "GPS")
     by_tag = F.map_from_entries(F.transform(position, lambda entry: F.struct(entry["tag"], entry["value"])))
-    tagged = files.select("file_name", read_entries("file_bytes", as_stored=True).alias("entries"))
-    tagged = tagged.select("file_name", by_tag.alias("gps")).where("size(gps) > 0")
+    tagged = with_entries(files).select("file_name", by_tag.alias("gps")).where("size(gps) > 0")
 
     gps = F.col("gps")
     height = _number(gps[_ALTITUDE])

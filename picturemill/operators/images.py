@@ -6,7 +6,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,6 @@ from picturemill.functions.geometry import orientation, size_class
 from picturemill.functions.names import extension, is_taggable, stem
 from picturemill.imaging import palette
 from picturemill.imaging.exif import exif_entries
-from picturemill.imaging.exif_names import TAG_NAMES, VALUE_NAMES
 from picturemill.operators.errors import as_errors
 from picturemill.operators.grouping import attach, count_by, first_rows
 from picturemill.sources.pixels import summarize_pixels
@@ -26,10 +25,18 @@ PALETTE_SIZE = 4
 PALETTE_STARTS = 2
 
 # The EXIF tags that go into sidecars: camera, dates, exposure and dimensions.
-CORE_TAGS = frozenset(
-    [("Image", tag) for tag in (271, 272, 306)]
-    + [("EXIF", tag) for tag in (33434, 33437, 34855, 36867, 37386, 40962, 40963)]
-)
+CORE_TAGS = {
+    ("Image", 271): "Make",
+    ("Image", 272): "Model",
+    ("Image", 306): "DateTime",
+    ("EXIF", 33434): "ExposureTime",
+    ("EXIF", 33437): "FNumber",
+    ("EXIF", 34855): "ISOSpeedRatings",
+    ("EXIF", 36867): "DateTimeOriginal",
+    ("EXIF", 37386): "FocalLength",
+    ("EXIF", 40962): "ExifImageWidth",
+    ("EXIF", 40963): "ExifImageLength",
+}
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -54,25 +61,20 @@ def sample_for_tagging(files: DataFrame, n: int = 5, seed: int = 42) -> DataFram
     )
 
 
-def _lookup(names: Mapping[str, str]) -> Column:
-    return F.expr("map(" + ", ".join(f"'{key}', '{name}'" for key, name in names.items()) + ")")
-
-
-def read_entries(
-    data: Column | str, wanted: Collection[tuple[str, int]] | None = None, as_stored: bool = False
-) -> Column:
+def read_entries(data: Column | str, wanted: Collection[tuple[str, int]] | None = None) -> Column:
     """The ``exif_entries`` of a file's bytes, as an array of ``directory, tag, value``."""
     entry = pa.struct({"directory": pa.string(), "tag": pa.int32(), "value": pa.string()})
 
     @F.arrow_udf("array<struct<directory:string,tag:int,value:string>>")
     def entries(contents: pa.Array) -> pa.Array:
-        return pa.array([list(exif_entries(one.as_py(), wanted, as_stored)) for one in contents], pa.list_(entry))
+        return pa.array([list(exif_entries(one.as_py(), wanted)) for one in contents], pa.list_(entry))
 
     return entries.asNondeterministic()(data)
 
 
 def _core_exif(entries: Column | str) -> Column:
-    keys = _lookup({f"{part} {tag}": f"{part} {TAG_NAMES[part][tag]}" for part, tag in sorted(CORE_TAGS)})
+    pairs = ", ".join(f"'{part} {tag}', '{part} {name}'" for (part, tag), name in CORE_TAGS.items())
+    keys = F.expr(f"map({pairs})")
     return F.map_from_entries(
         F.transform(entries, lambda one: F.struct(keys[F.concat_ws(" ", one["directory"], one["tag"])], one["value"]))
     )
@@ -110,23 +112,6 @@ def core_exif(files: DataFrame) -> DataFrame:
     return read.select("file_name", F.explode(_core_exif("entries")).alias("exif_key", "exif_value"))
 
 
-def full_exif(files: DataFrame) -> DataFrame:
-    """One row per file and tag of any directory, with coded values spelt out and unknown tags kept by number."""
-    tag_names = _lookup({f"{part} {tag}": name for part, tags in TAG_NAMES.items() for tag, name in tags.items()})
-    value_names = _lookup({f"{tag} {code}": name for tag, codes in VALUE_NAMES.items() for code, name in codes.items()})
-    entries = files.select("file_name", read_entries("file_bytes").alias("entries"))
-    named = entries.select("file_name", F.inline("entries")).withColumn(
-        "name", F.coalesce(tag_names[F.concat_ws(" ", "directory", "tag")], F.format_string("Tag 0x%04X", "tag"))
-    )
-    return named.select(
-        "file_name",
-        "directory",
-        "tag",
-        F.concat_ws(" ", "directory", "name").alias("exif_key"),
-        F.coalesce(value_names[F.concat_ws(" ", "name", "value")], "value").alias("exif_value"),
-    )
-
-
 def decode(files: DataFrame) -> DataFrame:
     """Size, orientation and mean colour of every file, or the ``error`` that kept it from decoding."""
     return summarize_pixels(files, palette.mean_color, "array<double>").select(

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from picturemill.jobs import annotate, sidecars
+from picturemill.jobs import annotate, previews, sidecars
 from picturemill.operators import exif_tags, images
 from picturemill.operators.downloads import parse_responses, unusable_responses
 from picturemill.operators.grouping import union_all
@@ -61,16 +61,26 @@ def extract_exif(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.core_exif(Inputs(spark, data_dir).images())
 
 
+def _with_originals(data: Inputs) -> DataFrame:
+    return exif_tags.with_originals(data.images(), read_images(data.spark, data.path("camera_files")))
+
+
 def extract_full_exif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All EXIF tags as readable text, including position, thumbnail and maker-specific ones."""
-    return images.full_exif(Inputs(spark, data_dir).images())
+    """All EXIF tags of the images and camera originals, as stored and as readable text, in any directory."""
+    data = Inputs(spark, data_dir)
+    described = exif_tags.with_entries(_with_originals(data))
+    return exif_tags.named_tags(described, data.table("exif_tag_names"), data.table("exif_value_labels"))
 
 
 def photo_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decimal coordinates and altitude of every image or camera original with GPS tags, if they are usable."""
+    return exif_tags.photo_locations(_with_originals(Inputs(spark, data_dir)))
+
+
+def gallery_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a 100 by 100 PNG of every image for the gallery; the mean colour of each quarter of what was stored."""
     data = Inputs(spark, data_dir)
-    originals = read_images(spark, data.path("camera_files"))
-    return exif_tags.photo_locations(exif_tags.with_originals(data.images(), originals))
+    return previews.quarter_colors(previews.gallery_previews(spark, data.path("image_files"), data.new_folder()))
 
 
 def dominant_colors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,46 @@ def test_positions_are_decimal_and_unusable_ones_are_flagged(spark, photo, tmp_p
     assert_same_rows(rows_of(result.drop("file_name")), expected)
 
 
+def test_every_directory_is_read_once_and_worded_by_the_tables(spark, photo, tmp_path):
+    details = {36864: b"0230", 37385: 16, 37500: Embedded({6: "firmware 1.0"}), 40965: {1: "R98"}, 50000: b""}
+    full = photo({274: 6, 34665: details, 34853: {1: "N", 2: [(96, 2), (51, 0), (59, 2)]}}, {259: 6})
+    looped = photo({272: "Cam", 34665: {37500: b"Maker\0\1\0"}, 34853: 8})
+    data_dir = write_tables(
+        tmp_path,
+        camera_files=[("full", at(), full), ("hidden", at(), None)],
+        image_files=[("looped", at(), looped), ("hidden", at(), full)],
+        exif_tag_names=[("Image Tag 0x0112", "Image Orientation"), ("GPS Tag 0x0002", "GPS GPSLatitude")],
+        exif_value_labels=[("Image Tag 0x0112", "6", "Rotated 90 CW"), ("EXIF Tag 0x9209", "1", "Flash fired")],
+    )
+    found = {row[:2]: row[2:] for row in plans.extract_full_exif(spark, data_dir).collect()}
+    pointers = [("full", f"{part} Tag 0x{tag}") for part, tag in [("Image", 8769), ("Image", 8825), ("EXIF", "A005")]]
+    assert all(found.pop(key)[0].isdigit() for key in [*pointers, ("looped", "Image Tag 0x8769")])
+    assert found.pop(("full", "EXIF Tag 0x927C"))[0].startswith("[1, 0, 6, 0, ")
+    assert found.pop(("full", "Image Tag 0x0112")) == ("6", "Image Orientation", "Rotated 90 CW")
+    assert found.pop(("full", "GPS Tag 0x0002")) == ("[48, 51/0, 59/2]", "GPS GPSLatitude", "[48, 51/0, 59/2]")
+    unworded = {
+        ("full", "EXIF Tag 0x9000"): "[48, 50, 51, 48]",
+        ("full", "EXIF Tag 0x9209"): "16",
+        ("full", "EXIF Tag 0xC350"): "[]",
+        ("full", "GPS Tag 0x0001"): "N",
+        ("full", "Interoperability Tag 0x0001"): "R98",
+        ("full", "MakerNote Tag 0x0006"): "firmware 1.0",
+        ("full", "Thumbnail Tag 0x0103"): "6",
+        ("looped", "Image Tag 0x0110"): "Cam",
+        ("looped", "Image Tag 0x8825"): "8",
+        ("looped", "EXIF Tag 0x927C"): "[77, 97, 107, 101, 114, 0, 1, 0]",
+    }
+    assert found == {key: (value, key[1], value) for key, value in unworded.items()}
+
+
+def test_the_sidecars_get_just_the_keys_and_values_that_are_extracted(spark, sample_dir):
+    stored = plans.annotate_full_exif(spark, sample_dir).where("from_file").collect()
+    sources = {row.file_name for row in stored}
+    extracted = rows_of(plans.extract_full_exif(spark, sample_dir).select("file_name", "exif_key", "exif_value"))
+    written = {(row.file_name, row.entry_key, row.entry_value) for row in stored if row.section == "exif"}
+    assert len(written) > 1000 and written == {row for row in extracted if row[0] in sources}
+
+
 def test_every_tag_reaches_the_sidecar_under_its_name_and_label(spark, photo, tmp_path):
     tags = {271: "", 272: "New", 274: 6, 305: "loses", 34665: {36864: b"0230", 37500: Embedded({6: "v1"})}}
     names = {"Image Tag 0x010F": "Image Make", "Image Tag 0x0110": "Twice", "Image Tag 0x0131": "Twice"}
