@@ -78,13 +78,17 @@ def _write_table(rows: DataFrame, spark: SparkSession, location: str) -> DataFra
 
 
 class Generations:
-    """The state of a loop as a series of tables, each of which is removed once the next one is written."""
+    """The state of a loop as a series of tables, each of which is removed once the next one is written.
+
+    The last one lasts as long as any table that is made where the series is.
+    """
 
     def __init__(self) -> None:
         self._latest: list[str] = []
+        self._context = contextvars.copy_context()
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        location = scratch_folder(rows.sparkSession, "generation")
+        location = self._context.run(scratch_folder, rows.sparkSession, "generation")
         table = _write_table(rows, rows.sparkSession, location)
         _remove(self._latest)
         self._latest = [location]
