@@ -13,38 +13,30 @@ import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from picturemill.llm.arrays import batch_udf, list_array, struct_array
+from picturemill.llm.arrays import batch_udf, binary_array, binary_parts, list_array, struct_array
 from picturemill.scratch import Generations
 
 # A codebook is halved this many times into groups of entries that share a lower bound.
 GROUP_SPLITS = 3
-_BATCH_NUMBERS = 1 << 20
+_BATCH_NUMBERS = 1 << 21
 _FAR = np.iinfo(np.int64).max
+_ASSIGNMENT = "struct<codes:array<int>,error:bigint,bounds:binary>"
 
 
-class Bounds(NamedTuple):
-    """Per part its entry, with a bound and its round on the distance to that, and to the others of each group."""
+def unknown_bounds(shape: int | tuple[int, ...], n_groups: int) -> np.recarray:
+    """What is known about some parts, which at first rules nothing out.
 
-    code: np.ndarray
-    upper: np.ndarray
-    upper_round: np.ndarray
-    lower: np.ndarray
-    lower_round: np.ndarray
-
-    @classmethod
-    def unknown(cls, n_parts: int, n_groups: int) -> Bounds:
-        """Bounds that rule nothing out."""
-        return cls(*np.zeros((3, n_parts), np.int64), *np.zeros((2, n_parts, n_groups), np.int64))
-
-
-_BOUNDS = f"struct<{','.join(f'{name}:array<bigint>' for name in Bounds._fields)},error:bigint>"
+    A record has the part's entry as ``code``, an ``upper`` bound on the distance to that, a ``lower`` one on the
+    distance to the other entries of each group, and the round in which each bound was measured.
+    """
+    own = [("code", "<i4"), ("upper", "<u4"), ("upper_round", "<u2")]
+    return np.zeros(shape, [*own, ("lower", "<u4", (n_groups,)), ("lower_round", "<u2", (n_groups,))]).view(np.recarray)
 
 
 @dataclass(frozen=True)
@@ -85,8 +77,8 @@ def compress_vectors(
     generations = Generations()
     state = generations.advance(vectors.where(is_finite).select(F.struct("vec_id", *carried).alias("row"), whole))
 
-    extremes = F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
-    longest, lowest, highest = (value or 0 for value in state.agg(*extremes).first())
+    extremes = F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    n_rows, longest, lowest, highest = (value or 0 for value in state.agg(*extremes).first())
     width = max(1, math.ceil(longest / parts))
     if parts * width * (2 * max(-lowest, highest)) ** 2 >= _FAR:
         raise ValueError(f"components from {lowest} to {highest} overflow the distances; choose a smaller scale")
@@ -95,41 +87,41 @@ def compress_vectors(
 
     seeds = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").select("vector").take(entries)
     history = np.array(seeds, np.int64).reshape(1, -1, parts, width).swapaxes(1, 2)
+    sum_type = "bigint" if n_rows * max(-lowest, highest) < _FAR // 2 else "decimal(20,0)"
     for _ in range(rounds if seeds else 0):
-        state = generations.advance(_assigned(state, history))
-        history = np.concatenate([history, [_means(state, history[-1])]])
-    coded = _assigned(state, history).select("row", F.col("bounds.code").cast("array<int>"), "bounds.error")
-    coded = generations.advance(coded.toDF("row", "codes", "error"))
+        state = generations.advance(_assigned(state, history).drop("error"))
+        history = np.concatenate([history, [_means(state, history[-1], sum_type)]])
+    coded = generations.advance(_assigned(state, history).select("row", "codes", "error"))
     return Compression(history[-1], scale, coded.select("row.*", "codes", "error"))
 
 
 def _assigned(state: DataFrame, history: np.ndarray) -> DataFrame:
-    """Bring the column ``bounds`` up to the last codebooks of the ``history``."""
+    """Each ``row`` and ``vector`` with ``codes``, ``error`` and ``bounds`` for the last codebooks of ``history``."""
     groups = [group_entries(codebook) for codebook in history[0]]
 
-    def assign(vectors: pa.ListArray, stored: pa.StructArray | None = None) -> pa.StructArray:
-        cut, found = _matrix(vectors).reshape(len(vectors), len(groups), -1), []
+    def assign(vectors: pa.ListArray, stored: pa.BinaryArray | None = None) -> pa.StructArray:
+        cut = _matrix(vectors).reshape(len(vectors), len(groups), -1)
+        bounds = unknown_bounds(cut.shape[:2], len(groups[0]))
+        if stored is not None:
+            bounds[:] = np.frombuffer(binary_parts(stored)[0], bounds.dtype).reshape(bounds.shape)
         for part, own_groups in enumerate(groups):
-            bounds = Bounds.unknown(len(vectors), len(own_groups))
-            for name in Bounds._fields if stored is not None else ():
-                field = getattr(bounds, name)
-                field[:] = _matrix(stored.field(name)).reshape(len(vectors), len(groups), *field.shape[1:])[:, part]
-            reassign(cut[:, part], bounds, history[:, part], own_groups)
-            found.append(bounds)
-        fields = Bounds(*(np.stack(field, axis=1) for field in zip(*found)))
-        errors = _squared(cut - history[-1][np.arange(len(groups)), fields.code]).sum(axis=1)
-        return struct_array(**{name: _lists(field) for name, field in fields._asdict().items()}, error=errors)
+            reassign(cut[:, part], bounds[:, part], history[:, part], own_groups)
+        errors = _squared(cut - history[-1][np.arange(len(groups)), bounds.code]).sum(axis=1)
+        packed = binary_array(np.arange(len(bounds) + 1) * bounds[0].nbytes, bounds.tobytes())
+        return struct_array(codes=_lists(bounds.code), error=errors, bounds=packed)
 
-    return state.withColumn("bounds", batch_udf(assign, _BOUNDS, _BATCH_NUMBERS)(*state.drop("row").columns))
+    known = (name for name in ("vector", "bounds") if name in state.columns)
+    assignment = batch_udf(assign, _ASSIGNMENT, _BATCH_NUMBERS)(*known).alias("assignment")
+    return state.select("row", "vector", assignment).select("row", "vector", "assignment.*")
 
 
-def _means(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:
+def _means(state: DataFrame, codebooks: np.ndarray, sum_type: str) -> np.ndarray:
     """The floored means of the assigned parts. Each task sends at most one sum for each number in the codebooks."""
     width = codebooks.shape[-1]
     sums = (
-        state.select("bounds.code", F.posexplode("vector").alias("place", "value"))
-        .groupBy("place", F.expr(f"code[int(place div {width})] AS entry"))
-        .agg(F.sum(F.col("value").cast("decimal(20,0)")).alias("total"), F.count("*").alias("n"))
+        state.select("codes", F.posexplode("vector").alias("place", "value"))
+        .groupBy("place", F.expr(f"codes[int(place div {width})] AS entry"))
+        .agg(F.sum(F.col("value").cast(sum_type)).alias("total"), F.count("*").alias("n"))
     )
     means = sums.selectExpr("place", "entry", "(total - pmod(total, n)) div n").toArrow()
     place, entry, mean = (column.to_numpy() for column in means.columns)

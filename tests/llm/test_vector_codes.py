@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from picturemill.llm.queries import vector_codes
-from picturemill.llm.vector_codes import Bounds, compress_vectors, group_entries, reassign
+from picturemill.llm.vector_codes import compress_vectors, group_entries, reassign, unknown_bounds
 from tests.support.tables import assert_same_rows, rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -86,7 +86,7 @@ def test_components_that_would_overflow_are_refused(spark):
 def test_bounds_never_change_an_assignment(spread, offset):
     parts = np.random.default_rng(spread).integers(-spread, spread + 1, (3000, 3)) + offset
     history, groups = parts[None, :40], group_entries(parts[:40])
-    bounds, costs = Bounds.unknown(len(parts), len(groups)), []
+    bounds, costs = unknown_bounds(len(parts), len(groups)), []
     for _ in range(12):
         costs.append(reassign(parts, bounds, history, groups))
         assert bounds.code.tolist() == distances(parts, history[-1]).argmin(axis=1).tolist()
@@ -96,7 +96,7 @@ def test_bounds_never_change_an_assignment(spread, offset):
 
 def test_an_entry_that_returns_costs_nothing_however_long_its_path():
     # The steps add up to far more than the gap of 80 between the two distances.
-    parts, groups, bounds = np.array([[10]]), [np.array([0]), np.array([1])], Bounds.unknown(1, 2)
+    parts, groups, bounds = np.array([[10]]), [np.array([0]), np.array([1])], unknown_bounds(1, 2)
     history = np.array([[[0], [100 + 60 * (step % 2)]] for step in range(9)])
     assert [reassign(parts, bounds, history[:end], groups) for end in range(1, 10)] == [3] + [0] * 8
     assert bounds.lower_round.tolist() == [[0, 0]]
