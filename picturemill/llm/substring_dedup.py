@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from picturemill.llm.arrays import (
@@ -31,6 +33,11 @@ from picturemill.llm.tokens import BASES, Tokens, sequence_hashes
 # Two independent hashes, of 80 bits in all: among 10**13 windows, one in 10**11 meets a false twin.
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u2"), ("doc_id", "<i8")])
 
+FAN_OUT = 1024
+# Up to this many buckets get a task each; beyond it, tasks take several in turn.
+_MAX_TASKS = 1 << 16
+
+_PACKS = "bucket int, firsts binary, later binary"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 
 
@@ -43,8 +50,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
 
     Null texts are empty. Repeats within a document stay, and rows that share an id count as one document. A row
     without an id neither loses nor takes anything. Other columns are ignored, and an empty table gives no rows.
-    Texts of any length are read whole. One task compares the windows of about ``bucket_bytes`` of text, however
-    often any of them occurs.
+    Texts of any length are read whole. A task holds the windows of about ``bucket_bytes`` of text at a time,
+    however often any of them occurs.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     repeats = repeated_windows(docs.where("doc_id IS NOT NULL"), window, bucket_bytes)
@@ -59,28 +66,75 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
 def repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """``doc_id, hash`` of the windows that also occur in a document with a smaller id.
 
-    Each batch settles the repeats within it and shuffles only its first holder of every window. Windows travel
-    packed by bucket, since a row apiece would be twice the bytes and many times the work.
+    Each batch settles the repeats within it. Those are dealt by their document, and only its first holder of each
+    window by the window's hash. Windows travel packed, since a row apiece would be twice the bytes and many times
+    the work. So that packs stay large, nobody deals to more than ``FAN_OUT`` buckets: a large corpus is compared in
+    several separate waves first, and only the first holders within those go on to meet.
     """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = max(math.ceil(text_bytes / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    deals = [_Deal(min(n_buckets, FAN_OUT), n_buckets)]
+    while deals[-1].n_ranges < n_buckets:
+        deals.append(_Deal(min(n_buckets, deals[-1].n_ranges * FAN_OUT), n_buckets))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, size=WIDE_BATCH_BYTES):
-            firsts, later = _split_repeats(_windows(batch, window))
-            packed = {"firsts": _pack(firsts, buckets), "later": _pack(later, buckets)}
-            rows = pa.record_batch({"bucket": np.arange(buckets, dtype=np.int32), **packed})
-            yield rows.filter(rows["firsts"].is_valid())
+            yield deals[0].packs(*_split_repeats(_windows(batch, window)), TaskContext.get().partitionId())
+
+    # Where a window goes depends on its batch, so a repeated task must form the same batches.
+    packs = docs.sortWithinPartitions("doc_id", "text").mapInArrow(deal_texts, _PACKS)
+    for deal, finer in itertools.pairwise(deals):
+        packs = deal.buckets(packs).applyInArrow(finer.dealer_after(deal), _PACKS)
+    return deals[-1].buckets(packs).applyInArrow(_repeats, "doc_id bigint, hash bigint")
+
+
+@dataclass(frozen=True)
+class _Deal:
+    """About ``n_buckets`` buckets: one for each of ``n_ranges`` ranges of hashes, in as many waves as that takes."""
+
+    n_ranges: int
+    n_buckets: int
+
+    @property
+    def n_waves(self) -> int:
+        return math.ceil(self.n_buckets / self.n_ranges)
+
+    def packs(self, firsts: np.ndarray, later: np.ndarray, origin: int) -> pa.RecordBatch:
+        """A row for each bucket that gets any of the windows. ``firsts`` are in order of hash."""
+        owners = scramble(later["doc_id"])
+        by_owner = np.argsort(owners)
+        firsts, later = self._pack(firsts, firsts["hash"]), self._pack(later.take(by_owner), owners[by_owner])
+        filled = sorted(firsts.keys() | later.keys())
+        buckets = np.array(filled, np.int32) + origin % self.n_waves * self.n_ranges
+        packed = (pa.array(list(map(some.get, filled)), pa.binary()) for some in (firsts, later))
+        return pa.record_batch([buckets, *packed], ["bucket", "firsts", "later"])
 
-    def compare(bucket: pa.Table) -> pa.Table:
-        _, outrun = _split_repeats(_unpack(bucket["firsts"]))
-        later = np.concatenate([outrun, _unpack(bucket["later"])])
-        later = later.take(np.argsort(later["doc_id"]))
-        return pa.table({"doc_id": later["doc_id"].copy(), "hash": later["hash"].astype(np.int64)})
+    def _pack(self, windows: np.ndarray, keys: np.ndarray) -> dict[int, bytes]:
+        """The windows by the range of their sorted ``keys``. Bytes are ordered by column, so they compress."""
+        range_of = (keys >> 32) * self.n_ranges >> 32
+        columns = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.copy()
+        runs = itertools.pairwise(run_offsets(range_of).tolist())
+        return {int(range_of[start]): columns[:, start:end].copy().tobytes() for start, end in runs}
 
-    dealt = docs.mapInArrow(deal, "bucket int, firsts binary, later binary").repartitionById(buckets, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(compare, "doc_id bigint, hash bigint")
+    def buckets(self, packs: DataFrame) -> GroupedData:
+        n_tasks = min(self.n_ranges * self.n_waves, _MAX_TASKS)
+        return packs.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+    def dealer_after(self, coarser: _Deal) -> Callable[[pa.Table], pa.Table]:
+        return lambda bucket: pa.table(self.packs(*_compared(bucket), bucket["bucket"][0].as_py() // coarser.n_ranges))
+
+
+def _compared(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The first holders in a bucket, and all its repeats."""
+    firsts, outrun = _split_repeats(_unpack(bucket["firsts"]))
+    return firsts, np.concatenate([outrun, _unpack(bucket["later"])])
+
+
+def _repeats(bucket: pa.Table) -> pa.Table:
+    _, later = _compared(bucket)
+    later = later.take(np.argsort(later["doc_id"]))
+    return pa.table({"doc_id": later["doc_id"].copy(), "hash": later["hash"].astype(np.int64)})
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
@@ -108,16 +162,6 @@ def _split_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows.take(firsts), windows.compress(is_later)
 
 
-def _pack(windows: np.ndarray, buckets: int) -> pa.BinaryArray:
-    """For each bucket its range of the sorted windows, or null. Bytes are ordered by column, so they compress."""
-    bucket_of = (windows["hash"] >> 32) * buckets >> 32
-    columns = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.copy()
-    packed = [None] * buckets
-    for start, end in itertools.pairwise(run_offsets(bucket_of).tolist()):
-        packed[bucket_of[start]] = columns[:, start:end].copy().tobytes()
-    return pa.array(packed, pa.binary())
-
-
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     parts = [np.frombuffer(part or b"", np.uint8).reshape(_WINDOW.itemsize, -1) for part in packed.to_pylist()]
     return np.concatenate(parts, axis=1).T.ravel().view(_WINDOW)

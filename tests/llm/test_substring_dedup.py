@@ -1,7 +1,11 @@
 import itertools
 import random
+import statistics
 
-from picturemill.llm import queries
+import pyarrow as pa
+import pytest
+
+from picturemill.llm import queries, substring_dedup
 from picturemill.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import as_documents, words_of
 from tests.support.settings import configured
@@ -23,7 +27,9 @@ def test_the_rest_keeps_its_white_space_and_windows_are_judged_on_the_input(spar
     ]
 
 
-def test_intervals_are_maximal_across_batches_and_partitions(spark):
+@pytest.mark.parametrize(("bucket_bytes", "fan_out"), [(1 << 23, 1024), (700, 3)])
+def test_intervals_are_maximal_across_batches_partitions_and_waves(spark, monkeypatch, bucket_bytes, fan_out):
+    monkeypatch.setattr(substring_dedup, "FAN_OUT", fan_out)
     draw = random.Random(0)
     texts = [" ".join(draw.choices("abcdef", k=draw.randrange(40))) for _ in range(200)]
     seen, expected = set(), []
@@ -34,5 +40,16 @@ def test_intervals_are_maximal_across_batches_and_partitions(spark):
         expected.append([(run[0], run[-1] + 1) for run in runs])
         seen.update(windows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        found = remove_repeated_passages(as_documents(spark, texts).repartition(3, "text"), window=5).collect()
+        found = remove_repeated_passages(as_documents(spark, texts).repartition(3, "text"), 5, bucket_bytes).collect()
     assert [list(map(tuple, row.removed)) for row in sorted(found)] == expected
+
+
+def test_a_passage_in_all_documents_overfills_no_bucket(spark, monkeypatch):
+    def count_windows(bucket, unpack=substring_dedup._unpack):
+        return pa.table({"doc_id": [len(unpack(bucket["firsts"])) + len(unpack(bucket["later"]))], "hash": [0]})
+
+    monkeypatch.setattr(substring_dedup, "_repeats", lambda bucket: count_windows(bucket))
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "concat('a b c d e f g h i j k l m ', id) AS text")
+    sizes = [row[0] for row in substring_dedup.repeated_windows(docs, 13, 200_000).collect()]
+    assert len(sizes) > 30 and sum(sizes) == 400_000
+    assert max(sizes) < 1.1 * statistics.median(sizes)
