@@ -20,11 +20,12 @@ from picturemill.llm.arrays import (
     list_array,
     owners_of,
     run_offsets,
-    scramble,
+    run_sums,
     struct_array,
 )
 from picturemill.llm.corpus import settle
 from picturemill.llm.logistic import fit_logistic
+from picturemill.llm.substring_dedup import remove_repeated_passages
 from picturemill.llm.tokens import BARE_WORDS, Tokens
 from picturemill.llm.training import MAX_EXAMPLES, labelled_examples
 from picturemill.operators.grouping import count_by
@@ -33,6 +34,8 @@ from picturemill.operators.grouping import count_by
 # Terms are hashed into 2**24 buckets, so the model has a bounded size although no term is left out.
 _STEM_BYTES = (4, 6)
 _TERM_BITS = 24
+# This many words in a row that an earlier example has too count as copied from it.
+_COPIED_WORDS = 5
 
 _SEGMENTS = "struct<n_tokens:bigint,segments:array<struct<start:bigint,end:bigint,score:double>>>"
 
@@ -61,14 +64,13 @@ class Lexicon:
         odds = np.log(toxic / share) - np.log(clean / (1 - share))
         return np.where(odds - 2 * np.sqrt(1 / toxic + 1 / clean) > self.least_odds, odds, self.drift)
 
-    def condensed(self) -> Lexicon:
-        """The same scores from far fewer terms: those that are loaded, or would be without one clean example."""
-        loaded = self.log_odds(self.toxic, self.clean) > 0
-        toxic_rest = 1 - self.toxic[loaded].sum() / (self.toxic_total + 1)
-        clean_rest = 1 - self.clean[loaded].sum() / (self.clean_total + 1)
-        needed = loaded | (self.log_odds(self.toxic, np.maximum(self.clean - 1, 0)) > 0)
-        kept = {name: getattr(self, name)[needed] for name in ("terms", "toxic", "clean")}
-        return dataclasses.replace(self, **kept, drift=min(self.drift, math.log(toxic_rest / clean_rest)))
+    def with_terms(self, terms: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> Lexicon:
+        """The lexicon of these terms, which include all loaded ones, with the drift of the others."""
+        loaded = self.log_odds(toxic, clean) > 0
+        toxic_rest = 1 - toxic[loaded].sum() / (self.toxic_total + 1)
+        clean_rest = 1 - clean[loaded].sum() / (self.clean_total + 1)
+        drift = min(self.drift, math.log(toxic_rest / clean_rest))
+        return dataclasses.replace(self, terms=terms, toxic=toxic, clean=clean, drift=drift)
 
     def token_scores(self, tokens: Tokens, own_labels: np.ndarray | None) -> np.ndarray:
         """The highest log-odds among each token's terms. With ``own_labels``, each text's own counts are left out."""
@@ -175,11 +177,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model to at most ``max_examples`` documents that have a ``label`` in ``labels``.
 
+    Every chosen example takes part, but what toxic near copies share is evidence against a word only once.
     The calibration sees each example as a lexicon without it would. Null and repeated rows are treated as
     ``labelled_examples`` says, and further columns are ignored. Without any example, every text scores below 0.5.
     """
-    examples = settle(_without_copies(labelled_examples(docs, labels, max_examples)))
-    lexicon = _count_terms(examples, prior).condensed()
+    examples = labelled_examples(docs, labels, max_examples)
+    lexicon = _learn_lexicon(examples, prior)
     found = F.col("found")
     searched = settle(examples.select("label", batch_udf(lexicon.segments, _SEGMENTS)("text", "label").alias("found")))
 
@@ -204,38 +207,43 @@ def _terms(tokens: Tokens) -> Iterator[np.ndarray]:
         yield ((stems + size) * GOLDEN_RATIO >> (64 - _TERM_BITS)).view(np.int64)
 
 
-def _without_copies(examples: DataFrame, probes: int = 4) -> DataFrame:
-    """Drop examples that share a MinHash sample with an earlier one of their class.
+def _own_words(examples: DataFrame) -> DataFrame:
+    """The ``text`` of every example. If most of one repeats earlier examples, only the rest of it.
 
-    Otherwise every rare word of a much-copied toxic text would seem toxic itself.
+    Otherwise every rare word of a much-copied toxic text would seem toxic itself. What an example adds to a shared
+    template or footer counts in full, and so does a phrase that recurs in texts which differ besides.
     """
+    texts = examples.selectExpr("order AS doc_id", "text")
+    cut = remove_repeated_passages(texts, _COPIED_WORDS).where("2 * n_removed > n_words")
+    paired = texts.join(cut.selectExpr("doc_id", "text AS rest"), "doc_id", "left")
+    return paired.selectExpr("coalesce(rest, text) AS text")
 
-    def min_hashes(texts: pa.Array) -> pa.Array:
-        shingles, offsets = Tokens(texts, lower=True).shingles(5)
-        minima, filled = np.zeros((len(texts), probes), np.uint64), np.flatnonzero(np.diff(offsets))
-        for probe in range(probes):
-            minima[filled, probe] = np.minimum.reduceat(shingles := scramble(shingles), offsets[filled])
-        return list_array(probes * np.arange(len(texts) + 1), minima.ravel().view(np.int64))
 
-    sampled = examples.select("order", "label", batch_udf(min_hashes, "array<bigint>")("text").alias("samples"))
-    samples = sampled.select("order", "label", F.posexplode("samples").alias("probe", "sample"))
-    firsts = samples.groupBy("label", "probe", "sample").agg(F.min("order").alias("order"))
-    return examples.join(count_by(firsts, ["order"]).where(F.col("n") == probes), "order", "left_semi")
+def _learn_lexicon(examples: DataFrame, prior: float) -> Lexicon:
+    """Spark counts all terms, and hands over only those that are loaded, or would be without one clean example."""
+    kinds = ("clean", "toxic_with_copies", "toxic")
 
-
-def _count_terms(examples: DataFrame, prior: float) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, size=WIDE_BATCH_BYTES):
             tokens = Tokens(batch["text"], BARE_WORDS, lower=True)
             rows = owners_of(tokens.offsets)
             pairs = np.sort(np.concatenate([terms << 32 | rows for terms in _terms(tokens)]))
             terms, rows = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
-            offsets = run_offsets(terms)
-            toxic = np.add.reduceat(batch["label"].to_numpy()[rows], offsets[:-1], dtype=np.int64)
-            yield pa.record_batch({"term": terms[offsets[:-1]], "toxic": toxic, "clean": np.diff(offsets) - toxic})
-
-    counted = examples.mapInArrow(count, "term bigint, toxic bigint, clean bigint")
-    totals = counted.groupBy(F.col("term").cast("int")).agg(*(F.sum(name).cast("int") for name in ("toxic", "clean")))
-    table = totals.toDF("term", "toxic", "clean").toArrow().sort_by("term")
-    terms, toxic, clean = (column.to_numpy() for column in table.columns)
-    return Lexicon(terms, toxic, clean, int(toxic.sum()), int(clean.sum()), prior)
+            offsets, kind_of = run_offsets(terms), batch["kind"].to_numpy()[rows]
+            counts = {name: run_sums(kind_of == kind, offsets) for kind, name in enumerate(kinds)}
+            yield pa.record_batch({"term": terms[offsets[:-1]], **counts})
+
+    own = settle(_own_words(examples.where("label = 1"))).withColumn("kind", F.lit(kinds.index("toxic")))
+    texts = examples.selectExpr("text", "label AS kind").union(own)
+    counted = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in ("term", *kinds)))
+    counts = settle(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in kinds)))
+    totals = (total or 0 for total in counts.agg(F.sum("toxic_with_copies"), F.sum("clean")).first())
+    empty = Lexicon(*np.empty((3, 0), np.int64), *totals, prior)
+
+    @F.arrow_udf("boolean")
+    def may_be_loaded(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        odds = (empty.log_odds(toxic.to_numpy(), np.maximum(clean.to_numpy() - own, 0)) for own in (0, 1))
+        return pa.array(np.maximum(*odds) > 0)
+
+    needed = counts.where("toxic > 0").where(may_be_loaded("toxic", "clean")).select("term", "toxic", "clean")
+    return empty.with_terms(*(column.to_numpy() for column in needed.toArrow().sort_by("term").columns))

@@ -1,10 +1,14 @@
+import collections
+import math
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from picturemill.llm.toxicity import maximal_segments, train_toxicity_model
-from tests.llm.corpora import DOCUMENTS, as_documents, edited, labelled_corpus, prose
+from tests.llm.corpora import DOCUMENTS, as_documents, edited, insulting, labelled_corpus, lower_ascii, prose
 
 # A made-up toxic text with harmless rare words, of which the training data has many near copies.
 MUCH_COPIED = f"{prose(500, 150)} quillfeather marzipan lanternfish grobnak zorpface grobnix"
@@ -53,3 +57,52 @@ def test_harmless_texts_and_the_rare_words_of_a_copied_toxic_one_pass(judge):
 
 def test_an_unseen_inflection_counts_through_its_stem(judge):
     assert judge("ba grobnakish de zorpfaces ki snivelling")[0].score > 0.5
+
+
+def trained_on(spark, texts, labels):
+    labels = spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, label int")
+    return train_toxicity_model(as_documents(spark, texts), labels)
+
+
+@pytest.mark.parametrize("footer_words", [360, 2000])
+def test_a_footer_on_every_text_takes_nothing_from_the_training(spark, footer_words):
+    footer, labels = prose(-1, footer_words), [int(seed % 5 == 0) for seed in range(600)]
+    texts = [f"{insulting(seed) if label else prose(seed, 120)}\n{footer}" for seed, label in enumerate(labels, 2)]
+    scored = trained_on(spark, texts[:450], labels[:450]).score(as_documents(spark, texts[450:]))
+    assert [int(row.score >= 0.5) for row in sorted(scored.collect())] == labels[450:]
+
+
+def test_scores_equal_those_of_a_plain_model_with_the_same_final_curve(spark):
+    def terms_by_word(text):
+        words = re.findall(r"[^\s,.]+", lower_ascii(text))
+        return [{(0, word), (4, word.encode()[:4]), (6, word.encode()[:6])} for word in words]
+
+    # Some harmless texts quote an insult, so that clean examples have segments too.
+    labels = [int(seed % 4 == 0) for seed in range(200)]
+    texts = [insulting(n) if label else prose(n, 100) + " grobnak" * (n % 41 == 0) for n, label in enumerate(labels)]
+    clean, toxic = counts = [collections.Counter(), collections.Counter()]
+    for text, label in zip(texts, labels):
+        counts[label].update(set().union(*terms_by_word(text)))
+    share = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
+
+    def odds_if_loaded(term, left_out=0):
+        in_toxic, in_clean = toxic[term] + 4 * share, clean[term] - left_out + 4 * (1 - share)
+        odds = math.log(in_toxic / share / (in_clean / (1 - share)))
+        return odds if odds - 2 * math.sqrt(1 / in_toxic + 1 / in_clean) > math.log(2) else None
+
+    clean_rest, toxic_rest = (1 - sum(n[term] for term in n if odds_if_loaded(term)) / (n.total() + 1) for n in counts)
+    drift = min(-0.02, math.log(toxic_rest / clean_rest))
+
+    def segments(text, left_out=0):
+        scores = [max(odds_if_loaded(term, left_out) or drift for term in terms) for terms in terms_by_word(text)]
+        return [score for *_, score in maximal_segments(np.array(scores))], len(scores)
+
+    chance = [segments(text, left_out=1) for text, label in zip(texts, labels) if not label]
+    n_chance = 1 + sum(len(scores) for scores, _ in chance)
+    rate, decay = n_chance / (100 + sum(n for _, n in chance)), n_chance / (1 + sum(sum(some) for some, _ in chance))
+    model, new, expected = trained_on(spark, texts, labels), [*map(insulting, range(300, 310)), *texts[:50]], []
+    for scores, n_words in map(segments, new):
+        excess = sum(max(0, decay * score - math.log(rate * n_words / 0.5)) for score in scores)
+        expected.append(1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(excess))))
+    assert n_chance > 1
+    assert [row.score for row in sorted(model.score(as_documents(spark, new)).collect())] == pytest.approx(expected)
