@@ -75,19 +75,18 @@ def apply_quality_rules(
 
 def drop_by_quality_rules(docs: DataFrame, **settings) -> DataFrame:
     """The rows that ``apply_quality_rules`` keeps, with all their columns; of repeated rows, one."""
-    return keep_rows(docs, document_key("lang", "source"), apply_quality_rules(docs, **settings).where("kept"))
+    return keep_rows(docs, document_key("lang", "source"), apply_quality_rules(docs, **settings))
 
 
 def measure(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by counts over all of it.
+    """Replace ``text`` by counts over all of it. Other columns stay, unless a count has their name.
 
     ``word_chars`` counts code points in words. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those that
     equal an earlier one. ``n_repeat_words`` counts the words in windows of five that occur more than once.
     """
-    others = [column for column in rows.columns if column != "text"]
     text = text_or_empty()
     split = rows.select(
-        *others,
+        F.struct("*").alias("row"),
         F.array_remove(F.split(text, f"{SPACE}+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
@@ -102,7 +101,9 @@ def measure(rows: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeat_words(F.col("words")),
     }
-    return split.select(*others, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    others = (F.col("row")[name].alias(name) for name in rows.columns if name != "text" and name not in counts)
+    counted = split.select("row", *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return counted.select(*others, *counts)
 
 
 def sketch_ratios(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
