@@ -78,15 +78,33 @@ def document_key(*content: Column | str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *content)).cast("struct<doc_id:bigint,content:bigint>")
 
 
-def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
-    """``key`` and, as the struct ``row``, all columns of one row that has it. No column name can clash."""
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+def one_row_per_key(docs: DataFrame, key: Column, among: DataFrame | None = None) -> DataFrame:
+    """``key`` and, as the struct ``row``, all columns of one row that has it. No column name can clash.
+
+    Only the keys ``among`` those of a table are returned, if one is given. Spark broadcasts them if they are few,
+    and then no other text is shuffled.
+    """
+    keyed = _keyed(docs, key)
+    if among is not None:
+        keyed = keyed.join(among.select("key"), "key", "left_semi")
     return first_per_group(keyed, ["key"], [F.to_json(F.col("row").dropFields("text"))])
 
 
-def keep_rows(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, unchanged, for each value of ``key`` in the column ``key`` of ``kept``."""
-    return one_row_per_key(docs, key).join(kept.select("key"), "key", "left_semi").select("row.*")
+def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, unchanged, for each ``key`` that is ``kept`` in ``verdicts``, which has one for each row.
+
+    Only the keys that lose a row are looked up, and only those that also keep one need their rows brought together.
+    """
+    by_key = verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    losing = settle(by_key.where("n > 1 OR NOT kept").drop("n"))
+    rows = _keyed(docs, key).join(losing, "key", "left_anti")
+    if not (repeated := losing.where("kept")).isEmpty():
+        rows = rows.union(one_row_per_key(docs, key, among=repeated))
+    return rows.select("row.*")
+
+
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -94,12 +112,12 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Spark would keep those until the next garbage collection, so the disk needs of all steps would add up.
     """
-    with _shuffles_released(rows.sparkSession):
+    with shuffles_released(rows.sparkSession):
         return materialize(rows)
 
 
 @contextlib.contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Turn the setting on while any thread is inside, unless the session's owner has chosen a value."""
     with _releasing_lock:
         is_ours = _releasing[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES, None) is None

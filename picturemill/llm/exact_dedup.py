@@ -42,8 +42,8 @@ def find_exact_duplicates(docs: DataFrame, block_chars: int = 4096, crowd: int =
 
 def drop_exact_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns and their text unchanged."""
-    kept = find_exact_duplicates(docs, **settings).where("kept").select(F.struct("doc_id", "digest").alias("key"))
-    return keep_rows(docs, F.struct("doc_id", _digest(_normal_form())), settle(kept))
+    verdicts = find_exact_duplicates(docs, **settings).select(F.struct("doc_id", "digest").alias("key"), "kept")
+    return keep_rows(docs, F.struct("doc_id", _digest(_normal_form())), verdicts)
 
 
 def name_texts(docs: DataFrame, block_chars: int, crowd: int) -> DataFrame:

@@ -17,9 +17,15 @@ from picturemill.operators.grouping import attach, spread
 
 # Given a tile of members, returns a test: which of some other rows are linked with one row?
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Given members, returns ``group, subgroup, node`` such that any two that are linked in a group share a subgroup.
+Subdivision = Callable[[DataFrame], DataFrame]
+# Sending a member to one more group costs about as much as this many tests.
+_TESTS_PER_COPY = 8
 
 
-def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, matcher: Matcher, block_weight: int, subdivide: Subdivision | None = None
+) -> DataFrame:
     """``node, component`` for the links that ``matcher`` finds between members of one group.
 
     ``members`` has the bigints ``group``, ``node``, ``weight`` and ``centrality``, and whatever the matcher reads.
@@ -28,7 +34,8 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
 
     A heavier group is dealt into blocks twice over, with its most central member in every block. In linear time
     that joins nearly all of a group of copies, whether they resemble each other or only their original. Only the
-    members left outside the group's heaviest component are then tested against the other blocks.
+    members left outside the group's heaviest component are then tested against the other blocks. If those strays
+    fill more than a block, the group gives way to its subgroups, provided that this at least halves the work.
     """
     members = settle(members)
     blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
@@ -44,9 +51,37 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int)
 
     labelled = members.join(heavy, "group", "left_semi").join(components, "node", "left")
     labelled = settle(labelled.withColumn("component", F.coalesce("component", "node")))
+    if subdivide and not (tangled := settle(_loads(labelled).where(F.col("stray_weight") > block_weight))).isEmpty():
+        divided, finer = _cheaper_subgroups(labelled, tangled, subdivide)
+        components = components.union(link_within_groups(finer.drop("component"), matcher, block_weight, subdivide))
+        labelled = labelled.join(divided, "group", "left_anti")
     return connected_components(components.union(_link_tiles(_remaining_tiles(labelled, block_weight), matcher)))
 
 
+def _loads(members: DataFrame, *keys: str) -> DataFrame:
+    """For each group with several components: its ``size``, ``stray_weight``, and the ``tests`` between them."""
+    parts = members.groupBy("group", *keys, "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    loads = parts.groupBy("group", *keys).agg(
+        F.expr("sum(n) AS size"),
+        F.expr("sum(weight) - max(weight) AS stray_weight"),
+        F.expr("(pow(sum(n), 2) - sum(pow(n, 2))) / 2 AS tests"),
+    )
+    return loads.where("stray_weight > 0")
+
+
+def _cheaper_subgroups(members: DataFrame, loads: DataFrame, subdivide: Subdivision) -> tuple[DataFrame, DataFrame]:
+    """The groups of ``loads`` that are worth dividing, and their members in the subgroups that may gain a link."""
+    members = members.join(loads, "group", "left_semi")
+    labels = members.select("group", "node", "weight", "component")
+    entries = settle(subdivide(members).join(labels, ["group", "node"]))
+    open_subgroups = settle(_loads(entries, "subgroup"))
+    costs = open_subgroups.groupBy("group").agg(F.expr(f"sum(tests + {_TESTS_PER_COPY} * size) AS cost"))
+    divided = settle(loads.join(costs, "group", "left").where("coalesce(cost, 0) <= tests / 2").select("group"))
+    wanted = entries.join(open_subgroups.join(divided, "group"), ["group", "subgroup"], "left_semi")
+    finer = members.join(wanted.select("group", "node", "subgroup"), ["group", "node"])
+    return divided, finer.withColumn("group", F.xxhash64("group", "subgroup")).drop("subgroup")
+
+
 def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which each stray member of a group meets all others, while its main component never meets itself."""
     parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))

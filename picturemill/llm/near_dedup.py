@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Callable
@@ -148,8 +149,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shi
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shingles: int = 1 << 19) -> DataFrame:
     """Exactly one row of each component of ``find_near_duplicates``, with the smallest id and all its columns."""
-    kept = _with_survivors(docs, method, block_shingles).where("key = survivor")
-    return keep_rows(docs, document_key(), settle(kept.select("key")))
+    verdicts = _with_survivors(docs, method, block_shingles).selectExpr("key", "key = survivor AS kept")
+    return keep_rows(docs, document_key(), verdicts)
 
 
 def _with_survivors(docs: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
@@ -161,20 +162,24 @@ def _with_survivors(docs: DataFrame, method: MinHash, block_shingles: int) -> Da
     sets = first_per_group(rows.where("n_shingles > 0"), ["set_key"], [precedence])
     sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    texts = one_row_per_key(docs.select("doc_id", "text"), document_key()).select("key", "row.text")
+    def with_texts(nodes: DataFrame) -> DataFrame:
+        texts = one_row_per_key(docs.select("doc_id", "text"), document_key(), among=nodes)
+        return nodes.join(texts.select("key", "row.text"), "key")
+
     visitors = settle(_bucket_visitors(sets, method.shared_bands, block_shingles // _SKETCH_WEIGHT))
     entries = visitors.select(F.explode("groups").alias("group"), "node", "centrality", "sketch")
     if not (crowded := visitors.where("is_crowded")).isEmpty():
-        by_shingle = _rare_shingle_groups(crowded.select("node", "key").join(texts, "key"), method)
-        entries = entries.union(by_shingle.join(crowded, "node").select(entries.columns))
+        by_shingle = _rare_shingle_groups(with_texts(crowded.selectExpr("0L AS group", "node", "key")), method)
+        entries = entries.union(by_shingle.join(crowded, "node").select("subgroup", *entries.columns[1:]))
 
     # Sketches alone divide the sets into neighbourhoods that no link leaves, so each text travels to just one.
     stars = link_within_groups(entries.withColumn("weight", F.lit(_SKETCH_WEIGHT)), method.verify, block_shingles)
     neighbourhoods = stars.union(stars.selectExpr("component AS node", "component").distinct()).toDF("node", "group")
-    members = neighbourhoods.join(visitors, "node").join(texts, "key")
     weight = (F.col("n_shingles") + _SKETCH_WEIGHT).alias("weight")
-    members = members.select("group", "node", weight, "centrality", "sketch", "text")
-    components = link_within_groups(members, method.confirm, block_shingles)
+    members = neighbourhoods.join(visitors, "node").select("group", "node", weight, "centrality", "sketch", "key")
+    members = with_texts(settle(members)).drop("key")
+    by_rare_shingles = functools.partial(_rare_shingle_groups, method=method)
+    components = link_within_groups(members, method.confirm, block_shingles, by_rare_shingles)
 
     sets = sets.join(components, "node", "left").selectExpr("set_key", "key", "coalesce(component, node) AS component")
     survivors = sets.groupBy("component").agg(F.min(precedence)["key"].alias("survivor"))
@@ -205,26 +210,28 @@ def _bucket_visitors(sets: DataFrame, shared_bands: int, crowd: int) -> DataFram
 
 
 def _rare_shingle_groups(texts: DataFrame, method: MinHash) -> DataFrame:
-    """``group, node`` such that every similar pair shares a group, by exact prefix filtering (Xiao et al., 2008).
+    """``group, subgroup, node`` such that similar texts of a group share a subgroup (Xiao et al., 2008).
 
-    With shingles ordered from rare to common, a pair shares no more than is ``left`` from its first common shingle
-    on, and what either set has before that one only adds to the union. So texts that fill a bucket because they
-    share a template, but differ too much besides, meet nowhere.
+    This is exact. With a group's shingles from rare to common, a pair shares no more than is ``left`` from its first
+    common one on, and what either set has before that only adds to the union. So texts that fill a bucket because
+    they share a template, but differ too much besides, meet nowhere.
     """
 
     def shingle_sets(texts: pa.Array) -> pa.ListArray:
         shingles, offsets = method.shingle_sets(texts)
         return list_array(offsets, shingles.view(np.int64))
 
-    sets = settle(texts.select("node", batch_udf(shingle_sets, "array<bigint>")("text").alias("shingles")))
-    entries = sets.selectExpr("*", "bigint(size(shingles)) AS n").selectExpr("node", "n", "explode(shingles) AS hash")
+    sets = settle(texts.select("group", "node", batch_udf(shingle_sets, "array<bigint>")("text").alias("shingles")))
+    entries = sets.selectExpr("(group, node) AS node", "bigint(size(shingles)) AS n", "shingles")
+    entries = entries.selectExpr("node", "n", "explode(shingles)").selectExpr("node", "n", "col ^ node.group AS hash")
     alike = count_by(entries.join(_groups_of(entries, "hash"), "hash"), ["node", "n", "size", "group"], "n_alike")
     placed = alike.selectExpr("*", "sum(n_alike) OVER (PARTITION BY node ORDER BY size DESC, group) AS left")
     least = Fraction(str(method.threshold))
     prefixes = settle(placed.where(F.col("left") * least.denominator >= F.col("n") * least.numerator))
     closest = prefixes.groupBy("group").agg(F.expr("min(n - left) AS least_before"))
     can_link = F.col("left") * least.denominator >= F.expr("n + least_before") * least.numerator
-    return attach(prefixes, closest, ["group"]).where(can_link).select("group", "node")
+    open_prefixes = attach(prefixes, closest, ["group"]).where(can_link)
+    return open_prefixes.selectExpr("node.group", "group AS subgroup", "node.node")
 
 
 def _groups_of(entries: DataFrame, value: str) -> DataFrame:
