@@ -82,8 +82,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, label_model: Lab
 
     A span has ``start`` and an exclusive ``end`` in code points, ``kind``, ``is_base`` and ``probability``.
     Well-formed e-mail and IP addresses, card numbers and international phone numbers are base spans: they are always
-    reported, even if they overlap. The classifier adds the candidates above ``threshold`` that overlap neither a
-    base span nor an earlier addition.
+    reported, even if they overlap. The classifier adds the candidates above ``threshold``, except those that lie
+    wholly within another span.
 
     Null and empty texts have no spans. Each row gets its own result, also if its id is null or repeated. Other
     columns are ignored, and an empty table gives no rows. Texts of any length are read whole, once, and only
@@ -94,13 +94,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, label_model: Lab
     judged = candidates.withColumn("probability", train_span_classifier(candidates, label_model).probability())
     accepted = judged.where(F.col("is_base") | (F.col("probability") > threshold))
 
-    def before(*order: Column | str) -> Window:
-        return Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    reached = F.max("end").over(before("start", F.desc("end"), F.desc("probability"), "finder"))
-    next_base = F.min(F.when(F.col("is_base"), F.col("start"))).over(before(F.desc("start"), F.desc("is_base")))
-    overlaps = ((reached > F.col("start")) | (next_base < F.col("end"))).eqNullSafe(True)
-    distinct = accepted.withColumn("overlaps", overlaps).where("is_base OR NOT overlaps")
+    widest_first = Window.partitionBy("row").orderBy("start", *map(F.desc, ("end", "is_base", "probability")), "finder")
+    reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    distinct = accepted.withColumn("reached", reached).where("is_base OR reached IS NULL OR reached < end")
 
     kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind_order")
     ordered = F.sort_array(F.collect_list(F.struct("start", kind_order, "end", "kind", "is_base", "probability")))

@@ -26,9 +26,10 @@ class Finder:
 _DIGITS = tuple("0123456789")
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?:\.| ?[\[(]dot[\])] ?)"
-_NAME = r"\p{Lu}\p{Ll}++"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?+\p{Ll}++(?:['’-]?\p{Lu}\p{Ll}++)*+"
 _TITLES = "mr mrs ms miss dr prof mme mlle herr frau sr sra"
 _STREET_TYPES = "street st avenue ave road rd lane boulevard blvd drive court square"
+_NAME_CUES = f"author dear name named regards signed sincerely {_TITLES}"
 
 
 def _any_of(words: str) -> str:
@@ -47,7 +48,8 @@ FINDERS = (
     Finder("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _DIGITS),
     Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]{20,}+", _DIGITS),
     Finder("address", rf"(?<![\w.])\d{{1,5}} (?:{_NAME} ){{1,3}}{_any_of(_STREET_TYPES)}\b", _DIGITS),
-    Finder("name", rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ {_NAME}(?! {_NAME})"),
+    Finder("name", rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?<!\p{{L}}['’])(?!{_any_of(_NAME_CUES)} ){_NAME}(?: {_NAME})++"),
+    Finder("name", rf"(?=\p{{Lu}})(?<=\b{_any_of(_TITLES)}\.? ){_NAME}(?! {_NAME})", tuple(_TITLES.title().split())),
 )
 
 # Gazetteers and cue words, in English, French, German and Spanish.
@@ -71,7 +73,7 @@ _KNOWN_VALUES = {
     "iban": "^(?:AT|BE|CH|DE|ES|FR|GB|IE|IT|LU|NL|PL|PT)",
     "secret": "^(?:AKIA|AIza|gh[opsu]_|sk[-_]|xox[abp]-)",
     "address": rf"{_any_of(_STREET_TYPES)}$",
-    "name": rf"^{_any_of(_GIVEN_NAMES)} ",
+    "name": rf"(?:^| ){_any_of(_GIVEN_NAMES)}[ -]",
 }
 _CUES = {
     "email": "contact correo courriel e-mail email mail write",
@@ -82,7 +84,7 @@ _CUES = {
     "iban": "account compte cuenta iban konto",
     "secret": "apikey bearer key passwd password secret token",
     "address": "address adresse dirección live lives",
-    "name": f"author dear name named regards signed sincerely {_TITLES}",
+    "name": _NAME_CUES,
 }
 _HARMLESS_CUES = "build checksum commit doi hash invoice isbn md5 order revision serial sha sha1 sha256 sku version"
 _UNITS = "bytes dollars euros items kg km percent"
@@ -145,7 +147,7 @@ def labelers() -> dict[str, Column]:
     }
     is_typical = _by_kind({kind: value.rlike(pattern) for kind, pattern in typical.items()})
     is_known = _by_kind({kind: value.rlike(pattern) for kind, pattern in _KNOWN_VALUES.items()})
-    has_surname = is_name & value.rlike(rf" {_any_of(_SURNAMES)}$")
+    has_surname = is_name & value.rlike(rf"(?:^| ){_any_of(_SURNAMES)}(?:[ -]|$)")
     is_cued = _by_kind({kind: _follows(words) for kind, words in _CUES.items()})
     return {
         "regex_well_formed": _vote(F.col("well_formed"), ~F.col("well_formed")),

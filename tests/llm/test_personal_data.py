@@ -87,6 +87,10 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
         ("He lives at 12 Orchard Lane now.", "address", "12 Orchard Lane"),
         (f'token = "{token}"', "secret", token),
         ("Ring +1 (202) 555-0147 once.", "phone", "+1 (202) 555-0147"),
+        ("We met John McDonald there.", "name", "John McDonald"),
+        ("It is for Maria Elena Garcia alone.", "name", "Maria Elena Garcia"),
+        ("So said Jean-Luc O'Brien.", "name", "Jean-Luc O'Brien"),
+        ("Ask Mr. Smith about it.", "name", "Smith"),
     ]
     harmless = [f"Fixed in commit {token}.", "Licensed under the General Public License.", "We sold 120 450 300 items."]
     harmless += ["See order 4111 1111 1111 1112.", "It ran from 2019-05-04 on.", "Kilo Muna tu.", prose(1, 500)]
@@ -99,6 +103,12 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
     assert found == personal
 
 
+def test_a_secret_is_covered_in_full_although_a_card_number_lies_within_it(spark):
+    secret = "sk_live_Ab4111111111111111XyZq9w8e7r6t5y4u3"
+    (row,) = find_personal_data(as_documents(spark, [secret])).collect()
+    assert [(span.kind, span.start, span.end) for span in row.spans] == [("secret", 0, len(secret)), ("card", 10, 26)]
+
+
 def test_expectation_maximisation_recovers_the_accuracies_without_labels():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(draw.random((50_000, 1)) < 0.3, 1, -1)
