@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from picturemill.llm.corpus import DOCUMENT_COLUMNS, prepare, read_documents, settle
+from picturemill.llm.corpus import DOCUMENT_COLUMNS, prepare, read_documents, shuffles_released
 from picturemill.llm.exact_dedup import drop_exact_duplicates
 from picturemill.llm.mixing import cyclic_weights, mix_sources
 from picturemill.llm.near_dedup import drop_near_duplicates
 from picturemill.llm.quality_classifier import train_quality_classifier
 from picturemill.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, tokenize, training_labels
+from picturemill.scratch import Generations, short_lived_scratch
+from picturemill.sources.stored import StoredTable
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -64,9 +66,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. What one hands to the next is stored in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = settle(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each stage's inner tables are removed when it ends.
+
+    Given an ``output`` folder, every stage's result stays there under its name, and running again with the same one
+    resumes after the last that is complete. Without one, results lie in the shared folder until the next is written.
+    """
+    docs, results = read_documents(spark, sf_dir), Generations()
+    for name, stage in STAGES:
+        table = output and StoredTable(spark, f"{output}/{name}")
+        if table and table.current():
+            docs = table.read()
+            continue
+        with short_lived_scratch():
+            rows = stage(spark, docs, sf_dir)
+            with shuffles_released(spark):
+                docs = table.write(rows) if table else results.advance(rows)
+    return docs
