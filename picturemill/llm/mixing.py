@@ -125,7 +125,8 @@ def mix_sources(
 
     No target exceeds ``max_epochs`` times its source's size; the excess is shared again by weight. Each source
     gives exactly its target, rounded to a word, and no word is used twice before all of its source have been used
-    once. Only the last block of a pass can be short. The same rows and ``seed`` give the same mix in any order.
+    once. Only the last block of a pass can be short. The same rows and ``seed`` give the same mix in any order:
+    documents are packed by a hash of seed, id, text and source, ties go by id, and equal rows lie side by side.
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken. Every row counts as a
     document, even if it is repeated or its ``doc_id`` is null. Other columns only appear in ``Mix.documents``.

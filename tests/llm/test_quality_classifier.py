@@ -1,4 +1,7 @@
+import collections
 import math
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -41,3 +44,37 @@ def test_averaged_shards_judge_whole_new_texts(spark):
     bad_ending = prose(900, 300) + "".join(f" {junk(seed)}" for seed in range(1000, 3000, 20))
     texts = [prose(900, 300), prose(901, 5), "", bad_ending, *map(junk, range(900, 920, 5))]
     assert sorted(row.doc_id for row in classifier.keep(as_documents(spark, texts), 0.3).collect()) == [0, 1, 2]
+
+
+def plain_vector(text):
+    """The n-grams as tuples of tokens, with None for a repeated word and the empty tuple for the constant."""
+    words, marks, tokens = text.split(), re.escape(string.punctuation), []
+    for before, word in zip([None, *words], words):
+        tokens += [token if word != before else None for token in re.findall(f"[{marks}]+|[^{marks}]+", word)]
+    ngrams = collections.Counter([*zip(tokens), *zip(tokens, tokens[1:])])
+    return {ngram: math.sqrt(n / ngrams.total()) for ngram, n in ngrams.items()} | {(): 1}
+
+
+def test_training_and_scoring_equal_a_plain_online_learner(spark):
+    texts = [" ".join((junk(seed) if seed % 3 else prose(seed, 8)).split()[:8]) for seed in range(30)]
+    labels = spark.createDataFrame([(seed, int(seed % 3 == 0)) for seed in range(20)], "doc_id bigint, label int")
+    sums, squares = collections.defaultdict(float), collections.defaultdict(float)
+
+    def weight(ngram):
+        pull = math.copysign(max(abs(sums[ngram]) - 0.02, 0), -sums[ngram])
+        return pull / ((0.1 + math.sqrt(squares[ngram])) / 3 + 0.01)
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(ngram) * value for ngram, value in plain_vector(text).items())))
+
+    for shuffle in ("xxhash64(xxhash64(doc_id))", "xxhash64(xxhash64(xxhash64(doc_id)))"):
+        for _, doc_id, label in sorted(labels.selectExpr(shuffle, "*").collect()):
+            miss = score(texts[doc_id]) - label
+            for ngram, value in plain_vector(texts[doc_id]).items():
+                grown = squares[ngram] + (miss * value) ** 2
+                sums[ngram] += miss * value - (math.sqrt(grown) - math.sqrt(squares[ngram])) / 3 * weight(ngram)
+                squares[ngram] = grown
+    docs = as_documents(spark, texts)
+    classifier = train_quality_classifier(docs, labels, epochs=2, hasher=NgramHasher(bits=21))
+    scores = [row[1] for row in sorted(docs.select("doc_id", classifier.score()).collect())]
+    assert scores == pytest.approx(list(map(score, texts)), abs=1e-4)
