@@ -1,4 +1,4 @@
-"""Preparing text for training language models: filtering, deduplicating, scoring, mixing and tokenizing.
+"""Preparing text for training language models: filtering, deduplicating, scoring, sampling, mixing and tokenizing.
 
 Operators take *documents*: a DataFrame with a bigint ``doc_id`` and a ``text``, and for some also ``lang`` and
 ``source``. A *word* is a run of characters other than ASCII white space. See README.md in this folder.
