@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from picturemill.functions.names import stem
 from picturemill.functions.text import capitalized, percent_label
-from picturemill.functions.time import time_slot
 from picturemill.operators.colors import NamedColor
 from picturemill.operators.facets import BROWSING_FACETS, count_facets, facet_lists
-from picturemill.operators.grouping import attach, count_by, top_per_group
+from picturemill.operators.grouping import attach, count_by, in_sorted_chunks, top_per_group
 from picturemill.operators.records import summarize
 from picturemill.operators.statistics import facet_shares
 from picturemill.scratch import materialize
@@ -61,19 +60,19 @@ def known_users(selections: DataFrame) -> DataFrame:
 def favorite_history(selections: DataFrame) -> DataFrame:
     """The spells during which an image was a user's favourite; ``valid_to`` is null while one lasts.
 
-    Events are put in order one hour at a time. A summary per hour then tells how many spells came before,
-    so a user who hammers one checkbox does not load a single task with their whole history.
+    The sorted log is cut into chunks of about equal size, each of which is followed on its own. A summary per chunk
+    then tells how many spells came before. So a checkbox that is hammered, even within one instant, is shared among
+    as many tasks as its part of the log needs.
     """
-    keys = ["user_id", "image_id", "hour"]
-    within_hour = "OVER (PARTITION BY user_id, image_id, hour ORDER BY submitted_at, event_id)"
-    across_hours = "OVER (PARTITION BY user_id, image_id ORDER BY hour)"
-    # A run is a stretch of ticks and the unticks after it. Run 0 of an hour has only unticks.
+    keys = ["user_id", "image_id", "chunk"]
+    within_chunk = "OVER (PARTITION BY user_id, image_id, chunk ORDER BY submitted_at, event_id)"
+    across_chunks = "OVER (PARTITION BY user_id, image_id ORDER BY chunk)"
+    # A run is a stretch of ticks and the unticks after it. Run 0 of a chunk has only unticks.
     runs = materialize(
-        checkbox_events(selections)
+        in_sorted_chunks(checkbox_events(selections), ["user_id", "image_id", "submitted_at", "event_id"])
         .distinct()
-        .withColumn("hour", time_slot("submitted_at", 60))
-        .selectExpr("*", f"is_favorite AND NOT lag(is_favorite, 1, false) {within_hour} AS opens")
-        .selectExpr("*", f"count_if(opens) {within_hour} AS run")
+        .selectExpr("*", f"is_favorite AND NOT lag(is_favorite, 1, false) {within_chunk} AS opens")
+        .selectExpr("*", f"count_if(opens) {within_chunk} AS run")
         .groupBy(*keys, "run")
         .agg(
             F.expr("min(if(is_favorite, submitted_at, NULL)) AS valid_from"),
@@ -88,8 +87,8 @@ def favorite_history(selections: DataFrame) -> DataFrame:
             F.expr("min(run) = 1 AS starts_ticked"),
             F.expr("any(valid_to IS NULL) AS ends_ticked"),
         )
-        .selectExpr("*", f"int(starts_ticked AND lag(ends_ticked, 1, false) {across_hours}) AS continued")
-        .selectExpr(*keys, "n_runs", f"sum(n_runs - continued) {across_hours} AS last_spell")
+        .selectExpr("*", f"int(starts_ticked AND lag(ends_ticked, 1, false) {across_chunks}) AS continued")
+        .selectExpr(*keys, "n_runs", f"sum(n_runs - continued) {across_chunks} AS last_spell")
         .where("last_spell > 0")
     )
     return (

@@ -48,9 +48,11 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Distribute rows over all tasks ahead of a step whose work far exceeds the size of its input."""
-    spark = rows.sparkSession
-    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_n_tasks(rows.sparkSession), *keys)
+
+
+def _n_tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
@@ -91,6 +93,14 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     return numbered.withColumn(name, offset + F.col("_place") % (1 << _ROW_BITS)).drop("_place")
 
 
+def in_sorted_chunks(rows: DataFrame, order: Order) -> DataFrame:
+    """Add a ``chunk`` number that never falls as ``order`` rises. Chunks are about equally large, and ties share one.
+
+    Spark samples the cuts anew for every action, so what is derived from the numbers must be stored by a single one.
+    """
+    return rows.repartitionByRange(_n_tasks(rows.sparkSession), *order).withColumn("chunk", F.spark_partition_id())
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], chunk: Column, order: Order, amount: str, name: str
 ) -> DataFrame:
