@@ -67,12 +67,20 @@ def stream_favorite_tags(
 
 
 def stream_tagged_picks(
-    spark: SparkSession, selections: str, entries: str, output: str, pace: Pace = CATCH_UP, minutes: int = 30
+    spark: SparkSession,
+    selections: str,
+    entries: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    minutes: int = 30,
+    lanes: int = 1,
 ) -> DataFrame:
     """Keep ``output/picks``: each tick with every tag that the same user types for that image within ``minutes``.
 
     Time slots of that length are part of the join key, so a busy user and image are spread over many keys
-    and each row is compared only with its contemporaries.
+    and each row is compared only with its contemporaries. Where bursts within one slot are too much for a task,
+    ``lanes`` cuts every slot into a square of cells: a tick goes to one row of them and a tag to one column, so each
+    pair meets once. That multiplies the state by ``lanes``, which must stay the same for one ``output``.
     """
     log = BatchLog(spark, f"{output}/picks", PICKS)
     slot = time_slot("submitted_at", minutes)
@@ -84,10 +92,21 @@ def stream_tagged_picks(
     )
     signed = stream_table(spark, entries, "tag_entries", pace.files_per_batch).where("user_id IS NOT NULL")
     typed = votes(signed, "user_id", "image_id", "entered_at").withColumn("slot", time_slot("entered_at", minutes))
+    keys = ["user_id", "image_id", "slot"]
+    if lanes > 1:
+        ticks = _in_cells(ticks, "event_id", "tick_lane", "tag_lane", lanes)
+        typed = _in_cells(typed, "entry_id", "tag_lane", "tick_lane", lanes)
+        keys += ["tick_lane", "tag_lane"]
     matches = (
-        ticks.join(typed, ["user_id", "image_id", "slot"])
+        ticks.join(typed, keys)
         .where(f"entered_at BETWEEN submitted_at AND submitted_at + INTERVAL {minutes} MINUTES")
         .select("event_id", "entry_id", "user_id", "image_id", "tag", "submitted_at", "entered_at")
     )
     run_stream(matches, log.write, output, pace, "append")
     return log.read()
+
+
+def _in_cells(rows: DataFrame, identity: str, own: str, crossed: str, lanes: int) -> DataFrame:
+    """Give each row its ``own`` lane by a hash, and a copy in each ``crossed`` one."""
+    own_lane, every_lane = f"int(pmod(xxhash64({identity}), {lanes}))", f"explode(sequence(0, {lanes - 1}))"
+    return rows.selectExpr("*", f"{own_lane} AS {own}", f"{every_lane} AS {crossed}")

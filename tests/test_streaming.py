@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -62,6 +63,18 @@ def test_batches_late_rows_and_replays_change_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(run_in_parts(job, module, awkward_dir, tmp_path, tables), sql_rows(awkward_dir, name))
 
 
+def test_lanes_share_a_burst_among_tasks_and_match_each_pair_once(spark, tmp_path):
+    burst = {
+        "selections": [(number, at(), 1, "./images/a.png", True) for number in range(60)],
+        "tag_entries": [(number, at(), 1, "a.png", "sweet") for number in range(40)],
+    }
+    logs = Inputs(spark, write_tables(tmp_path / "data", **burst)).paths(*burst)
+    picks = favorites.stream_tagged_picks(spark, *logs, str(tmp_path / "output"), lanes=4)
+    assert sorted(rows_of(picks.select("event_id", "entry_id"))) == list(itertools.product(range(60), range(40)))
+    by_task = picks.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(count for _, count in by_task.collect()) < 0.7 * 60 * 40
+
+
 def test_each_url_is_fetched_once(spark, awkward_dir, tmp_path):
     requested, output = [], str(tmp_path / "output")
 
