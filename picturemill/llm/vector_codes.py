@@ -139,7 +139,7 @@ def group_entries(codebook: np.ndarray) -> list[np.ndarray]:
     return groups
 
 
-def reassign(parts: np.ndarray, bounds: Bounds, history: np.ndarray, groups: Sequence[np.ndarray]) -> int:
+def reassign(parts: np.ndarray, bounds: np.recarray, history: np.ndarray, groups: Sequence[np.ndarray]) -> int:
     """Update ``bounds`` in place for the last codebook of the ``history``; returns how many distances that took."""
     now, codebook = len(history) - 1, history[-1]
     displaced = _root_above(_squared(history - codebook))
