@@ -31,9 +31,9 @@ Gradient = tuple[np.ndarray, np.ndarray]
 class Architecture:
     """The size of the vectors, half the length of a window, and the depth of the tree of classes."""
 
-    width: int = 8
+    width: int = 16
     stride: int = 8
-    depth: int = 9
+    depth: int = 11
 
 
 class Network:

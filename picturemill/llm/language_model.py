@@ -24,11 +24,16 @@ from picturemill.llm.arrays import (
 from picturemill.llm.attention import Architecture, Network
 from picturemill.llm.tokens import NumberedWords, Tokens
 from picturemill.llm.training import train_on_shards
+from picturemill.scratch import scratch_folder
+from picturemill.sources.stored import StoredTable
 
 # A word with the space before it.
 _WORD_PIECE = " [^ ]*"
 _ID = np.dtype("<u2")
 _STEPS_PER_SHARD, _SMALLEST_STEP = 256, 1024
+_FEWEST_MIXINGS = 4
+# Scanning all ids once for each of more parts than this costs more than storing them by part first.
+_MOST_SCANS = 4
 
 
 class Subwords:
@@ -92,7 +97,7 @@ def train_language_model(
     texts: DataFrame,
     subwords: Subwords,
     architecture: Architecture = Architecture(),
-    mixings: int = 4,
+    mixings: int | None = None,
     shard_tokens: int = 1 << 23,
     rate: float = 0.2,
     seed: int = 0,
@@ -100,13 +105,15 @@ def train_language_model(
     """Train once on every token of ``texts``, which has ``doc_id`` and ``ids`` and is read several times.
 
     The texts are dealt into ``mixings`` parts. Each part is learned by parallel tasks of about ``shard_tokens``
-    tokens, and their weights are averaged before the next begins. Repeated rows count each time, and other
-    columns are ignored. Without any text, all subwords are equally likely. The default architecture is small
-    enough for one processor core to learn from over a million tokens a second.
+    tokens, and their weights are averaged before the next begins. By default the number of parts grows with the
+    corpus, as ``default_mixings`` says. Repeated rows count each time, and other columns are ignored. Without any
+    text, all subwords are equally likely. The default architecture is small enough for one processor core to learn
+    from over half a million tokens a second.
     """
     texts = texts.select("ids", F.xxhash64(F.lit(seed), "doc_id", "ids").alias("order"))
     counts = _count_ids(texts, len(subwords.vocabulary) + 1)
     network = Network(architecture, counts)
+    mixings = mixings or default_mixings(counts.sum(), shard_tokens)
     part_tokens = counts.sum() / mixings
     shards = max(1, math.ceil(part_tokens / shard_tokens))
     step_tokens = max(_SMALLEST_STEP, part_tokens / shards / _STEPS_PER_SHARD)
@@ -118,11 +125,24 @@ def train_language_model(
 
     weights = network.initial_weights(seed)
     state = np.stack([weights, np.zeros_like(weights)])
-    for part in range(mixings):
-        state = train_on_shards(texts.where(F.pmod(F.xxhash64("order"), F.lit(mixings)) == part), shards, state, learn)
+    for part in _parts(texts, mixings):
+        state = train_on_shards(part, shards, state, learn)
     return LanguageModel(network, state[0])
 
 
+def default_mixings(n_tokens: float, shard_tokens: int) -> int:
+    """The cube root of the number of shards, so that more text buys more successive steps as well as more copies."""
+    return max(_FEWEST_MIXINGS, round(math.cbrt(n_tokens / shard_tokens)))
+
+
+def _parts(texts: DataFrame, n: int) -> list[DataFrame]:
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("order"), F.lit(n)))
+    if n > _MOST_SCANS:
+        table = StoredTable(texts.sparkSession, scratch_folder(texts.sparkSession, "parts"))
+        dealt = table.write(dealt.hint("rebalance", "part"), ["part"])
+    return [dealt.where(F.col("part") == part).drop("part") for part in range(n)]
+
+
 def _count_ids(texts: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id occurs, the end of a text included."""
 

@@ -10,7 +10,7 @@ from picturemill.llm import queries
 from picturemill.llm.attention import Architecture, Network
 from picturemill.llm.bpe import read_vocabulary
 from picturemill.llm.corpus import in_fold, settle
-from picturemill.llm.language_model import Subwords, train_language_model, unpack_ids
+from picturemill.llm.language_model import Subwords, default_mixings, train_language_model, unpack_ids
 from picturemill.llm.unigrams import unigram_scores
 from tests.llm.corpora import DOCUMENTS, as_documents, fold_of, lower_ascii, odd_corpus, words_of
 
@@ -124,3 +124,19 @@ def test_attention_learns_a_dependence_that_skips_tokens(spark):
     (_, of_regular), (_, of_crossed) = sorted(texts.where("doc_id < 2").select("doc_id", trained.score()).collect())
     assert of_regular > 1.5 * 40 * math.log10(0.5) and of_crossed < 3 * of_regular
     assert np.array_equal(trained.weights, again.weights)
+
+
+def test_the_default_model_beats_word_counts_on_held_out_prose(spark, large_sample_dir):
+    held_out = queries.language_model_scores(spark, large_sample_dir).where("held_out").collect()
+    assert sum(row.score - row.base_score for row in held_out) > 0.03 * sum(row.n_tokens for row in held_out)
+    assert sum(row.score > row.base_score for row in held_out) > len(held_out) / 2
+
+
+def test_more_text_gives_more_parts_and_storing_them_changes_no_weight(spark, monkeypatch):
+    assert [default_mixings(n_shards * 100, 100) for n_shards in (0, 64, 1000, 10**6)] == [4, 4, 10, 100]
+    subwords = Subwords([bytes([byte]) for byte in range(256)])
+    texts = as_documents(spark, [f"text number {number}" for number in range(40)])
+    texts = settle(texts.select("doc_id", subwords.ids().alias("ids")))
+    scanned = train_language_model(texts, subwords, mixings=2)
+    monkeypatch.setattr("picturemill.llm.language_model._MOST_SCANS", 1)
+    assert np.array_equal(train_language_model(texts, subwords, mixings=2).weights, scanned.weights)
