@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from picturemill.llm.id_filter import split_by_ids
 from picturemill.operators.grouping import first_per_group
 from picturemill.scratch import materialize
 from picturemill.session import configure, set_defaults
@@ -81,23 +82,27 @@ def document_key(*content: Column | str) -> Column:
 def one_row_per_key(docs: DataFrame, key: Column, among: DataFrame | None = None) -> DataFrame:
     """``key`` and, as the struct ``row``, all columns of one row that has it. No column name can clash.
 
-    Only the keys ``among`` those of a table are returned, if one is given. Spark broadcasts them if they are few,
-    and then no other text is shuffled.
+    Only the keys ``among`` those of a stored table are returned, if one is given. A filter on the ``doc_id`` in those
+    keys then keeps nearly all other texts out of the shuffle.
     """
-    keyed = _keyed(docs, key)
-    if among is not None:
-        keyed = keyed.join(among.select("key"), "key", "left_semi")
+    if among is None:
+        keyed = _keyed(docs, key)
+    else:
+        possible, _ = split_by_ids(docs, among.select("key.doc_id"))
+        keyed = _keyed(possible, key).join(among.select("key"), "key", "left_semi")
     return first_per_group(keyed, ["key"], [F.to_json(F.col("row").dropFields("text"))])
 
 
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs``, unchanged, for each ``key`` that is ``kept`` in ``verdicts``, which has one for each row.
 
-    Only the keys that lose a row are looked up, and only those that also keep one need their rows brought together.
+    Rows whose id certainly loses nothing stay where they are. The others are joined with the keys that lose a row,
+    and only keys that also keep one need their rows brought together.
     """
     by_key = verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     losing = settle(by_key.where("n > 1 OR NOT kept").drop("n"))
-    rows = _keyed(docs, key).join(losing, "key", "left_anti")
+    doubtful, safe = split_by_ids(docs, losing.select("key.doc_id"))
+    rows = _keyed(safe, key).union(_keyed(doubtful, key).join(losing, "key", "left_anti"))
     if not (repeated := losing.where("kept")).isEmpty():
         rows = rows.union(one_row_per_key(docs, key, among=repeated))
     return rows.select("row.*")

@@ -103,7 +103,7 @@ class Mix:
         stretches = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
         passes = self.pieces().groupBy("key", "start", "size", "epoch")
         passes = settle(passes.agg(F.when(F.sum("n_words") < F.col("size"), stretches).alias("stretches")))
-        rows = passes.join(one_row_per_key(self.docs, _key()), "key")
+        rows = passes.join(one_row_per_key(self.docs, _key(), among=passes), "key")
 
         def excerpts(words: Column) -> Column:
             return F.array_join(F.transform("stretches", lambda stretch: _excerpt(words, stretch)), "\n")
