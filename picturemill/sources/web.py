@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from picturemill import __version__
 from picturemill.scratch import materialize
 from picturemill.sources.filesystem import resolve
-from picturemill.sources.hosts import HOST_PATTERN, TokenBucket, by_turns, host_of
+from picturemill.sources.hosts import HOST_PATTERN, TokenBucket, by_turns, host_of, within
 
 Web = Callable[[DataFrame], DataFrame]
 
@@ -163,9 +163,10 @@ class LiveWeb:
     which each send it one request at a time and share its ``requests_per_second``. A host that asks for a pause gets
     it; if that is longer than ``max_wait`` seconds, the task's other addresses there are ``postponed``.
 
-    ``timeout`` limits each silence of a host. A body that is still coming after ``deadline`` seconds is ``too_slow``,
-    and one beyond ``max_bytes`` is ``too_large``. Given a folder as ``spool``, bodies beyond ``inline_bytes`` stream
-    into files there; their ``payload`` is empty, and the added struct ``spooled`` has ``location, n_bytes, sha256``.
+    ``timeout`` limits each silence of a host. An answer whose headers or body are still coming after ``deadline``
+    seconds is ``too_slow``, and a body beyond ``max_bytes`` is ``too_large``. Given a folder as ``spool``, bodies
+    beyond ``inline_bytes`` stream into files there; their ``payload`` is empty, and the added struct ``spooled`` has
+    ``location, n_bytes, sha256``.
     """
 
     user_agent: str = f"picturemill/{__version__}"
@@ -241,7 +242,11 @@ class _Client:
                 if not bucket.take(web.max_wait):
                     break
                 deadline = time.monotonic() + web.deadline
-                answer = self._thread.transport(address)
+                answer = within(web.deadline, self._thread.transport, address)
+                if answer is None:
+                    # The abandoned request still uses this transport.
+                    del self._thread.transport
+                    return {"problem": "too_slow"}
                 row = self._receive(answer, deadline)
                 if row["status_code"] not in TRANSIENT_STATUSES:
                     break

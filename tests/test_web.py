@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import itertools
+import threading
 import time
 import tracemalloc
 
@@ -185,3 +186,32 @@ def test_one_host_is_asked_by_a_limited_number_of_tasks(spark):
     fetched = LiveWeb(tasks=6, per_host=2, connect=connect)(urls).collect()
     assert len({bytes(row.payload) for row in fetched if "busy" in row.url}) == 2
     assert len({bytes(row.payload) for row in fetched}) == 6
+
+
+def test_headers_that_never_end_are_given_up_once_and_the_host_is_asked_on_a_new_connection():
+    released, connections = threading.Event(), []
+
+    def connect(user_agent, timeout):
+        asked = []
+        connections.append(asked)
+
+        def get(url):
+            asked.append(url)
+            if url.endswith("stuck"):
+                released.wait()
+            return Answer(200, None, b"body")
+
+        return get
+
+    urls = ["http://host/stuck", "http://host/fine"]
+    try:
+        stuck, fine = LiveWeb(deadline=1, connections=1, connect=connect).fetch([urls])
+    finally:
+        released.set()
+    assert (stuck["problem"], fine["payload"]) == ("too_slow", b"body")
+    assert connections == [[url] for url in urls]
+
+
+def test_a_fault_in_the_transport_is_not_mistaken_for_a_slow_host():
+    with pytest.raises(ZeroDivisionError):
+        list(LiveWeb(connect=lambda *settings: lambda url: 1 / 0).fetch([["http://host/a"]]))
