@@ -22,6 +22,8 @@ from picturemill.sources import filesystem
 
 DELETED = "is_deleted"
 PART_BYTES = 64 * 1024 * 1024
+# Beyond two parts, a keyed table rewrites at most this many bytes of its snapshot for each byte of changes.
+REWRITE_RATIO = 8
 _KEYS_FILE, _NOTE_FILE = "_KEYS", "_NOTE"
 _PART = "key_part"
 
@@ -102,8 +104,10 @@ class BatchLog:
 
     def read(self, after: int = -1, before: float = float("inf"), numbered: bool = False) -> DataFrame:
         """The rows of the complete batches between the two bounds, with their ``batch`` if ``numbered``."""
+        return self.read_folders(self.folders(after, before), numbered)
+
+    def read_folders(self, folders: Sequence[str], numbered: bool = False) -> DataFrame:
         schema = f"{self.schema}, batch bigint, version bigint"
-        folders = self.folders(after, before)
         if folders:
             reader = self.spark.read.schema(schema).option("basePath", self.location)
             rows = reader.parquet(*map(filesystem.escape_glob, folders))
@@ -120,6 +124,15 @@ class _Snapshot(NamedTuple):
     parts: dict[int, tuple[str, int]]
 
 
+class _ChangeSet(NamedTuple):
+    """The last change of each key in the batches ``after`` one and up to another."""
+
+    after: int
+    batch: int
+    folder: str
+    is_condensed: bool
+
+
 class KeyedTable:
     """A table that takes upserts and deletes in numbered batches.
 
@@ -129,6 +142,10 @@ class KeyedTable:
     A snapshot is divided by a hash of the first key into parts of about ``part_bytes``, and anew whenever the table
     has doubled. A lookup reads only the parts of its keys, and folding rewrites only those that changed; for the
     others, the new snapshot names the folders of earlier ones.
+
+    A few changes that are scattered over many parts are not worth rewriting those. They are condensed into one change
+    set instead, along with earlier ones of like size, until they have grown enough. So what is written follows the
+    size of the changes rather than of the table, and only logarithmically many more change sets are open.
     """
 
     def __init__(
@@ -145,7 +162,7 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self.part_bytes = part_bytes or PART_BYTES
         self._snapshots = BatchLog(spark, f"{location}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{location}/changes", f"{schema}, {DELETED} boolean")
+        self._changes = BatchLog(spark, f"{location}/changes", f"{schema}, {DELETED} boolean, {_PART} bigint")
 
     def next_batch(self, before: float = float("inf")) -> int:
         """The batch after the last complete one, or after the last one below ``before``."""
@@ -169,10 +186,9 @@ class KeyedTable:
             self._fold(changes.where(~F.col(DELETED)).drop(DELETED), _Snapshot(batch, 1, {}))
             return
         self._changes.write(changes, batch)
-        if batch - base.batch >= self.snapshot_every:
-            changed = self._parts_of(self._changes.read(base.batch, batch + 1), base)
-            kept = {} if changed is None else {part: place for part, place in base.parts.items() if part not in changed}
-            self._fold(self._combine(base, batch + 1, changed), _Snapshot(batch, base.n_parts, kept))
+        pending = self._change_sets(base, batch + 1)
+        if batch - next((one.batch for one in pending if one.is_condensed), base.batch) >= self.snapshot_every:
+            self._tidy(base, pending)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int) -> None:
         """Upsert the ``new`` rows and delete the ``old`` ones whose key is not among them."""
@@ -181,9 +197,41 @@ class KeyedTable:
 
     def folders_in_use(self) -> list[str]:
         """What a reader or a replay of the last batch may open. Any other data can be left to a retention policy."""
-        older, newer = (self._snapshot(before) for before in (self.next_batch() - 1, float("inf")))
-        parts = {f"{self._snapshots.location}/{folder}" for base in (older, newer) for folder, _ in base.parts.values()}
-        return sorted({*parts, *self._snapshots.folders(older.batch - 1), *self._changes.folders(older.batch)})
+        folders = set()
+        for before in (self.next_batch() - 1, float("inf")):
+            base = self._snapshot(before)
+            folders.update(f"{self._snapshots.location}/{folder}" for folder, _ in base.parts.values())
+            folders.update(self._snapshots.folders(base.batch - 1))
+            folders.update(one.folder for one in self._change_sets(base, before))
+        return sorted(folders)
+
+    def _change_sets(self, base: _Snapshot, before: float) -> list[_ChangeSet]:
+        """Those since a snapshot, newest first, less the ones that a later one has taken in."""
+        found = []
+        for batch in _numbers(self._changes.location, "batch"):
+            if base.batch < batch < before and (folder := self._changes.part(batch).current()):
+                note = _read_json(f"{folder}/{_NOTE_FILE}")
+                found.append(_ChangeSet(note["after"] if note else batch - 1, batch, folder, bool(note)))
+                before = found[-1].after + 1
+        return found
+
+    def _read_changes(self, change_sets: Sequence[_ChangeSet]) -> DataFrame:
+        return self._changes.read_folders([one.folder for one in change_sets], numbered=True)
+
+    def _tidy(self, base: _Snapshot, pending: Sequence[_ChangeSet]) -> None:
+        """Fold the change sets into a snapshot if they are large for the parts that they touch, else condense them."""
+        batch, sizes = pending[0].batch, [filesystem.folder_size(one.folder) for one in pending]
+        changed = self._parts_of(self._read_changes(pending), base)
+        kept = {} if changed is None else {part: place for part, place in base.parts.items() if part not in changed}
+        rewritten = sum(size for part, (_, size) in base.parts.items() if part not in kept)
+        # A snapshot from an earlier attempt at this batch would hide the replay's changes, so it has to be replaced.
+        if rewritten <= 2 * self.part_bytes + REWRITE_RATIO * sum(sizes) or self._snapshots.part(batch).current():
+            self._fold(self._combine(base, batch + 1, changed), _Snapshot(batch, base.n_parts, kept))
+            return
+        too_large = (n for n, one in enumerate(pending) if one.is_condensed and sizes[n] > 2 * sum(sizes[:n]))
+        taken = pending[: next(too_large, None)]
+        latest = first_per_group(self._read_changes(taken), self.keys, [F.desc("batch")]).drop("batch")
+        self._changes.part(batch).write(self._by_part(latest, base), note={"after": taken[-1].after})
 
     def _snapshot(self, before: float) -> _Snapshot:
         batch = self._snapshots.last_batch(before)
@@ -209,10 +257,13 @@ class KeyedTable:
         if rest.n_parts == 1:
             self._snapshots.write(rows, rest.batch)
             return
-        # Rebalancing gives a part to one task if it is small, and a hot one to many.
-        dealt = rows.withColumn(_PART, F.expr(self._part(rest))).hint("rebalance", _PART)
         note = {"n_parts": rest.n_parts, "kept": rest.parts, "schema": self._snapshots.schema}
-        self._snapshots.part(rest.batch).write(dealt.sortWithinPartitions(_PART, *self.keys), [_PART], note)
+        self._snapshots.part(rest.batch).write(self._by_part(rows, rest), [_PART], note)
+
+    def _by_part(self, rows: DataFrame, base: _Snapshot) -> DataFrame:
+        # Rebalancing gives a part to one task if it is small, and a hot one to many.
+        dealt = rows.withColumn(_PART, F.expr(self._part(base))).hint("rebalance", _PART)
+        return dealt.sortWithinPartitions(_PART, *self.keys)
 
     def _part(self, base: _Snapshot) -> str:
         key = StructType.fromDDL(self._snapshots.schema)[self.keys[0]]
@@ -226,15 +277,17 @@ class KeyedTable:
         return parts if len(parts) < base.n_parts else None
 
     def _combine(self, base: _Snapshot, before: float, parts: set[int] | None = None) -> DataFrame:
-        log, has_changes = self._snapshots, self._changes.folders(base.batch, before)
+        log, pending = self._snapshots, self._change_sets(base, before)
         wanted = (folder for part, (folder, _) in base.parts.items() if parts is None or part in parts)
         paths = [filesystem.escape_glob(f"{log.location}/{folder}") for folder in wanted]
         snapshot = log.spark.read.schema(log.schema).parquet(*paths) if paths else no_rows(log.spark, log.schema)
-        if not has_changes:
+        if not pending:
             return snapshot
-        changes = self._changes.read(base.batch, before, numbered=True)
+        changes = self._read_changes(pending)
         if parts is not None:
-            changes = changes.where(f"{self._part(base)} IN ({', '.join(map(str, [-1, *parts]))})")
+            is_wanted = f"IN ({', '.join(map(str, [-1, *parts]))})"
+            # Condensed sets store the part and are sorted by it, so the scan skips the pages of other parts.
+            changes = changes.where(f"({_PART} IS NULL OR {_PART} {is_wanted}) AND {self._part(base)} {is_wanted}")
         upserts = first_per_group(changes, self.keys, [F.desc("batch")]).where(~F.col(DELETED))
         untouched = attach(snapshot, changes.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(upserts.select(snapshot.columns))

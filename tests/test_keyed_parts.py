@@ -4,7 +4,7 @@ import re
 from pathlib import Path
 
 from picturemill.jobs.tagging import LEDGER_FOLDER, apply_tag_entries
-from picturemill.sources import id_set
+from picturemill.sources import id_set, stored
 from picturemill.sources.id_set import IdSet
 from picturemill.sources.stored import BatchLog, KeyedTable, read_stored
 from tests.support.stops import stopped_at
@@ -56,6 +56,67 @@ def test_parts_survive_being_emptied_growing_stops_and_replays(spark, tmp_path):
     assert len(parts_in(table.read().inputFiles())) >= 2 * n_parts
 
 
+def heavy_table(spark, folder, snapshot_every):
+    """About a megabyte in about ten parts, and its rows."""
+    table = KeyedTable(spark, str(folder), "key bigint, value bigint", ["key"], snapshot_every, part_bytes=100_000)
+    rows = spark.range(80_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    table.merge(rows, 0)
+    return table, as_dict(rows)
+
+
+def as_dict(rows):
+    keys, values = rows.toArrow().to_pydict().values()
+    assert len(set(keys)) == len(keys)
+    return dict(zip(keys, values))
+
+
+def changes_of(spark, keys, value):
+    return spark.range(keys.start, keys.stop, numPartitions=1).selectExpr(
+        "id AS key", f"bigint({value or 0}) AS value", f"{value is None} AS is_deleted"
+    )
+
+
+def batches_in(paths, kind):
+    return sorted({int(match[1]) for path in paths if (match := re.search(rf"{kind}/batch=(\d+)", str(path)))})
+
+
+def test_scattered_changes_are_condensed_until_they_are_worth_a_rewrite(spark, tmp_path, capsys):
+    table, expected = heavy_table(spark, tmp_path, snapshot_every=2)
+    batches = [(range(5000), 1), (range(50), None), (range(25, 75), 3), (range(70, 120), None)]
+    batches += [(range(100, 150), 5), (range(79_990, 80_040), 6), (range(60_000), 7), (range(10), None)]
+    open_sets = [[1], [2], [2, 3], [2, 4], [2, 4, 5], [2, 6], [2, 6, 7], []]
+    for batch, (keys, value) in enumerate(batches, 1):
+        table.merge(changes_of(spark, keys, value), batch)
+        expected = {key: held for key, held in (expected | dict.fromkeys(keys, value)).items() if held is not None}
+        assert batches_in(table.read().inputFiles(), "changes") == open_sets[batch - 1]
+        in_use = tuple(folder.removeprefix("file:") for folder in table.folders_in_use())
+        opened = table.read().inputFiles() + table.read(before=batch).inputFiles()
+        assert all(path.removeprefix("file://").startswith(in_use) for path in opened)
+        if batch % 2 == 0:
+            assert as_dict(read_stored(spark, str(tmp_path))) == expected
+    assert batches_in(tmp_path.rglob("*"), "snapshots") == [0, 8]
+
+    near = table.read(before=7, near=spark.sql("SELECT explode(array(7, 30, 72, 110, 4000)) AS key"))
+    assert as_dict(near.where("key IN (7, 30, 72, 110, 4000)")) == {30: 3, 110: 5, 4000: 1}
+    near.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(key_part", capsys.readouterr().out)
+
+
+def test_a_replay_replaces_its_batch_whether_that_was_stopped_condensed_or_folded(spark, tmp_path, monkeypatch):
+    table, expected = heavy_table(spark, tmp_path, snapshot_every=1)
+    table.merge(changes_of(spark, range(100), 1), 1)
+    expected |= dict.fromkeys(range(100), 1)
+    with stopped_at("pyspark.sql.DataFrameWriter.parquet", lambda _, folder: folder.endswith("version=2")):
+        table.merge(changes_of(spark, range(500), None), 2)
+    for attempt, ratio in enumerate((8, 10**6, 8), 1):
+        monkeypatch.setattr(stored, "REWRITE_RATIO", ratio)
+        keys = range(50 * attempt, 50 * attempt + 50)
+        table.merge(changes_of(spark, keys, 2), 2)
+        assert as_dict(table.read()) == expected | dict.fromkeys(keys, 2)
+        assert batches_in(tmp_path.rglob("*"), "snapshots") == ([0] if attempt == 1 else [0, 2])
+    assert as_dict(table.read(before=2)) == expected
+
+
 def test_an_id_set_behaves_like_a_set(spark, tmp_path):
     draw, ids, expected = random.Random(0), IdSet(spark, str(tmp_path), "id"), set()
     universe = [*range(-130, 130), 2**20 - 1, 2**20, 2**63 - 1, -(2**63), None]
