@@ -3,6 +3,7 @@
 An object store lists names in order, a page at a time, from any name on. Its folders are divided into ranges of
 names as they turn out to be large, and the ranges are listed side by side. A directory on a mounted disk can only be
 read in sequence, which is fast; what is slow there, asking for each file's size and time, is dealt to all tasks.
+HDFS is paged through in sequence too, since one name node answers for the whole folder and has an order of its own.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ import functools
 import importlib.util
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +30,10 @@ LISTING = "file_name string, modified_at timestamp_ntz, size bigint"
 # A task lists this many files on its own before it shares out the rest.
 NAMES_PER_TURN = 100_000
 NAMES_PER_BATCH = 10_000
+# The session setting with the address of the name node's web interface, which may end in ``?user.name=...``.
+WEBHDFS_SETTING = "spark.picturemill.webhdfs.url"
 _CUT_DEPTH, _CUTS_PER_PLACE = 4, 32
+_PAGE_TIMEOUT = 120
 
 # A file's name, its time of modification in microseconds, and its size.
 Entry = tuple[str, int | None, int | None]
@@ -42,7 +48,7 @@ def s3_pager(folder: str) -> Pager:
     """Pages of an S3 folder. Needs the optional ``boto3`` package."""
     import boto3
 
-    bucket, _, prefix = f"{folder}/".partition("://")[2].partition("/")
+    bucket, prefix = _bucket_and_prefix(folder)
     paginator = boto3.client("s3").get_paginator("list_objects_v2")
 
     def files_after(name: str) -> Iterator[Entry]:
@@ -53,10 +59,55 @@ def s3_pager(folder: str) -> Pager:
     return files_after
 
 
+def gcs_pager(folder: str) -> Pager:
+    """Pages of a folder in Google Cloud Storage. Needs the optional ``google-cloud-storage`` package."""
+    from google.cloud import storage
+
+    (bucket, prefix), client = _bucket_and_prefix(folder), storage.Client()
+
+    def files_after(name: str) -> Iterator[Entry]:
+        for file in client.list_blobs(bucket, prefix=prefix, delimiter="/", start_offset=prefix + name):
+            # The store includes the offset itself, which at first is the placeholder of the folder.
+            if file.name != prefix + name:
+                yield file.name.removeprefix(prefix), round(file.updated.timestamp() * 1e6), file.size
+
+    return files_after
+
+
+def hdfs_entries(name_node: str, folder: str) -> Iterator[Entry]:
+    """The files of an HDFS folder, a page at a time over WebHDFS. Needs the optional ``requests`` package."""
+    import requests
+
+    root, _, identity = name_node.partition("?")
+    address = f"{root.rstrip('/')}/webhdfs/v1{quote(re.sub('^hdfs:(//[^/]*)?', '', folder) or '/')}?{identity}"
+    with requests.Session() as session:
+        request, has_more = {"op": "LISTSTATUS_BATCH"}, True
+        while has_more:
+            response = session.get(address, params=request, timeout=_PAGE_TIMEOUT)
+            response.raise_for_status()
+            page = response.json()["DirectoryListing"]
+            for child in page["partialListing"]["FileStatuses"]["FileStatus"]:
+                request["startAfter"] = child["pathSuffix"]
+                if child["type"] == "FILE":
+                    yield child["pathSuffix"], 1000 * child["modificationTime"], child["length"]
+            has_more = page["remainingEntries"] > 0
+
+
+def _bucket_and_prefix(folder: str) -> tuple[str, str]:
+    bucket, _, prefix = f"{folder}/".partition("://")[2].partition("/")
+    return bucket, prefix
+
+
+def _is_installed(package: str) -> bool:
+    return all(map(importlib.util.find_spec, itertools.accumulate(package.split("."), "{}.{}".format)))
+
+
 # Scheme -> what opens a folder for paging. Add to this for other stores; without an entry, Arrow lists a folder whole.
 PAGERS: dict[str, Callable[[str], Pager]] = {}
-if importlib.util.find_spec("boto3"):
+if _is_installed("boto3"):
     PAGERS |= dict.fromkeys(("s3", "s3a", "s3n"), s3_pager)
+if _is_installed("google.cloud.storage"):
+    PAGERS["gs"] = gcs_pager
 
 
 def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
@@ -68,7 +119,9 @@ def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> D
         raise FileNotFoundError(folder)
     if open_pager := PAGERS.get(folder.partition(":")[0]):
         return list_by_ranges(spark, functools.partial(open_pager, folder))
-    return _list_in_sequence(spark, folder)
+    if folder.startswith("hdfs:") and (name_node := spark.conf.get(WEBHDFS_SETTING, None)):
+        return _list_in_sequence(spark, folder, functools.partial(hdfs_entries, name_node))
+    return _list_in_sequence(spark, folder, _entries)
 
 
 def list_by_ranges(spark: SparkSession, open_pager: Callable[[], Pager]) -> DataFrame:
@@ -115,7 +168,7 @@ def _cuts(first: str, last: str, characters: set[str]) -> list[str]:
     return sorted(cut for cut in cuts if cut > last)
 
 
-def _list_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
+def _list_in_sequence(spark: SparkSession, folder: str, entries: Callable[[str], Iterator[Entry]]) -> DataFrame:
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = resolve(folder)
         for batch in batches:
@@ -123,7 +176,7 @@ def _list_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
             yield from _batches(_as_entries(storage.get_file_info(paths)), _ENTRY)
 
     one_task = spark.range(1, numPartitions=1)
-    listed, n_bare = _stored(one_task.mapInArrow(lambda _: _batches(_entries(folder), _ENTRY), LISTING))
+    listed, n_bare = _stored(one_task.mapInArrow(lambda _: _batches(entries(folder), _ENTRY), LISTING))
     if not n_bare:
         return listed
     examined = spread(listed.where("size IS NULL"), "file_name").mapInArrow(examine, LISTING)

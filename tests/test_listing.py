@@ -1,17 +1,24 @@
 import bisect
 import datetime
 import hashlib
+import io
+import json
 import os
 import sys
 import tracemalloc
 from types import SimpleNamespace
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+import requests
+import urllib3
 from pyspark import TaskContext
 
 from picturemill.sources import listing
+from tests.support.settings import configured
 from tests.support.tables import fill_folder, rows_of
 
+NAME_NODE = "http://names.example:9870/?user.name=baker"
 NAMINGS = {
     "counters": lambda n: f"IMG_{n:08}.jpg",
     "unpadded": str,
@@ -72,17 +79,85 @@ def test_a_paged_store_is_listed_by_many_tasks(spark, monkeypatch):
 
 
 def test_s3_is_asked_for_one_page_at_a_time_from_the_given_name(monkeypatch):
-    requests, noon = [], datetime.datetime(1970, 1, 1, 12, tzinfo=datetime.UTC)
+    asked, noon = [], datetime.datetime(1970, 1, 1, 12, tzinfo=datetime.UTC)
 
     def paginate(**request):
         for page in ({}, {"Contents": [{"Key": "all/images/b.png", "LastModified": noon, "Size": 7}]}, {}):
-            requests.append(request)
+            asked.append(request)
             yield page
 
     client = SimpleNamespace(get_paginator=lambda operation: SimpleNamespace(paginate=paginate))
     monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda service: client))
     assert next(listing.s3_pager("s3a://pictures/all/images")("a.png")) == ("b.png", 43_200_000_000, 7)
-    assert requests == [dict(Bucket="pictures", Prefix="all/images/", Delimiter="/", StartAfter="all/images/a.png")] * 2
+    assert asked == [dict(Bucket="pictures", Prefix="all/images/", Delimiter="/", StartAfter="all/images/a.png")] * 2
+
+
+def test_cloud_storage_ranges_give_each_file_once_although_offsets_are_inclusive(monkeypatch):
+    names, noon = sorted(map(str, range(3000))), datetime.datetime(1970, 1, 1, 12, tzinfo=datetime.UTC)
+
+    def list_blobs(bucket, prefix, delimiter, start_offset):
+        assert (bucket, prefix, delimiter) == ("pictures", "all/images/", "/")
+        keys = (prefix + name for name in ["", *names])
+        return (SimpleNamespace(name=key, updated=noon, size=7) for key in keys if key >= start_offset)
+
+    storage = SimpleNamespace(Client=lambda: SimpleNamespace(list_blobs=list_blobs))
+    monkeypatch.setitem(sys.modules, "google.cloud", SimpleNamespace(storage=storage))
+    monkeypatch.setattr(listing, "NAMES_PER_TURN", 100)
+    pager, found, ranges = listing.gcs_pager("gs://pictures/all/images"), [], [("", None)]
+    while ranges:
+        rows = [row for batch in listing.list_range(pager, *ranges.pop()) for row in batch.to_pylist()]
+        found += [row["file_name"] for row in rows if row["size"]]
+        ranges += [(row["after"], row["until"]) for row in rows if row["after"]]
+    assert sorted(found) == names and next(pager("")) == ("0", 43_200_000_000, 7)
+
+
+@pytest.fixture
+def name_node(monkeypatch):
+    """The last request to a made-up name node. A folder is named by its number of children; a tenth are folders."""
+    last = {}
+
+    def child(number):
+        kind = "FILE" if number % 10 < 9 else "DIRECTORY"
+        return {"pathSuffix": f"é +&{number}", "type": kind, "modificationTime": 5, "length": number}
+
+    def send(adapter, request, **_):
+        address = urlsplit(request.url)
+        query, n_children = dict(parse_qsl(address.query)), int(address.path.rpartition("/")[2])
+        last.update(path=address.path, query=query)
+        start = int(query.get("startAfter", "-1").removeprefix("é +&")) + 1
+        children = [child(number) for number in range(start, min(start + 100, n_children))]
+        page = {"partialListing": {"FileStatuses": {"FileStatus": children}}}
+        page["remainingEntries"] = n_children - start - len(children)
+        body = io.BytesIO(json.dumps({"DirectoryListing": page}).encode())
+        status = 200 if "user.name" in query else 403
+        return adapter.build_response(request, urllib3.HTTPResponse(body, status=status, preload_content=False))
+
+    monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send)
+    return last
+
+
+def test_hdfs_is_paged_through_from_the_last_child_even_if_that_is_a_folder(name_node):
+    found = list(listing.hdfs_entries(NAME_NODE, "hdfs://cluster:8020/my #1 images/250"))
+    assert found == [(f"é +&{number}", 5000, number) for number in range(250) if number % 10 < 9]
+    assert name_node["path"] == "/webhdfs/v1/my%20%231%20images/250"
+    assert name_node["query"] == {"user.name": "baker", "op": "LISTSTATUS_BATCH", "startAfter": "é +&199"}
+    assert list(listing.hdfs_entries(NAME_NODE, "hdfs:/0")) == []
+    with pytest.raises(requests.HTTPError):
+        list(listing.hdfs_entries("http://names.example:9870", "hdfs:///5"))
+
+
+def test_hdfs_is_asked_for_a_page_only_when_the_last_is_used_up(name_node):
+    entries = listing.hdfs_entries(NAME_NODE, f"hdfs:///{10**12}")
+    assert [next(entries) for _ in range(180)][-1][0] == "é +&198"
+    assert name_node["query"]["startAfter"] == "é +&99"
+
+
+def test_the_session_names_the_name_node_that_a_task_asks(spark, monkeypatch):
+    monkeypatch.setattr(listing, "exists", lambda folder: True)
+    monkeypatch.setattr(listing, "hdfs_entries", lambda *asked: iter([(" ".join(asked), 0, TaskContext.get().cpus())]))
+    with configured(spark, {listing.WEBHDFS_SETTING: NAME_NODE}):
+        listed = listing.list_folder(spark, "hdfs://cluster/images/")
+    assert rows_of(listed.select("file_name", "size")) == [(f"{NAME_NODE} hdfs://cluster/images", 1)]
 
 
 def test_the_files_of_a_large_directory_are_examined_side_by_side(spark, tmp_path, monkeypatch):
