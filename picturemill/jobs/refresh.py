@@ -10,12 +10,13 @@ from picturemill.jobs.download import URLS_PER_BUCKET, in_buckets
 from picturemill.operators import downloads
 from picturemill.operators.errors import as_errors
 from picturemill.operators.grouping import first_per_group
-from picturemill.scratch import concurrently, materialize
+from picturemill.scratch import concurrently, materialize, scratch_folder
+from picturemill.sources.filesystem import working_folder
 from picturemill.sources.folders import read_images, write_folder
 from picturemill.sources.pixels import summarize_pixels
 from picturemill.sources.stored import store
 from picturemill.sources.tables import read_table
-from picturemill.sources.web import Web
+from picturemill.sources.web import Web, read_bodies, spooled_location, spooling
 
 STAGE = "refresh"
 
@@ -44,19 +45,18 @@ def refresh_downloads(
     )
 
     def refresh(bucket: DataFrame) -> DataFrame:
-        fetched = materialize(web(bucket.select("url")))
-        answers = _examine(fetched.withColumnsRenamed({"url": "file_name", "payload": "file_bytes"})).selectExpr(
-            "file_name AS url",
-            "if(outcome = 'ok', error, concat_ws(' ', outcome, status_code)) AS failure",
-            "struct(error, n_bytes, sha256) AS new",
-        )
-        chosen = first_per_group(bucket.join(answers, "url"), ["file_name"], [F.isnotnull("failure"), F.desc("last")])
+        with working_folder(scratch_folder(spark, "bodies")) as spool:
+            return save(bucket, spooling(web, spool))
+
+    def save(bucket: DataFrame, fetch: Web) -> DataFrame:
+        fetched = materialize(downloads.with_checksums(fetch(bucket.select("url"))))
+        answers = _judge_answers(bucket.join(present, "file_name"), fetched)
+        chosen = first_per_group(answers, ["file_name"], [F.isnotnull("failure"), F.desc("last")])
         outcome = """CASE WHEN failure IS NOT NULL THEN 'failed' WHEN new.sha256 = old.sha256 THEN 'unchanged'
                           WHEN old.error IS NOT NULL THEN 'repaired' ELSE 'replaced' END AS outcome"""
-        compared = chosen.join(present, "file_name")
-        judged = materialize(compared.selectExpr("file_name", "url", outcome, "failure", "new"))
+        judged = materialize(chosen.selectExpr("file_name", "url", outcome, "failure", "new"))
         changed = judged.where("outcome IN ('repaired', 'replaced')").select("url", "file_name")
-        write_folder(fetched.join(changed, "url"), target or images, "payload")
+        write_folder(fetched.join(changed, "url"), target or images, "payload", spooled_location(fetched))
         return judged
 
     settled = present.join(in_buckets(requests, refresh, urls_per_bucket), "file_name", "left").select(
@@ -73,6 +73,19 @@ def refresh_downloads(
     return settled.select("file_name", stem("file_name").alias("image_id"), "url", "outcome", *described)
 
 
+def _judge_answers(sources: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add each source's ``failure`` and what is ``new``. Most bodies equal the ``old`` file, and are not decoded."""
+    tried = sources.join(fetched.select("url", "outcome", "status_code", "n_bytes", "sha256"), "url")
+    differing = materialize(tried.where("sha256 != old.sha256").select("url"))
+    bodies = read_bodies(fetched.join(differing, "url", "left_semi")).toDF("file_name", "file_bytes")
+    decoded = tried.join(summarize_pixels(bodies).selectExpr("file_name AS url", "error"), "url", "left")
+    return decoded.withColumn("error", F.expr("if(sha256 = old.sha256, old.error, error)")).selectExpr(
+        *sources.columns,
+        "if(outcome = 'ok', error, concat_ws(' ', outcome, status_code)) AS failure",
+        "struct(error, n_bytes, sha256) AS new",
+    )
+
+
 def _examine(files: DataFrame) -> DataFrame:
     sums = {"n_bytes": F.octet_length("file_bytes").cast("bigint"), "sha256": F.sha2("file_bytes", 256)}
     return summarize_pixels(files.withColumns(sums))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import contextlib
 import dataclasses
 import email.utils
+import functools
 import hashlib
 import itertools
 import threading
@@ -21,14 +22,15 @@ from typing import NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from picturemill import __version__
+from picturemill.operators.grouping import spread
 from picturemill.scratch import materialize
-from picturemill.sources.filesystem import resolve
+from picturemill.sources.filesystem import read_file, resolve
 from picturemill.sources.hosts import HOST_PATTERN, TokenBucket, by_turns, host_of, within
 
 Web = Callable[[DataFrame], DataFrame]
@@ -206,8 +208,36 @@ class LiveWeb:
 
 
 def spooling(web: Web, folder: str) -> Web:
-    """The same web, except that a live one streams large bodies into ``folder``."""
-    return dataclasses.replace(web, spool=folder) if isinstance(web, LiveWeb) else web
+    """The same web, except that a live one streams large bodies into ``folder``, which is created for it."""
+    if not isinstance(web, LiveWeb):
+        return web
+    storage, path = resolve(folder)
+    storage.create_dir(path)
+    return dataclasses.replace(web, spool=folder)
+
+
+def spooled_location(fetched: DataFrame) -> Column | None:
+    """Where the bodies lie that are not in their rows; None if all are."""
+    return F.col("spooled.location") if "spooled" in fetched.columns else None
+
+
+def read_bodies(fetched: DataFrame) -> DataFrame:
+    """``url, payload`` of every success, whether its body is in the row or in a file. Files are read one by one."""
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        resolve_once = functools.cache(resolve)
+        for batch in batches:
+            for url, location in zip(batch["url"].to_pylist(), batch["location"].to_pylist()):
+                folder, _, name = location.rpartition("/")
+                storage, path = resolve_once(folder)
+                yield pa.record_batch({"url": [url], "payload": [read_file(storage, f"{path}/{name}")]})
+
+    successes, location = fetched.where("outcome = 'ok'"), spooled_location(fetched)
+    if location is None:
+        return successes.select("url", "payload")
+    in_files = spread(successes.where(location.isNotNull()).select("url", location), "url")
+    in_rows = successes.where(location.isNull()).select("url", "payload")
+    return in_rows.union(in_files.mapInArrow(load, "url string, payload binary"))
 
 
 class _Abandoned(Exception):

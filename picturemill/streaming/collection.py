@@ -13,9 +13,10 @@ from picturemill.operators.images import describe, undecodable
 from picturemill.operators.records import parse_sidecars
 from picturemill.schemas import ERRORS
 from picturemill.scratch import concurrently, materialize
+from picturemill.sources.filesystem import qualify
 from picturemill.sources.stored import BatchLog, KeyedTable
 from picturemill.sources.tables import stream_table
-from picturemill.sources.web import Web
+from picturemill.sources.web import Web, spooling
 from picturemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 DOWNLOADS = "url string, first_seen timestamp_ntz, outcome string, n_bytes bigint, sha256 string"
@@ -27,7 +28,11 @@ ANNOTATIONS = (
 
 
 def stream_downloads(spark: SparkSession, responses: str, output: str, web: Web, pace: Pace = CATCH_UP) -> DataFrame:
-    """Fetch each URL when an answer first names it, keeping ``output/downloads``, ``bodies`` and ``errors``."""
+    """Fetch each URL when an answer first names it, keeping ``output/downloads``, ``bodies`` and ``errors``.
+
+    Large bodies from live hosts stream into files in ``output/large_bodies``, which their rows name.
+    """
+    web = spooling(web, qualify(spark, f"{output}/large_bodies"))
     table = KeyedTable(spark, f"{output}/downloads", DOWNLOADS, ["url"])
     bodies = BatchLog(spark, f"{output}/bodies", BODIES)
     errors = BatchLog(spark, f"{output}/errors", ERRORS)
