@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picturemill.llm.arrays import batch_udf, binary_parts, run_offsets
-from picturemill.llm.corpus import settle
+from picturemill.llm.corpus import document_key, keep_rows, settle
 from picturemill.operators.graph import connected_components
 from picturemill.operators.grouping import attach, spread, union_all
 
@@ -66,13 +66,29 @@ def find_simhash_duplicates(docs: DataFrame, max_distance: int = 4, shingle_word
     A null id names a component only if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
     rows = settle(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    distinct = settle(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    return _with_components(rows, "doc_id", max_distance).withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def drop_simhash_duplicates(docs: DataFrame, max_distance: int = 4, shingle_words: int = 4) -> DataFrame:
+    """Exactly one row of each component of ``find_simhash_duplicates``, with the smallest id and all its columns.
+
+    Among rows that share that id, a hash of the text decides, and then the other columns. Texts that have no
+    duplicate are nearly all left where they are, without a shuffle.
+    """
+    rows = settle(docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")))
+    named = _with_components(rows, F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key"), max_distance)
+    return keep_rows(docs, document_key(), named.selectExpr("key", "key = component_id.key AS kept"))
+
+
+def _with_components(rows: DataFrame, name: Column | str, max_distance: int) -> DataFrame:
+    """Add as ``component_id`` the least ``name`` of all rows that a row's ``fingerprint`` reaches."""
+    distinct = settle(rows.groupBy("fingerprint").agg(F.min(name).alias("first_id")))
     components = link_fingerprints(distinct.select("fingerprint"), max_distance)
     placed = distinct.join(components, "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = attach(placed, names, ["component"]).select("fingerprint", "component_id")
-    return attach(rows, named, ["fingerprint"]).withColumn("kept", F.expr("doc_id <=> component_id"))
+    return attach(rows, named, ["fingerprint"])
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 import xxhash
 
+from picturemill.llm.corpus import read_documents
 from picturemill.llm.queries import simhash_duplicates
-from picturemill.llm.simhash import fingerprint, link_fingerprints, small_buckets
+from picturemill.llm.simhash import drop_simhash_duplicates, fingerprint, link_fingerprints, small_buckets
 from tests.llm.corpora import as_documents, lower_ascii, words_of
 from tests.support.settings import configured
 from tests.support.tables import assert_same_rows, rows_of
@@ -45,6 +46,16 @@ def test_fingerprints_and_components_equal_brute_force(spark, corpus_dir, docume
     assert_same_rows(rows_of(simhash_duplicates(spark, corpus_dir)), expected)
 
 
+def test_dropping_leaves_the_first_row_of_each_component_unchanged(spark, corpus_dir):
+    docs = read_documents(spark, corpus_dir)
+    rows = sorted(docs.collect(), key=lambda row: (row.doc_id is None, row.doc_id or 0))
+    labels = dict(zip(rows, plain_components([plain_fingerprint(row.text) for row in rows])))
+    first_ids = {labels[row]: row.doc_id for row in reversed(rows)}
+    survivors = drop_simhash_duplicates(docs)
+    assert survivors.columns == docs.columns
+    assert_same_rows([(labels[row], row.doc_id) for row in survivors.collect()], first_ids.items())
+
+
 def test_a_bit_needs_more_than_half_of_the_shingles(spark):
     first, second = spark.sql("SELECT xxhash64('a b c d'), xxhash64('b c d É')").first()
     found = as_documents(spark, ["A  b\nc d", "a b c d É", " "]).select("doc_id", fingerprint())
