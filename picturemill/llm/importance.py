@@ -139,15 +139,36 @@ def resample(
     smaller id. A null id is hashed as an empty text and loses ties; repeated rows each take a rank. Null texts are
     empty, texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    ranked = _ranked(_scored(docs, model, min_words, seed), share)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def draw_documents(
+    docs: DataFrame, model: ImportanceModel, share: float = 0.25, min_words: int = 20, seed: int = 7
+) -> DataFrame:
+    """The rows that ``resample`` draws, unchanged and with all their columns, whatever those are called.
+
+    Only the scores are sorted. The last one drawn then filters the texts where they lie, so none is shuffled. If the
+    draw ends among the repeats of a row, just as many of them stay as were drawn.
+    """
+    scored = _scored(docs, model, min_words, seed, F.struct("*").alias("document"))
+    place = F.expr("struct(-score AS shortfall, doc_id IS NULL AS is_unnamed, doc_id, n_features, row)")
+    drawn = _ranked(scored.drop("document"), share).where("rank IS NOT NULL")
+    last = settle(drawn.agg(F.max(place).alias("place"))).scalar()
+    return scored.where(~F.col("is_short") & (place <= last)).select("document.*")
+
+
+def _scored(docs: DataFrame, model: ImportanceModel, min_words: int, seed: int, *carried: Column) -> DataFrame:
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(2**32)
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))
-    weighed = docs.select("doc_id", model.weigh().alias("weighed")).select("doc_id", "weighed.*")
+    weighed = docs.select("doc_id", *carried, model.weigh().alias("weighed")).select("*", "weighed.*").drop("weighed")
     # The row number lets the sort divide any number of equal rows among tasks.
     marks = {"score": score, "is_short": F.col("n_words") < min_words, "row": F.monotonically_increasing_id()}
-    scored = settle(weighed.withColumns(marks))
+    return settle(weighed.withColumns(marks))
+
 
+def _ranked(scored: DataFrame, share: float) -> DataFrame:
     n_drawn = math.floor(scored.where("NOT is_short").count() * Fraction(str(share)))
     placed = with_position(scored, ["is_short", F.desc("score"), F.asc_nulls_last("doc_id"), "n_features", "row"])
-    rank = F.when(F.col("position") <= n_drawn, F.col("position")).alias("rank")
-    return placed.select("doc_id", "n_features", "weight", "score", rank)
+    return placed.withColumn("rank", F.when(F.col("position") <= n_drawn, F.col("position")))

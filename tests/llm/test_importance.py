@@ -6,10 +6,19 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from picturemill.llm.importance import HashedNgrams, ImportanceModel, SlicedGains, fit_importance, resample
+from picturemill.llm.corpus import read_documents
+from picturemill.llm.importance import (
+    HashedNgrams,
+    ImportanceModel,
+    SlicedGains,
+    draw_documents,
+    fit_importance,
+    resample,
+)
 from picturemill.llm.queries import importance_sample
 from tests.llm.corpora import as_documents, lower_ascii, prose
 from tests.support.tables import assert_same_rows, rows_of
@@ -46,6 +55,22 @@ def test_weights_scores_and_ranks_equal_brute_force(spark, corpus_dir, documents
     assert_same_rows(rows_of(importance_sample(spark, corpus_dir)), by_brute_force(documents, target))
 
 
+def test_the_drawn_documents_are_the_ranked_rows_with_all_their_columns(spark, corpus_dir):
+    docs, target = read_documents(spark, corpus_dir), spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
+    rows = rows_of(docs)
+    ranked = by_brute_force(rows, [row.text for row in target.collect()])
+    drawn = draw_documents(docs, fit_importance(docs, target))
+    assert drawn.columns == docs.columns
+    assert_same_rows(rows_of(drawn), [row for row, (*_, rank) in zip(rows, ranked) if rank])
+
+
+@pytest.mark.parametrize(("share", "n_drawn"), [(0.05, 0), (0.3, 3), (1, 10)])
+def test_a_draw_can_end_among_the_repeats_of_a_row_without_an_id(spark, share, n_drawn):
+    docs = spark.range(10).selectExpr("bigint(NULL) AS doc_id", "repeat('a ', 20) AS text", "1 AS document", "2 AS row")
+    drawn = draw_documents(docs, ImportanceModel(HashedNgrams(), np.zeros(10_000, int)), share)
+    assert rows_of(drawn) == [(None, "a " * 20, 1, 2)] * n_drawn
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(-(2**20), 2**20), min_size=1, max_size=200), st.lists(st.integers(0, 3000), min_size=1))
 def test_bit_planes_give_the_exact_sums(gains, lengths):
