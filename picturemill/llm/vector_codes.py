@@ -16,17 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picturemill.llm.arrays import batch_udf, binary_array, binary_parts, list_array, struct_array
 from picturemill.scratch import Generations
+from picturemill.sources.filesystem import escape_glob
 
 # A codebook is halved this many times into groups of entries that share a lower bound.
 GROUP_SPLITS = 3
 _BATCH_NUMBERS = 1 << 21
 _FAR = np.iinfo(np.int64).max
 _ASSIGNMENT = "struct<codes:array<int>,error:bigint,bounds:binary>"
+_CODEBOOKS = "part int, scale bigint, width int, entries array<array<bigint>>"
 
 
 def unknown_bounds(shape: int | tuple[int, ...], n_groups: int) -> np.recarray:
@@ -56,6 +58,33 @@ class Compression:
 
         return batch_udf(decoded, "array<double>")(codes)
 
+    def encode(self, vectors: DataFrame, *carried: str) -> DataFrame:
+        """Rows like ``rows`` for further vectors, by the codebooks as they are. No vector is shuffled.
+
+        Odd rows fare as in ``compress_vectors``. A vector that is longer than the codebooks cover is refused.
+        """
+        (parts, entries, width), generations = self.codebooks.shape, Generations()
+        known = width, int(abs(self.codebooks).max(initial=0))
+        state, n_rows, needed, _ = _whole_vectors(vectors, carried, self.scale, parts, generations, *known)
+        if n_rows and (needed > width or not entries):
+            raise ValueError(f"{entries} entries of {parts * width} components in all cannot encode these vectors")
+        return _coded(state, self.codebooks[None], generations)
+
+    def write(self, folder: str) -> None:
+        """Store the new Parquet tables ``rows`` and ``codebooks``, which is all that ``read_compression`` needs."""
+        self.rows.write.parquet(f"{folder}/rows")
+        settings = self.scale, self.codebooks.shape[-1]
+        codebooks = [(part, *settings, entries) for part, entries in enumerate(self.codebooks.tolist())]
+        self.rows.sparkSession.createDataFrame(codebooks, _CODEBOOKS).coalesce(1).write.parquet(f"{folder}/codebooks")
+
+
+def read_compression(spark: SparkSession, folder: str) -> Compression:
+    """What ``Compression.write`` stored, ready to decode its rows or to encode others."""
+    rows, codebooks = (spark.read.parquet(escape_glob(f"{folder}/{table}")) for table in ("rows", "codebooks"))
+    parts = sorted(codebooks.collect())
+    entries = np.array([part.entries for part in parts], np.int64).reshape(len(parts), -1, parts[0].width)
+    return Compression(entries, parts[0].scale, rows)
+
 
 def compress_vectors(
     vectors: DataFrame, *carried: str, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024
@@ -71,28 +100,47 @@ def compress_vectors(
     rows than ``entries`` the codebooks are shorter, and an empty table gives none. Components so large that an
     error might not fit a bigint are refused.
     """
+    generations = Generations()
+    state, n_rows, width, largest = _whole_vectors(vectors, carried, scale, parts, generations)
+    seeds = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").select("vector").take(entries)
+    history = np.array(seeds, np.int64).reshape(1, -1, parts, width).swapaxes(1, 2)
+    sum_type = "bigint" if n_rows * largest < _FAR // 2 else "decimal(20,0)"
+    for _ in range(rounds if seeds else 0):
+        state = generations.advance(_assigned(state, history).drop("error"))
+        history = np.concatenate([history, [_means(state, history[-1], sum_type)]])
+    return Compression(history[-1], scale, _coded(state, history, generations))
+
+
+def _whole_vectors(
+    vectors: DataFrame,
+    carried: Sequence[str],
+    scale: int,
+    parts: int,
+    generations: Generations,
+    width: int = 1,
+    largest: int = 0,
+) -> tuple[DataFrame, int, int, int]:
+    """The usable rows as ``row`` and a filled-up ``vector`` of whole numbers, and how many there are.
+
+    The ``width`` of a part and the ``largest`` magnitude follow, raised as far as these vectors need.
+    """
     components = F.col("embedding").cast("array<double>")
     is_finite = F.forall(components, lambda value: F.abs(value) < math.inf)
     whole = F.transform(components, lambda value: F.floor(value * scale)).alias("vector")
-    generations = Generations()
     state = generations.advance(vectors.where(is_finite).select(F.struct("vec_id", *carried).alias("row"), whole))
 
     extremes = F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
     n_rows, longest, lowest, highest = (value or 0 for value in state.agg(*extremes).first())
-    width = max(1, math.ceil(longest / parts))
-    if parts * width * (2 * max(-lowest, highest)) ** 2 >= _FAR:
+    width, largest = max(width, math.ceil(longest / parts)), max(largest, -lowest, highest)
+    if parts * width * (2 * largest) ** 2 >= _FAR:
         raise ValueError(f"components from {lowest} to {highest} overflow the distances; choose a smaller scale")
     padding = F.array_repeat(F.lit(0).cast("bigint"), parts * width - F.size("vector"))
-    state = state.withColumn("vector", F.concat("vector", padding))
+    return state.withColumn("vector", F.concat("vector", padding)), n_rows, width, largest
 
-    seeds = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").select("vector").take(entries)
-    history = np.array(seeds, np.int64).reshape(1, -1, parts, width).swapaxes(1, 2)
-    sum_type = "bigint" if n_rows * max(-lowest, highest) < _FAR // 2 else "decimal(20,0)"
-    for _ in range(rounds if seeds else 0):
-        state = generations.advance(_assigned(state, history).drop("error"))
-        history = np.concatenate([history, [_means(state, history[-1], sum_type)]])
+
+def _coded(state: DataFrame, history: np.ndarray, generations: Generations) -> DataFrame:
     coded = generations.advance(_assigned(state, history).select("row", "codes", "error"))
-    return Compression(history[-1], scale, coded.select("row.*", "codes", "error"))
+    return coded.select("row.*", "codes", "error")
 
 
 def _assigned(state: DataFrame, history: np.ndarray) -> DataFrame:

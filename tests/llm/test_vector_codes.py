@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from picturemill.llm.queries import vector_codes
-from picturemill.llm.vector_codes import compress_vectors, group_entries, reassign, unknown_bounds
+from picturemill.llm.vector_codes import compress_vectors, group_entries, read_compression, reassign, unknown_bounds
 from tests.support.tables import assert_same_rows, rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -77,6 +77,34 @@ def test_short_vectors_are_filled_up_and_few_vectors_decode_exactly(spark):
     assert decoded == {1: [0.5, -1, 2, 0], 2: [0.25, 0, 0, 0], 3: [0] * 4}
 
 
+def test_stored_codebooks_decode_their_rows_and_give_new_vectors_their_nearest_entries(spark, tmp_path):
+    def table(values, *odd):
+        return spark.createDataFrame([*enumerate(values.tolist()), *odd], VECTORS)
+
+    old, new = np.random.default_rng(0).normal(size=(2, 300, 6))
+    learned = compress_vectors(table(old), parts=2, entries=20, rounds=2, scale=100)
+    learned.write(str(tmp_path / "[codes]"))
+    stored = read_compression(spark, str(tmp_path / "[codes]"))
+    decoded = [dict(rows_of(one.rows.select("vec_id", one.decode()))) for one in (learned, stored)]
+    assert decoded[0] == decoded[1] and len(decoded[0]) == len(old)
+
+    parts = np.split(np.floor(100 * np.vstack([new, [1, 0, 0, 0, 0, 0]])).astype(int), 2, axis=1)
+    apart = np.stack(list(map(distances, parts, learned.codebooks)), axis=1)
+    expected = zip([*range(len(new)), None], apart.argmin(axis=2).tolist(), apart.min(axis=2).sum(axis=1).tolist())
+    assert_same_rows(rows_of(stored.encode(table(new, (None, [1.0]), (7, None), (8, [math.nan])))), expected)
+    assert stored.encode(table(new[:0])).collect() == []
+    with pytest.raises(ValueError, match="cannot encode"):
+        stored.encode(table(np.zeros((1, 7))))
+
+
+def test_codebooks_learned_from_nothing_can_be_stored_and_refuse_every_vector(spark, tmp_path):
+    compress_vectors(spark.createDataFrame([], VECTORS)).write(str(tmp_path))
+    stored = read_compression(spark, str(tmp_path))
+    assert stored.codebooks.shape == (4, 0, 1) and stored.rows.collect() == []
+    with pytest.raises(ValueError, match="cannot encode"):
+        stored.encode(spark.createDataFrame([(1, [0.5])], VECTORS))
+
+
 def test_components_that_would_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="smaller scale"):
         compress_vectors(spark.createDataFrame([(1, [1e30] * 4)], VECTORS))
