@@ -7,7 +7,6 @@ says that better ones can be.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -16,16 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picturemill.functions.colors import palette_vector
-from picturemill.operators.grouping import attach, count_by, spread, top_per_group
+from picturemill.operators.grouping import attach, count_by, spread, top_per_group, with_position
 from picturemill.operators.images import PALETTE_SIZE
+from picturemill.operators.jaccard import nearest_sets
 from picturemill.scratch import materialize
 
 NEIGHBORS = 5
-# The tag neighbours of this many images are compared with their true best ones.
-AUDITED_IMAGES = 256
-
-# A subset of tags is a tag and others at these distances after it, in hash order.
-_SUBSET_SHAPES = [(), *itertools.combinations(range(1, 9), 1), *itertools.combinations(range(1, 5), 2)]
 
 _DIMENSIONS = 3 * PALETTE_SIZE
 _MAX_PIVOTS = 32
@@ -48,125 +43,18 @@ def neighbors_of_members(members: DataFrame, pairs: DataFrame, closest_first: Co
 def similar_by_tags(records: DataFrame, k: int = NEIGHBORS, quality: float = 0.95) -> DataFrame:
     """For each tagged image, ``k`` others with a high Jaccard ``similarity`` of their tags.
 
-    Of all tag sets that contain some subset of an image's tags, the smallest are the most similar to it. So each
-    set is filed under a linear number of its subsets and meets the smallest sets filed there. The ``k``-th best
-    similarity among those is its threshold, and a prefix-filtered join finds every set that beats twice that.
-
-    So each neighbour is at least half as similar as the true one of its rank. If audited images do not show, with
-    three standard errors to spare, that the total is ``quality`` of the true one, the join is made with the
-    threshold itself. That is exact, but grows almost quadratically where many sets draw on few tags.
+    Similarities are exact, and each neighbour has at least ``quality`` of the similarity of the true one of its rank.
+    With a quality of 1 the neighbours are the true best, with ties going to the smaller id.
     """
     tag_sets = records.selectExpr("image_id", "sort_array(map_keys(tags)) AS tags")
-    members = materialize(tag_sets.selectExpr("*", "unhex(md5(to_json(tags))) AS group")).where("size(tags) > 0")
-    groups = count_by(members, ["group", "tags"], "n_images").withColumn("key", F.monotonically_increasing_id())
-    groups = materialize(groups)
-
-    filed = _subsets(spread(groups, "key"))
-    smallest = top_per_group(filed, ["subset"], ["n", "key"], k + 1).selectExpr("subset", "key AS other_key", "n AS m")
-    bounded = (
-        attach(filed, smallest, ["subset"])
-        .where("key != other_key")
-        .groupBy("key", "other_key", "n", "m")
-        .agg(F.expr("greatest(max(n_tags), bit_count(bit_or(places))) AS n_seen"))
-    )
-    promising = top_per_group(bounded, ["key"], [F.expr("n_seen / (n + m - n_seen)").desc(), "other_key"], k)
-    itself = groups.selectExpr("key", "key AS other_key", "1D AS similarity")
-    found = materialize(_measure(promising, groups).unionByName(itself))
-
-    def improved(pairs: DataFrame, thresholds: DataFrame) -> DataFrame:
-        better = _measure(_could_beat(placed, thresholds), groups, "threshold").where("similarity > threshold")
-        return pairs.union(better.drop("threshold")).distinct()
-
-    placed = materialize(_placed_tags(groups))
-    found = materialize(improved(found, _standings(found, groups, k).selectExpr("key", "2 * threshold AS threshold")))
-    standings = materialize(_standings(found, groups, k))
-    audited = members.orderBy(F.xxhash64("image_id")).limit(AUDITED_IMAGES).select("group")
-    audited = materialize(audited.join(groups.select("group", "key"), "group").join(standings, "key"))
-    ideals = _standings(improved(found.join(audited, "key", "left_semi"), audited), groups, k)
-    totals = audited.join(ideals.selectExpr("key", "total AS ideal"), "key")
-    surplus = F.col("total") - quality * F.col("ideal")
-    (margin,) = totals.agg(F.avg(surplus) - 3 * F.stddev_pop(surplus) / F.sqrt(F.count("*"))).first()
-    if margin is not None and (margin < 0 or quality >= 1):
-        found = improved(found, standings)
-
-    pairs = found.join(groups.select("key", "group"), "key")
-    pairs = pairs.join(groups.selectExpr("key AS other_key", "group AS other"), "other_key")
-    neighbors = neighbors_of_members(members, pairs.select("group", "other", "similarity"), F.desc("similarity"), k)
-    return neighbors.select("image_id", "neighbor_id", "similarity", "rank")
-
+    members = materialize(tag_sets.selectExpr("*", "unhex(md5(to_json(tags))) AS digest")).where("size(tags) > 0")
+    groups = with_position(members.groupBy("digest", "tags").agg(F.min("image_id").alias("first")), ["first"], "group")
 
-def _standings(pairs: DataFrame, groups: DataFrame, k: int) -> DataFrame:
-    """For each set, the ``total`` similarity of its best ``k`` images, and as ``threshold`` that of the last."""
-    # A set is paired with itself, so the image whose neighbours these are comes first among them.
-    so_far = "sum(n_images) OVER (PARTITION BY key ORDER BY similarity DESC, other_key) AS so_far"
-    ranked = pairs.join(groups.selectExpr("key AS other_key", "n_images"), "other_key").selectExpr("*", so_far)
-    return ranked.groupBy("key").agg(
-        F.expr(f"sum(similarity * greatest(least(so_far, {k + 1}) - so_far + n_images, 0)) - 1 AS total"),
-        F.expr(f"max(if(so_far > {k}, similarity, 0)) AS threshold"),
-    )
-
-
-def _measure(pairs: DataFrame, groups: DataFrame, *carried: str) -> DataFrame:
-    """The ``similarity`` of pairs of ``key, other_key`` whose sets have ``n`` and ``m`` tags.
-
-    Looking up the smaller set's tags in the larger keeps a heavily tagged image from slowing down its partners.
-    """
-    tags = groups.selectExpr("key AS owner", "explode(tags) AS tag")
-    return (
-        pairs.selectExpr("*", "if(n <= m, key, other_key) AS owner")
-        .join(tags, "owner")
-        .withColumn("owner", F.expr("if(n <= m, other_key, key)"))
-        .join(tags, ["owner", "tag"], "left_semi")
-        .groupBy("key", "other_key", "n", "m", *carried)
-        .agg(F.expr("count(*) / (n + m - count(*)) AS similarity"))
-        .drop("n", "m")
-    )
-
-
-def _placed_tags(groups: DataFrame) -> DataFrame:
-    """Each set's tags that others have too, with how many are ``left`` from each on in order from rare to common."""
-    tags = groups.selectExpr("key", "size(tags) AS n", "explode(tags) AS tag")
-    shared = attach(tags, count_by(tags, ["tag"], "n_sets").where("n_sets > 1"), ["tag"])
-    left = "row_number() OVER (PARTITION BY key ORDER BY n_sets DESC, tag) AS left"
-    return shared.selectExpr("key", "n", "xxhash64(tag) AS tag", left)
-
-
-def _could_beat(placed: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The pairs whose similarity may exceed the first set's ``threshold`` (Xiao et al. 2008).
-
-    Two sets can share only as many tags as are left in each from their first common one on. That bound is tested
-    once for all sets with the same tag, size and place, before any pair is formed.
-    """
-    others = placed.toDF("other_key", "m", "tag", "other_left")
-    probes = placed.join(thresholds.select("key", "threshold"), "key").where("left / n > threshold")
-    kinds = probes.join(others.drop("other_key").distinct(), "tag")
-    kinds = kinds.where("least(left, other_left) / (n + m - least(left, other_left)) > threshold")
-    pairs = spread(kinds, "key").join(others, ["tag", "m", "other_left"])
-    return pairs.where("key != other_key").select("key", "other_key", "n", "m", "threshold").distinct()
-
-
-def _subsets(groups: DataFrame) -> DataFrame:
-    """Small subsets of each tag set, the set less any one tag, and the whole set.
-
-    A ``subset`` is the XOR of its tags' hashes; the bits of ``places`` tell which tags a small one holds.
-    """
-    small = [
-        (
-            " ^ ".join(["own", *(f"get(hashes, place + {step})" for step in shape)]),
-            len(shape) + 1,
-            f"shiftleft({1 + sum(2**step for step in shape)}L, place)",
-        )
-        for shape in _SUBSET_SHAPES
-    ]
-    large = [("if(n > 4, whole ^ own, NULL)", "n - 1", "0L"), ("if(n > 3 AND place = 0, whole, NULL)", "n", "0L")]
-    subsets = ", ".join("({} AS subset, {} AS n_tags, {} AS places)".format(*one) for one in small + large)
-    return (
-        groups.selectExpr("key", "size(tags) AS n", "sort_array(transform(tags, tag -> xxhash64(tag))) AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (others, one) -> others ^ one) AS whole")
-        .selectExpr("*", "posexplode(hashes) AS (place, own)")
-        .selectExpr("key", "n", f"inline(array({subsets}))")
-        .where("subset IS NOT NULL")
-    )
+    found = nearest_sets(groups.selectExpr("group AS key", "tags AS elements"), k, quality)
+    pairs = groups.selectExpr("group", "group AS other", "1D AS similarity").union(found)
+    members = members.join(groups.select("digest", "group"), "digest").select("image_id", "group")
+    neighbors = neighbors_of_members(members, pairs, F.desc("similarity"), k)
+    return neighbors.select("image_id", "neighbor_id", "similarity", "rank")
 
 
 def palette_vectors(records: DataFrame) -> DataFrame:
