@@ -54,7 +54,7 @@ def _best_pairs(fans: DataFrame, k: int, min_common: int) -> DataFrame:
     leading = materialize(top_per_group(images, ["circle"], ["image_id"], k + 1))
     postings = materialize(fans.join(leading, "image_id").selectExpr("image_id AS item", "user_id AS feature", "rank"))
     queries = postings.where("rank = 1").selectExpr("item AS query", "feature", "1L AS weight")
-    best = PostingIndex(postings.drop("rank")).search(queries, Ranking(k + 1, cosine=True, least_overlap=min_common))
+    best = PostingIndex(postings.drop("rank")).search(queries, Ranking(k + 1, "cosine", least_overlap=min_common))
     best = best.join(leading.selectExpr("image_id AS query", "circle"), "query")
     best = best.join(leading.selectExpr("image_id AS item", "n AS other_n"), "item")
     pairs = attach(images, best, ["circle"]).where("image_id != item")
