@@ -24,23 +24,27 @@ def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: floa
     With a least Jaccard similarity, each set takes part twice, as the smaller and as the larger of a pair. The smaller
     must share more of itself and so holds back more (Xiao et al. 2008). Two sets that are both open in an element
     only as the larger never meet there.
+
+    Without one, a single meeting would make a candidate of nearly every pair. So only elements in more than
+    ``BLOCK_SIZE`` sets are held back, and the pairs of sets without those are settled where they are counted.
     """
     if min_common < 2:
         raise ValueError("with fewer than two common elements, every pair within a popular element qualifies")
     members = memberships.toDF("id", "element")
     sizes = count_by(members, ["id"]).where(f"n >= {min_common}")
-    shared = attach(members, count_by(members, ["element"], "popularity").where("popularity > 1"), ["element"])
+    popular = count_by(members, ["element"], "popularity").where(f"popularity > {1 if min_jaccard else BLOCK_SIZE}")
+    shared = attach(members, popular, ["element"])
 
     depth = max(MAX_HELD_BACK if min_jaccard else 0, min_common - 1)
     most_popular = top_per_group(shared, ["id"], [F.desc("popularity"), F.desc("element")], depth)
     # Keys rise with the least popular element held back, so a pair's first set starts holding back no later.
     sets = materialize(
-        most_popular.join(sizes, "id")
+        most_popular.join(sizes, "id", "inner" if min_jaccard else "right")
         .withColumn("is_smaller", F.expr("explode(array(true, false))" if min_jaccard else "boolean(NULL)"))
-        .where(f"rank < {min_common} OR rank / if(is_smaller, 2 * n - rank, n) < {min_jaccard}D")
+        .where(f"rank IS NULL OR rank < {min_common} OR rank / if(is_smaller, 2 * n - rank, n) < {min_jaccard}D")
         .groupBy("id", "n", "is_smaller")
         .agg(F.collect_list("element").alias("held_back"), F.min(F.struct("popularity", "element")).alias("boundary"))
-        .orderBy("boundary", "id")
+        .orderBy(F.isnull("boundary.popularity"), "boundary", "id")
         .select(F.monotonically_increasing_id().alias("key"), "id", "n", "held_back", "is_smaller")
     )
     postings = members.join(sets, "id")
@@ -48,11 +52,12 @@ def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: floa
     sets = sets.drop("is_smaller")
 
     # Common elements ahead of the first set's boundary are open in both sets and so already counted.
-    candidates = _count_meetings(open_postings, min_jaccard).join(sets.toDF("key", "id_a", "n_a", "held_back"), "key")
+    candidates = _promising(_count_meetings(open_postings, min_jaccard), sets, min_common)
+    candidates = candidates.join(sets.toDF("key", "id_a", "n_a", "held_back"), "key")
     candidates = candidates.join(sets.selectExpr("key AS other", "id AS id_b", "n AS n_b"), "other")
     verified = (
         candidates.where(_qualifies("n_open + size(held_back)", min_common, min_jaccard))
-        .select("key", "other", "id_a", "id_b", "n_a", "n_b", "n_open", F.explode("held_back").alias("element"))
+        .select("key", "other", "id_a", "id_b", "n_a", "n_b", "n_open", F.explode_outer("held_back").alias("element"))
         .join(members.selectExpr("id AS id_b", "element", "1 AS found"), ["id_b", "element"], "left")
     )
     if depth > 1:
@@ -73,6 +78,12 @@ def overlapping_pairs(memberships: DataFrame, min_common: int, min_jaccard: floa
     )
 
 
+def _promising(counted: DataFrame, sets: DataFrame, min_common: int) -> DataFrame:
+    """The pairs that meet often enough, or whose first set holds something back."""
+    last_holder = sets.where("size(held_back) > 0").select(F.max("key")).scalar()
+    return counted.where((F.col("n_open") >= min_common) | (F.col("key") <= last_holder))
+
+
 def _qualifies(common: str, min_common: int, min_jaccard: float) -> str:
     return f"{common} >= {min_common} AND ({common}) / (n_a + n_b - ({common})) >= {min_jaccard}D"
 
@@ -98,7 +109,16 @@ def _count_meetings(postings: DataFrame, min_jaccard: float) -> DataFrame:
     in_order = "(n < other_n OR n = other_n AND id < other_id)"
     compatible = f"{in_order} AND n / other_n >= {min_jaccard}D" if min_jaccard else "key < other"
     meetings = spread(rows, *tile).join(columns, tile).where(compatible)
-    return count_by(meetings, [F.expr("least(key, other) AS key"), F.expr("greatest(key, other) AS other")], "n_open")
+    if min_jaccard:
+        pair = [F.expr("least(key, other) AS key"), F.expr("greatest(key, other) AS other")]
+        return count_by(meetings, pair, "n_open")
+
+    # Only two large sets can meet often, so only their meetings are summed before the shuffle. The others stay
+    # together by their first set, which lets them compress well.
+    are_large = F.expr(f"n > {BLOCK_SIZE} AND other_n > {BLOCK_SIZE}")
+    seldom = meetings.where(~are_large).selectExpr("key", "other", f"other % ceil(n / {BLOCK_SIZE}) AS lane")
+    counted = count_by(spread(seldom, "key", "lane"), ["key", "other", "lane"], "n_open").drop("lane")
+    return counted.union(count_by(meetings.where(are_large), ["key", "other"], "n_open"))
 
 
 def both_directions(pairs: DataFrame, *shared: str) -> DataFrame:

@@ -85,24 +85,12 @@ def search_settings(
     image is offered at all are ranked.
     """
     kept, held_out = split(favorites)
-    model = HybridModel(kept, held_out, features, max(neighbor_counts), k)
-    pair = ["user_id", "image_id"]
-    reachable = held_out.join(model.offers(), pair, "left_semi")
-    offers = materialize(model.offers().join(reachable, "user_id", "left_semi"))
-    content = model.content.score(offers.select(pair).distinct())
-
+    model = HybridModel(kept, held_out, features, max(neighbor_counts), k, targets=held_out)
     each_count = F.explode(F.lit(list(neighbor_counts)))
     each_weight = F.explode(F.lit([float(weight) for weight in collaborative_weights]))
-    candidates = materialize(
-        offers.withColumn("n_neighbors", each_count)
-        .where("rank <= n_neighbors")
-        .groupBy(*pair, "n_neighbors")
-        .agg(F.sum("cosine").alias("collaborative"))
-        .join(content, pair)
-    )
     settings = ["n_neighbors", "collaborative_weight"]
-    lists = model.blend(candidates.withColumn(settings[1], each_weight), F.col(settings[1]), settings)
-    found = lists.join(held_out, pair)
+    offers = model.offers().withColumn(settings[0], each_count).where("rank <= n_neighbors")
+    found = model.blend(offers, collaborative_weights, settings[:1]).join(held_out, ["user_id", "image_id"])
     hits = found.groupBy(*settings).agg(F.count("*").alias("n_hits"), F.expr("sum(1 / rank) AS reciprocal_ranks"))
     grid = kept.sparkSession.range(1, numPartitions=1).select(each_count.alias(settings[0]))
     return (

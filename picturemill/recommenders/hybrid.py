@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from picturemill.operators.grouping import attach, top_per_group
 from picturemill.recommenders import LIST_LENGTH, SCORE_DECIMALS
-from picturemill.recommenders.collaborative import co_favorite_neighbors, suggestions
+from picturemill.recommenders.collaborative import co_favorite_neighbors
 from picturemill.recommenders.content import ContentModel
 from picturemill.recommenders.popular import popularity_chart, recommend_popular
 from picturemill.scratch import concurrently, materialize
 
+_PAIR = ("user_id", "image_id")
 _SIGNALS = ("collaborative", "content")
 
 
 class HybridModel:
-    """What the three simple recommenders learn from favourites, for blending lists for ``users``."""
+    """What the three simple recommenders learn from favourites, for blending lists for ``users``.
+
+    With ``targets``, an image for each user, lists are blended only for those who are offered theirs at all.
+    No other list can hold a target, so these are enough to count hits.
+    """
 
     def __init__(
         self,
@@ -27,38 +32,66 @@ class HybridModel:
         features: DataFrame,
         n_neighbors: int = LIST_LENGTH,
         k: int = LIST_LENGTH,
+        targets: DataFrame | None = None,
     ):
         def rank_by_fans() -> tuple[DataFrame, DataFrame]:
             chart = popularity_chart(favorites)
             return chart, materialize(recommend_popular(favorites, users, chart, k))
 
-        self._favorites, self._k = favorites, k
+        self._favorites, self._k = favorites.select(*_PAIR), k
         (self._chart, self.popular), self.neighbors, self.content = concurrently(
             favorites.sparkSession,
             rank_by_fans,
             lambda: materialize(co_favorite_neighbors(favorites, n_neighbors)),
-            lambda: ContentModel(favorites, features),
+            lambda: ContentModel(favorites, features) if targets is None else None,
         )
+        if targets is not None:
+            reached = materialize(self._reached(targets))
+            self._favorites = materialize(self._favorites.join(reached, "user_id", "left_semi"))
+            self.popular = self.popular.join(reached, "user_id", "left_semi")
+            self.content = ContentModel(self._favorites, features)
+
+    def _reached(self, targets: DataFrame) -> DataFrame:
+        wanted = self._favorites.join(targets.selectExpr("user_id", "image_id AS neighbor_id"), "user_id")
+        by_neighbors = wanted.join(self.neighbors, ["image_id", "neighbor_id"], "left_semi").select("user_id")
+        return by_neighbors.union(self.popular.join(targets, list(_PAIR), "left_semi").select("user_id")).distinct()
 
     def offers(self) -> DataFrame:
-        """The collaborative ``suggestions``, and each user's popular images with a cosine and rank of 0."""
-        popular = self.popular.selectExpr("user_id", "image_id", "0D AS cosine", "0 AS rank")
-        return suggestions(self._favorites, self.neighbors).unionByName(popular)
+        """The neighbours of each user's favourites with their ``content`` score and ``position`` in the chart.
+
+        The user's popular images and the favourites themselves, marked ``is_own``, have a cosine and rank of 0.
+        All that depends on the image alone is looked up first, so the offers are shuffled just once.
+        """
+
+        def described(rows: DataFrame) -> DataFrame:
+            return self.content.describe(rows.join(self._chart.select("image_id", "position"), "image_id"))
+
+        links = described(self.neighbors.selectExpr("image_id AS source", "neighbor_id AS image_id", "cosine", "rank"))
+        suggested = self._favorites.toDF("user_id", "source").join(links, "source")
+        unranked = (*_PAIR, "0D AS cosine", "0 AS rank")
+        offers = suggested.unionByName(described(self.popular.selectExpr(*unranked)), allowMissingColumns=True)
+        owned = self._favorites.selectExpr(*unranked, "true AS is_own")
+        return self.content.score(offers.unionByName(owned, allowMissingColumns=True))
 
     def recommend(self, collaborative_weight: float = 0.5) -> DataFrame:
         """The list of every user. Those without favourites get the popular images."""
-        offered = self.offers().groupBy("user_id", "image_id").agg(F.sum("cosine").alias("collaborative"))
-        return self.blend(materialize(self.content.score(offered)), collaborative_weight)
+        return self.blend(self.offers(), [collaborative_weight]).drop("collaborative_weight")
 
-    def blend(self, scored: DataFrame, collaborative_weight: Column | float, variants: Sequence[str] = ()) -> DataFrame:
+    def blend(self, offers: DataFrame, weights: Sequence[float], variants: Sequence[str] = ()) -> DataFrame:
         """Rank by the weighted mean of ``collaborative`` and ``content``, each scaled by the user's best value.
 
-        The columns named in ``variants`` tell apart several lists of one user. ``scored`` is read twice.
+        A user gets a list for each ``collaborative_weight`` and for each value of the columns named in ``variants``.
         """
         keys = ["user_id", *variants]
+        alike = (F.max(name).alias(name) for name in ("content", "position", "is_own"))
+        summed = offers.groupBy(*keys, "image_id").agg(F.sum("cosine").alias("collaborative"), *alike)
+        scored = materialize(summed.where("is_own IS NULL").drop("is_own"))
+
         best = scored.groupBy(*keys).agg(*(F.max(name).alias(f"best_{name}") for name in _SIGNALS))
-        collaborative, content = (F.expr(f"coalesce(try_divide({name}, best_{name}), 0)") for name in _SIGNALS)
-        score = collaborative * collaborative_weight + content * (1 - collaborative_weight)
-        blended = attach(scored, best, keys).join(self._chart, "image_id").withColumn("score", score)
-        ranked = top_per_group(blended, keys, [F.round("score", SCORE_DECIMALS).desc(), "position"], self._k)
-        return ranked.select(*keys, "rank", "image_id", *_SIGNALS, "score")
+        collaborative, content = (f"coalesce(try_divide({name}, best_{name}), 0)" for name in _SIGNALS)
+        score = F.expr(f"{collaborative} * collaborative_weight + {content} * (1 - collaborative_weight)")
+        each_weight = F.explode(F.lit([float(weight) for weight in weights]))
+        blended = attach(scored, best, keys).withColumn("collaborative_weight", each_weight).withColumn("score", score)
+        lists = [*keys, "collaborative_weight"]
+        ranked = top_per_group(blended, lists, [F.round("score", SCORE_DECIMALS).desc(), "position"], self._k)
+        return ranked.select(*lists, "rank", "image_id", *_SIGNALS, "score")
