@@ -57,6 +57,9 @@ def harvest_catalog(
     The catalog ends at the first page that is answered in full but is short. A page before it that gives no usable
     answer in ``attempts`` tries, on top of the web's own retries, is an error. Run again with the same ``output`` to
     request only the pages that are missing, and with a new one to harvest afresh.
+
+    A batch has ``pages_at_once`` pages, or half as many as are known to be full if that is more. So a long catalog
+    takes few batches, of which only the last reaches beyond its end. The pace of requests is up to the ``web``.
     """
     log = BatchLog(spark, f"{output}/responses", f"{TABLES['catalog_responses']}, page int, url string, n_rows int")
     saved = read_table(spark, responses, "catalog_responses") if responses else log.read().limit(0)
@@ -92,7 +95,7 @@ def harvest_catalog(
 
 
 def _missing_pages(lengths: dict[int, int], page_size: int, n: int) -> list[int]:
-    """The first ``n`` pages that have no answer yet and do not lie beyond a short one."""
+    """The next batch of pages that have no answer yet and do not lie beyond a short one; ``n`` at first."""
     end = min((page for page, length in lengths.items() if length < page_size), default=None)
     pages = itertools.count() if end is None else range(end)
-    return list(itertools.islice((page for page in pages if page not in lengths), n))
+    return list(itertools.islice((page for page in pages if page not in lengths), max(n, len(lengths) // 2)))

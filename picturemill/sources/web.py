@@ -75,8 +75,15 @@ class RecordedWeb:
     max_redirects: int = MAX_REDIRECTS
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        reached = urls.selectExpr("url", "url AS final_url", "0 AS n_redirects")
+        # As a table, a short list of addresses is known to be short, and thins out the answers before any is shuffled.
+        reached = materialize(urls.selectExpr("url", "url AS final_url", "0 AS n_redirects"))
         jumps = self.responses.where(_REDIRECTS).selectExpr("url", "redirect_to AS final_url", "1 AS n_redirects")
+        if jumps.join(reached, "url", "left_semi").count():
+            reached = materialize(self._redirected(reached, jumps))
+        answers = self.responses.withColumnRenamed("url", "final_url").join(reached, "final_url", "left_semi")
+        return _with_outcome(reached.join(answers, "final_url", "left"))
+
+    def _redirected(self, reached: DataFrame, jumps: DataFrame) -> DataFrame:
         for bit in range(self.max_redirects.bit_length()):
             if bit:
                 jumps = _follow(jumps, jumps)
@@ -84,10 +91,7 @@ class RecordedWeb:
                 jumps = materialize(jumps)
             if self.max_redirects >> bit & 1:
                 reached = _follow(reached, jumps)
-        # As a table, a short list of addresses is known to be short, and thins out the bodies before any is shuffled.
-        reached = materialize(reached)
-        answers = self.responses.withColumnRenamed("url", "final_url").join(reached, "final_url", "left_semi")
-        return _with_outcome(reached.join(answers, "final_url", "left"))
+        return reached
 
 
 def _follow(reached: DataFrame, jumps: DataFrame) -> DataFrame:
