@@ -62,29 +62,39 @@ def predict_favorites(states: DataFrame, records: DataFrame) -> DataFrame:
     return described.where("shown = 0").select(*result, probability.alias("probability"))
 
 
-def _with_other_cases(rows: DataFrame, cases: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``n_shown`` and ``n_ticked``: the training cases with the same keys, not counting the row itself."""
-    counts = cases.groupBy(*keys).agg(F.sum("shown").alias("n_shown"), F.sum("ticked").alias("n_ticked"))
-    return attach(rows.drop("n_shown", "n_ticked"), counts, keys).withColumns(
-        {"n_shown": F.expr("n_shown - shown"), "n_ticked": F.expr("n_ticked - ticked")}
-    )
+def _tallies(cases: DataFrame, *keys: str) -> DataFrame:
+    """The ``tally`` of training cases that were ``shown`` and ``ticked``."""
+    return cases.groupBy(*keys).agg(F.expr("(sum(shown) AS shown, sum(ticked) AS ticked) AS tally"))
 
 
 def _tick_features(cases: DataFrame, images: DataFrame, base_rate: float) -> DataFrame:
-    cued = cases.join(images, "image_id").select(*cases.columns, F.inline("cues"))
-    smoothed = f"(n_shown + {TICK_SMOOTHING})"
-    sums = [
-        F.expr(f"sum(if(kind = {kind}, n_{event} / {smoothed}, 0)) AS {name}_{event}")
-        for kind, name in enumerate(CUE_KINDS)
-        for event in ("shown", "ticked")
-    ]
-    rows = _with_other_cases(cued, cued, ["user_id", "cue"]).groupBy(*cases.columns).agg(*sums)
-    rate = F.expr(f"(n_ticked + {TICK_SMOOTHING * base_rate}D) / {smoothed}")
-    for party in ("user", "image"):
-        rows = _with_other_cases(rows, cases, [f"{party}_id"]).withColumn(f"{party}_rate", rate)
+    """Add ``features``; only held-out cases keep their ``image_id``.
+
+    An image's cues and a user's tallies by cue each travel in one row, so a case is not shuffled once per cue.
+    """
+
+    def others(tally: str) -> tuple[str, str]:
+        return f"(nvl({tally}.shown, 0) - shown)", f"(nvl({tally}.ticked, 0) - ticked)"
+
+    n_shown, n_ticked = others("tally")
+    rate = f"({n_ticked} + {TICK_SMOOTHING * base_rate}D) / ({n_shown} + {TICK_SMOOTHING})"
+    cued = materialize(
+        attach(cases, images.join(_tallies(cases, "image_id"), "image_id"), ["image_id"])
+        .withColumn("image_id", F.expr("if(shown = 0, image_id, NULL)"))
+        .selectExpr(*cases.columns, "cues", f"{rate} AS image_rate", "monotonically_increasing_id() AS case_id")
+    )
+    training = cued.where("shown = 1").selectExpr("user_id", "shown", "ticked", "explode(cues.cue) AS cue")
+    by_cue = F.expr("map_from_entries(collect_list((cue, tally))) AS by_cue")
+    tastes = spread(_tallies(training, "user_id", "cue"), "user_id").groupBy("user_id").agg(by_cue)
+    users = materialize(_tallies(cued, "user_id").join(tastes, "user_id", "left"))
+    by_case = cued.join(users, "user_id").withColumn("user_rate", F.expr(rate)).select("*", F.inline("cues"))
+
+    n_shown, n_ticked = others("by_cue[cue]")
+    surplus = f"({n_ticked} - user_rate * {n_shown}) / ({n_shown} + {TICK_SMOOTHING})"
+    likings = (F.expr(f"sum(if(kind = {kind}, {surplus}, 0)) AS {name}") for kind, name in enumerate(CUE_KINDS))
+    rows = by_case.groupBy(*cases.columns, "case_id", "user_rate", "image_rate").agg(*likings)
     log_odds = [f"ln({party}_rate / (1 - {party}_rate))" for party in ("user", "image")]
-    likings = [f"{name}_ticked - user_rate * {name}_shown" for name in CUE_KINDS]
-    return rows.selectExpr(*cases.columns, f"array({', '.join(log_odds + likings)}) AS features")
+    return rows.selectExpr(*cases.columns, f"array({', '.join([*log_odds, *CUE_KINDS])}) AS features")
 
 
 def predict_tags(records: DataFrame, k: int = 3) -> DataFrame:

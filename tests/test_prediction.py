@@ -1,13 +1,16 @@
 import collections
 import hashlib
 import json
+import math
 import posixpath
 
 import pandas as pd
 import pytest
 
+from picturemill.operators import prediction
 from picturemill.plans import tags, users
 from tests.support.awkward import awkward_tables
+from tests.support.counting import counted_rows
 from tests.support.tables import assert_same_rows, at, rows_of, sql_rows, write_tables
 
 
@@ -39,6 +42,30 @@ def test_held_out_ticks_influence_no_prediction(spark, awkward_dir, tmp_path):
     assert [row.probability for row in original] == pytest.approx([row.probability for row in flipped])
 
 
+def test_a_case_learns_from_the_others_without_a_join_for_each_cue(spark):
+    cues = {str(n): [(0, n % 3), (0, 3 + n % 4), (1, 10 + n % 2), (2, 20 + n % 5)] for n in range(8)}
+    cases = [(user, str(n), int(n < 3 * user), int(n < 3 * user and n % 3 > 0)) for user in range(4) for n in range(8)]
+
+    def features(case):
+        others = [other for other in cases if other[2] and other != case]
+        alike = [[other for other in others if other[side] == case[side]] for side in (0, 1)]
+        rates, likings = [(sum(other[3] for other in some) + 4) / (len(some) + 10) for some in alike], [0.0] * 3
+        for cue in cues[case[1]]:
+            ticks = [other[3] for other in alike[0] if cue in cues[other[1]]]
+            likings[cue[0]] += (sum(ticks) - rates[0] * len(ticks)) / (len(ticks) + 10)
+        return [math.log(rate / (1 - rate)) for rate in rates] + likings
+
+    def rounded(rows):
+        return sorted((user, shown, ticked, [round(one, 9) for one in own]) for user, _, shown, ticked, own in rows)
+
+    table = spark.createDataFrame(cases, "user_id bigint, image_id string, shown int, ticked int")
+    images = spark.createDataFrame(list(cues.items()), "image_id string, cues array<struct<kind:int,cue:bigint>>")
+    with counted_rows(prediction, "attach") as counts:
+        described = prediction._tick_features(table, images, 0.4)
+    assert rounded(described.collect()) == rounded((*case, features(case)) for case in cases)
+    assert max(counts) == len(cases)
+
+
 def test_a_log_without_ticks_gives_low_chances(spark, tmp_path):
     selections = [(user, at(), user, "a.png", False) for user in range(40)]
     data_dir = write_tables(tmp_path, selections=selections, sidecar_files=[("a.json", at(), "{}")])
