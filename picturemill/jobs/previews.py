@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import functools
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picturemill.functions.names import stem
-from picturemill.imaging.preview import preview_png, quarter_means
+from picturemill.imaging.preview import preview_png, quarter_means, read_preview
 from picturemill.operators.images import undecodable
+from picturemill.scratch import materialize
 from picturemill.sources.folders import read_images
 from picturemill.sources.pixels import summarize_pixels
 from picturemill.sources.stored import store_all
@@ -17,6 +19,8 @@ from picturemill.sources.stored import store_all
 PREVIEW_SIDE = 100
 QUARTERS = ("top_left", "top_right", "bottom_left", "bottom_right")
 
+_MEANS = "array<array<double>>"
+
 
 def gallery_previews(spark: SparkSession, images: str, output: str, side: int = PREVIEW_SIDE) -> DataFrame:
     """Write ``output/previews``: the ``file_name`` of each image that decodes, and a square PNG as ``file_bytes``.
@@ -31,8 +35,23 @@ def gallery_previews(spark: SparkSession, images: str, output: str, side: int =
 
 
 def quarter_colors(files: DataFrame) -> DataFrame:
-    """The mean colour of each quarter of each image, by which a preview can be checked against its original."""
-    decoded = summarize_pixels(files, quarter_means, "array<array<double>>", as_picture=True)
+    """The mean colour of each quarter of each image, by which a preview can be checked against its original.
+
+    Previews are unpacked by the task that reads them. Only other files have to be laid out for the image source.
+    """
+
+    @F.arrow_udf(_MEANS)
+    def of_previews(contents: pa.Array) -> pa.Array:
+        pictures = (read_preview(one.as_py() or b"") for one in contents)
+        means = [None if picture is None else quarter_means(picture) for picture in pictures]
+        return pa.array(means, pa.list_(pa.list_(pa.float64())))
+
+    tried = files.withColumn("summary", of_previews.asNondeterministic()("file_bytes"))
+    tried = materialize(tried.withColumn("file_bytes", F.expr("if(summary IS NULL, file_bytes, NULL)")))
+    decoded, others = tried.where("summary IS NOT NULL").select("file_name", "summary"), tried.where("summary IS NULL")
+    if not others.isEmpty():
+        others = summarize_pixels(others.drop("summary"), quarter_means, _MEANS, as_picture=True)
+        decoded = decoded.union(others.select(decoded.columns))
     return decoded.select("file_name", F.posexplode("summary").alias("place", "mean")).select(
         "file_name",
         F.lit(list(QUARTERS))[F.col("place")].alias("quarter"),

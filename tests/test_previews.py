@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from picturemill.imaging.preview import png_file, preview_png, read_preview
 from picturemill.jobs.previews import QUARTERS, gallery_previews, quarter_colors
 from picturemill.plans import images as plans
 from picturemill.plans.inputs import Inputs
@@ -58,3 +59,19 @@ def test_the_previews_of_the_sample_keep_the_colours_of_their_originals(spark, s
     originals = {row[:3]: row[3:] for row in quarter_colors(Inputs(spark, sample_dir).images()).collect()}
     previews = {row[:3]: row[3:] for row in plans.gallery_previews(spark, sample_dir).collect()}
     assert len(previews) > 800 and previews == {key: pytest.approx(mean, abs=0.5) for key, mean in originals.items()}
+
+
+def test_previews_are_read_back_without_laying_them_out_as_files(spark, monkeypatch):
+    monkeypatch.delattr("picturemill.jobs.previews.summarize_pixels")
+    preview = preview_png(np.arange(12, dtype=np.uint8).reshape(2, 2, 3), 100)
+    found = quarter_colors(spark.createDataFrame([("a.png", preview)], "file_name string, file_bytes binary"))
+    assert dict(rows_of(found.select("quarter", "mean_r"))) == dict(zip(QUARTERS, (0, 3, 6, 9)))
+
+
+def test_only_sound_previews_are_unpacked_directly():
+    preview = preview_png(picture := noise(100, 100), 100)
+    assert (read_preview(preview) == picture).all()
+    # The damage is made up for the test.
+    bodies = (b"junk", preview[41:-20], zlib.compress(b"\2" * 300), zlib.compress(bytes(30_100)))
+    others = [b"", preview[:-1], preview + b"\0", *(png_file(preview[16:29], body) for body in bodies)]
+    assert all(read_preview(other) is None for other in others)
