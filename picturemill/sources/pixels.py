@@ -32,8 +32,13 @@ from picturemill.sources.image_scans import ORDINARY_NAME, ImageScans, Shelving,
 FILES_PER_SCAN = 500_000
 WAVE_BYTES = 1 << 40
 
-# The image source generates code anew for every file, which takes longer than decoding a small one.
-_DECODING_SETTINGS = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+_DECODING_SETTINGS = {
+    # The image source generates code anew for every file, which takes longer than decoding a small one.
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    # Starting a task and storing its result costs as much as many small images, so a task takes up to 2,048.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "16k",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SIZE_CLASS_PIXELS = (2**16, 2**20)
 _SCREENING = "image_format string, size_class int, file_size bigint, staged_in string, handle string, error string"
